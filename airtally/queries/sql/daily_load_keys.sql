@@ -1,0 +1,3 @@
+-- The snapshot days two and three days before each load date.
+SELECT DISTINCT load_date, strftime(load_date - 2, '%Y%m%d') AS load_key, strftime(load_date - 3, '%Y%m%d') AS drop_key
+FROM topups
