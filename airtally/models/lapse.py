@@ -37,16 +37,30 @@ BACKTEST_LIFT = TableSpec(
 
 _OTHER_KINDS = ("pack", "alert", "adjustment")
 
-EXPLAINABLE_TERMS = {"recency_days": f"recency_days / {QUARTER_DAYS}"} | {
-    f"count_{band.name}": f"log1p(count_{band.name})" for band in BANDS
-}
-HISTORY_TERMS = EXPLAINABLE_TERMS | {f"amount_{band.name}": f"log1p(amount_{band.name})" for band in BANDS}
-SCORING_TERMS = HISTORY_TERMS | {f"{kind}s_x1": f"log1p({kind}s_x1)" for kind in _OTHER_KINDS}
+
+def _logarithms(*columns: str) -> dict[str, str]:
+    return {column: f"log1p({column})" for column in columns}
+
+
+EXPLAINABLE_TERMS = {"recency_days": f"recency_days / {QUARTER_DAYS}"} | _logarithms(
+    *[f"count_{band.name}" for band in BANDS]
+)
+HISTORY_TERMS = EXPLAINABLE_TERMS | _logarithms(*[f"amount_{band.name}" for band in BANDS], "missed_recharges")
+SCORING_TERMS = HISTORY_TERMS | _logarithms(*[f"{kind}s_x1" for kind in _OTHER_KINDS])
 
 # The loss is the mean log loss plus half of this times the sum of the squared coefficients.
 PENALTY = 0.01
 
 
+def with_missed_recharges(rows: DataFrame) -> DataFrame:
+    """Add `missed_recharges`: how many a number would have made since its last one, had it kept its earlier pace.
+
+    Ten idle days mean nothing for a monthly recharger and a lot for a daily one. The pace is taken over at least a week.
+    """
+    pace = f"(count_x1 + count_x2 + count_x3) / ({QUARTER_DAYS} - recency_days + 7)"
+    return rows.selectExpr("*", f"recency_days * {pace} AS missed_recharges")
+
+
 def explainable_fit(weekly_history: DataFrame) -> DataFrame:
     """The `coefficient` of each `term` in a model on recency and the three band counts; none if only one outcome occurs."""
     spark = weekly_history.sparkSession
@@ -86,7 +100,7 @@ def scoring_panel(source: Warehouse, cutoff: date) -> DataFrame:
         f"{kind}s_x1": history.event_count(f"kind = '{kind}'", BANDS[0].covers("age"), KNOWN_THEN) for kind in _OTHER_KINDS
     }
     columns = history.recharge_behaviour(KNOWN_THEN) | other_activity | history.recharge_outcome()
-    return history.weekly_panel(source.read(catalog.SNAPSHOTS), events, weeks, columns)
+    return with_missed_recharges(history.weekly_panel(source.read(catalog.SNAPSHOTS), events, weeks, columns))
 
 
 def score_week(panel: DataFrame, target: Warehouse, cutoff: date) -> None:
@@ -124,7 +138,7 @@ def backtest(weekly_history: DataFrame, target: Warehouse, weeks: Sequence[date]
     Returns:
         The weeks' rows with their true `no_recharge`, their `risk` and their risk `decile`, 1 being the riskiest.
     """
-    rows = materialize(weekly_history)
+    rows = materialize(with_missed_recharges(weekly_history))
 
     def score(week: date) -> DataFrame:
         model = train(with_outcome_by(rows, week), HISTORY_TERMS)

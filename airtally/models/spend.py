@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.models.lapse import HISTORY_TERMS
+from airtally.models.lapse import HISTORY_TERMS, with_missed_recharges
 from airtally.models.training import examples, model_path, panel_weeks, with_features, with_outcome_by
 from airtally.operators import history
 from airtally.operators.events import payments
@@ -37,7 +37,7 @@ def forecast_amounts(snapshots: DataFrame, topups: DataFrame, target: Warehouse,
     weeks = panel_weeks(cutoff)
     recharges = payments(topups, history.EVENT_COLUMNS, Period(history.days_needed(weeks).first, cutoff))
     columns = history.recharge_behaviour() | {"next_amount": history.event_amount(history.RECHARGE, history.FUTURE)}
-    panel = materialize(history.weekly_panel(snapshots, {"recharge": recharges}, weeks, columns))
+    panel = materialize(with_missed_recharges(history.weekly_panel(snapshots, {"recharge": recharges}, weeks, columns)))
 
     training = examples(with_outcome_by(panel, cutoff), TERMS, "log1p(next_amount)", prior_labels=(0, 1))
     model = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight").fit(training)

@@ -1,7 +1,9 @@
 """What a load leaves on record: an audit row per file, and a summary for whoever started it."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +11,16 @@ from pyspark.sql import functions as F
 from airtally.functions.audit import AuditContext, audit_json
 from airtally.operators.joins import stack
 from airtally.sources.catalog import LOAD_AUDIT
-from airtally.sources.delimited import IS_REJECTED, MALFORMED, SKIPPED
+from airtally.sources.delimited import IS_REJECTED, IS_VALID, MALFORMED, SKIPPED
 from airtally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+type FileId = tuple[str, date]
+
+_FILE = ("file_name", "load_date")
+_LOADED = "loaded"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -27,30 +34,55 @@ class LoadReport:
         for name in self.missing:
             log.warning("%s is missing from %s: nothing was loaded for it", name, folder)
 
+    def require_all(self) -> None:
+        """Raise FileNotFoundError if a file was missing, for schedulers that should try again later."""
+        if self.missing:
+            raise FileNotFoundError(f"not delivered: {', '.join(self.missing)}")
+
 
-def audit_records(parsed: DataFrame, context: AuditContext, loaded: DataFrame | None = None) -> DataFrame:
+def audit_records(
+    parsed: DataFrame, context: AuditContext, loaded: DataFrame | None = None, files: Sequence[FileId] = ()
+) -> DataFrame:
     """One audit row per `file_name` and `load_date`.
 
     Args:
         parsed: The files' parsed lines. Skipped and data lines add up to the file.
         context: The run that the rows describe.
         loaded: The rows found in the tables afterwards, by file. Without them `loaded_rows` is null.
+        files: Files that get a row even if they have no line at all.
     """
-    files = ["file_name", "load_date"]
-    rows = parsed.select(*files, "outcome")
+    rows = [parsed.select(*_FILE, "outcome")]
     if loaded is not None:
-        rows = stack([rows, loaded.select(*files)])
-    counts = rows.groupBy(*files).agg(
-        F.expr(f"count_if(outcome = '{SKIPPED}') AS skipped_lines"),
-        F.expr(f"count_if(outcome != '{SKIPPED}') AS data_lines"),
-        F.expr(f"count_if(outcome = '{MALFORMED}') AS malformed_lines"),
-        F.expr(f"count_if({IS_REJECTED}) AS rejected_lines"),
-        F.expr("NULL" if loaded is None else "count_if(outcome IS NULL)").alias("loaded_rows"),
+        rows.append(loaded.selectExpr(*_FILE, f"'{_LOADED}' AS outcome"))
+    if files:
+        listed = ", ".join(f"('{name}', DATE '{day}')" for name, day in files)
+        rows.append(parsed.sparkSession.sql(f"VALUES {listed}").toDF(*_FILE))
+    return (
+        stack(rows)
+        .groupBy(*_FILE)
+        .agg(
+            F.expr(f"count_if(outcome = '{SKIPPED}') AS skipped_lines"),
+            F.expr(f"count_if({IS_VALID} OR {IS_REJECTED}) AS data_lines"),
+            F.expr(f"count_if(outcome = '{MALFORMED}') AS malformed_lines"),
+            F.expr(f"count_if({IS_REJECTED}) AS rejected_lines"),
+            F.expr("NULL" if loaded is None else f"count_if(outcome = '{_LOADED}')").alias("loaded_rows"),
+        )
+        .withColumns(
+            {
+                "run_id": F.lit(context.run_id),
+                "run_stamp": context.run_stamp(),
+                "message": audit_json(F.col("file_name"), context),
+            }
+        )
     )
-    message = audit_json(F.col("file_name"), context)
-    return counts.withColumns({"run_id": F.lit(context.run_id), "run_stamp": context.run_stamp(), "message": message})
 
 
-def load_audit(target: Warehouse, parsed: DataFrame, context: AuditContext, loaded: DataFrame | None = None) -> None:
+def load_audit(
+    target: Warehouse,
+    parsed: DataFrame,
+    context: AuditContext,
+    loaded: DataFrame | None = None,
+    files: Sequence[FileId] = (),
+) -> None:
     """Append the `audit_records`, once per file and run id."""
-    target.table(LOAD_AUDIT).append_new(audit_records(parsed, context, loaded))
+    target.table(LOAD_AUDIT).append_new(audit_records(parsed, context, loaded, files))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from airtally.functions.audit import AuditContext
 from airtally.operators.events import not_loaded_before
 from airtally.operators.joins import stack
-from airtally.plans.audit import LoadReport, load_audit
+from airtally.plans.audit import FileId, LoadReport, load_audit
 from airtally.runtime import side_by_side, step
 from airtally.sources import catalog
 from airtally.sources.delimited import IS_VALID, rejected_lines
@@ -46,12 +46,18 @@ def load_feed(
     """
     table = target.table(feed.table)
     history = table.read_or_empty().where(~F.col("load_date").isin(list(load_dates)))
-    if earlier is not None and earlier.table(feed.table).path != table.path:
+    if earlier is not None and not earlier.is_at(target):
         history = history.unionByName(earlier.read(feed.table))
     new_events = not_loaded_before(feed.from_common(staged).where(IS_VALID), history)
     table.replace_slices(new_events, load_dates, cluster=len(load_dates) > 1)
 
 
+def quarantine_feed_lines(staged: DataFrame, target: Warehouse, found: Sequence[FeedFiles]) -> None:
+    """Replace the rejected lines of the files found. Each file has its own slice, as the others may come separately."""
+    rejected = rejected_lines(staged).selectExpr("*", "concat(load_date, '_', file_name) AS delivered_file")
+    target.table(catalog.EVENT_QUARANTINE).replace_slices(rejected, [f"{day}_{name}" for name, day in _file_ids(found)])
+
+
 def load_files(
     found: Sequence[FeedFiles], target: Warehouse, context: AuditContext, earlier: Warehouse | None = None
 ) -> None:
@@ -62,16 +68,10 @@ def load_files(
         return
     with step("load"):
         loads = [partial(load_feed, staged, target, files.feed, files.load_dates, earlier) for files in found]
-        quarantine = partial(
-            target.table(catalog.EVENT_QUARANTINE).replace_slices, rejected_lines(staged), delivery_dates(found)
-        )
-        side_by_side(target.spark, *loads, quarantine)
+        side_by_side(target.spark, *loads, partial(quarantine_feed_lines, staged, target, found))
     with step("audit"):
-        loaded = stack(
-            target.table(files.feed.table).read_slices(files.load_dates).withColumn("file_name", F.lit(files.feed.file_name))
-            for files in found
-        )
-        load_audit(target, staged, context, loaded)
+        loaded = stack(_loaded_from(files, target) for files in found)
+        load_audit(target, staged, context, loaded, _file_ids(found))
 
 
 def run_daily_load(
@@ -102,3 +102,12 @@ def loaded_events(target: Warehouse, load_dates: Sequence[date]) -> DataFrame:
     """What the three tables hold for `load_dates`, in the columns that all feeds share."""
     feeds = (feed.to_common(target.table(feed.table).read_slices(load_dates)) for feed in FEEDS)
     return catalog.FEED_EVENTS.conform(stack(feeds))
+
+
+def _file_ids(found: Sequence[FeedFiles]) -> list[FileId]:
+    return [(files.feed.file_name, day) for files in found for day in files.load_dates]
+
+
+def _loaded_from(files: FeedFiles, target: Warehouse) -> DataFrame:
+    rows = target.table(files.feed.table).read_slices(files.load_dates)
+    return rows.select(F.lit(files.feed.file_name).alias("file_name"), "load_date")

@@ -25,7 +25,7 @@ def repair_event_history(source: Warehouse, target: Warehouse) -> DataFrame:
     The removed rows are kept in a side table, equal ones as a single row with their number in `copies`. The tables
     in `source` are left as they are until someone has looked at the report, so `target` must be another warehouse.
     """
-    if source.table(catalog.TOPUPS).path == target.table(catalog.TOPUPS).path:
+    if source.is_at(target):
         raise ValueError("the repaired tables cannot be written over their own input")
 
     def repair(spec: TableSpec) -> tuple[DataFrame, DataFrame]:

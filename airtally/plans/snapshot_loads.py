@@ -17,7 +17,7 @@ from airtally.runtime import side_by_side, step
 from airtally.scopes import SINGLE_MARKET
 from airtally.sources import catalog
 from airtally.sources.delimited import IS_VALID, rejected_lines
-from airtally.sources.feeds import parse_snapshot_lines, snapshot_file_name
+from airtally.sources.feeds import file_name_of, parse_snapshot_lines, snapshot_file_name
 from airtally.sources.inbox import find_snapshot_files, scan_dated_files
 from airtally.sources.warehouse import Warehouse
 
@@ -80,5 +80,6 @@ def _load_staged(staged: DataFrame, target: Warehouse, days: Sequence[date], con
         writes = (load_snapshot, load_market_snapshot, quarantine_snapshot_lines)
         side_by_side(target.spark, *[partial(write, staged, target, days) for write in writes])
     with step("audit"):
-        lines = staged.withColumnRenamed("snapshot_date", "load_date")
-        load_audit(target, lines, context, loaded=lines.where(IS_VALID))
+        loaded = target.table(catalog.SNAPSHOTS).read_slices(days).withColumn("file_name", file_name_of("snapshot_date"))
+        lines, loaded = (rows.withColumnRenamed("snapshot_date", "load_date") for rows in (staged, loaded))
+        load_audit(target, lines, context, loaded, [(snapshot_file_name(day), day) for day in days])

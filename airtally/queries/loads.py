@@ -1,7 +1,8 @@
 """The daily loads, the checks on deliveries, and the jobs that maintain loaded tables.
 
 A load reads the CSV files in its `inbox`. Without one it loads the files archived in `data_dir` as `snapshot_lines`
-or `feed_lines`, which it first restores to a scratch folder.
+or `feed_lines`, which it first restores to a scratch folder. A daily load warns about a missing file and goes on;
+with `require_files` it fails once it has loaded the others.
 """
 
 from datetime import date, timedelta
@@ -31,13 +32,16 @@ def daily_snapshot_job(
     run_date: date = SNAPSHOT_RUN_DATE,
     lag_days: int = SNAPSHOT_LAG_DAYS,
     inbox: str | None = None,
+    require_files: bool = False,
     context: AuditContext | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Stage, load and audit the subscriber file dated `lag_days` before `run_date`, and return the loaded day."""
     target = output(spark, output_dir)
     inbox = inbox or archived_snapshots(spark, data_dir)
-    snapshot_loads.run_daily_load(inbox, target, run_date, context or AuditContext(), lag_days)
+    report = snapshot_loads.run_daily_load(inbox, target, run_date, context or AuditContext(), lag_days)
+    if require_files:
+        report.require_all()
     return target.table(catalog.SNAPSHOTS).read_slices([run_date - timedelta(lag_days)])
 
 
@@ -61,13 +65,16 @@ def daily_events_job(
     *,
     load_date: date = DELIVERY_DATE,
     inbox: str | None = None,
+    require_files: bool = False,
     context: AuditContext | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Stage, load and audit one day's three event files, skipping events loaded before, and return what was loaded."""
     target = output(spark, output_dir)
     folder = inbox or archived_deliveries(spark, data_dir, load_date)
-    event_loads.run_daily_load(folder, target, load_date, context or AuditContext(), Warehouse(spark, data_dir))
+    report = event_loads.run_daily_load(folder, target, load_date, context or AuditContext(), Warehouse(spark, data_dir))
+    if require_files:
+        report.require_all()
     return event_loads.loaded_events(target, [load_date])
 
 

@@ -23,13 +23,19 @@ SELECT line_id, file_name, load_date, line_text, fields,
         AS snapshot_date,
     if(len(fields) != len(names), 'field_count', [
         names[i] FOR i IN generate_series(1, len(names)) IF fields[i] IS NOT NULL AND NOT CASE
-            WHEN names[i] = 'event_id' THEN fields[i] ~ '-?\d+' AND try_cast(fields[i] AS BIGINT) IS NOT NULL
-            WHEN names[i] = 'lnofbsn_id' THEN fields[i] ~ '-?\d+' AND try_cast(fields[i] AS INT) IS NOT NULL
-            WHEN names[i] IN ('amount', 'balance') THEN fields[i] ~ '-?0*\d{1,16}(\.\d\d?)?'
-            WHEN names[i] = 'is_active' THEN lower(fields[i]) IN ('true', 'false')
-            WHEN names[i] = 'day_key' THEN fields[i] ~ '\d{4}-\d\d-\d\d' AND try_cast(fields[i] AS DATE) IS NOT NULL
-            WHEN names[i] = 'event_ts' THEN fields[i] ~ '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'
-                AND try_strptime(fields[i], '%Y-%m-%d %H:%M:%S') IS NOT NULL
+            WHEN names[i] = 'event_id'
+                THEN regexp_full_match(fields[i], '-?\d+') AND try_cast(fields[i] AS BIGINT) IS NOT NULL
+            WHEN names[i] = 'lnofbsn_id'
+                THEN regexp_full_match(fields[i], '-?\d+') AND try_cast(fields[i] AS INT) IS NOT NULL
+            WHEN names[i] IN ('amount', 'balance')
+                THEN regexp_full_match(fields[i], '-?0*\d{1,16}(\.\d\d?)?')
+            WHEN names[i] = 'is_active'
+                THEN lower(fields[i]) IN ('true', 'false')
+            WHEN names[i] = 'day_key'
+                THEN regexp_full_match(fields[i], '\d{4}-\d\d-\d\d') AND try_cast(fields[i] AS DATE) IS NOT NULL
+            WHEN names[i] = 'event_ts'
+                THEN regexp_full_match(fields[i], '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+                    AND try_strptime(fields[i], '%Y-%m-%d %H:%M:%S') IS NOT NULL
             ELSE true
         END
     ][1]) AS cause

@@ -25,7 +25,7 @@ SELECT
 FROM (
     SELECT
         lnofbsn_id, msisdn, fin, day_key, cantidad AS n, monto AS paid,
-        monto::DOUBLE / nullif(cantidad, 0) AS ticket,
+        (monto::DOUBLE / nullif(cantidad, 0))::DECIMAL(38, 14) AS ticket,
         fin - domingo AS age,
         if(age = 0, dia, NULL) AS weekday,
         if(age % 28 <= 21, age // 28 + 1, NULL) AS band

@@ -71,7 +71,7 @@ def population_flow(snapshots: DataFrame, weeks: Period) -> DataFrame:
     first, last = require_sunday(weeks.first), require_sunday(weeks.last)
     by_week = Window.partitionBy(*SUBSCRIBER).orderBy("week")
     statuses = (
-        snapshots.where(f"{HAS_NUMBER} AND snapshot_date <= DATE '{last}'")
+        snapshots.where(HAS_NUMBER)
         .groupBy(*SUBSCRIBER, F.greatest(week_end("snapshot_date"), F.lit(first)).alias("week"))
         .agg(F.expr(f"max({STATUS_CODE}) & 1 AS is_active"))
         .withColumns(
@@ -93,6 +93,7 @@ def population_flow(snapshots: DataFrame, weeks: Period) -> DataFrame:
     all_sundays = f"sequence(DATE '{first}', DATE '{last}', INTERVAL 7 DAYS)"
     flows = (
         changes.selectExpr("*", f"explode(if(opens_market, {all_sundays}, array(week))) AS domingo")
+        .where(weeks.covers("domingo"))
         .groupBy(MARKET, "domingo")
         .agg(*[total(F.expr(f"if(domingo = week, {move}, 0)")).alias(move) for move in moves])
     )

@@ -84,10 +84,9 @@ STAGED_EVENTS = TableSpec("staged_events", f"file_name STRING, {FEED_EVENTS.sche
 SNAPSHOT_QUARANTINE = TableSpec(
     "snapshot_quarantine", "file_name STRING, snapshot_date DATE, line_text STRING, cause STRING", ("snapshot_date",)
 )
-EVENT_QUARANTINE = TableSpec(
-    "event_quarantine", "file_name STRING, load_date DATE, line_text STRING, cause STRING", _BY_LOAD_DATE
-)
-REJECT_REPORT = TableSpec("reject_report", f"{EVENT_QUARANTINE.schema}, copies BIGINT")
+REJECTED_LINES = TableSpec("rejected_lines", "file_name STRING, load_date DATE, line_text STRING, cause STRING")
+EVENT_QUARANTINE = TableSpec("event_quarantine", f"{REJECTED_LINES.schema}, delivered_file STRING", ("delivered_file",))
+REJECT_REPORT = TableSpec("reject_report", f"{REJECTED_LINES.schema}, copies BIGINT")
 LOAD_AUDIT = TableSpec(
     "load_audit",
     "file_name STRING, load_date DATE, run_id STRING, skipped_lines BIGINT, data_lines BIGINT, "

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.dates import parse_day_key
+from airtally.functions.dates import format_day_key, parse_day_key
 from airtally.operators.joins import stack
 from airtally.sources import catalog
 from airtally.sources.delimited import FileLayout, parse_lines
@@ -54,6 +54,11 @@ def snapshot_file_name(day: date) -> str:
     return f"prepaid_{day:%Y%m%d}.csv"
 
 
+def file_name_of(snapshot_day: Column | str) -> Column:
+    """`snapshot_file_name` of a date column."""
+    return F.concat(F.lit("prepaid_"), format_day_key(snapshot_day), F.lit(".csv"))
+
+
 def snapshot_date(file_name: Column | str) -> Column:
     """The date in a snapshot file's name. Null marks a stray: a broken-off upload, a name without a real date."""
     return parse_day_key(F.regexp_extract(file_name, rf"\A{SNAPSHOT_FILE_NAME}\z", 1))

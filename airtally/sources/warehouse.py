@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.scopes import BY_MARKET, MARKET, Scope
+from airtally.sources import files
 from airtally.sources.keyed_table import KeyedTable
 from airtally.sources.spec import TableSpec
 from airtally.sources.table import Table
@@ -27,6 +28,10 @@ class Warehouse:
         """The part of the warehouse with one scope's tables. Single-market tables have no market column."""
         return replace(self, root=self.folder(scope.name), scope=scope)
 
+    def is_at(self, other: Self) -> bool:
+        """Whether both are the same folder, however its path is spelled."""
+        return files.qualified(self.spark, self.root) == files.qualified(self.spark, other.root)
+
     def folder(self, name: str) -> str:
         """The path of `name` inside the warehouse."""
         return f"{self.root.rstrip('/')}/{name}"

@@ -15,7 +15,7 @@ from airtally.streaming.ledger import EventLedger, by_batch
 from airtally.streaming.runner import start
 
 NAME = "ingested"
-QUARANTINE = by_batch(catalog.EVENT_QUARANTINE, f"{NAME}_quarantine")
+QUARANTINE = by_batch(catalog.REJECTED_LINES, f"{NAME}_quarantine")
 
 
 def follow_feed_lines(lines: DataFrame, target: Warehouse, every: str | None = None) -> StreamingQuery:
