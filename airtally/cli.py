@@ -57,7 +57,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("airtally").setLevel(logging.INFO)
     query = QUERIES[given["query"]]
-    given["context"] = AuditContext(**{field.name: given[field.name] for field in fields(AuditContext) if field.name in given})
+    audit_options = {field.name: given[field.name] for field in fields(AuditContext) if field.name in given}
+    given["context"] = AuditContext(**audit_options)
     options = {parameter.name: given[parameter.name] for parameter in _options_of(query)}
     try:
         result = query(build_session(f"airtally {given['query']}"), given["data_dir"], **options)
@@ -91,7 +92,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.name == "output_dir":
         command.add_argument(flag, required=True, help="folder for the tables that the job stores")
     elif parameter.name in _TODAY_BY_DEFAULT:
-        command.add_argument(flag, type=date.fromisoformat, default=date.today(), metavar="YYYY-MM-DD", help="default: today")
+        read, shape = _DATE_OPTIONS[kind]
+        command.add_argument(flag, type=read, default=date.today(), metavar=shape, help="default: today")
     elif kind in _DATE_OPTIONS:
         read, shape = _DATE_OPTIONS[kind]
         command.add_argument(flag, type=read, required=parameter.default is not None, metavar=shape)

@@ -22,15 +22,22 @@ def total(value: Column | str) -> Column:
     return F.zeroifnull(F.sum(value))
 
 
-def money_total(amount: Column | str) -> Column:
-    """Aggregate: decimal amounts summed exactly, 0 without values, and reported as a double."""
-    return total(amount).cast("double")
+def cents(amount: str) -> Column:
+    """The SQL expression `amount` as a whole number of cents, held in a double.
 
+    Spark sums wide decimals as objects, three times slower than doubles. Whole numbers add up exactly in a double, in
+    any order, up to 2**53 cents (90 trillion in money), and beyond that they lose cents but never overflow.
+    """
+    return F.expr(_in_cents(amount))
 
-def cents(amount: str) -> Column:
-    """An amount as a whole number of cents, for aggregates with many money columns.
 
-    Wide decimal sums take three times as long as sums of doubles. Whole numbers add up exactly in a double, in any
-    order, up to 2**53 cents (90 trillion in money), and beyond that they round instead of overflowing.
+def money_total(amount: str, where: str = "true") -> Column:
+    """Aggregate: the amounts of the rows `where` a condition holds, summed to the cent; 0 without values.
+
+    Equal totals are equal doubles, so they can be compared, ranked and totalled again.
     """
-    return F.expr(f"rint(CAST({amount} AS DOUBLE) * 100)")
+    return F.expr(f"coalesce(sum(if({where}, {_in_cents(amount)}, NULL)), 0) / 100")
+
+
+def _in_cents(amount: str) -> str:
+    return f"rint(double({amount}) * 100)"

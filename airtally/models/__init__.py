@@ -1 +1 @@
-"""Models of subscriber behaviour. They train and score on all rows across the cluster; only parameters are collected."""
+"""Models of subscriber behaviour. They train and score across the cluster; only their parameters are collected."""

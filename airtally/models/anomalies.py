@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.dates import week_end
+from airtally.functions.keys import hash_first
 from airtally.functions.measures import cents
 from airtally.operators.events import HAS_NUMBER, first_loaded, payments
 from airtally.operators.joins import stack
@@ -49,8 +50,8 @@ def weekly_activity(
 
 
 def score_weeks(activity: DataFrame) -> DataFrame:
-    """Add each week's `score`, its Mahalanobis distance from the expected week, and the `cause` that adds most to it."""
-    others = Window.partitionBy(*SUBSCRIBER)
+    """Add each week's `score`, its Mahalanobis distance from the expected week, and the `cause` that adds most."""
+    others = Window.partitionBy(*hash_first(*SUBSCRIBER))
     weeks = materialize(
         activity.withColumns(
             {"other_weeks": F.count("*").over(others) - 1}
@@ -65,10 +66,10 @@ def score_weeks(activity: DataFrame) -> DataFrame:
             for name, mean in zip(MEASURES, overall)
         ],
     )
-    parts = [
-        f"off_{name} * ({' + '.join(f'{weight!r}D * off_{other}' for other, weight in zip(MEASURES, row))}) AS part_{name}"
-        for name, row in zip(MEASURES, _precision_matrix(departures))
-    ]
+    parts = []
+    for name, weights in zip(MEASURES, _precision_matrix(departures)):
+        weighted = " + ".join(f"{weight!r}D * off_{other}" for other, weight in zip(MEASURES, weights))
+        parts.append(f"off_{name} * ({weighted}) AS part_{name}")
     by_part = ", ".join(f"struct(part_{name} AS part, '{name}' AS measure)" for name in MEASURES)
     return departures.selectExpr(*activity.columns, *parts).selectExpr(
         *activity.columns,

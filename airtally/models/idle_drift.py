@@ -4,10 +4,10 @@ States run from 0, recharged this week, to 4, idle for four weeks or more. From
 recharges and returns to 0 or moves one state on, so five return rates describe a market.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.events import payments
+from airtally.operators.spells import recharge_spells
 from airtally.periods import Period, require_sunday
 from airtally.scopes import MARKET, SUBSCRIBER
 
@@ -21,15 +21,8 @@ def observed_moves(topups: DataFrame, observed: Period) -> DataFrame:
     The weeks between two recharge weeks pass through the states in a fixed order, so they are counted from the
     length of the gap and never listed.
     """
-    cutoff = require_sunday(observed.last)
-    next_recharge = F.lag("weeks_ago").over(Window.partitionBy(*SUBSCRIBER).orderBy("weeks_ago"))
-    spells = (
-        payments(topups, [*SUBSCRIBER, "day_key"], observed)
-        .selectExpr(*SUBSCRIBER, f"datediff(DATE '{cutoff}', day_key) DIV 7 AS weeks_ago")
-        .distinct()
-        .withColumn("next_recharge", next_recharge)
-        .selectExpr(MARKET, "next_recharge IS NOT NULL AS ended", "weeks_ago - coalesce(next_recharge, 0) AS weeks")
-    )
+    require_sunday(observed.last)
+    spells = recharge_spells(topups, observed, SUBSCRIBER, step_days=7).withColumnRenamed("length", "weeks")
     counts = {
         "now": [f"count_if(NOT ended AND least(weeks, {LAPSED}) = {state})" for state in _STATES],
         "moves": [*[f"count_if(weeks > {state})" for state in range(LAPSED)], f"sum(greatest(weeks - {LAPSED}, 0))"],

@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.models import evaluation
-from airtally.models.training import Terms, examples, model_path, panel_weeks, with_features, with_outcome_by
+from airtally.models.training import (
+    Terms,
+    examples,
+    logarithms,
+    model_path,
+    panel_weeks,
+    with_features,
+    with_outcome_by,
+)
 from airtally.operators import history
 from airtally.operators.events import HAS_NUMBER, first_loaded, payments
 from airtally.operators.history import EVENT_COLUMNS, KNOWN_THEN
@@ -28,25 +36,17 @@ from airtally.sources.warehouse import Warehouse
 
 MODEL_NAME = "no_recharge"
 SCORES = TableSpec("no_recharge_scores", "domingo DATE, msisdn STRING, risk DOUBLE", ("domingo",))
-BACKTEST_METRICS = TableSpec(
-    "no_recharge_backtest_metrics", "domingo DATE, subscribers BIGINT, lapsed BIGINT, auc DOUBLE, mse DOUBLE", ("domingo",)
-)
-BACKTEST_LIFT = TableSpec(
-    "no_recharge_backtest_lift", "domingo DATE, decile INT, subscribers BIGINT, lapsed BIGINT, lift DOUBLE", ("domingo",)
-)
+_TESTED = "domingo DATE, subscribers BIGINT, lapsed BIGINT"
+BACKTEST_METRICS = TableSpec("no_recharge_backtest_metrics", f"{_TESTED}, auc DOUBLE, mse DOUBLE", ("domingo",))
+BACKTEST_LIFT = TableSpec("no_recharge_backtest_lift", f"{_TESTED}, decile INT, lift DOUBLE", ("domingo",))
 
 _OTHER_KINDS = ("pack", "alert", "adjustment")
 
-
-def _logarithms(*columns: str) -> dict[str, str]:
-    return {column: f"log1p({column})" for column in columns}
-
-
-EXPLAINABLE_TERMS = {"recency_days": f"recency_days / {QUARTER_DAYS}"} | _logarithms(
-    *[f"count_{band.name}" for band in BANDS]
-)
-HISTORY_TERMS = EXPLAINABLE_TERMS | _logarithms(*[f"amount_{band.name}" for band in BANDS], "missed_recharges")
-SCORING_TERMS = HISTORY_TERMS | _logarithms(*[f"{kind}s_x1" for kind in _OTHER_KINDS])
+_BAND_COUNTS = logarithms(f"count_{band.name}" for band in BANDS)
+_BAND_AMOUNTS = logarithms(f"amount_{band.name}" for band in BANDS)
+EXPLAINABLE_TERMS = {"recency_days": f"recency_days / {QUARTER_DAYS}"} | _BAND_COUNTS
+HISTORY_TERMS = EXPLAINABLE_TERMS | _BAND_AMOUNTS | logarithms(["missed_recharges"])
+SCORING_TERMS = HISTORY_TERMS | logarithms(f"{kind}s_x1" for kind in _OTHER_KINDS)
 
 # The loss is the mean log loss plus half of this times the sum of the squared coefficients.
 PENALTY = 0.01
@@ -55,23 +55,26 @@ PENALTY = 0.01
 def with_missed_recharges(rows: DataFrame) -> DataFrame:
     """Add `missed_recharges`: how many a number would have made since its last one, had it kept its earlier pace.
 
-    Ten idle days mean nothing for a monthly recharger and a lot for a daily one. The pace is taken over at least a week.
+    Ten idle days mean nothing for a monthly recharger and a lot for a daily one. The pace spans at least a week.
     """
     pace = f"(count_x1 + count_x2 + count_x3) / ({QUARTER_DAYS} - recency_days + 7)"
     return rows.selectExpr("*", f"recency_days * {pace} AS missed_recharges")
 
 
 def explainable_fit(weekly_history: DataFrame) -> DataFrame:
-    """The `coefficient` of each `term` in a model on recency and the three band counts; none if only one outcome occurs."""
-    spark = weekly_history.sparkSession
+    """The `coefficient` of each `term` in a model on recency and the three band counts.
+
+    Equal rows are merged into one weighted row first, so the many passes of a precise fit run on little data. There
+    are no coefficients unless both outcomes occur.
+    """
     rows = materialize(weekly_history.groupBy(*EXPLAINABLE_TERMS, "no_recharge").agg(F.expr("count(*) AS weight")))
-    coefficients = {}
+    terms, coefficients = [], []
     if rows.select("no_recharge").distinct().count() == 2:
-        estimator = LogisticRegression(regParam=PENALTY, standardization=False, weightCol="weight", tol=1e-12, maxIter=500)
+        estimator = LogisticRegression(regParam=PENALTY, standardization=False, weightCol="weight", tol=1e-12)
         model = estimator.fit(with_features(rows, EXPLAINABLE_TERMS).selectExpr("*", "double(no_recharge) AS label"))
-        coefficients = {"intercept": model.intercept} | dict(zip(EXPLAINABLE_TERMS, model.coefficients.toArray().tolist()))
-    by_term = F.map_from_arrays(F.lit(list(coefficients)), F.lit(list(coefficients.values()))).cast("map<string,double>")
-    return spark.range(1, numPartitions=1).select(F.explode(by_term).alias("term", "coefficient"))
+        terms, coefficients = ["intercept", *EXPLAINABLE_TERMS], [model.intercept, *map(float, model.coefficients)]
+    by_term = F.map_from_arrays(F.lit(terms), F.lit(coefficients)).cast("map<string,double>")
+    return rows.sparkSession.range(1, numPartitions=1).select(F.explode(by_term).alias("term", "coefficient"))
 
 
 def train(rows: DataFrame, terms: Terms) -> LogisticRegressionModel:
@@ -90,15 +93,15 @@ def scoring_panel(source: Warehouse, cutoff: date) -> DataFrame:
     """The training weeks and the cutoff's own week, built from nothing that is dated after the cutoff."""
     weeks = panel_weeks(cutoff)
     days = Period(history.days_needed(weeks).first, cutoff)
+    tables = {spec: source.read(spec) for spec in catalog.EVENT_TABLES}
     events = {
-        "recharge": payments(source.read(catalog.TOPUPS), EVENT_COLUMNS, days),
-        "pack": payments(source.read(catalog.PACK_PURCHASES), EVENT_COLUMNS, days),
-        "alert": first_loaded(source.read(catalog.LOW_BALANCE), [NUMBER, "day_key", "load_date"], HAS_NUMBER, days=days),
-        "adjustment": first_loaded(source.read(catalog.ADJUSTMENTS), EVENT_COLUMNS, HAS_NUMBER, days=days),
-    }
-    other_activity = {
-        f"{kind}s_x1": history.event_count(f"kind = '{kind}'", BANDS[0].covers("age"), KNOWN_THEN) for kind in _OTHER_KINDS
+        "recharge": payments(tables[catalog.TOPUPS], EVENT_COLUMNS, days),
+        "pack": payments(tables[catalog.PACK_PURCHASES], EVENT_COLUMNS, days),
+        "alert": first_loaded(tables[catalog.LOW_BALANCE], [NUMBER, "day_key", "load_date"], HAS_NUMBER, days=days),
+        "adjustment": first_loaded(tables[catalog.ADJUSTMENTS], EVENT_COLUMNS, HAS_NUMBER, days=days),
     }
+    recent = (BANDS[0].covers("age"), KNOWN_THEN)
+    other_activity = {f"{kind}s_x1": history.event_count(f"kind = '{kind}'", *recent) for kind in _OTHER_KINDS}
     columns = history.recharge_behaviour(KNOWN_THEN) | other_activity | history.recharge_outcome()
     return with_missed_recharges(history.weekly_panel(source.read(catalog.SNAPSHOTS), events, weeks, columns))
 

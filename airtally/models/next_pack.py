@@ -7,6 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.keys import KEY_HASH, hash_first
 from airtally.functions.labels import PACK_FAMILIES, pack_family
 from airtally.models.training import examples, model_path, with_features, with_outcome_by
 from airtally.operators.events import payments
@@ -41,7 +42,7 @@ def buyer_profiles(purchases: DataFrame, sundays: Sequence[date]) -> DataFrame:
         .withColumn("domingo", F.explode(F.lit(list(sundays))))
         .selectExpr("*", "datediff(domingo, day_key) AS age", "struct(day_key, event_id, family) AS purchase")
         .where(f"age BETWEEN {-LAPSE_DAYS} AND {QUARTER_DAYS - 1}")
-        .groupBy("domingo", NUMBER)
+        .groupBy(*hash_first("domingo", NUMBER))
         .agg(
             F.expr(f"count_if({past}) AS bought"),
             *[F.expr(f"count_if({past} AND family = {family}) AS bought_{family}") for family in _FAMILIES],
@@ -49,6 +50,7 @@ def buyer_profiles(purchases: DataFrame, sundays: Sequence[date]) -> DataFrame:
             F.expr(f"min(if({past}, NULL, purchase)).family AS next_family"),
         )
         .where("bought > 0")
+        .drop(KEY_HASH)
     )
 
 

@@ -1,6 +1,6 @@
 """What the supervised models share: feature vectors, training weeks and where a trained model is kept."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
@@ -16,6 +16,11 @@ TRAINING_WEEKS = 8
 PRIOR_WEIGHT = 0.5
 
 
+def logarithms(columns: Iterable[str]) -> dict[str, str]:
+    """Terms that put columns without negative values on a logarithmic scale."""
+    return {column: f"log1p({column})" for column in columns}
+
+
 def panel_weeks(cutoff: date) -> Period:
     """From the first of the `TRAINING_WEEKS` newest Sundays whose outcome is complete at `cutoff`, to `cutoff`."""
     return Period(cutoff - timedelta(days=LAPSE_DAYS, weeks=TRAINING_WEEKS - 1), cutoff)

@@ -7,7 +7,7 @@ roughly the same from one week to the next.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.events import HAS_NUMBER
@@ -27,87 +27,86 @@ HABITS = TableSpec(
 
 # The starting cluster of numbers whose busiest day is Monday, ..., Sunday: early week, midweek, Friday, weekend.
 _FIRST_GUESS = (0, 0, 1, 1, 2, 3, 3)
-_CLUSTERS = set(_FIRST_GUESS)
 # The search ends when at most this share of the numbers is clearly nearer to another cluster's mean.
 SETTLED_SHARE = 0.005
 CLEARLY_NEARER = 0.001
 MAX_PASSES = 100
+_ROUNDING_NOISE = 1e-18
 
 
 def weekday_profiles(stage: DataFrame, cutoff: date) -> DataFrame:
-    """Each number's seven weekday shares of its recharges in the twelve weeks up to `cutoff`."""
+    """Each number's `profile`: the seven weekday shares of its recharges in the twelve weeks up to `cutoff`."""
+    shares = ", ".join(f"sum(if(dia = {dia}, cantidad, 0)) / sum(cantidad)" for dia in range(1, 8))
     return (
         filter_lookback(stage, cutoff)
         .where(f"{HAS_NUMBER} AND dia BETWEEN 1 AND 7 AND cantidad > 0")
         .groupBy(NUMBER)
-        .agg(*[F.expr(f"sum(if(dia = {dia}, cantidad, 0)) / sum(cantidad) AS {name}") for dia, name in enumerate(SHARES, 1)])
+        .agg(F.expr(f"array({shares}) AS profile"))
     )
 
 
 def cluster_profiles(profiles: DataFrame) -> DataFrame:
-    """Add each profile's `cluster` and its squared `distance` from that cluster's mean.
+    """Add each `profile`'s `cluster` and its squared `distance` from that cluster's mean.
 
     Every pass over the profiles yields both the next means and how many profiles had reason to move.
     """
-    shares = f"array({', '.join(SHARES)})"
-    assignment = f"element_at(array{_FIRST_GUESS}, int(array_position({shares}, array_max({shares}))))"
-    centres = _centres(_summarize(profiles, assignment, gain="0"))
+    busiest_day = "int(array_position(profile, array_max(profile)))"
+    assigned = profiles.selectExpr("*", f"element_at(array{_FIRST_GUESS}, {busiest_day}) AS cluster")
+    centres, _ = _summarize(assigned.withColumn("gain", F.lit(0)))
     for _ in range(MAX_PASSES if centres else 0):
-        candidates = centres | _seed_for_empty_cluster(profiles, assignment, centres)
-        nearest = _nearest(candidates)
-        clusters = _summarize(profiles, f"{nearest}.cluster", gain=f"{_distance(assignment, centres)} - {nearest}.distance")
-        settled = sum(row.movers for row in clusters) <= SETTLED_SHARE * sum(row.numbers for row in clusters)
-        if settled and candidates == centres:
+        measured = _with_distance(assigned, centres)
+        candidates = centres | _seed_for_empty_cluster(measured, centres)
+        moved = measured.withColumn("nearest", _nearest(candidates)).selectExpr(
+            "profile", "nearest.cluster", "distance - nearest.distance AS gain"
+        )
+        next_centres, unsettled = _summarize(moved)
+        if unsettled <= SETTLED_SHARE and candidates == centres:
             break
-        assignment, centres = f"{nearest}.cluster", _centres(clusters)
-    assigned = profiles.selectExpr("*", f"{assignment} AS cluster")
-    return assigned.selectExpr("*", f"{_distance('cluster', centres)} AS distance")
+        assigned, centres = profiles.withColumn("cluster", _nearest(candidates)["cluster"]), next_centres
+    return _with_distance(assigned, centres)
 
 
 def find_habits(stage: DataFrame, target: Warehouse, cutoff: date) -> DataFrame:
     """Cluster the numbers, store the clusters' mean profiles under `cutoff`, and return each number's cluster."""
     clustered = cluster_profiles(materialize(weekday_profiles(stage, cutoff)))
-    target.table(HABITS).replace_slice(clustered.groupBy("cluster").agg(*[F.avg(s).alias(s) for s in SHARES]), cutoff)
-    return clustered.select(NUMBER, "cluster", "distance")
+    target.table(HABITS).replace_slice(clustered.groupBy("cluster").agg(*_mean_shares()), cutoff)
+    return clustered.drop("profile")
 
 
-def _summarize(profiles: DataFrame, assignment: str, gain: str) -> list[Row]:
-    """At most four rows: each cluster's mean shares and size, and how many members gain by being in it."""
-    return (
-        profiles.selectExpr("*", f"{assignment} AS cluster", f"{gain} AS gain")
-        .groupBy("cluster")
-        .agg(
-            F.expr(f"array({', '.join(f'avg({share})' for share in SHARES)}) AS centre"),
-            F.expr("count(*) AS numbers"),
-            F.expr(f"count_if(gain > {CLEARLY_NEARER}) AS movers"),
-        )
-        .collect()
-    )
+def _mean_shares() -> list[Column]:
+    return [F.expr(f"avg(profile[{day}]) AS {share}") for day, share in enumerate(SHARES)]
 
 
-def _centres(clusters: list[Row]) -> Centres:
-    return {row.cluster: row.centre for row in clusters}
+def _summarize(assigned: DataFrame) -> tuple[Centres, float]:
+    """The clusters' means, and the share of all profiles that clearly `gain` by the cluster they are now in."""
+    sizes = [F.expr("count(*) AS numbers"), F.expr(f"count_if(gain > {CLEARLY_NEARER}) AS movers")]
+    clusters = assigned.groupBy("cluster").agg(*_mean_shares(), *sizes).collect()
+    centres = {row.cluster: [row[share] for share in SHARES] for row in clusters}
+    return centres, sum(row.movers for row in clusters) / max(sum(row.numbers for row in clusters), 1)
 
 
-def _seed_for_empty_cluster(profiles: DataFrame, assignment: str, centres: Centres) -> Centres:
+def _seed_for_empty_cluster(measured: DataFrame, centres: Centres) -> Centres:
     """Restart one empty cluster from the worst-fitting profile, unless every profile equals its cluster's mean."""
-    empty = _CLUSTERS - set(centres)
+    empty = set(_FIRST_GUESS) - set(centres)
     if not empty:
         return {}
-    worst = f"max(struct({_distance(assignment, centres)} AS distance, array({', '.join(SHARES)}) AS profile))"
-    misfit = profiles.selectExpr(worst).first()[0]
-    return {min(empty): misfit.profile} if misfit.distance > 1e-18 else {}
+    misfit = measured.selectExpr("max(struct(distance, profile))").first()[0]
+    return {min(empty): misfit.profile} if misfit.distance > _ROUNDING_NOISE else {}
+
+
+def _as_map(centres: Centres) -> str:
+    entries = [f"{cluster}, array({', '.join(f'{mean!r}D' for mean in centre)})" for cluster, centre in centres.items()]
+    return f"CAST(map({', '.join(entries)}) AS MAP<INT, ARRAY<DOUBLE>>)"
 
 
-def _squared_distance(centre: list[float]) -> str:
-    return " + ".join(f"({share} - {mean!r}D) * ({share} - {mean!r}D)" for share, mean in zip(SHARES, centre))
+def _distance_to(centre: str) -> str:
+    return f"aggregate(zip_with(profile, {centre}, (share, mean) -> share - mean), 0D, (sum, gap) -> sum + gap * gap)"
 
 
-def _distance(cluster: str, centres: Centres) -> str:
-    branches = " ".join(f"WHEN {number} THEN {_squared_distance(centre)}" for number, centre in centres.items())
-    return f"CASE {cluster} {branches} END" if centres else "0D"
+def _with_distance(assigned: DataFrame, centres: Centres) -> DataFrame:
+    return assigned.withColumn("distance", F.expr(_distance_to(f"{_as_map(centres)}[cluster]")))
 
 
-def _nearest(centres: Centres) -> str:
-    options = [f"struct({_squared_distance(centre)} AS distance, {number} AS cluster)" for number, centre in centres.items()]
-    return f"array_min(array({', '.join(options)}))"
+def _nearest(centres: Centres) -> Column:
+    option = f"struct({_distance_to('centre.value')} AS distance, centre.key AS cluster)"
+    return F.expr(f"array_min(transform(map_entries({_as_map(centres)}), centre -> {option}))")

@@ -9,7 +9,7 @@ from airtally.operators.events import payments
 from airtally.scopes import SUBSCRIBER
 
 
-def judge_copies(events: DataFrame, measure: str) -> DataFrame:
+def classify_copies(events: DataFrame, measure: str) -> DataFrame:
     """The distinct rows of an event table, each with what a repair does to it.
 
     `kept` marks an event's earliest-loaded row, `copies` counts the row's occurrences that go, and `amended` says
@@ -30,14 +30,14 @@ def judge_copies(events: DataFrame, measure: str) -> DataFrame:
     )
 
 
-def repair_report(judged: DataFrame, measure: str) -> DataFrame:
+def repair_report(versions: DataFrame, measure: str) -> DataFrame:
     """Per load date, how many rows stay and go, and how much of `measure` had been counted twice."""
-    return judged.groupBy("load_date").agg(
+    return versions.groupBy("load_date").agg(
         F.expr("count_if(kept) + sum(copies) AS rows_before"),
         F.expr("count_if(kept) AS rows_kept"),
         F.expr("sum(copies) AS rows_removed"),
         F.sum(mask_measure("amended", "copies", 0)).alias("rows_amended"),
-        money_total(mask_measure("copies > 0", f"{measure} * copies")).alias("removed_amount"),
+        money_total(f"{measure} * copies", where="copies > 0").alias("removed_amount"),
     )
 
 
@@ -50,7 +50,7 @@ def published_and_restated(topups: DataFrame) -> DataFrame:
         .groupBy("lnofbsn_id", "domingo", "msisdn")
         .agg(
             F.expr(f"count_if({on_time}) AS published_count"),
-            money_total(mask_measure(on_time, "amount")).alias("published_amount"),
+            money_total("amount", where=on_time).alias("published_amount"),
             F.expr("count(*) AS restated_count"),
             money_total("amount").alias("restated_amount"),
             F.expr("max(load_date) AS last_arrival"),

@@ -2,12 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.activity import active_steps, activity_pattern, longest_run
 from airtally.functions.dates import week_end
+from airtally.functions.keys import hash_first
 from airtally.functions.labels import clean_label
-from airtally.functions.measures import mask_measure, money_total, total
+from airtally.functions.measures import cents, money_total
 from airtally.operators.events import HAS_DAY, HAS_NUMBER, first_loaded, payments
 from airtally.operators.joins import join_on, stack
 from airtally.periods import BANDS, LAPSE_DAYS, QUARTER_DAYS, Period
@@ -23,9 +25,9 @@ def adjustment_features(adjustments: DataFrame) -> DataFrame:
         .groupBy(*SUBSCRIBER, "domingo")
         .agg(
             F.expr("count_if(amount > 0) AS credit_count"),
-            money_total(mask_measure("amount > 0", "amount")).alias("credit_amount"),
+            money_total("amount", where="amount > 0").alias("credit_amount"),
             F.expr("count_if(amount < 0) AS debit_count"),
-            money_total(mask_measure("amount < 0", "amount")).alias("debit_amount"),
+            money_total("amount", where="amount < 0").alias("debit_amount"),
             money_total("amount").alias("net_amount"),
             F.expr("count(DISTINCT nullif(reason, '')) AS reasons"),
             F.expr("max(day_key) AS last_day"),
@@ -35,24 +37,20 @@ def adjustment_features(adjustments: DataFrame) -> DataFrame:
 
 def low_balance_features(alerts: DataFrame, cutoff: date) -> DataFrame:
     """Alert counts for the week and the three bands up to `cutoff`, and the longest run of days with alerts."""
-    days = (
-        first_loaded(alerts, [*SUBSCRIBER, "day_key", "balance"], HAS_NUMBER, days=Period.ending(cutoff, QUARTER_DAYS))
-        .groupBy(*SUBSCRIBER, "day_key")
-        .agg(F.expr("count(*) AS alerts"), F.expr("sum(balance) AS balance"), F.expr("count(balance) AS balances"))
-    )
-    by_day = Window.partitionBy(*SUBSCRIBER).orderBy("day_key")
-    runs = (
-        days.withColumn("previous_day", F.lag("day_key").over(by_day))
-        .withColumn("run_start", F.max(F.expr("if(previous_day = day_key - 1, NULL, day_key)")).over(by_day))
+    quarter = Period.ending(cutoff, QUARTER_DAYS)
+    return (
+        first_loaded(alerts, [*SUBSCRIBER, "day_key", "balance"], HAS_NUMBER, days=quarter)
         .selectExpr("*", f"datediff(DATE '{cutoff}', day_key) DIV 7 * 7 AS week_age")
-    )
-    return runs.groupBy(*SUBSCRIBER).agg(
-        F.sum(mask_measure("week_age = 0", "alerts", 0)).alias("alerts_week"),
-        *[F.sum(mask_measure(band.covers("week_age"), "alerts", 0)).alias(f"alerts_{band.name}") for band in BANDS],
-        F.expr("count(*) AS alert_days"),
-        F.expr("max(datediff(day_key, run_start) + 1) AS longest_run"),
-        F.expr("try_divide(CAST(sum(balance) AS DOUBLE), sum(balances)) AS avg_balance"),
-        F.expr("max(day_key) AS last_day"),
+        .groupBy(*SUBSCRIBER)
+        .agg(
+            F.expr("count_if(week_age = 0) AS alerts_week"),
+            *[F.expr(f"count_if({band.covers('week_age')}) AS alerts_{band.name}") for band in BANDS],
+            activity_pattern("day_key", quarter).alias("pattern"),
+            (F.avg(cents("balance")) / 100).alias("avg_balance"),
+            F.expr("max(day_key) AS last_day"),
+        )
+        .withColumns({"alert_days": active_steps("pattern"), "longest_run": longest_run("pattern")})
+        .drop("pattern")
     )
 
 
@@ -62,20 +60,25 @@ def balance_features(snapshots: DataFrame, cutoff: date) -> DataFrame:
     A day's balance is the greatest of its rows; days without a snapshot are not filled in. `balance_drop` adds up
     the decreases from one seen day to the next, a lower bound on what was spent.
     """
-    days = (
-        snapshots.where(f"{HAS_NUMBER} AND balance IS NOT NULL AND {Period.ending(cutoff, 7).covers('snapshot_date')}")
-        .groupBy(*SUBSCRIBER, "snapshot_date")
-        .agg(F.expr("max(balance) AS balance"))
-        .withColumn("previous", F.lag("balance").over(Window.partitionBy(*SUBSCRIBER).orderBy("snapshot_date")))
-    )
-    return days.groupBy(*SUBSCRIBER).agg(
-        F.expr("count(*) AS days_seen"),
-        F.expr("count_if(balance <= 0) AS days_empty"),
-        F.expr("min(balance) AS min_balance"),
-        F.expr("CAST(sum(balance) AS DOUBLE) / count(*) AS avg_balance"),
-        F.expr("max(balance) AS max_balance"),
-        F.expr("max_by(balance, snapshot_date) AS last_balance"),
-        total(mask_measure("previous > balance", "previous - balance")).alias("balance_drop"),
+    week = Period.ending(cutoff, 7)
+    daily = ", ".join(f"max(if(snapshot_date = DATE '{day}', cents, NULL))" for day in week.days())
+    return (
+        snapshots.where(f"{HAS_NUMBER} AND balance IS NOT NULL AND {week.covers('snapshot_date')}")
+        .withColumn("cents", cents("balance"))
+        .groupBy(*SUBSCRIBER)
+        .agg(F.expr(f"array({daily}) AS daily"))
+        .selectExpr(*SUBSCRIBER, "array_compact(daily) AS seen")
+        .selectExpr("*", "transform(seen, (cents, day) -> greatest(get(seen, day - 1) - cents, 0)) AS drops")
+        .selectExpr(
+            *SUBSCRIBER,
+            "size(seen) AS days_seen",
+            "size(filter(seen, cents -> cents <= 0)) AS days_empty",
+            "array_min(seen) / 100 AS min_balance",
+            "aggregate(seen, 0D, (sum, cents) -> sum + cents) / size(seen) / 100 AS avg_balance",
+            "array_max(seen) / 100 AS max_balance",
+            "element_at(seen, -1) / 100 AS last_balance",
+            "aggregate(drops, 0D, (sum, cents) -> sum + cents) / 100 AS balance_drop",
+        )
     )
 
 
@@ -85,7 +88,7 @@ def subscriber_base_table(
     """One modelling row per subscriber active at `cutoff`: their latest snapshot and four weeks of every feed."""
     active = (
         snapshots.where(f"{HAS_NUMBER} AND snapshot_date <= DATE '{cutoff}'")
-        .groupBy(*SUBSCRIBER)
+        .groupBy(*hash_first(*SUBSCRIBER))
         .agg(
             F.expr("max(struct(snapshot_date, is_active, balance, segment)) AS latest"),
             F.expr(f"datediff(DATE '{cutoff}', min(snapshot_date)) AS tenure_days"),

@@ -6,8 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.measures import cents, money_total, total
-from airtally.operators.joins import stack
+from airtally.functions.activity import active_steps, activity_pattern
+from airtally.functions.measures import money_total, total
+from airtally.operators.events import payments
+from airtally.operators.joins import outer_join, stack
 from airtally.operators.weeks import filter_cutoff
 from airtally.periods import LAPSE_DAYS, QUARTER_DAYS, Period
 
@@ -18,25 +20,23 @@ def trend_12w(recharges: DataFrame, packs: DataFrame, cutoff: date, keys: Sequen
     The inputs may be the staging tables or the weekly feature tables, which name their totals alike. A week is
     active if its summed count is positive. A subscriber found in only one input has zeros for the other.
     """
-    activity = stack(
-        [
-            recharges.select(*keys, "domingo", F.expr("cantidad AS recharge"), cents("monto").alias("recharge_cents")),
-            packs.select(*keys, "domingo", F.expr("pack_cantidad AS pack"), cents("pack_monto").alias("pack_cents")),
+    totals = {"recharge": ("cantidad", "monto"), "pack": ("pack_cantidad", "pack_monto")}
+    per_week, per_quarter = [], []
+    for kind, (count, amount) in totals.items():
+        per_week += [F.sum(count).alias(count), money_total(amount).alias(amount)]
+        per_quarter += [
+            total(count).alias(f"{kind}_count"),
+            money_total(amount).alias(f"{kind}_amount"),
+            F.expr(f"count_if({count} > 0) AS {kind}_weeks"),
         ]
-    )
-    weekly = (
-        filter_cutoff(activity, "domingo", *Period.ending(cutoff, QUARTER_DAYS).sundays())
+    return (
+        filter_cutoff(stack([recharges, packs]), "domingo", *Period.ending(cutoff, QUARTER_DAYS).sundays())
         .groupBy(*keys, "domingo")
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in ("recharge", "recharge_cents", "pack", "pack_cents")])
+        .agg(*per_week)
+        .groupBy(*keys)
+        .agg(*per_quarter)
+        .withColumn("domingo", F.lit(cutoff))
     )
-    columns = []
-    for kind in ("recharge", "pack"):
-        columns += [
-            total(kind).alias(f"{kind}_count"),
-            (total(f"{kind}_cents") / 100).alias(f"{kind}_amount"),
-            F.expr(f"count_if({kind} > 0) AS {kind}_weeks"),
-        ]
-    return weekly.groupBy(*keys).agg(*columns).withColumn("domingo", F.lit(cutoff))
 
 
 def window_4w(population: DataFrame, recharge_stage: DataFrame, start: date, keys: Sequence[str]) -> DataFrame:
@@ -48,23 +48,46 @@ def window_4w(population: DataFrame, recharge_stage: DataFrame, start: date, key
         .agg(
             F.expr("any(member) AS member"),
             total("cantidad").alias("next_count"),
-            (total(cents("monto")) / 100).alias("next_amount"),
+            money_total("monto").alias("next_amount"),
         )
         .where("member")
         .selectExpr("* EXCEPT (member)", f"DATE '{start}' AS window_start", "next_count = 0 AS no_recharge")
     )
 
 
-def monthly_totals(daily_recharges: DataFrame, purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Totals per subscriber of one month's daily recharge totals and counted pack purchases; 0 for none."""
+def labelled_features(population: DataFrame, recharges: DataFrame, packs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each week's population with that week's recharge and pack features and what it recharged in the next 28 days.
+
+    The outcome is read from the feature table itself, so `recharges` must reach four weeks further than the others.
+    """
+    week = [*keys, "domingo"]
+    members = population.selectExpr(*keys, "dna_mo_key AS domingo", "true AS member")
+    outcomes = (
+        recharges.where("cantidad IS NOT NULL")
+        .selectExpr(*keys, "cantidad", "monto", "domingo", f"explode(sequence(7, {LAPSE_DAYS}, 7)) AS days_later")
+        .groupBy(*keys, F.date_sub("domingo", "days_later").alias("domingo"))
+        .agg(F.sum("cantidad").alias("next_count"), money_total("monto").alias("next_amount"))
+    )
+    return (
+        outer_join([members, recharges, packs, outcomes], week)
+        .where("member")
+        .fillna(0, subset=["next_count", "next_amount"])
+        .selectExpr("* EXCEPT (member)", "next_count = 0 AS no_recharge")
+    )
+
+
+def monthly_totals(topups: DataFrame, purchases: DataFrame, month: Period, keys: Sequence[str]) -> DataFrame:
+    """Recharge and pack totals of every subscriber with either in `month`; 0 for none."""
+    recharges = payments(topups, [*keys, "day_key", "amount"], month).withColumnRenamed("amount", "recharge")
+    packs = payments(purchases, [*keys, "amount"], month).withColumnRenamed("amount", "pack")
     return (
-        stack([daily_recharges.select(*keys, "cantidad", "monto"), purchases.select(*keys, "amount")])
+        stack([recharges, packs])
         .groupBy(*keys)
         .agg(
-            total("cantidad").alias("recharge_count"),
-            money_total("monto").alias("recharge_amount"),
-            F.count("cantidad").alias("recharge_days"),
-            F.count("amount").alias("pack_count"),
-            money_total("amount").alias("pack_amount"),
+            F.count("recharge").alias("recharge_count"),
+            money_total("recharge").alias("recharge_amount"),
+            active_steps(activity_pattern("day_key", month)).alias("recharge_days"),
+            F.count("pack").alias("pack_count"),
+            money_total("pack").alias("pack_amount"),
         )
     )

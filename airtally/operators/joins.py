@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.runtime import materialize
+
+MAX_BROADCAST_ROWS = 100_000
+SALTS = 256
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which null equals null. The keys are those of `left`."""
@@ -14,12 +19,20 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), F.expr(same_keys), how).drop(*aliases.values())
 
 
-def outer_join(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """A full outer join, in which null equals null, of frames that have one row per key and no other column in common."""
-    listed = ", ".join(keys)
-    keyed = [frame.selectExpr(f"struct({listed}) AS join_key", f"* EXCEPT ({listed})") for frame in frames]
-    joined = reduce(lambda left, right: left.join(right, "join_key", "full"), keyed)
-    return joined.selectExpr("join_key.*", "* EXCEPT (join_key)")
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Give every row the one narrow `summary` row of its group, without bringing the group together in one task.
+
+    The summary is counted first and broadcast if it is small. Otherwise it is repeated for a number of salts, over
+    which the rows of each group are spread.
+    """
+    summary = materialize(summary)
+    if summary.count() <= max_broadcast_rows:
+        return join_on(rows, F.broadcast(summary), keys)
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), SALTS))
+    repeated = summary.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
+    return join_on(salted, repeated, [*keys, "salt"]).drop("salt")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,3 +42,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     with a busy key's rows combined before they move.
     """
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def outer_join(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """A full outer join, in one shuffle, of frames that have one row per key and no other column in common."""
+    rows = stack(frames)
+    return rows.groupBy(*keys).agg(*[F.expr(f"max({name}) AS {name}") for name in rows.columns if name not in keys])

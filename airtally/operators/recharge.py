@@ -98,7 +98,8 @@ def tallies(stage: DataFrame, keys: Sequence[str]) -> DataFrame:
 def daily_tallies(stage: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One tally per subscriber, week and weekday, however many rows were staged for it."""
     sums = [F.expr(f"sum({name}) AS {name}") for measure in _MEASURES for name in (measure, f"{measure}_rows")]
-    return tallies(stage, keys).groupBy(*keys, "domingo", "dia").agg(F.expr("max(day_key) AS day_key"), *sums)
+    weekday = F.expr("if(dia BETWEEN 1 AND 7, dia, NULL) AS dia")
+    return tallies(stage, keys).groupBy(*keys, "domingo", weekday).agg(F.expr("max(day_key) AS day_key"), *sums)
 
 
 def summarize(aged: DataFrame, keys: Sequence[str], features: Features | None = None) -> DataFrame:

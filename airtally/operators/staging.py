@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.dates import week_end, weekday
 from airtally.functions.labels import clean_label
+from airtally.functions.measures import money_total
 from airtally.operators.events import payments
 from airtally.periods import Period
 
@@ -18,7 +19,7 @@ def recharge_extract(topups: DataFrame, days: Period | None, keys: Sequence[str]
 
 def recharge_daily(extract: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Number (`cantidad`) and amount (`monto`) of recharges per subscriber and day. Idle days have no row."""
-    return extract.groupBy(*keys, "day_key").agg(F.expr("count(*) AS cantidad"), F.expr("sum(amount) AS monto"))
+    return extract.groupBy(*keys, "day_key").agg(F.expr("count(*) AS cantidad"), money_total("amount").alias("monto"))
 
 
 def tag_weeks(daily: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def pack_extract(purchases: DataFrame, days: Period, keys: Sequence[str]) -> Dat
 def pack_daily(extract: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Number and amount of packs per subscriber, day and type."""
     return extract.groupBy(*keys, "day_key", "pack_type").agg(
-        F.expr("count(*) AS pack_cantidad"), F.expr("sum(amount) AS pack_monto")
+        F.expr("count(*) AS pack_cantidad"), money_total("amount").alias("pack_monto")
     )
 
 

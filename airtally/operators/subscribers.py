@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.functions.keys import KEY_HASH, hash_first
 from airtally.operators.events import HAS_NUMBER
 from airtally.scopes import SUBSCRIBER
 
@@ -23,7 +24,7 @@ def combine_master_rows(rows: DataFrame) -> DataFrame:
     Neither order nor repetition of the input changes the result, so files can be merged in any order and again.
     """
     return (
-        rows.groupBy(*SUBSCRIBER)
+        rows.groupBy(*hash_first(*SUBSCRIBER))
         .agg(F.expr("min(first_seen) AS first_seen"), F.expr(f"max(struct(last_seen, {_PRECEDENCE})) AS latest"))
         .selectExpr(*SUBSCRIBER, "first_seen", "latest.*")
     )
@@ -35,23 +36,26 @@ def status_history(snapshots: DataFrame) -> DataFrame:
     `valid_to` is the next period's `valid_from`, or null for the current one, so periods neither overlap nor leave
     gaps. `snapshots` counts the days seen in the period. Windows get one row per subscriber and day.
     """
-    by_day = Window.partitionBy(*SUBSCRIBER).orderBy("snapshot_date")
+    by_day = Window.partitionBy(KEY_HASH, *SUBSCRIBER).orderBy("snapshot_date")
+    all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     days = (
         snapshots.where(HAS_NUMBER)
-        .groupBy(*SUBSCRIBER, "snapshot_date")
+        .groupBy(*hash_first(*SUBSCRIBER), "snapshot_date")
         .agg(F.expr(f"max(struct({_PRECEDENCE})) AS counted"))
-        .selectExpr(*SUBSCRIBER, "snapshot_date", "struct(counted.segment, counted.is_active) AS status")
+        .selectExpr("* EXCEPT (counted)", "struct(counted.segment, counted.is_active) AS status")
         .withColumns(
             {
                 "previous_status": F.lag("status").over(by_day),
                 "day_number": F.row_number().over(by_day),
-                "days_seen": F.count("*").over(by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+                "days_seen": F.count("*").over(all_days),
             }
         )
     )
     return (
         days.where("status IS DISTINCT FROM previous_status")
-        .withColumns({"valid_to": F.lead("snapshot_date").over(by_day), "next_start": F.lead("day_number").over(by_day)})
+        .withColumns(
+            {"valid_to": F.lead("snapshot_date").over(by_day), "next_start": F.lead("day_number").over(by_day)}
+        )
         .selectExpr(
             *SUBSCRIBER,
             "snapshot_date AS valid_from",

@@ -12,6 +12,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.functions.keys import KEY_HASH, hash_first
 from airtally.functions.times import interval, time_slot
 from airtally.operators.joins import stack
 
@@ -47,22 +48,25 @@ def nearest_event(
 
     # Sweep towards the rows, so that the nearest candidate is always the one passed last.
     sweep = F.desc if direction == "forward" else F.asc
-    in_slot = Window.partitionBy(*keys, "slot").orderBy(sweep("event_ts"), "is_row", sweep("match.event_id"))
+    same_slot = Window.partitionBy(*hash_first(*keys, "slot"))
+    in_slot = same_slot.orderBy(sweep("event_ts"), "is_row", sweep("match.event_id"))
     last_passed = F.last("match", ignorenulls=True)
+    so_far = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     swept = timeline.withColumns(
         {
-            "match": last_passed.over(in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "match": last_passed.over(so_far),
+            "slot_has_rows": F.max("is_row").over(so_far),
             "ends_slot": F.isnull(F.lead("slot").over(in_slot)),
         }
     ).where("is_row OR ends_slot")
 
-    # The rows that end a key's slots pass their match on from slot to slot; all other rows stay apart.
-    slot_ends = Window.partitionBy(*keys, F.expr("if(ends_slot, NULL, slot)")).orderBy(sweep("slot"))
+    # The entries that end a key's slots pass their match on from slot to slot; all others stay apart.
+    slot_ends = Window.partitionBy(*hash_first(*keys, F.expr("if(ends_slot, NULL, slot)"))).orderBy(sweep("slot"))
     handed_on = last_passed.over(slot_ends.rowsBetween(Window.unboundedPreceding, -1))
-    linked = swept.withColumn("inherited", F.when(F.col("ends_slot"), handed_on))
-    linked = linked.where("is_row OR inherited IS NOT NULL")
+    linked = swept.withColumn("inherited", F.when(F.col("ends_slot"), handed_on)).where("slot_has_rows")
 
-    inherited = F.first("inherited", ignorenulls=True).over(Window.partitionBy(*keys, "slot"))
+    # Rows that met no candidate in their own slot take the one that their slot inherited.
+    inherited = F.first("inherited", ignorenulls=True).over(same_slot)
     return (
         linked.withColumn("match", F.coalesce("match", inherited))
         .where("is_row")
@@ -73,8 +77,8 @@ def nearest_event(
 def with_previous(events: DataFrame, keys: Sequence[str], slot: timedelta = SLOT) -> DataFrame:
     """Add `previous`, a struct of the other columns of the key's preceding event; null for its first."""
     content = F.struct(*[name for name in events.columns if name not in keys])
-    in_slot = Window.partitionBy(*keys, "slot").orderBy("event_ts", "event_id")
-    at_edges = Window.partitionBy(*keys, "inner_slot").orderBy("event_ts", "event_id")
+    in_slot = Window.partitionBy(*hash_first(*keys, "slot")).orderBy("event_ts", "event_id")
+    at_edges = Window.partitionBy(*hash_first(*keys, "inner_slot")).orderBy("event_ts", "event_id")
     return (
         events.withColumn("slot", time_slot("event_ts", slot))
         .withColumns({"previous": F.lag(content).over(in_slot), "next_slot": F.lead("slot").over(in_slot)})
@@ -92,14 +96,14 @@ def merge_sessions(pieces: DataFrame, keys: Sequence[str], gap: timedelta, measu
     """
     merged = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
     merged += [F.sum(measure).alias(measure) for measure in measures]
-    in_order = Window.partitionBy(*keys).orderBy("first_ts")
+    in_order = Window.partitionBy(KEY_HASH, *keys).orderBy("first_ts")
     starts_session = F.expr(f"if(first_ts <= reached + {interval(gap)}, 0, 1)")
     return (
-        pieces.groupBy(*keys, time_slot("first_ts", gap).alias("slot"))
+        pieces.groupBy(*hash_first(*keys), time_slot("first_ts", gap).alias("slot"))
         .agg(*merged)
         .withColumn("reached", F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("session", F.sum(starts_session).over(in_order))
-        .groupBy(*keys, "session")
+        .groupBy(KEY_HASH, *keys, "session")
         .agg(*merged)
-        .drop("session")
+        .drop(KEY_HASH, "session")
     )

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +15,7 @@ from airtally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-type FileId = tuple[str, date]
-
-_FILE = ("file_name", "load_date")
+FILE_COLUMNS = ("file_name", "load_date")
 _LOADED = "loaded"
 
 
@@ -40,49 +37,34 @@ class LoadReport:
             raise FileNotFoundError(f"not delivered: {', '.join(self.missing)}")
 
 
-def audit_records(
-    parsed: DataFrame, context: AuditContext, loaded: DataFrame | None = None, files: Sequence[FileId] = ()
+def line_counts(
+    parsed: DataFrame, file_columns: Sequence[str], loaded: DataFrame | None = None, files: DataFrame | None = None
 ) -> DataFrame:
-    """One audit row per `file_name` and `load_date`.
+    """What became of the lines of each file. Skipped and data lines add up to the file.
 
     Args:
-        parsed: The files' parsed lines. Skipped and data lines add up to the file.
-        context: The run that the rows describe.
-        loaded: The rows found in the tables afterwards, by file. Without them `loaded_rows` is null.
+        parsed: The files' parsed lines.
+        file_columns: The columns that tell the files apart, in all three frames.
+        loaded: The rows found in the tables afterwards. Without them `loaded_rows` is null.
         files: Files that get a row even if they have no line at all.
     """
-    rows = [parsed.select(*_FILE, "outcome")]
+    rows = [parsed.select(*file_columns, "outcome")]
     if loaded is not None:
-        rows.append(loaded.selectExpr(*_FILE, f"'{_LOADED}' AS outcome"))
-    if files:
-        listed = ", ".join(f"('{name}', DATE '{day}')" for name, day in files)
-        rows.append(parsed.sparkSession.sql(f"VALUES {listed}").toDF(*_FILE))
-    return (
-        stack(rows)
-        .groupBy(*_FILE)
-        .agg(
-            F.expr(f"count_if(outcome = '{SKIPPED}') AS skipped_lines"),
-            F.expr(f"count_if({IS_VALID} OR {IS_REJECTED}) AS data_lines"),
-            F.expr(f"count_if(outcome = '{MALFORMED}') AS malformed_lines"),
-            F.expr(f"count_if({IS_REJECTED}) AS rejected_lines"),
-            F.expr("NULL" if loaded is None else f"count_if(outcome = '{_LOADED}')").alias("loaded_rows"),
-        )
-        .withColumns(
-            {
-                "run_id": F.lit(context.run_id),
-                "run_stamp": context.run_stamp(),
-                "message": audit_json(F.col("file_name"), context),
-            }
-        )
-    )
-
-
-def load_audit(
-    target: Warehouse,
-    parsed: DataFrame,
-    context: AuditContext,
-    loaded: DataFrame | None = None,
-    files: Sequence[FileId] = (),
-) -> None:
-    """Append the `audit_records`, once per file and run id."""
-    target.table(LOAD_AUDIT).append_new(audit_records(parsed, context, loaded, files))
+        rows.append(loaded.selectExpr(*file_columns, f"'{_LOADED}' AS outcome"))
+    if files is not None:
+        rows.append(files)
+    counted = {
+        "skipped_lines": f"count_if(outcome = '{SKIPPED}')",
+        "data_lines": f"count_if({IS_VALID} OR {IS_REJECTED})",
+        "malformed_lines": f"count_if(outcome = '{MALFORMED}')",
+        "rejected_lines": f"count_if({IS_REJECTED})",
+        "loaded_rows": "NULL" if loaded is None else f"count_if(outcome = '{_LOADED}')",
+    }
+    return stack(rows).groupBy(*file_columns).agg(*[F.expr(f"{count} AS {name}") for name, count in counted.items()])
+
+
+def load_audit(target: Warehouse, counts: DataFrame, context: AuditContext) -> None:
+    """Append the `line_counts` of each `file_name` and `load_date` with their message, once per file and run id."""
+    message = audit_json(F.col("file_name"), context)
+    run = {"run_id": F.lit(context.run_id), "run_stamp": context.run_stamp(), "message": message}
+    target.table(LOAD_AUDIT).append_new(counts.withColumns(run))

@@ -46,8 +46,8 @@ def calendar_cutoffs(calendar: DataFrame) -> list[date]:
 
 def append_token(target: Warehouse, token: str, days: Sequence[date]) -> None:
     """Record that the runs for `days` are finished, unless that is on record already."""
-    runs = dates_frame(target.spark, days, "day")
-    target.table(TOKENS).append_new(runs.select(F.lit(token).alias("token"), format_day_key("day").alias("process_key")))
+    runs = dates_frame(target.spark, days, "day").withColumn("process_key", format_day_key("day"))
+    target.table(TOKENS).append_new(runs.withColumn("token", F.lit(token)))
 
 
 def has_token(target: Warehouse, token: str, day: date) -> bool:

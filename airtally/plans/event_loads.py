@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from airtally.functions.audit import AuditContext
 from airtally.operators.events import not_loaded_before
 from airtally.operators.joins import stack
-from airtally.plans.audit import FileId, LoadReport, load_audit
+from airtally.operators.weeks import dates_frame
+from airtally.plans.audit import FILE_COLUMNS, LoadReport, line_counts, load_audit
 from airtally.runtime import side_by_side, step
 from airtally.sources import catalog
 from airtally.sources.delimited import IS_VALID, rejected_lines
@@ -27,8 +28,8 @@ from airtally.sources.warehouse import Warehouse
 def refresh_event_stage(target: Warehouse, found: Sequence[FeedFiles]) -> DataFrame:
     """Clear the staged lines of all feeds, stage those of the files found, and return them."""
     stage = target.table(catalog.STAGED_EVENTS)
-    parsed = [stage.spec.conform(parse_feed_lines(files.lines, [files.feed])) for files in found]
-    stage.overwrite(stack([stage.spec.empty(target.spark), *parsed]))
+    lines = [files.lines for files in found]
+    stage.overwrite(parse_feed_lines(stack(lines)) if lines else stage.spec.empty(target.spark))
     return stage.read()
 
 
@@ -55,7 +56,8 @@ def load_feed(
 def quarantine_feed_lines(staged: DataFrame, target: Warehouse, found: Sequence[FeedFiles]) -> None:
     """Replace the rejected lines of the files found. Each file has its own slice, as the others may come separately."""
     rejected = rejected_lines(staged).selectExpr("*", "concat(load_date, '_', file_name) AS delivered_file")
-    target.table(catalog.EVENT_QUARANTINE).replace_slices(rejected, [f"{day}_{name}" for name, day in _file_ids(found)])
+    slices = [f"{day}_{files.feed.file_name}" for files in found for day in files.load_dates]
+    target.table(catalog.EVENT_QUARANTINE).replace_slices(rejected, slices)
 
 
 def load_files(
@@ -70,8 +72,7 @@ def load_files(
         loads = [partial(load_feed, staged, target, files.feed, files.load_dates, earlier) for files in found]
         side_by_side(target.spark, *loads, partial(quarantine_feed_lines, staged, target, found))
     with step("audit"):
-        loaded = stack(_loaded_from(files, target) for files in found)
-        load_audit(target, staged, context, loaded, _file_ids(found))
+        load_audit(target, _count_lines(staged, target, found), context)
 
 
 def run_daily_load(
@@ -104,10 +105,10 @@ def loaded_events(target: Warehouse, load_dates: Sequence[date]) -> DataFrame:
     return catalog.FEED_EVENTS.conform(stack(feeds))
 
 
-def _file_ids(found: Sequence[FeedFiles]) -> list[FileId]:
-    return [(files.feed.file_name, day) for files in found for day in files.load_dates]
-
-
-def _loaded_from(files: FeedFiles, target: Warehouse) -> DataFrame:
-    rows = target.table(files.feed.table).read_slices(files.load_dates)
-    return rows.select(F.lit(files.feed.file_name).alias("file_name"), "load_date")
+def _count_lines(staged: DataFrame, target: Warehouse, found: Sequence[FeedFiles]) -> DataFrame:
+    loaded, listed = [], []
+    for files in found:
+        file_name = F.lit(files.feed.file_name)
+        loaded.append(target.table(files.feed.table).read_slices(files.load_dates).withColumn("file_name", file_name))
+        listed.append(dates_frame(target.spark, files.load_dates, "load_date").withColumn("file_name", file_name))
+    return line_counts(staged, FILE_COLUMNS, stack(loaded), stack(listed))

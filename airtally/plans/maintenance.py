@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.dates import month_key
-from airtally.operators.corrections import judge_copies, published_and_restated, repair_report
-from airtally.operators.joins import stack
+from airtally.operators.corrections import classify_copies, published_and_restated, repair_report
+from airtally.operators.joins import join_on, stack
 from airtally.operators.staging import recharge_stage
 from airtally.operators.subscribers import as_master_rows, combine_master_rows
 from airtally.periods import Period
@@ -30,10 +30,11 @@ def repair_event_history(source: Warehouse, target: Warehouse) -> DataFrame:
 
     def repair(spec: TableSpec) -> tuple[DataFrame, DataFrame]:
         measure = "amount" if "amount" in spec.columns else "balance"
-        judged = materialize(judge_copies(source.read(spec), measure))
-        target.table(spec).overwrite(judged.where("kept"), cluster=True)
+        versions = materialize(classify_copies(source.read(spec), measure))
+        target.table(spec).overwrite(versions.where("kept"), cluster=True)
         table_name = F.lit(spec.name).alias("table_name")
-        return judged.where("copies > 0").select(table_name, "*"), repair_report(judged, measure).select(table_name, "*")
+        removed, report = versions.where("copies > 0"), repair_report(versions, measure)
+        return removed.select(table_name, "*"), report.select(table_name, "*")
 
     removed, reports = zip(*side_by_side(target.spark, *[partial(repair, spec) for spec in catalog.EVENT_TABLES]))
     target.table(catalog.REMOVED_EVENTS).overwrite(stack(removed))
@@ -51,7 +52,7 @@ def merge_into_master(snapshots: DataFrame, target: Warehouse) -> None:
     """Insert the new and update the known subscribers of newly delivered snapshot rows; all others stay."""
     master = target.keyed_table(catalog.SUBSCRIBER_MASTER)
     delivered = materialize(combine_master_rows(as_master_rows(snapshots)))
-    known = master.read(matching=delivered.select(*SUBSCRIBER))
+    known = master.read(narrow=lambda rows: join_on(rows, delivered, SUBSCRIBER, "left_semi"))
     master.upsert(combine_master_rows(delivered.unionByName(known)))
 
 

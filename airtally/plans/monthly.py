@@ -2,9 +2,7 @@
 
 from datetime import date
 
-from airtally.operators.events import payments
 from airtally.operators.horizons import monthly_totals
-from airtally.operators.staging import recharge_stage
 from airtally.operators.weeks import MONTHLY_TOKEN
 from airtally.periods import Period
 from airtally.plans.control import append_token
@@ -22,9 +20,8 @@ def close_month(source: Warehouse, target: Warehouse, run_date: date) -> str:
     month, keys = Period.month_before(run_date), target.scope.keys
     month_key = f"{month.last:%Y%m}"
     with step("monthly totals"):
-        recharges = recharge_stage(source.read(catalog.TOPUPS), month, keys)
-        purchases = payments(source.read(catalog.PACK_PURCHASES), [*keys, "amount"], month)
-        target.table(catalog.MONTHLY_TOTALS).replace_slice(monthly_totals(recharges, purchases, keys), month_key)
+        totals = monthly_totals(source.read(catalog.TOPUPS), source.read(catalog.PACK_PURCHASES), month, keys)
+        target.table(catalog.MONTHLY_TOTALS).replace_slice(totals, month_key)
     with step("token"):
         append_token(target, MONTHLY_TOKEN, [month.last])
     return month_key

@@ -9,10 +9,12 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airtally.functions.audit import AuditContext
 from airtally.functions.dates import SNAPSHOT_LAG_DAYS
-from airtally.plans.audit import LoadReport, load_audit
+from airtally.operators.weeks import dates_frame
+from airtally.plans.audit import LoadReport, line_counts, load_audit
 from airtally.runtime import side_by_side, step
 from airtally.scopes import SINGLE_MARKET
 from airtally.sources import catalog
@@ -25,7 +27,7 @@ from airtally.sources.warehouse import Warehouse
 def stage_snapshot_files(target: Warehouse, paths: Mapping[date, str], drop: Sequence[date] = ()) -> DataFrame:
     """Stage the files of some days, drop the days `drop` from staging, and return the newly staged lines."""
     stage = target.table(catalog.STAGED_SNAPSHOTS)
-    stage.replace_slices(parse_snapshot_lines(scan_dated_files(target.spark, paths.values())), [*paths, *drop])
+    stage.replace_slices(parse_snapshot_lines(scan_dated_files(target.spark, paths)), [*paths, *drop])
     return stage.read_slices(paths)
 
 
@@ -46,7 +48,7 @@ def load_market_snapshot(staged: DataFrame, target: Warehouse, days: Sequence[da
 
 def quarantine_snapshot_lines(staged: DataFrame, target: Warehouse, days: Sequence[date]) -> None:
     """Replace `days` in the table of malformed snapshot lines."""
-    target.table(catalog.SNAPSHOT_QUARANTINE).replace_slices(rejected_lines(staged), days)
+    target.table(catalog.SNAPSHOT_QUARANTINE).replace_slices(_with_file(rejected_lines(staged)), days)
 
 
 def run_daily_load(
@@ -80,6 +82,10 @@ def _load_staged(staged: DataFrame, target: Warehouse, days: Sequence[date], con
         writes = (load_snapshot, load_market_snapshot, quarantine_snapshot_lines)
         side_by_side(target.spark, *[partial(write, staged, target, days) for write in writes])
     with step("audit"):
-        loaded = target.table(catalog.SNAPSHOTS).read_slices(days).withColumn("file_name", file_name_of("snapshot_date"))
-        lines, loaded = (rows.withColumnRenamed("snapshot_date", "load_date") for rows in (staged, loaded))
-        load_audit(target, lines, context, loaded, [(snapshot_file_name(day), day) for day in days])
+        loaded = target.table(catalog.SNAPSHOTS).read_slices(days)
+        counts = line_counts(staged, ["snapshot_date"], loaded, files=dates_frame(target.spark, days, "snapshot_date"))
+        load_audit(target, _with_file(counts), context)
+
+
+def _with_file(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"file_name": file_name_of("snapshot_date"), "load_date": F.col("snapshot_date")})

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.dates import parse_day_key
-from airtally.functions.measures import cents, total
+from airtally.functions.measures import money_total, total
 from airtally.operators import horizons, packs, recharge, staging
 from airtally.operators.joins import outer_join, stack
 from airtally.operators.population import active_population
@@ -43,7 +43,9 @@ def stage_packs(purchases: DataFrame, target: Warehouse, cutoffs: Sequence[date]
     target.table(catalog.PACK_STAGING).overwrite(staging.pack_stage(purchases, days, target.scope.keys))
 
 
-def refresh_recharge_features(stage: DataFrame, calendar: DataFrame, target: Warehouse, cutoffs: Sequence[date]) -> None:
+def refresh_recharge_features(
+    stage: DataFrame, calendar: DataFrame, target: Warehouse, cutoffs: Sequence[date]
+) -> None:
     """Replace the cutoffs' weeks in the recharge feature table."""
     features = recharge.recharge_features(stage, calendar, cutoffs, target.scope.keys)
     target.table(catalog.RECHARGE_FEATURES).replace_slices(features, cutoffs)
@@ -102,7 +104,8 @@ def catch_up(source: Warehouse, target: Warehouse) -> list[date]:
 
 def refresh_trend(recharges: DataFrame, pack_rows: DataFrame, target: Warehouse, cutoff: date) -> None:
     """Replace the cutoff's slice of the trend table, from staged rows or weekly features of twelve weeks."""
-    target.table(catalog.TREND).replace_slice(horizons.trend_12w(recharges, pack_rows, cutoff, target.scope.keys), cutoff)
+    trend = horizons.trend_12w(recharges, pack_rows, cutoff, target.scope.keys)
+    target.table(catalog.TREND).replace_slice(trend, cutoff)
 
 
 def refresh_window(snapshots: DataFrame, recharge_stage: DataFrame, target: Warehouse, start: date) -> None:
@@ -130,7 +133,25 @@ def run_chain(source: Warehouse, target: Warehouse, cutoff: date) -> None:
         pack_rows = staging.pack_stage(source.read(catalog.PACK_PURCHASES), quarter, target.scope.keys)
         refresh_trend(target.read(catalog.RECHARGE_STAGING), pack_rows, target, cutoff)
     with step("window"):
-        refresh_window(source.read(catalog.SNAPSHOTS), target.read(catalog.RECHARGE_STAGING), target, window_start(cutoff))
+        snapshots, recharges = source.read(catalog.SNAPSHOTS), target.read(catalog.RECHARGE_STAGING)
+        refresh_window(snapshots, recharges, target, window_start(cutoff))
+
+
+def refresh_training_table(source: Warehouse, target: Warehouse, weeks: Period) -> None:
+    """Replace the Sundays of `weeks` in the table of active subscribers with their 41 features and four-week outcome.
+
+    Those weeks and the four after them are run first, so that features and outcomes include late events.
+    """
+    cutoffs, with_outcomes = weeks.sundays(), Period(weeks.first, weeks.last + timedelta(LAPSE_DAYS)).sundays()
+    run_weeks(source, target, with_outcomes)
+    with step("training table"):
+        rows = horizons.labelled_features(
+            target.table(catalog.POPULATION).read_slices(cutoffs),
+            target.table(catalog.RECHARGE_FEATURES).read_slices(with_outcomes),
+            target.table(catalog.PACK_FEATURES).read_slices(cutoffs),
+            target.scope.keys,
+        )
+        target.table(catalog.TRAINING_TABLE).replace_slices(rows, cutoffs)
 
 
 def week_overview(target: Warehouse, cutoff: date) -> DataFrame:
@@ -138,8 +159,8 @@ def week_overview(target: Warehouse, cutoff: date) -> DataFrame:
     specs = (catalog.CALENDAR, catalog.POPULATION, catalog.RECHARGE_FEATURES, catalog.PACK_FEATURES)
     calendar, population, recharges, pack_rows = (target.table(spec).read_slices([cutoff]) for spec in specs)
     *market, number = keys = target.scope.keys
-    parts = [population.selectExpr(*keys, "true AS in_population"), recharges.drop("domingo"), pack_rows.drop("domingo")]
-    return outer_join(parts, keys).select(
+    members = population.selectExpr(*keys, "true AS in_population")
+    return outer_join([members, recharges.drop("domingo"), pack_rows.drop("domingo")], keys).select(
         *market,
         F.lit(cutoff).alias("domingo"),
         number,
@@ -172,8 +193,8 @@ def control_totals(target: Warehouse, cutoffs: Sequence[date]) -> DataFrame:
     return rows.groupBy("domingo").agg(
         *[F.count(f"{table}_row").alias(f"{table}_rows") for table in ("population", "recharge", "pack")],
         total("cantidad").alias("cantidad"),
-        (total(cents("monto")) / 100).alias("monto"),
+        money_total("monto").alias("monto"),
         total("pack_cantidad").alias("pack_cantidad"),
-        (total(cents("pack_monto")) / 100).alias("pack_monto"),
+        money_total("pack_monto").alias("pack_monto"),
         F.count("token").alias("tokens"),
     )

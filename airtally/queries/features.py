@@ -28,7 +28,8 @@ def no_recharge_history(
 ) -> DataFrame:
     """Store each active number's recharge behaviour as it was known on each Sunday, with its four-week outcome."""
     table = output(spark, output_dir, SINGLE_MARKET).table(catalog.NO_RECHARGE_HISTORY)
-    table.replace_slices(history.no_recharge_history(*read_all(spark, data_dir, SNAPSHOTS, TOPUPS), weeks), weeks.sundays())
+    snapshots, topups = read_all(spark, data_dir, SNAPSHOTS, TOPUPS)
+    table.replace_slices(history.no_recharge_history(snapshots, topups, weeks), weeks.sundays())
     return table.read_slices(weeks.sundays())
 
 

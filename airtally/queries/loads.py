@@ -17,7 +17,7 @@ from airtally.operators.subscribers import status_history
 from airtally.plans import audit, event_loads, maintenance, snapshot_loads
 from airtally.queries.defaults import ARCHIVE_AUDIT, CUTOFF, DELIVERY_DATE, SNAPSHOT_RUN_DATE
 from airtally.queries.folders import archived_deliveries, archived_snapshots, output, read, read_all, read_event_tables
-from airtally.reports import deliveries
+from airtally.reports import deliveries, subscriber_checks
 from airtally.scopes import BY_MARKET
 from airtally.sources import catalog
 from airtally.sources.delimited import IS_VALID
@@ -70,9 +70,9 @@ def daily_events_job(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Stage, load and audit one day's three event files, skipping events loaded before, and return what was loaded."""
-    target = output(spark, output_dir)
+    source, target = Warehouse(spark, data_dir), output(spark, output_dir)
     folder = inbox or archived_deliveries(spark, data_dir, load_date)
-    report = event_loads.run_daily_load(folder, target, load_date, context or AuditContext(), Warehouse(spark, data_dir))
+    report = event_loads.run_daily_load(folder, target, load_date, context or AuditContext(), earlier=source)
     if require_files:
         report.require_all()
     return event_loads.loaded_events(target, [load_date])
@@ -100,7 +100,8 @@ def load_audit(
     target = output(spark, output_dir)
     snapshot_lines, feed_lines = read_all(spark, data_dir, catalog.SNAPSHOT_LINES, catalog.FEED_LINES)
     dated = dated_snapshot_lines(snapshot_lines).withColumnRenamed("snapshot_date", "load_date")
-    audit.load_audit(target, stack([parse_snapshot_lines(dated), parse_feed_lines(feed_lines)]), context)
+    parsed = stack([parse_snapshot_lines(dated), parse_feed_lines(feed_lines)])
+    audit.load_audit(target, audit.line_counts(parsed, audit.FILE_COLUMNS), context)
     records = target.read(catalog.LOAD_AUDIT).where(F.col("run_id") == context.run_id)
     return records.select("file_name", "load_date", "data_lines", "malformed_lines", "run_stamp", "message")
 
@@ -109,7 +110,8 @@ def load_reject_report(spark: SparkSession, data_dir: str, *, output_dir: str |
     """Store every malformed line of the archived files with its cause, for the senders to fix."""
     snapshot_lines, feed_lines = read_all(spark, data_dir, catalog.SNAPSHOT_LINES, catalog.FEED_LINES)
     table = output(spark, output_dir).table(catalog.REJECT_REPORT)
-    table.overwrite(deliveries.reject_report(stack([parse_snapshot_lines(snapshot_lines), parse_feed_lines(feed_lines)])))
+    parsed = stack([parse_snapshot_lines(snapshot_lines), parse_feed_lines(feed_lines)])
+    table.overwrite(deliveries.reject_report(parsed))
     return table.read()
 
 
@@ -128,6 +130,16 @@ def unknown_subscriber_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.unknown_subscribers(read_event_tables(spark, data_dir), read(spark, data_dir, catalog.SNAPSHOTS))
 
 
+def snapshot_coverage_check(spark: SparkSession, data_dir: str, *, max_drop_percent: int = 10) -> DataFrame:
+    """Find the snapshot days on which a market went missing or lost so many subscribers that its file looks cut off."""
+    return subscriber_checks.snapshot_coverage(read(spark, data_dir, catalog.SNAPSHOTS), max_drop_percent)
+
+
+def number_spelling_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List padded and prefixed spellings of numbers, which split one line's activity over several subscribers."""
+    return subscriber_checks.number_spellings(read_all(spark, data_dir, *catalog.EVENT_TABLES, catalog.SNAPSHOTS))
+
+
 def staging_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, rule by rule, the staged rows that would silently distort the weekly features."""
     return deliveries.staging_quality(*read_all(spark, data_dir, catalog.RECHARGE_STAGE, catalog.PACK_STAGE))
@@ -168,5 +180,5 @@ def recharge_staging_refresh(
 
 
 def late_week_restatement(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Correct the published weekly recharge totals for top-ups that missed their week's run, and list the corrections."""
+    """Correct the published weekly recharge totals for top-ups that missed their run, and list the corrections."""
     return maintenance.restate_late_weeks(read(spark, data_dir, catalog.TOPUPS), output(spark, output_dir, BY_MARKET))

@@ -49,7 +49,7 @@ def no_recharge_backtest(
     test_weeks: Sequence[date] = BACKTEST_WEEKS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Retrain the no-recharge model for each of some past weeks, store its accuracy and lift, and return the deciles."""
+    """Retrain the no-recharge model for some past weeks, store its accuracy and lift, and return the deciles."""
     history = no_recharge_history(*read_all(spark, data_dir, SNAPSHOTS, TOPUPS), weeks)
     return lapse.backtest(history, output(spark, output_dir, SINGLE_MARKET), test_weeks)
 

@@ -94,11 +94,12 @@ def pack_topup_attribution(spark: SparkSession, data_dir: str, *, within_hours:
 
 def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile successive snapshot balances with the money events between them, to find unexplained credit."""
-    return money_trail.balance_reconciliation(*read_all(spark, data_dir, SNAPSHOTS, TOPUPS, ADJUSTMENTS, PACK_PURCHASES))
+    tables = read_all(spark, data_dir, SNAPSHOTS, TOPUPS, ADJUSTMENTS, PACK_PURCHASES)
+    return money_trail.balance_reconciliation(*tables)
 
 
 def approx_rolling_rechargers(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Store a sketch of each market's weekly rechargers, and estimate from those the rechargers of 1, 4 and 12 weeks."""
+    """Store a sketch of each market's weekly rechargers, and estimate from them those of 1, 4 and 12 weeks."""
     table = output(spark, output_dir, BY_MARKET).table(RECHARGER_SKETCHES)
     table.overwrite(sketches.weekly_recharger_sketches(read(spark, data_dir, TOPUPS)))
     return sketches.rolling_rechargers(table.read())

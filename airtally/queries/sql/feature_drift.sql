@@ -5,7 +5,12 @@ WITH feature_values AS (
 ),
 deciles AS (
     SELECT feature, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS edges
-    FROM (SELECT feature, list(value ORDER BY value) AS sorted FROM feature_values WHERE domingo = DATE '2024-01-28' GROUP BY ALL)
+    FROM (
+        SELECT feature, list(value ORDER BY value) AS sorted
+        FROM feature_values
+        WHERE domingo = DATE '2024-01-28'
+        GROUP BY feature
+    )
 ),
 binned AS (
     SELECT feature, domingo, list(len([edge FOR edge IN edges IF edge < value])) AS bins
@@ -13,7 +18,8 @@ binned AS (
     GROUP BY feature, domingo
 ),
 shares AS (
-    SELECT feature, domingo, bin, len(bins) AS subscribers, (len([b FOR b IN bins IF b = bin]) + 0.5) / (len(bins) + 5) AS share
+    SELECT feature, domingo, bin, len(bins) AS subscribers,
+        (len([b FOR b IN bins IF b = bin]) + 0.5) / (len(bins) + 5) AS share
     FROM (SELECT *, unnest(range(10)) AS bin FROM binned)
 )
 SELECT p.feature, p.domingo, p.subscribers, sum((p.share - q.share) * ln(p.share / q.share)) AS psi

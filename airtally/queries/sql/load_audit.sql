@@ -1,7 +1,6 @@
 -- Line counts and the audit message of every dated or delivered file.
 WITH files AS (
-    SELECT file_name, try_strptime(regexp_extract(file_name, '^prepaid_([0-9]{8})\.csv$', 1), '%Y%m%d')::DATE AS load_date
-    FROM snapshot_lines
+    SELECT file_name, snapshot_date AS load_date FROM ${parse_day_key}
     UNION
     SELECT file_name, load_date FROM feed_lines WHERE file_name IN ('topup.csv', 'adjustment.csv', 'low_balance.csv')
 ),

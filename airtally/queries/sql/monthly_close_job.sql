@@ -6,6 +6,8 @@ SELECT
     (count(DISTINCT day_key) FILTER (recharge IS NOT NULL))::INT AS recharge_days,
     count(pack) AS pack_count,
     coalesce(sum(pack), 0)::DOUBLE AS pack_amount
-FROM (SELECT *, amount AS recharge FROM ${counted_topups} UNION ALL BY NAME SELECT *, amount AS pack FROM ${counted_packs})
+FROM (
+    SELECT *, amount AS recharge FROM ${counted_topups} UNION ALL BY NAME SELECT *, amount AS pack FROM ${counted_packs}
+)
 WHERE day_key BETWEEN DATE '2024-04-01' AND DATE '2024-04-30'
 GROUP BY lnofbsn_id, msisdn

@@ -1,6 +1,7 @@
 -- Every data line of the archived files, split into `fields`, with the `cause` for which it is malformed, if any.
 WITH lines AS (
-    SELECT line_id, file_name, NULL::DATE AS load_date, line_text, 'lnofbsn_id,msisdn,segment,balance,is_active' AS header
+    SELECT line_id, file_name, NULL::DATE AS load_date, line_text,
+        'lnofbsn_id,msisdn,segment,balance,is_active' AS header
     FROM snapshot_lines
     UNION ALL
     SELECT line_id, file_name, load_date, line_text, CASE file_name

@@ -4,7 +4,9 @@ packs AS (SELECT *, 1 AS pack_cantidad, amount AS pack_monto FROM purchases WHER
 r AS ${recharge_feature_rows},
 p AS ${pack_feature_rows},
 everyone AS (
-    SELECT lnofbsn_id, msisdn FROM population UNION SELECT lnofbsn_id, msisdn FROM r UNION SELECT lnofbsn_id, msisdn FROM p
+    SELECT lnofbsn_id, msisdn FROM population
+    UNION SELECT lnofbsn_id, msisdn FROM r
+    UNION SELECT lnofbsn_id, msisdn FROM p
 )
 SELECT
     e.lnofbsn_id, DATE '2024-04-14' AS domingo, e.msisdn,

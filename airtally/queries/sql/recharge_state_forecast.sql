@@ -16,7 +16,7 @@ chances AS (
     GROUP BY lnofbsn_id, state, next_state
 ),
 projected AS (
-    SELECT lnofbsn_id, 0 AS step, state, count(*)::DOUBLE AS expected FROM states WHERE states.step = 0 GROUP BY lnofbsn_id, state
+    SELECT lnofbsn_id, step, state, count(*)::DOUBLE AS expected FROM states WHERE step = 0 GROUP BY ALL
     UNION ALL
     SELECT p.lnofbsn_id, p.step + 1, coalesce(c.next_state, p.state), sum(p.expected * coalesce(c.chance, 1))
     FROM projected p LEFT JOIN chances c ON c.lnofbsn_id IS NOT DISTINCT FROM p.lnofbsn_id AND c.state = p.state
@@ -25,8 +25,9 @@ projected AS (
 ),
 cells AS (
     SELECT *, unnest(range(5))::INT AS idle_weeks
-    FROM (SELECT lnofbsn_id, unnest(range(13))::INT AS weeks_ahead FROM (SELECT DISTINCT lnofbsn_id FROM recharge_weeks))
+    FROM (SELECT lnofbsn_id, unnest(range(13))::INT AS weeks_ahead FROM recharge_weeks GROUP BY lnofbsn_id)
 )
 SELECT c.*, coalesce(p.expected, 0) AS subscribers
 FROM cells c
-LEFT JOIN projected p ON p.lnofbsn_id IS NOT DISTINCT FROM c.lnofbsn_id AND p.step = weeks_ahead AND p.state = idle_weeks
+LEFT JOIN projected p
+    ON p.lnofbsn_id IS NOT DISTINCT FROM c.lnofbsn_id AND p.step = weeks_ahead AND p.state = idle_weeks

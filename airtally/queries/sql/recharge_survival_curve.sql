@@ -6,7 +6,8 @@ WITH spells AS (
 ),
 lengths AS (
     SELECT lnofbsn_id, idle_days, count(*) AS recharged, (
-        SELECT count(*) FROM spells s WHERE s.lnofbsn_id IS NOT DISTINCT FROM e.lnofbsn_id AND s.idle_days >= e.idle_days
+        SELECT count(*) FROM spells s
+        WHERE s.lnofbsn_id IS NOT DISTINCT FROM e.lnofbsn_id AND s.idle_days >= e.idle_days
     ) AS at_risk
     FROM spells e
     WHERE next_day IS NOT NULL

@@ -1,7 +1,9 @@
 -- Staged amounts of the three bands before 2024-04-14.
 WITH bands AS (
     SELECT lnofbsn_id, msisdn,
-        sum(if(age // 28 = 0, monto, 0)) AS x1, sum(if(age // 28 = 1, monto, 0)) AS x2, sum(if(age // 28 = 2, monto, 0)) AS x3
+        sum(if(age // 28 = 0, monto, 0)) AS x1,
+        sum(if(age // 28 = 1, monto, 0)) AS x2,
+        sum(if(age // 28 = 2, monto, 0)) AS x3
     FROM (SELECT *, DATE '2024-04-14' - domingo AS age FROM ${filter_lookback})
     WHERE msisdn IS NOT NULL AND monto > 0 AND age % 28 <= 21
     GROUP BY ALL

@@ -17,8 +17,9 @@ failures AS (
     FROM staged
 ),
 rules AS (
-    SELECT table_name,
-        unnest(['missing_key', 'missing_date', 'wrong_week', 'wrong_dia', 'bad_count', 'bad_amount', 'extra_row']) AS rule
+    SELECT table_name, unnest([
+        'missing_key', 'missing_date', 'wrong_week', 'wrong_dia', 'bad_count', 'bad_amount', 'extra_row'
+    ]) AS rule
     FROM (VALUES ('recharge_stage'), ('pack_stage')) AS staging_tables (table_name)
 )
 SELECT

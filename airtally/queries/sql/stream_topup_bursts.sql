@@ -1,6 +1,7 @@
 -- Sessions of three or more top-ups that are at most 600 seconds apart.
 WITH marked AS (
-    SELECT *, coalesce(event_ts > lag(event_ts) OVER (PARTITION BY msisdn ORDER BY event_ts) + INTERVAL 600 SECOND, true) AS opens
+    SELECT *, lag(event_ts) OVER (PARTITION BY msisdn ORDER BY event_ts) AS previous,
+        previous IS NULL OR event_ts > previous + INTERVAL 600 SECOND AS opens
     FROM ${timed_topups}
 )
 SELECT msisdn, first_ts, max(event_ts) AS last_ts, count(*) AS recharges, sum(amount)::DOUBLE AS amount

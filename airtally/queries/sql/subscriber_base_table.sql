@@ -8,7 +8,9 @@ WITH known AS (
 active AS (
     SELECT * FROM known
     WHERE is_active AND snapshot_date = last_seen
-    QUALIFY row_number() OVER (PARTITION BY lnofbsn_id, msisdn ORDER BY balance DESC NULLS LAST, segment DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY lnofbsn_id, msisdn ORDER BY balance DESC NULLS LAST, segment DESC NULLS LAST
+    ) = 1
 ),
 recent AS (
     SELECT *,

@@ -10,7 +10,7 @@ purchases AS ${counted_packs}
 SELECT
     fin AS domingo,
     (SELECT count(*) FROM population p WHERE p.fin = w.fin) AS population_rows,
-    (SELECT count(DISTINCT (lnofbsn_id, msisdn)) FROM recharges WHERE day_key BETWEEN fin - 83 AND fin) AS recharge_rows,
+    (SELECT count(DISTINCT (lnofbsn_id, msisdn)) FROM recharges WHERE fin - day_key BETWEEN 0 AND 83) AS recharge_rows,
     (SELECT count(DISTINCT (lnofbsn_id, msisdn)) FROM purchases p WHERE p.domingo = fin) AS pack_rows,
     (SELECT count(*) FROM recharges r WHERE r.domingo = fin) AS cantidad,
     (SELECT coalesce(sum(amount), 0)::DOUBLE FROM recharges r WHERE r.domingo = fin) AS monto,

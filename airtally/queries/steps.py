@@ -1,4 +1,7 @@
-"""Single steps of the daily and weekly jobs, run on the input tables, for tracing where a figure comes from."""
+"""Single steps of the daily and weekly jobs, run on the input tables, for tracing where a figure comes from.
+
+Each is named after the operator or expression that it shows at work.
+"""
 
 from datetime import date, timedelta
 
@@ -22,7 +25,7 @@ from airtally.sources.warehouse import Warehouse
 
 def scan_dated_files(spark: SparkSession, data_dir: str, *, day: date = SNAPSHOT_DAY) -> DataFrame:
     """The raw lines of the subscriber file that a daily load picks for `day`."""
-    return inbox.scan_dated_files(spark, _snapshot_file(spark, data_dir, day).values())
+    return inbox.scan_dated_files(spark, _snapshot_file(spark, data_dir, day))
 
 
 def rotate_snapshot_stage(spark: SparkSession, data_dir: str, *, day: date = SNAPSHOT_DAY) -> DataFrame:
@@ -73,25 +76,25 @@ def load_low_balance(spark: SparkSession, data_dir: str, *, load_date: date = DE
     return _load_feed(spark, data_dir, feeds.LOW_BALANCE_FEED, load_date)
 
 
-def snapshot_file_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_day_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived subscriber file with the date read from its name, null for a stray, and its number of lines."""
     files = read(spark, data_dir, catalog.SNAPSHOT_LINES).groupBy("file_name").agg(F.expr("count(*) AS lines"))
     return files.withColumn("snapshot_date", feeds.snapshot_date("file_name"))
 
 
-def daily_load_keys(spark: SparkSession, data_dir: str, *, lag_days: int | None = None) -> DataFrame:
+def load_day_keys(spark: SparkSession, data_dir: str, *, lag_days: int | None = None) -> DataFrame:
     """For each day on which top-ups were loaded, the snapshot that its run loads and the one that it drops."""
     run_dates = Warehouse(spark, data_dir).read(TOPUPS, "load_date").distinct()
     return run_dates.withColumn("keys", dates.load_day_keys("load_date", lag_days)).select("load_date", "keys.*")
 
 
-def newest_event_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of the newest top-up in each delivery, spelled as in audit messages."""
     newest = audit.audit_timestamp(F.max("event_ts")).alias("newest_event")
     return read(spark, data_dir, TOPUPS).groupBy("load_date").agg(newest)
 
 
-def audit_messages(spark: SparkSession, data_dir: str, *, context: audit.AuditContext = ARCHIVE_AUDIT) -> DataFrame:
+def audit_json(spark: SparkSession, data_dir: str, *, context: audit.AuditContext = ARCHIVE_AUDIT) -> DataFrame:
     """The audit message of each archived event file, without recording it."""
     files = Warehouse(spark, data_dir).read(catalog.FEED_LINES, "file_name", "load_date").distinct()
     return files.withColumn("message", audit.audit_json(F.col("file_name"), context))
@@ -108,8 +111,7 @@ def recharge_extract(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOF
 
 def recharge_daily(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
     """Those top-ups totalled per number and day."""
-    daily = staging.recharge_daily(recharge_extract(spark, data_dir, cutoff=cutoff), SINGLE_MARKET.keys)
-    return daily.withColumn("monto", F.expr("double(monto)"))
+    return staging.recharge_daily(recharge_extract(spark, data_dir, cutoff=cutoff), SINGLE_MARKET.keys)
 
 
 def recharge_stage(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
@@ -125,8 +127,7 @@ def pack_extract(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -
 
 def pack_daily(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
     """Those purchases totalled per number, day and type."""
-    daily = staging.pack_daily(pack_extract(spark, data_dir, cutoff=cutoff), SINGLE_MARKET.keys)
-    return daily.withColumn("pack_monto", F.expr("double(pack_monto)"))
+    return staging.pack_daily(pack_extract(spark, data_dir, cutoff=cutoff), SINGLE_MARKET.keys)
 
 
 def pack_stage(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
@@ -134,13 +135,13 @@ def pack_stage(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) ->
     return staging.tag_weeks(pack_daily(spark, data_dir, cutoff=cutoff)).drop("dia")
 
 
-def topup_rows_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw top-up rows of each billing month, which shows dates that are years off."""
     month = dates.month_key("day_key").alias("month_key")
     return read(spark, data_dir, TOPUPS).groupBy(month).agg(F.expr("count(*) AS topup_rows"))
 
 
-def rows_behind_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def previous_month_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, the month from which a staging refresh recomputes, and the top-up rows that are older than that."""
     topups = read(spark, data_dir, TOPUPS).withColumns(
         {"from_month": dates.previous_month_key("load_date"), "month": dates.month_key("day_key")}
@@ -148,7 +149,7 @@ def rows_behind_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return topups.groupBy("load_date", "from_month").agg(F.expr("count_if(month < from_month) AS older_rows"))
 
 
-def delivery_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_sunday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, the cutoff of a weekly run started that day, and the top-up rows that fall on or before it."""
     topups = read(spark, data_dir, TOPUPS).withColumn("cutoff", dates.last_sunday("load_date"))
     return topups.groupBy("load_date", "cutoff").agg(F.expr("count_if(day_key <= cutoff) AS rows_in_closed_weeks"))
@@ -162,7 +163,7 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).read(RECHARGE_STAGE, "msisdn", "domingo", "monto")
 
 
-def copy_staged_week(
+def replace_slice(
     spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, output_dir: str | None = None
 ) -> DataFrame:
     """Replace one week of the staged recharges in `output_dir` with that week of `data_dir`, and return it."""
@@ -176,7 +177,7 @@ def week_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return weeks.week_calendar(read(spark, data_dir, catalog.TOKENS), _staged_weeks(spark, data_dir))
 
 
-def band_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def days_before(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oldest and the newest Sunday of the three bands, for every week in which a recharge was staged."""
     edges = {}
     for band in BANDS:
@@ -205,12 +206,18 @@ def join_week(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> D
     return weeks.join_week(*read_all(spark, data_dir, PACK_STAGE, CALENDAR), [cutoff])
 
 
-def amounts_by_band(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
+def mask_measure(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
     """Each of those staged recharges with its amount under the band that it counts towards, if any."""
     masked = {f"monto_{band.name}": measures.mask_measure(band.covers("age"), "monto") for band in BANDS}
     return join_lookback(spark, data_dir, cutoff=cutoff).withColumns(masked)
 
 
+def ticket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged recharge row with its amount per recharge."""
+    stage = read(spark, data_dir, RECHARGE_STAGE)
+    return stage.withColumn("ticket", measures.ticket(F.expr("double(monto)"), "cantidad"))
+
+
 def order_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pack totals of every subscriber and staged week, oldest week first."""
     rollup = packs.pack_type_rollup(read(spark, data_dir, PACK_STAGE), SUBSCRIBER)

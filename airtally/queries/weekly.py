@@ -8,7 +8,7 @@ from airtally.operators.staging import recharge_stage
 from airtally.operators.weeks import order_by_week
 from airtally.periods import LAPSE_DAYS, Period, require_sunday, sunday_before
 from airtally.plans import control, monthly, weekly
-from airtally.queries.defaults import CUTOFF, MONTHLY_RUN_DATE, WEEKLY_RUN_DATE, WINDOW_START
+from airtally.queries.defaults import CUTOFF, MONTHLY_RUN_DATE, TRAINING_WEEKS, WEEKLY_RUN_DATE, WINDOW_START
 from airtally.queries.folders import output, read, read_all
 from airtally.scopes import BY_MARKET, SINGLE_MARKET
 from airtally.sources import catalog
@@ -51,7 +51,7 @@ def weekly_catch_up(spark: SparkSession, data_dir: str, *, output_dir: str | Non
 def weekly_chain_job(
     spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the single-market week, then its twelve-week trend and four-week window, and return those two side by side."""
+    """Run the single-market week, then its twelve-week trend and four-week window, and return those two joined."""
     return _run_chain(data_dir, output(spark, output_dir, SINGLE_MARKET), cutoff)
 
 
@@ -62,6 +62,15 @@ def weekly_chain_job_by_market(
     return _run_chain(data_dir, output(spark, output_dir, BY_MARKET), cutoff)
 
 
+def weekly_training_table(
+    spark: SparkSession, data_dir: str, *, weeks: Period = TRAINING_WEEKS, output_dir: str | None = None
+) -> DataFrame:
+    """Run past per-market weeks and store their active subscribers with all 41 features and the four-week outcome."""
+    target = output(spark, output_dir, BY_MARKET)
+    weekly.refresh_training_table(_with_control_tables(data_dir, target), target, weeks)
+    return target.table(catalog.TRAINING_TABLE).read_slices(weeks.sundays())
+
+
 def monthly_close_job(
     spark: SparkSession, data_dir: str, *, run_date: date = MONTHLY_RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:

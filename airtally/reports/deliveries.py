@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.dates import SNAPSHOT_LAG_DAYS, first_run_to_see, week_end, weekday
+from airtally.functions.keys import hash_first
 from airtally.functions.measures import mask_measure, total
 from airtally.operators.events import HAS_DAY, HAS_NUMBER, first_loaded
 from airtally.operators.joins import stack
 from airtally.scopes import NUMBER, SUBSCRIBER
-from airtally.sources.delimited import MALFORMED
-from airtally.sources.feeds import FEEDS
+from airtally.sources.delimited import IS_DATA_LINE, MALFORMED
+from airtally.sources.feeds import FEEDS, with_feed_layout
 
 
 def reject_report(parsed: DataFrame) -> DataFrame:
@@ -26,11 +27,12 @@ def stale_deliveries(lines: DataFrame) -> DataFrame:
     Instead of joining each file with its predecessor, every distinct line looks up the delivery in which it was last
     seen. Lines are counted before they are shuffled, and all that follows works on a few rows per file.
     """
-    is_data_line = " OR ".join(f"(file_name = '{feed.file_name}' AND {feed.layout.is_data_line})" for feed in FEEDS)
-    same_text = Window.partitionBy("file_name", "line_text").orderBy("load_date")
-    earlier_days = Window.partitionBy("file_name").orderBy(F.unix_date("load_date")).rangeBetween(Window.unboundedPreceding, -1)
+    same_text = Window.partitionBy(*hash_first("file_name", "line_text")).orderBy("load_date")
+    by_day = Window.partitionBy("file_name").orderBy(F.unix_date("load_date"))
+    earlier_days = by_day.rangeBetween(Window.unboundedPreceding, -1)
     delivered = (
-        lines.where(is_data_line)
+        with_feed_layout(lines)
+        .where(IS_DATA_LINE)
         .groupBy("file_name", "line_text", "load_date")
         .agg(F.expr("count(*) AS copies"))
         .withColumn("last_seen", F.lag("load_date").over(same_text))

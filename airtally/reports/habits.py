@@ -1,6 +1,5 @@
 """When and how regularly subscribers recharge, and how that changes."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -9,11 +8,13 @@ from pyspark.sql import functions as F
 from airtally.functions.labels import pack_family
 from airtally.functions.measures import mask_measure, total
 from airtally.functions.times import seconds_between
-from airtally.operators.events import HAS_NUMBER, payments, timed_payments
-from airtally.operators.joins import join_on
+from airtally.operators.events import HAS_NUMBER, timed_payments
+from airtally.operators.joins import join_summary
+from airtally.operators.spells import recharge_gaps
 from airtally.operators.timeline import with_previous
 from airtally.operators.weeks import filter_lookback
 from airtally.periods import BANDS, Period
+from airtally.runtime import materialize
 from airtally.scopes import MARKET, NUMBER, SUBSCRIBER
 
 
@@ -49,7 +50,7 @@ def trend_shift(stage: DataFrame, cutoff: date) -> DataFrame:
     whole market. A window per market would put the largest market in one task, so its totals are joined back.
     """
     amounts = [f"amount_{band.name}" for band in BANDS]
-    subscribers = (
+    subscribers = materialize(
         filter_lookback(stage, cutoff)
         .selectExpr("*", f"datediff(DATE '{cutoff}', domingo) AS age")
         .where(f"{HAS_NUMBER} AND monto > 0 AND ({' OR '.join(band.covers('age') for band in BANDS)})")
@@ -69,7 +70,7 @@ def trend_shift(stage: DataFrame, cutoff: date) -> DataFrame:
         WHEN amount_x1 > amount_x2 AND amount_x2 > amount_x3 THEN 'rising'
         ELSE 'mixed'
     END"""
-    return join_on(subscribers, markets, [MARKET]).selectExpr(
+    return join_summary(subscribers, markets, [MARKET]).selectExpr(
         *SUBSCRIBER,
         *[f"double({name}) AS {name}" for name in amounts],
         f"{ratio} AS recent_ratio",
@@ -78,25 +79,20 @@ def trend_shift(stage: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def recharge_gaps(topups: DataFrame, observed: Period, keys: Sequence[str]) -> DataFrame:
-    """Each subscriber's distinct recharge days with the `gap` in days to the next, null after the last."""
-    next_day = F.lead("day_key").over(Window.partitionBy(*keys).orderBy("day_key"))
-    return payments(topups, [*keys, "day_key"], observed).distinct().withColumn("gap", F.datediff(next_day, "day_key"))
-
-
 def recharge_rhythm(topups: DataFrame, observed: Period) -> DataFrame:
-    """The gaps between each number's recharge days. It is `overdue` once it has been idle for longer than ever before."""
+    """The gaps between each number's recharge days. It is `overdue` once it is idle for longer than ever before."""
     return (
         recharge_gaps(topups, observed, [NUMBER])
-        .groupBy(NUMBER)
-        .agg(
-            F.expr("int(count(*)) AS recharge_days"),
-            F.expr("avg(gap) AS mean_gap"),
-            F.expr("median(gap) AS median_gap"),
-            F.expr("max(gap) AS max_gap"),
-            F.expr(f"datediff(DATE '{observed.last}', max(day_key)) AS idle_days"),
+        .selectExpr(NUMBER, "idle", "sort_array(gaps) AS gaps", "size(gaps) AS count")
+        .selectExpr(
+            NUMBER,
+            "count + 1 AS recharge_days",
+            "try_divide(aggregate(gaps, 0, (sum, gap) -> sum + gap), count) AS mean_gap",
+            "(get(gaps, int((count - 1) / 2)) + get(gaps, int(count / 2))) / 2 AS median_gap",
+            "array_max(gaps) AS max_gap",
+            "idle AS idle_days",
+            "coalesce(idle > array_max(gaps), false) AS overdue",
         )
-        .selectExpr("*", "coalesce(idle_days > max_gap, false) AS overdue")
     )
 
 

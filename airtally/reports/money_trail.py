@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.measures import money_total, total
+from airtally.functions.keys import KEY_HASH, hash_first
+from airtally.functions.measures import cents, money_total, total
 from airtally.functions.times import seconds_between
 from airtally.operators.events import HAS_DAY, HAS_NUMBER, HAS_TIME, first_loaded, payments, timed_payments
 from airtally.operators.joins import stack
@@ -70,11 +71,12 @@ def balance_reconciliation(
     balances = snapshots.where(f"{HAS_NUMBER} AND balance IS NOT NULL").selectExpr(
         *SUBSCRIBER, "snapshot_date AS day_key", "balance"
     )
-    earlier_days = Window.partitionBy(*SUBSCRIBER).orderBy("day_key").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy(KEY_HASH, *SUBSCRIBER).orderBy("day_key")
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
     days = (
         stack([balances, *[rows.withColumnRenamed("amount", name) for name, rows in movements.items()]])
-        .groupBy(*SUBSCRIBER, "day_key")
-        .agg(F.max("balance").alias("balance"), *[F.sum(name).alias(name) for name in movements])
+        .groupBy(*hash_first(*SUBSCRIBER), "day_key")
+        .agg(F.max("balance").alias("balance"), *[F.sum(cents(name)).alias(name) for name in movements])
         .withColumns(
             {
                 "from_date": F.max(F.expr("if(balance IS NULL, NULL, day_key)")).over(earlier_days),
@@ -82,24 +84,24 @@ def balance_reconciliation(
             }
         )
     )
-    usage = "opening + recharged + adjusted - pack_spend - closing"
     return (
         days.where("from_date IS NOT NULL")
-        .groupBy(*SUBSCRIBER, "from_date", "opening")
+        .groupBy(KEY_HASH, *SUBSCRIBER, "from_date", "opening")
         .agg(
             F.max("day_key").alias("to_date"),
             F.max("balance").alias("closing"),
             *[total(name).alias(name) for name in movements],
         )
         .where("closing IS NOT NULL")
+        .withColumn("usage", cents("opening - closing") + F.expr("recharged + adjusted - pack_spend"))
         .selectExpr(
             *SUBSCRIBER,
             "from_date",
             "to_date",
             "opening",
             "closing",
-            *[f"double({name}) AS {name}" for name in movements],
-            f"double({usage}) AS implied_usage",
-            f"{usage} < 0 AS unexplained",
+            *[f"{name} / 100 AS {name}" for name in movements],
+            "usage / 100 AS implied_usage",
+            "usage < 0 AS unexplained",
         )
     )

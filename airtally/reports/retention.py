@@ -1,6 +1,6 @@
 """How subscribers come, stay and go, per market.
 
-Each report first reduces a subscriber to one row per day or week, so its windows stay small for resellers too, and
+Each report first reduces a subscriber to at most one row per week, so its windows stay small for resellers too, and
 then works on counts per market.
 """
 
@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.dates import week_end
-from airtally.functions.measures import total
+from airtally.functions.keys import hash_first
+from airtally.functions.measures import money_total, total
 from airtally.operators.events import HAS_NUMBER, payments
 from airtally.operators.population import STATUS_CODE
+from airtally.operators.spells import recharge_spells
 from airtally.periods import Period, require_sunday
-from airtally.reports.habits import recharge_gaps
 from airtally.scopes import MARKET, SUBSCRIBER
 
 
@@ -25,9 +26,9 @@ def survival_curve(topups: DataFrame, observed: Period) -> DataFrame:
     by_length = Window.partitionBy(MARKET).orderBy("idle_days")
     longest_first = Window.partitionBy(MARKET).orderBy(F.desc("idle_days"))
     return (
-        recharge_gaps(topups, observed, SUBSCRIBER)
-        .groupBy(MARKET, F.expr(f"coalesce(gap, datediff(DATE '{observed.last}', day_key)) AS idle_days"))
-        .agg(F.expr("count(*) AS spells"), F.expr("count(gap) AS recharged"))
+        recharge_spells(topups, observed, SUBSCRIBER)
+        .groupBy(MARKET, F.expr("length AS idle_days"))
+        .agg(F.expr("count(*) AS spells"), F.expr("count_if(ended) AS recharged"))
         .select(MARKET, "idle_days", F.sum("spells").over(longest_first).alias("at_risk"), "recharged")
         .where("recharged > 0")
         .withColumn("survival", F.product(F.expr("1 - recharged / at_risk")).over(by_length))
@@ -41,10 +42,10 @@ def cohort_retention(topups: DataFrame, observed: Period) -> DataFrame:
     active_weeks = (
         payments(topups, [*SUBSCRIBER, "day_key", "amount"], observed)
         .groupBy(*SUBSCRIBER, week_end("day_key").alias("week"))
-        .agg(F.expr("sum(amount) AS spent"))
-        .withColumn("cohort", F.min("week").over(Window.partitionBy(*SUBSCRIBER)))
+        .agg(money_total("amount").alias("spent"))
+        .withColumn("cohort", F.min("week").over(Window.partitionBy(*hash_first(*SUBSCRIBER))))
         .groupBy(MARKET, "cohort", F.expr("int(datediff(week, cohort) DIV 7) AS seen"))
-        .agg(F.expr("count(*) AS active"), F.expr("sum(spent) AS spent"))
+        .agg(F.expr("count(*) AS active"), money_total("spent").alias("spent"))
         .withColumns({"cohort_size": F.first("active").over(cohort), "next_seen": F.lead("seen").over(cohort)})
     )
     # Each week with recharges also stands for the idle weeks up to the next such week.
@@ -56,7 +57,7 @@ def cohort_retention(topups: DataFrame, observed: Period) -> DataFrame:
         "weeks_since",
         "cohort_size",
         "if(weeks_since = seen, active, 0) AS rechargers",
-        "if(weeks_since = seen, double(spent), 0) AS amount",
+        "if(weeks_since = seen, spent, 0) AS amount",
         "if(weeks_since = seen, active, 0) / cohort_size AS retention",
     )
 
@@ -69,13 +70,16 @@ def population_flow(snapshots: DataFrame, weeks: Period) -> DataFrame:
     the first Sunday.
     """
     first, last = require_sunday(weeks.first), require_sunday(weeks.last)
-    by_week = Window.partitionBy(*SUBSCRIBER).orderBy("week")
+    by_week = Window.partitionBy(*hash_first(*SUBSCRIBER)).orderBy("week")
     statuses = (
         snapshots.where(HAS_NUMBER)
         .groupBy(*SUBSCRIBER, F.greatest(week_end("snapshot_date"), F.lit(first)).alias("week"))
         .agg(F.expr(f"max({STATUS_CODE}) & 1 AS is_active"))
         .withColumns(
-            {"was_active": F.lag("is_active", default=0).over(by_week), "times_active": F.sum("is_active").over(by_week)}
+            {
+                "was_active": F.lag("is_active", default=0).over(by_week),
+                "times_active": F.sum("is_active").over(by_week),
+            }
         )
     )
     moves = {

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.dates import week_end
+from airtally.functions.keys import KEY_HASH, hash_first
 from airtally.functions.measures import money_total, ticket
 from airtally.operators.events import HAS_DAY, HAS_NUMBER, first_loaded, payments
-from airtally.operators.joins import join_on, stack
+from airtally.operators.joins import join_on, join_summary, stack
 from airtally.operators.ranks import value_counts, with_rows_below
 from airtally.periods import QUARTER_DAYS, Period
+from airtally.runtime import materialize
 from airtally.scopes import MARKET, NUMBER, SUBSCRIBER
 
 _DATED_MONEY = (*SUBSCRIBER, "day_key", "amount")
@@ -27,13 +29,13 @@ def value_scores(topups: DataFrame, cutoff: date) -> DataFrame:
     equal values score alike. The value at which each score starts is found exactly, from counts per value; all that
     is joined back to the subscribers is one row per market.
     """
-    subscribers = (
+    subscribers = materialize(
         payments(topups, _DATED_MONEY, Period.ending(cutoff, QUARTER_DAYS))
         .groupBy(*SUBSCRIBER)
         .agg(
             F.expr(f"datediff(DATE '{cutoff}', max(day_key)) AS recency_days"),
             F.expr("count(*) AS recharges"),
-            F.expr("sum(amount) AS amount"),
+            money_total("amount").alias("amount"),
         )
     )
     values = subscribers.selectExpr(MARKET, *[f"{value} AS {name}" for name, value in _SCORED.items()]).unpivot(
@@ -53,8 +55,8 @@ def value_scores(topups: DataFrame, cutoff: date) -> DataFrame:
         " + ".join(["1", *[f"if({value} >= {name}_step_{step}, 1, 0)" for step in steps]]) + f" AS {name}_score"
         for name, value in _SCORED.items()
     ]
-    return join_on(subscribers, thresholds, [MARKET]).selectExpr(
-        *SUBSCRIBER, "recency_days", "recharges", "double(amount) AS amount", *scores
+    return join_summary(subscribers, thresholds, [MARKET]).selectExpr(
+        *SUBSCRIBER, "recency_days", "recharges", "amount", *scores
     )
 
 
@@ -67,13 +69,13 @@ def top_rechargers(topups: DataFrame, places: int) -> DataFrame:
     numbers = (
         payments(topups, _DATED_MONEY)
         .groupBy(MARKET, week_end("day_key").alias("domingo"), NUMBER)
-        .agg(F.expr("count(*) AS recharges"), F.expr("sum(amount) AS amount"))
+        .agg(F.expr("count(*) AS recharges"), money_total("amount").alias("amount"))
     )
     place = F.row_number().over(Window.partitionBy(*week).orderBy(F.desc("amount"), NUMBER))
     leaders = numbers.withColumn("place", place).where(f"place <= {places}")
-    totals = numbers.groupBy(*week).agg(F.expr("double(sum(amount)) AS market_amount"))
+    totals = numbers.groupBy(*week).agg(money_total("amount").alias("market_amount"))
     return join_on(leaders, totals, week).selectExpr(
-        *week, "place", NUMBER, "recharges", "double(amount) AS amount", "double(amount) / market_amount AS share"
+        *week, "place", NUMBER, "recharges", "amount", "amount / market_amount AS share"
     )
 
 
@@ -92,10 +94,10 @@ def market_dashboard(topups: DataFrame, packs: DataFrame, adjustments: DataFrame
     )
     subscribers = events.groupBy(week_end("day_key").alias("domingo"), *SUBSCRIBER).agg(
         *[F.expr(f"count({kind}) AS {kind}s") for kind in ("recharge", "pack", "alert")],
-        *[F.expr(f"sum({kind}) AS {kind}_amount") for kind in ("recharge", "pack", "adjustment")],
+        *[money_total(kind).alias(f"{kind}_amount") for kind in ("recharge", "pack", "adjustment")],
     )
     # Only the first market in which a number recharged, or bought packs, counts it for the overall row.
-    markets_so_far = Window.partitionBy("domingo", NUMBER).orderBy(MARKET)
+    markets_so_far = Window.partitionBy(*hash_first("domingo", NUMBER)).orderBy(MARKET)
     markets = (
         subscribers.withColumns({f"{name}_so_far": F.sum(name).over(markets_so_far) for name in ("recharges", "packs")})
         .groupBy("domingo", MARKET)
@@ -131,21 +133,26 @@ def segment_revenue(topups: DataFrame, snapshots: DataFrame) -> DataFrame:
     and recharges are merged into one row per subscriber and day, along which the segment is carried forward.
     """
     seen = snapshots.where(HAS_NUMBER).selectExpr(*SUBSCRIBER, "snapshot_date AS day_key", "segment", "true AS seen")
-    by_day = Window.partitionBy(*SUBSCRIBER).orderBy("day_key")
+    by_day = Window.partitionBy(KEY_HASH, *SUBSCRIBER).orderBy("day_key")
     days = (
         stack([payments(topups, _DATED_MONEY), seen])
-        .groupBy(*SUBSCRIBER, "day_key")
+        .groupBy(*hash_first(*SUBSCRIBER), "day_key")
         .agg(
             F.expr("count(amount) AS recharges"),
-            F.expr("sum(amount) AS amount"),
+            money_total("amount").alias("amount"),
             F.expr("if(any(seen), struct(max(segment) AS segment), NULL) AS snapshot"),
         )
         .withColumn("snapshot", F.last("snapshot", ignorenulls=True).over(by_day))
         .where("recharges > 0")
         .selectExpr("*", "snapshot IS NOT NULL AS matched", "snapshot.segment")
     )
-    return days.groupBy(MARKET, week_end("day_key").alias("domingo"), "matched", "segment").agg(
-        F.sum("recharges").alias("recharges"),
-        money_total("amount").alias("amount"),
-        F.count_distinct(NUMBER).alias("rechargers"),
+    cell = ("domingo", "matched", "segment")
+    totals = (F.sum("recharges").alias("recharges"), money_total("amount").alias("amount"))
+    # The window has brought each subscriber's days together, so distinct rechargers need no shuffle of their own.
+    return (
+        days.withColumn("domingo", week_end("day_key"))
+        .groupBy(KEY_HASH, *SUBSCRIBER, *cell)
+        .agg(*totals)
+        .groupBy(MARKET, *cell)
+        .agg(*totals, F.expr("count(*) AS rechargers"))
     )

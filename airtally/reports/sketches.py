@@ -59,8 +59,8 @@ def ticket_quantiles(topups: DataFrame) -> DataFrame:
 def heavy_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The numbers with an estimated 0.4% or more of a raw table's rows, found in one scan.
 
-    The frequent-items sketch has a worst-case error, not a probable one: whatever the order of the rows, every
-    number with 0.5% is listed and none with less than 0.3%.
+    The frequent-items sketch never underestimates, and its error does not depend on the order of the rows. So every
+    number with 0.5% is listed, and none with less than 0.3%.
     """
     numbers = stack(rows.select(F.lit(name).alias("table_name"), NUMBER) for name, rows in tables.items())
     return (

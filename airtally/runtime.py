@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
-    # Joins against per-market summaries rely on adaptive execution to measure the summary and broadcast it.
+    # Sizes shuffles, and splits the oversized folders of clustered writes.
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression makes wide plans several times slower to build.

@@ -77,9 +77,7 @@ _VERDICT = "outcome STRING, cause STRING, rejected_text STRING"
 FEED_EVENTS = TableSpec(
     "feed_events", f"feed STRING, {_EVENT}, amount {MONEY}, event_ts TIMESTAMP_NTZ, reason STRING, load_date DATE"
 )
-STAGED_SNAPSHOTS = TableSpec(
-    "staged_snapshots", f"file_name STRING, {SNAPSHOTS.schema}, {_VERDICT}", ("snapshot_date",)
-)
+STAGED_SNAPSHOTS = TableSpec("staged_snapshots", f"{SNAPSHOTS.schema}, {_VERDICT}", ("snapshot_date",))
 STAGED_EVENTS = TableSpec("staged_events", f"file_name STRING, {FEED_EVENTS.schema}, {_VERDICT}", ("feed",))
 SNAPSHOT_QUARANTINE = TableSpec(
     "snapshot_quarantine", "file_name STRING, snapshot_date DATE, line_text STRING, cause STRING", ("snapshot_date",)
@@ -162,6 +160,12 @@ NO_RECHARGE_HISTORY = TableSpec(
     f"{_each('amount_* DOUBLE', _BAND_NAMES)}, no_recharge BOOLEAN",
     _BY_WEEK,
 )
+TRAINING_TABLE = TableSpec(
+    "weekly_training_table",
+    f"{RECHARGE_FEATURES.schema}, {PACK_FEATURES.schema.removeprefix(f'{_SUBSCRIBER_WEEK}, ')}, "
+    "next_count BIGINT, next_amount DOUBLE, no_recharge BOOLEAN",
+    _BY_WEEK,
+)
 
 # Kept up by the maintenance jobs.
 

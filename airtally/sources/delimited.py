@@ -1,13 +1,13 @@
 """Strict reading of delivered CSV lines.
 
-Spark's CSV reader repairs what it can: it takes `1e3` and `"1,000"` for money, rounds a third decimal place and skips
+Spark's CSV reader repairs what it can: it takes `1e3` and `"1,000"` for money, drops a third decimal place and skips
 only a file's first header. It also does not say which field was wrong. So files are read as text, and each line is
 split, checked and cast to its declared schema with built-in expressions.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.sources.catalog import MONEY
@@ -19,6 +19,8 @@ SKIPPED = "skipped"
 MALFORMED = "malformed"
 INCOMPLETE = "incomplete"
 
+# The header may recur anywhere in a file.
+IS_DATA_LINE = "line_text NOT IN ('', layout.header)"
 IS_VALID = f"outcome = '{VALID}'"
 IS_REJECTED = f"outcome IN ('{MALFORMED}', '{INCOMPLETE}')"
 
@@ -37,71 +39,76 @@ _SPELLING = {
 
 # Possessive, so that lines of any length match without backtracking or recursion.
 _QUOTED = '"(?:[^"]++|"")*+"'
+_FIELDS = f"""if(
+    contains(line_text, '"'), regexp_extract_all(line_text || ',', '({_QUOTED}|[^,]*+),'), split(line_text, ',')
+)"""
 
 
 @dataclass(frozen=True)
 class FileLayout:
-    """The fields of a CSV file as DDL, and the one, if any, without which a line cannot be loaded."""
+    """The fields of a CSV file, as DDL."""
 
     schema: str
-    required: str | None = None
 
     @property
     def header(self) -> str:
         return ",".join(column_types(self.schema))
 
     @property
-    def is_data_line(self) -> str:
-        """SQL condition: `line_text` is neither empty nor the header, which may recur anywhere in a file."""
-        return f"line_text NOT IN ('', '{self.header}')"
+    def as_sql(self) -> str:
+        """The header line and the field names as a SQL struct, the form in which rows carry their `layout`."""
+        return f"struct('{self.header}' AS header, split('{self.header}', ',') AS names)"
 
 
-def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line. Quotes count only if they enclose a whole field; elsewhere they are text."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.substr(field, F.lit(2), F.length(field) - 2)
-        return F.when(field.rlike(rf"\A{_QUOTED}\z"), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"))
-    return F.when(line.contains('"'), F.transform(with_quotes, unquote)).otherwise(F.split(line, ","))
-
-
-def parse_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: str, required: str | None = None) -> DataFrame:
     """Add the typed fields of `line_text` and a verdict to every row.
 
-    `outcome` is one of the four above. `cause` is `field_count` or the name of the first field that does not fit its
-    type or is required and empty. `rejected_text` repeats the line if there is a cause. Empty fields are null.
+    `outcome` is one of the four above. `cause` is `field_count` or the header's name for the first field that does not
+    fit its type or is required and empty. `rejected_text` repeats the line if there is a cause. Empty fields are null.
+    Quotes count only if they enclose a whole field; elsewhere they are text.
+
+    Args:
+        lines: Each has its file's `layout`, so that one pass serves files whose fields differ only in their names or
+            that lack the last ones.
+        schema: The fields by position, as DDL.
+        required: A field without which a line cannot be loaded.
     """
-    types = column_types(layout.schema)
-    text = {name: f"nullif(get(fields, {position}), '')" for position, name in enumerate(types)}
+    types = column_types(schema)
     misfits = " ".join(
-        rf"WHEN {text[name]} IS NOT NULL AND ({name} IS NULL OR {text[name]} NOT RLIKE r'\A{_SPELLING[kind]}\z') "
-        f"THEN '{name}'"
-        for name, kind in types.items()
-        if kind != "STRING"
+        f"WHEN {name} IS NULL AND {name}_text != '' THEN get(names, {at})" for at, name in enumerate(types)
     )
-    fault = f"CASE WHEN size(fields) != {len(types)} THEN '{WRONG_FIELD_COUNT}' {misfits} END"
-    incomplete = f"{layout.required} IS NULL" if layout.required else "false"
+    fault = f"CASE WHEN size(fields) != size(names) THEN '{WRONG_FIELD_COUNT}' {misfits} END"
     outcome = (
-        f"CASE WHEN NOT {layout.is_data_line} THEN '{SKIPPED}' WHEN fault IS NOT NULL THEN '{MALFORMED}' "
-        f"WHEN {incomplete} THEN '{INCOMPLETE}' ELSE '{VALID}' END"
+        f"CASE WHEN NOT {IS_DATA_LINE} THEN '{SKIPPED}' WHEN fault IS NOT NULL THEN '{MALFORMED}' "
+        f"WHEN {f'{required} IS NULL' if required else 'false'} THEN '{INCOMPLETE}' ELSE '{VALID}' END"
     )
-    # Exploding a one-element array keeps filters on the verdict above the split; pushed below it, they would split
-    # the line again for every field that they mention.
+    passed_on = [name for name in lines.columns if name != "layout"]
     return (
-        lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
-        .selectExpr("*", *[f"try_cast({text[name]} AS {kind}) AS {name}" for name, kind in types.items()])
+        lines.selectExpr("*", "layout.names", f"{_FIELDS} AS fields")
+        .selectExpr("*", *[f"{_unquoted(f'get(fields, {at})')} AS {name}_text" for at, name in enumerate(types)])
+        .selectExpr("*", *[f"{_typed(f'{name}_text', kind)} AS {name}" for name, kind in types.items()])
         .selectExpr("*", f"{fault} AS fault")
-        .selectExpr("*", f"{outcome} AS outcome")
+        # Filters do not pass a generator. Without this one they would parse the line again for each field they use.
+        .selectExpr(*passed_on, f"inline(array(struct({', '.join(types)}, fault, {outcome} AS outcome)))")
         .selectExpr(
-            "* EXCEPT (fields, fault)",
-            f"if({IS_REJECTED}, coalesce(fault, '{layout.required}'), NULL) AS cause",
+            "* EXCEPT (fault)",
+            f"if({IS_REJECTED}, coalesce(fault, '{required}'), NULL) AS cause",
             f"if({IS_REJECTED}, line_text, NULL) AS rejected_text",
         )
     )
 
 
+def _unquoted(field: str) -> str:
+    inner = f"replace(substr({field}, 2, length({field}) - 2), '\"\"', '\"')"
+    return rf"""if(startswith({field}, '"') AND {field} RLIKE r'\A{_QUOTED}\z', {inner}, {field})"""
+
+
+def _typed(text: str, kind: str) -> str:
+    if kind == "STRING":
+        return f"if({text} = '', NULL, {text})"
+    return rf"if({text} RLIKE r'\A{_SPELLING[kind]}\z', try_cast({text} AS {kind}), NULL)"
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The parsed lines that must be set aside, with their text as `line_text`."""
     return parsed.where(IS_REJECTED).withColumn("line_text", F.col("rejected_text"))

@@ -1,6 +1,5 @@
 """The files that the billing system delivers: a dated subscriber snapshot and three event feeds with fixed names."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.dates import format_day_key, parse_day_key
-from airtally.operators.joins import stack
 from airtally.sources import catalog
 from airtally.sources.delimited import FileLayout, parse_lines
 from airtally.sources.spec import TableSpec
@@ -31,7 +29,7 @@ class Feed:
 
     @property
     def layout(self) -> FileLayout:
-        return FileLayout(self.table.without("load_date").schema, required="event_id")
+        return FileLayout(self.table.without("load_date").schema)
 
     def to_common(self, rows: DataFrame) -> DataFrame:
         """Give the feed's rows the columns that all feeds share: `feed`, `amount` and `reason`."""
@@ -48,6 +46,8 @@ ADJUSTMENT_FEED = Feed("adjustment", catalog.ADJUSTMENTS)
 LOW_BALANCE_FEED = Feed("low_balance", catalog.LOW_BALANCE, measure="balance")
 FEEDS = (TOPUP_FEED, ADJUSTMENT_FEED, LOW_BALANCE_FEED)
 
+_COMMON_FIELDS = catalog.FEED_EVENTS.without("feed").without("load_date").schema
+
 
 def snapshot_file_name(day: date) -> str:
     """The name of the snapshot file of `day`."""
@@ -71,11 +71,17 @@ def dated_snapshot_lines(lines: DataFrame) -> DataFrame:
 
 def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
     """Parse lines of snapshot files."""
-    return parse_lines(lines, SNAPSHOT_LAYOUT)
+    return parse_lines(lines.selectExpr("*", f"{SNAPSHOT_LAYOUT.as_sql} AS layout"), SNAPSHOT_LAYOUT.schema)
 
 
-def parse_feed_lines(lines: DataFrame, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
-    """Parse each line by the layout that its `file_name` calls for. Lines of other files are left out."""
-    return stack(
-        feed.to_common(parse_lines(lines.where(f"file_name = '{feed.file_name}'"), feed.layout)) for feed in feeds
+def with_feed_layout(lines: DataFrame) -> DataFrame:
+    """Add the `feed` and the `layout` that each line's `file_name` stands for. Lines of other files are left out."""
+    layouts = " ".join(f"WHEN '{feed.file_name}' THEN {feed.layout.as_sql}" for feed in FEEDS)
+    return lines.where(F.col("file_name").isin([feed.file_name for feed in FEEDS])).selectExpr(
+        "*", "substring_index(file_name, '.', 1) AS feed", f"CASE file_name {layouts} END AS layout"
     )
+
+
+def parse_feed_lines(lines: DataFrame) -> DataFrame:
+    """Parse lines of the three event files into the columns that all feeds share."""
+    return parse_lines(with_feed_layout(lines), _COMMON_FIELDS, required="event_id")

@@ -5,7 +5,7 @@ Either way many tasks read it at once, since a record never spans lines.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
@@ -34,15 +34,14 @@ def find_snapshot_files(spark: SparkSession, inbox: str) -> dict[date, str]:
     return _dated_children(spark, inbox, SNAPSHOT_FILE_NAME)
 
 
-def scan_dated_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """The lines of files found by `find_snapshot_files`, as `file_name`, `snapshot_date` and `line_text`."""
-    day_key = F.regexp_extract("_metadata.file_path", rf"/{SNAPSHOT_FILE_NAME}(?:/[^/]+)?\z", 1)
-    lines = spark.read.text(list(paths)).withColumn("day_key", day_key)
-    return lines.selectExpr(
-        "concat('prepaid_', day_key, '.csv') AS file_name",
-        f"to_date(day_key, '{DAY_KEY_FORMAT}') AS snapshot_date",
-        "value AS line_text",
-    )
+def scan_dated_files(spark: SparkSession, paths: Mapping[date, str]) -> DataFrame:
+    """The lines of files found by `find_snapshot_files`, as `snapshot_date` and `line_text`."""
+    if len(paths) == 1:
+        day = F.lit(*paths)
+    else:
+        day_key = F.regexp_extract("_metadata.file_path", rf"/{SNAPSHOT_FILE_NAME}(?:/[^/]+)?\z", 1)
+        day = F.to_date(day_key, DAY_KEY_FORMAT)
+    return spark.read.text(list(paths.values())).select(day.alias("snapshot_date"), F.col("value").alias("line_text"))
 
 
 def find_delivery(spark: SparkSession, folder: str, load_date: date, feeds: Iterable[Feed] = FEEDS) -> list[FeedFiles]:
@@ -69,6 +68,22 @@ def find_backlog(spark: SparkSession, inbox: str) -> list[FeedFiles]:
     return found
 
 
+def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
+    """Follow the feed files that land, complete, in the delivery folders of `inbox`, shaped like the line archive.
+
+    `line_id` is the offset of the block of its file that a line was read from; within a block lines keep their order.
+    """
+    file_name = F.regexp_extract("_metadata.file_path", f"/{_DELIVERY_FOLDER_NAME}/([^/]+)", 2)
+    load_date = F.regexp_extract("_metadata.file_path", f"/{_DELIVERY_FOLDER_NAME}/", 1).try_cast("date")
+    lines = spark.readStream.text(inbox, recursiveFileLookup=True).select(
+        F.col("_metadata.file_block_start").alias("line_id"),
+        load_date.alias("load_date"),
+        file_name.alias("file_name"),
+        F.col("value").alias("line_text"),
+    )
+    return lines.where("load_date IS NOT NULL")
+
+
 def delivery_folder(inbox: str, load_date: date) -> str:
     """Where one day's feed files wait in an inbox that keeps several days."""
     return f"{inbox}/load_date={load_date}"

@@ -1,11 +1,13 @@
 """Upserts on plain Parquet: a write stores only the changed rows, and a read picks each key's newest row."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.functions.keys import hash_first
 from airtally.operators.joins import join_on
 from airtally.sources import files
 from airtally.sources.spec import TableSpec
@@ -38,22 +40,25 @@ class KeyedTable:
         """Whether a write has completed."""
         return bool(self._live_folders())
 
-    def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, *, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows.
 
         Args:
             before: Leave out this version and later ones. A repeated write needs the table as it first found it.
-            matching: Keep only rows that agree with a row of this frame on its columns, all of which are key columns.
+            narrow: A filter or semi join to apply before the newest rows are picked, so that only the rows of
+                interest are shuffled. If it keeps a row it must keep the newer ones of its key, as tests on keys do.
         """
         folders = self._live_folders(before)
         if not folders:
             return self.spec.empty(self.spark)
         rows = self._scan(*folders.values())
-        if matching is not None:
-            rows = join_on(rows, matching.distinct(), matching.columns, "left_semi")
+        if narrow is not None:
+            rows = narrow(rows)
         if len(folders) > 1:
-            newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc("version"), WITHDRAWN)
-            rows = rows.withColumn("newness", F.row_number().over(newest_first)).where("newness = 1")
+            newness = f"2 * version + if({WITHDRAWN}, 0, 1)"
+            values = [name for name in (*self.spec.columns, WITHDRAWN) if name not in self.spec.key]
+            newest = [F.expr(f"max_by({name}, {newness}) AS {name}") for name in values]
+            rows = rows.groupBy(*hash_first(*self.spec.key)).agg(*newest)
         return rows.where(f"NOT {WITHDRAWN}").selectExpr(*self.spec.columns)
 
     def changes(self, version: int) -> DataFrame:

@@ -38,15 +38,19 @@ class TableSpec:
     def columns(self) -> list[str]:
         return list(self.types)
 
-    def without(self, column: str) -> Self:
-        """The same table with one column left out."""
+    def only(self, *columns: str) -> Self:
+        """The same table with just some of its columns."""
         return replace(
             self,
-            schema=", ".join(f"{name} {kind}" for name, kind in self.types.items() if name != column),
-            partition_by=tuple(name for name in self.partition_by if name != column),
-            key=tuple(name for name in self.key if name != column),
+            schema=", ".join(f"{name} {kind}" for name, kind in self.types.items() if name in columns),
+            partition_by=tuple(name for name in self.partition_by if name in columns),
+            key=tuple(name for name in self.key if name in columns),
         )
 
+    def without(self, column: str) -> Self:
+        """The same table with one column left out."""
+        return self.only(*[name for name in self.columns if name != column])
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the declared columns from `rows` by name, in declared order and type."""
         return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()])

@@ -35,7 +35,10 @@ def follow_status(snapshots: DataFrame, target: Warehouse, every: str | None = N
     status = (
         snapshots.where(HAS_NUMBER)
         .groupBy(*target.scope.keys)
-        .agg(F.expr("max(snapshot_date) AS last_seen"), F.expr("max(if(is_active, snapshot_date, NULL)) AS last_active"))
+        .agg(
+            F.expr("max(snapshot_date) AS last_seen"),
+            F.expr("max(if(is_active, snapshot_date, NULL)) AS last_active"),
+        )
         .selectExpr("*", "last_active <=> last_seen AS is_active")
     )
     return _upsert_changes(status, target, LIVE_STATUS, every)

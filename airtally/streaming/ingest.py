@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.operators.joins import stack
@@ -21,14 +22,17 @@ QUARANTINE = by_batch(catalog.REJECTED_LINES, f"{NAME}_quarantine")
 def follow_feed_lines(lines: DataFrame, target: Warehouse, every: str | None = None) -> StreamingQuery:
     """Parse delivered lines as they land, append each feed's new events to its table and quarantine rejected lines.
 
-    Deliveries must arrive in the order of their `load_date`. An event is stored once, from its first valid line.
+    `lines` follows the line archive or, through `inbox.stream_deliveries`, the CSV files themselves. Deliveries must
+    arrive in the order of their `load_date`. An event is stored once, from its first valid line.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_feed_lines(batch).drop("line_text").persist()
+        numbered = batch.withColumn("read_order", F.monotonically_increasing_id())
+        parsed = parse_feed_lines(numbered).drop("line_text").persist()
 
         def admit(feed: Feed) -> None:
-            _ledger(target, feed).admit(feed.from_common(parsed).where(IS_VALID), batch_id, order="(load_date, line_id)")
+            valid = feed.from_common(parsed).where(IS_VALID)
+            _ledger(target, feed).admit(valid, batch_id, order="(load_date, line_id, read_order)")
 
         quarantine = partial(target.table(QUARANTINE).replace_slice, rejected_lines(parsed), batch_id)
         try:

@@ -1,5 +1,6 @@
 """Letting each event into a stream once, however much later its copies come."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -28,12 +29,13 @@ class EventLedger:
     table: Table
 
     @classmethod
-    def of(cls, target: Warehouse, stream_name: str, events: TableSpec) -> Self:
-        """The ledger in which the stream `stream_name` keeps the events of one feed."""
-        return cls(target.table(by_batch(events, f"{stream_name}_{events.name}")))
+    def of(cls, target: Warehouse, stream_name: str, events: TableSpec, columns: Sequence[str] = ()) -> Self:
+        """The ledger in which the stream `stream_name` keeps one feed's events: their ids and `columns`, or all."""
+        kept = events.only("event_id", *columns) if columns else events
+        return cls(target.table(by_batch(kept, f"{stream_name}_{events.name}")))
 
     def admit(self, batch: DataFrame, batch_id: int, order: str = "load_date") -> DataFrame:
-        """Store and return the batch's events that no earlier batch had. Of an event's rows the first by `order` counts."""
+        """Store and return the batch's events that no earlier batch had, each by its first row in `order`."""
         events = first_loaded(batch, self.table.spec.without("batch_id").columns, order=order)
         seen = within_range_of(self.through(batch_id - 1), batch, "event_id")
         self.table.replace_slice(events.join(seen, "event_id", "left_anti"), batch_id)

@@ -4,14 +4,14 @@ Top-ups must arrive in the order of their `load_date`. A batch touches only the
 change; earlier events are never aggregated again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.functions.measures import cents
+from airtally.functions.measures import cents, money_total
 from airtally.functions.times import interval
 from airtally.operators.events import IS_PAYMENT, IS_TIMED_PAYMENT
 from airtally.operators.joins import stack
@@ -39,21 +39,29 @@ BURST_SIZE = 3
 
 
 def follow_staging(topups: DataFrame, target: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep the daily recharge totals of all days current, by adding new top-ups to the stored totals."""
+    """Keep the daily recharge totals of all days current, by adding new top-ups to the stored totals.
+
+    Only the totals of the batch's own billing days are read; those days, a row per date at most, are broadcast.
+    """
     table = target.keyed_table(LIVE_STAGING)
     key = table.spec.key
 
     def apply(events: DataFrame, batch_id: int) -> None:
-        recharges = events.where(IS_PAYMENT).selectExpr(*key, "1L AS cantidad", "double(amount) AS monto")
-        stored = table.read(before=batch_id, matching=recharges.select(*key))
+        recharges = events.where(IS_PAYMENT).selectExpr(*key, "1L AS cantidad", "amount AS monto", "true AS changed")
+        days = recharges.select("day_key").distinct()
+        stored = table.read(before=batch_id, narrow=lambda rows: rows.join(F.broadcast(days), "day_key", "left_semi"))
         totals = (
             stack([recharges, stored])
             .groupBy(*key)
-            .agg(F.sum("cantidad").alias("cantidad"), (F.sum(cents("monto")) / 100).alias("monto"))
+            .agg(
+                F.sum("cantidad").alias("cantidad"),
+                money_total("monto").alias("monto"),
+                F.expr("any(changed) AS changed"),
+            )
         )
-        table.upsert(tag_weeks(totals), batch_id)
+        table.upsert(tag_weeks(totals.where("changed")), batch_id)
 
-    return _follow_new_events(topups, apply, target, LIVE_STAGING.name, every)
+    return _follow_new_events(topups, [*SUBSCRIBER, "day_key", "amount"], apply, target, LIVE_STAGING.name, every)
 
 
 def follow_lapses(topups: DataFrame, target: Warehouse, observed: Period, every: str | None = None) -> StreamingQuery:
@@ -73,10 +81,9 @@ def follow_lapses(topups: DataFrame, target: Warehouse, observed: Period, every:
 
     def apply(events: DataFrame, batch_id: int) -> None:
         days = events.where(f"{IS_PAYMENT} AND {observed.covers('day_key')}").select(NUMBER, "day_key")
-        stretches = table.read(before=batch_id, matching=days.select(NUMBER))
-        table.upsert(_split_stretches(stretches, days), batch_id)
+        table.upsert(_split_stretches(table.read(before=batch_id), days), batch_id)
 
-    return _follow_new_events(topups, apply, target, LAPSES.name, every)
+    return _follow_new_events(topups, [NUMBER, "day_key", "amount"], apply, target, LAPSES.name, every)
 
 
 def _split_stretches(stretches: DataFrame, days: DataFrame) -> DataFrame:
@@ -116,20 +123,25 @@ def follow_bursts(topups: DataFrame, target: Warehouse, every: str | None = None
             F.expr(f"min(event_ts) - {interval(BURST_GAP)} AS since"),
             F.expr(f"max(event_ts) + {interval(BURST_GAP)} AS until"),
         )
-        touched = sessions.read(before=batch_id, matching=new.select(NUMBER)).join(
-            reach, F.expr(f"{NUMBER} = number AND last_ts >= since AND first_ts <= until"), "left_semi"
-        )
+        # A session only ever grows, so if an old version of it is within reach, all newer ones are.
+        within_reach = F.expr(f"{NUMBER} = number AND last_ts >= since AND first_ts <= until")
+        touched = sessions.read(before=batch_id, narrow=lambda rows: rows.join(reach, within_reach, "left_semi"))
         singles = new.selectExpr(NUMBER, "event_ts AS first_ts", "event_ts AS last_ts", "1L AS recharges", "cents")
         merged = merge_sessions(stack([singles, touched]), [NUMBER], BURST_GAP, ["recharges", "cents"])
         sessions.upsert(replacing(touched, merged), batch_id)
         changed = sessions.changes(batch_id).where(f"recharges >= {BURST_SIZE}")
         bursts.upsert(changed.selectExpr("*", "cents / 100 AS amount"), batch_id)
 
-    return _follow_new_events(topups, apply, target, BURSTS.name, every)
+    return _follow_new_events(topups, [NUMBER, "event_ts", "amount"], apply, target, BURSTS.name, every)
 
 
 def _follow_new_events(
-    topups: DataFrame, apply: Callable[[DataFrame, int], None], target: Warehouse, name: str, every: str | None
+    topups: DataFrame,
+    columns: Sequence[str],
+    apply: Callable[[DataFrame, int], None],
+    target: Warehouse,
+    name: str,
+    every: str | None,
 ) -> StreamingQuery:
-    ledger = EventLedger.of(target, name, catalog.TOPUPS)
+    ledger = EventLedger.of(target, name, catalog.TOPUPS, columns)
     return start(topups, lambda batch, batch_id: apply(ledger.admit(batch, batch_id), batch_id), target, name, every)

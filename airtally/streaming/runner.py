@@ -1,12 +1,13 @@
 """Starting a stream, and feeding one from a stored table."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.runtime import scratch_folder
+from airtally.runtime import scratch_folder, side_by_side
 from airtally.sources import files
 from airtally.sources.warehouse import Warehouse
 
@@ -48,22 +49,29 @@ def replay(follow: Callable[..., StreamingQuery], tables: Sequence[DataFrame], d
     """
     spark = tables[0].sparkSession
     folders = [scratch_folder(spark) for _ in tables]
-    batch_number = _batch_number(tables[0], day, batches)
+    arrivals = _arrivals(tables[0], day, batches)
+    side_by_side(
+        spark,
+        *[
+            partial(rows.where(arrival).write.parquet, f"{folder}/waiting/{batch}")
+            for rows, folder in zip(tables, folders)
+            for batch, arrival in enumerate(arrivals)
+        ],
+    )
+    streams = []
     for rows, folder in zip(tables, folders):
-        rows.withColumn("batch", batch_number).write.partitionBy("batch").parquet(f"{folder}/waiting")
         files.make_folder(spark, f"{folder}/landed")
-    streams = [
-        spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(f"{folder}/landed")
-        for rows, folder in zip(tables, folders)
-    ]
-    for batch in range(batches):
+        streams.append(spark.readStream.schema(rows.schema).parquet(f"{folder}/landed", recursiveFileLookup=True))
+    for batch in range(len(arrivals)):
         for folder in folders:
-            if files.exists(spark, f"{folder}/waiting/batch={batch}"):
-                files.rename(spark, f"{folder}/waiting/batch={batch}", f"{folder}/landed/{batch}")
+            files.rename(spark, f"{folder}/waiting/{batch}", f"{folder}/landed/{batch}")
         follow(*streams).awaitTermination()
 
 
-def _batch_number(rows: DataFrame, day: str, batches: int) -> Column:
+def _arrivals(rows: DataFrame, day: str, batches: int) -> list[str]:
+    """SQL conditions that cut all dates into successive ranges of about equal size. Undated rows come first."""
     shares = [batch / batches for batch in range(1, batches + 1)]
-    last_days = rows.agg(F.percentile_approx(F.unix_date(day), shares, accuracy=100)).first()[0] or []
-    return F.expr(" + ".join(["0", *[f"if(unix_date({day}) > {last_day}, 1, 0)" for last_day in last_days[:-1]]]))
+    *edges, _ = rows.agg(F.percentile_approx(day, shares, accuracy=100)).first()[0] or [None]
+    after = ["true", *[f"{day} > DATE '{edge}'" for edge in edges]]
+    until = [*[f"({day} <= DATE '{edge}' OR {day} IS NULL)" for edge in edges], "true"]
+    return [f"{lower} AND {upper}" for lower, upper in zip(after, until)]

@@ -35,13 +35,20 @@ def follow_unanswered_alerts(
     checked against the top-ups seen so far, and new top-ups withdraw the stored triggers that they answer.
     """
     table = target.keyed_table(TRIGGERS)
-    ledgers = {feed: EventLedger.of(target, TRIGGERS.name, feed.table) for feed in (LOW_BALANCE_FEED, TOPUP_FEED)}
+    ledgers = {
+        feed: EventLedger.of(target, TRIGGERS.name, feed.table, [NUMBER, "event_ts", feed.measure])
+        for feed in (LOW_BALANCE_FEED, TOPUP_FEED)
+    }
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         admissions = [partial(ledger.admit, feed.from_common(batch), batch_id) for feed, ledger in ledgers.items()]
         new_alerts, new_topups = side_by_side(target.spark, *admissions)
         candidates = new_alerts.where(f"{HAS_NUMBER} AND {HAS_TIME}").selectExpr(
-            "event_id AS alert_id", NUMBER, "event_ts AS alert_ts", "balance", "event_ts + INTERVAL 24 HOURS AS deadline"
+            "event_id AS alert_id",
+            NUMBER,
+            "event_ts AS alert_ts",
+            "balance",
+            "event_ts + INTERVAL 24 HOURS AS deadline",
         )
         earliest_alert = candidates.agg(F.min("alert_ts")).scalar()
         recent_topups = ledgers[TOPUP_FEED].through(batch_id).where(F.col("event_ts") >= earliest_alert)

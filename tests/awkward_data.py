@@ -23,7 +23,7 @@ DAYS = Period(date(2023, 11, 1), date(2024, 5, 25)).days()
 BUSY_DAYS = [date(2024, 1, 21), date(2024, 1, 22), date(2024, 3, 3), date(2024, 3, 9), date(2024, 3, 10)]
 BUSY_DAYS += [date(2024, 3, 13), date(2024, 3, 17), date(2024, 4, 14), date(2024, 4, 15), date(2024, 5, 19)]
 # 02:30 does not exist on 2024-03-10 in much of North America.
-TIMES = [time(0), time(2, 20), time(2, 30), time(2, 40), time(2, 50, 0, 1), time(2, 59, 59, 500000), time(3), time(23, 50)]
+TIMES = [*map(time.fromisoformat, "00:00 02:20 02:30 02:40 02:50:00.000001 02:59:59.5 03:00 23:50".split())]
 BAD_FIELDS = ["N/A", "1e3", "+1", " 1", "1.234", "1.", '"1,0"', "2024-02-30", "2024-5-1", "yes", "9" * 30, "٣", '""']
 
 
@@ -122,7 +122,7 @@ def write_awkward_data(folder, seed=7):
         lines += [(date(2024, 5, day), feed.file_name, line) for day, text in files.items() for line in text]
     write_input(folder, catalog.FEED_LINES, [(number, *line) for number, line in enumerate(lines)])
 
-    ends = [date(2023, 11, 12), date(2024, 3, 3), date(2024, 3, 21), date(2024, 4, 7), date(2024, 4, 14), date(2031, 1, 5)]
+    ends = map(date.fromisoformat, "2023-11-12 2024-03-03 2024-03-21 2024-04-07 2024-04-14 2031-01-05".split())
     write_input(folder, catalog.CALENDAR, [(end - timedelta(6), end, None, "VA") for end in ends])
     tokens = [("ABTMEN", key) for key in ("20240331", "20240331", "20241301", "2025011", " 20250101", "n/a", None)]
     tokens += [("abtmen", "20250101"), ("ABTSEM", "20240407"), ("ABTSEM ", "20240303"), ("ABTSEM", "20240414 ")]

@@ -1,7 +1,9 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from airtally.queries.registry import QUERIES
 from airtally.runtime import build_session
 from airtally.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward_data
@@ -12,6 +14,7 @@ def spark():
     # A zone with daylight saving, so that any dependence on the session's time zone shows.
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
@@ -35,6 +38,28 @@ def awkward_dir(tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="session")
+def run_ahead(spark):
+    """Run a parametrized test's queries several at a time, since one tiny query leaves most cores idle.
+
+    `run_ahead(request, data_dir)` returns the result of the query named by the test's parameter `name`.
+    """
+    results = {}
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    def result_of(request, data_dir):
+        for test in request.session.items:
+            if test.function is request.function and (key := (test.callspec.params["name"], data_dir)) not in results:
+                results[key] = pool.submit(run, *key)
+        return results[request.node.callspec.params["name"], data_dir].result()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield result_of
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def source(spark, tmp_path):
     """An empty warehouse for a test's input."""

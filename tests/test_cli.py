@@ -32,7 +32,8 @@ def test_a_job_stores_its_table_and_saves_its_result(spark, source, target, tmp_
 
 def test_a_load_records_the_callers_run_and_can_insist_on_its_file(spark, target, tmp_path):
     command = ["daily_snapshot_job", "--data-dir", target.root, "--output-dir", target.root, "--inbox", str(tmp_path)]
-    command += ["--run-date", "2025-01-05", "--run-id", "nightly-7", "--run-time", "2025-01-05T03:00", "--require-files"]
+    command += ["--run-date", "2025-01-05", "--require-files"]
+    command += ["--run-id", "nightly-7", "--run-time", "2025-01-05T03:00"]
     assert main(command) == 1
     (tmp_path / "prepaid_20250103.csv").write_text("1,A,MASS,1,true\n")
     assert main(command) == 0

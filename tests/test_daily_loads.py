@@ -101,7 +101,7 @@ def test_a_rerun_gives_the_same_events_and_a_stale_file_adds_none(inbox, target)
         target.read(catalog.LOAD_AUDIT, "load_date", *AUDIT_COUNTS).where("file_name = 'topup.csv'"),
         "2024-05-21 topup.csv 0 5 1 2 3\n2024-05-22 topup.csv 0 5 1 2 0",
     )
-    quarantined = target.table(catalog.EVENT_QUARANTINE).read_slices([MAY_21])
+    quarantined = target.table(catalog.EVENT_QUARANTINE).read_slices(["2024-05-21_topup.csv"])
     assert rows_of(quarantined, "cause", "line_text") == [("amount", event(3, "N/A")), ("event_id", event(""))]
 
 
@@ -118,8 +118,12 @@ def test_a_restart_after_a_stop_between_feeds_loses_and_doubles_nothing(inbox, t
     deliver(inbox / "topup.csv", event(1))
     deliver(inbox / "adjustment.csv", event(1) + ",GOODWILL")
     load_feed = event_loads.load_feed
+
+    def load_all_but_adjustments(staged, warehouse, feed, *rest):
+        return fail() if feed is ADJUSTMENT_FEED else load_feed(staged, warehouse, feed, *rest)
+
     with monkeypatch.context() as patch, pytest.raises(StepFailed):
-        patch.setattr(event_loads, "load_feed", lambda *args: fail() if args[2] is ADJUSTMENT_FEED else load_feed(*args))
+        patch.setattr(event_loads, "load_feed", load_all_but_adjustments)
         event_loads.run_daily_load(str(inbox), target, MAY_21, RUN)
     assert loaded_ids(target) == [("topup", MAY_21, 1)] and not target.table(catalog.LOAD_AUDIT).exists()
     event_loads.run_daily_load(str(inbox), target, MAY_21, RUN)

@@ -5,27 +5,31 @@ import io
 import random
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
-from airtally.sources.delimited import parse_lines, split_fields
+from airtally.sources.delimited import FileLayout, parse_lines
 from airtally.sources.feeds import SNAPSHOT_LAYOUT, TOPUP_FEED
 from tests.support import frame, rows_of
 
 
-def parse(spark, layout, lines):
-    return parse_lines(frame(spark, "line_text STRING", [(line,) for line in lines]), layout)
+def parse(spark, layout, lines, required=None):
+    rows = frame(spark, "line_text STRING", [(line,) for line in lines])
+    return parse_lines(rows.selectExpr("*", f"{layout.as_sql} AS layout"), layout.schema, required)
 
 
-def test_splitting_undoes_the_standard_csv_writer(spark):
+def test_parsing_undoes_the_standard_csv_writer(spark):
     generator = random.Random(1)
     records = {}
     for _ in range(400):
-        fields = ["".join(generator.choices('a,"" \\é\u2028', k=generator.randrange(5))) for _ in range(generator.randint(1, 5))]
-        text = io.StringIO()
-        csv.writer(text, lineterminator="", quoting=generator.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(fields)
+        lengths = generator.choices(range(5), k=generator.randint(2, 4))
+        fields = ["".join(generator.choices('a,"" \\é\u2028', k=length)) for length in lengths]
+        text, quoting = io.StringIO(), generator.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(text, lineterminator="", quoting=quoting).writerow(fields)
         records[text.getvalue()] = fields
-    lines = frame(spark, "line STRING", [(line,) for line in records])
-    assert dict(rows_of(lines.select("line", split_fields(F.col("line"))))) == records
+    layout = FileLayout("x STRING, y STRING, z STRING")
+    parsed = rows_of(parse(spark, layout, records), "line_text", "cause", "x", "y", "z")
+    assert len(parsed) == len(records)
+    for line, cause, *fields in parsed:
+        assert cause == (None if len(records[line]) == 3 else "field_count")
+        assert fields == [field or None for field in [*records[line], ""][:3]]
 
 
 def test_text_is_kept_as_it_is_and_empty_fields_are_null(spark):
@@ -64,6 +68,7 @@ def test_each_line_gets_its_verdict(spark):
         ",,,,,": ("incomplete", "event_id"),
         ",,,x,x,": ("malformed", "day_key"),
     }
-    parsed = rows_of(parse(spark, TOPUP_FEED.layout, expected), "line_text", "outcome", "cause", "rejected_text")
+    verdicts = parse(spark, TOPUP_FEED.layout, expected, required="event_id")
+    parsed = rows_of(verdicts, "line_text", "outcome", "cause", "rejected_text")
     assert {line: (outcome, cause) for line, outcome, cause, _ in parsed} == expected
     assert all(kept == (line if cause else None) for line, _, cause, kept in parsed)

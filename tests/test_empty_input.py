@@ -2,14 +2,18 @@
 
 import pytest
 
-from airtally.queries import steps
-from airtally.queries.registry import QUERIES, queries_of
+from airtally.queries.registry import QUERIES
 from airtally.sources import catalog
 from tests.support import write_input
 
 INPUTS = (*catalog.EVENT_TABLES, catalog.SNAPSHOTS, catalog.SNAPSHOT_LINES, catalog.FEED_LINES)
 INPUTS += (catalog.RECHARGE_STAGE, catalog.PACK_STAGE, catalog.TOKENS, catalog.CALENDAR)
-ROWS_WITHOUT_DATA = {"week_calendar_refresh": 1, "staging_quality_check": 13, "feature_profile": 39, "feature_correlations": 351}
+ROWS_WITHOUT_DATA = {
+    "week_calendar_refresh": 1,
+    "staging_quality_check": 13,
+    "feature_profile": 39,
+    "feature_correlations": 351,
+}
 
 
 @pytest.fixture(scope="module")
@@ -20,6 +24,6 @@ def empty_dir(tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in queries_of(steps)])
-def test_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(run_ahead, request, empty_dir, name):
+    assert run_ahead(request, empty_dir).num_rows == ROWS_WITHOUT_DATA.get(name, 0)

@@ -1,10 +1,13 @@
 import json
+import random
+from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from airtally.functions import dates
+from airtally.functions import activity, dates
 from airtally.functions.audit import AuditContext, audit_json, audit_timestamp
 from airtally.functions.labels import clean_label, pack_family
 from airtally.functions.measures import cents, mask_measure, ticket
@@ -88,7 +91,8 @@ def test_times_are_compared_as_written_across_a_clock_change(spark):
 
 def test_audit_timestamp_shows_the_calendar_year_and_the_time_as_written(spark):
     times = frame(spark, "at TIMESTAMP_NTZ", "2024-12-30T08:00:00\n2024-03-10T02:30:00.75\n-")
-    assert_rows(times.select(audit_timestamp(F.col("at")).alias("stamp")), "30-Dec-2024-08:00:00\n10-Mar-2024-02:30:00\n-")
+    stamps = times.select(audit_timestamp(F.col("at")).alias("stamp"))
+    assert_rows(stamps, "30-Dec-2024-08:00:00\n10-Mar-2024-02:30:00\n-")
 
 
 def test_audit_message_is_json_whatever_the_caller_passes(spark):
@@ -99,3 +103,16 @@ def test_audit_message_is_json_whatever_the_caller_passes(spark):
     assert len(inputs) == 14 and all(isinstance(value, str) for value in inputs.values())
     assert (inputs["productType"], inputs["runId"], inputs["channelId"]) == ("topup.csv", context.run_id, "año")
     assert list(inputs.values()).count("30-Dec-2024-08:00:00") == 4
+
+
+@pytest.mark.parametrize("days, step_days", [(1, 1), (64, 1), (200, 1), (500, 7)])
+def test_activity_patterns_agree_with_the_list_of_days(spark, days, step_days):
+    period, generator = Period.ending(date(2024, 4, 14), days), random.Random(days)
+    active = {str(key): generator.choices(period.days(), k=generator.choice([1, 3, 50, 2000])) for key in range(12)}
+    rows = frame(spark, "key STRING, day DATE", [(key, day) for key, own in active.items() for day in [*own, None]])
+    patterns = rows.groupBy("key").agg(activity.activity_pattern("day", period, step_days).alias("pattern"))
+    readings = (activity.active_steps, activity.idle_steps, activity.gaps, activity.longest_run)
+    for key, *figures in patterns.select("key", *[read("pattern") for read in readings]).collect():
+        steps = sorted({(period.last - day).days // step_days for day in active[key]})
+        runs = Counter(step - position for position, step in enumerate(steps))
+        assert figures == [len(steps), steps[0], [b - a for a, b in pairwise(steps)], max(runs.values())]

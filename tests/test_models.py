@@ -62,8 +62,8 @@ def test_scores_beat_recency_on_the_following_four_weeks(spark, sample, target):
 def test_amount_forecast_beats_repeating_the_last_four_weeks(spark, sample, target):
     rows = with_truth(models.recharge_amount_forecast(spark, sample, output_dir=target.root), sample, WHAT_HAPPENED)
     assert np.allclose(rows.past_amount, rows.before) and rows.predicted_amount.between(0, 1e17).all()
-    error, naive_error = (np.mean((np.log1p(guess) - np.log1p(rows.after)) ** 2) for guess in (rows.predicted_amount, rows.before))
-    assert error < 0.9 * naive_error
+    errors = np.log1p(rows[["predicted_amount", "before"]]).sub(np.log1p(rows.after), axis=0).pow(2).mean()
+    assert errors.predicted_amount < 0.9 * errors.before
     saved = LinearRegressionModel.load(model_path(target.for_scope(SINGLE_MARKET), spend.MODEL_NAME, CUTOFF))
     assert saved.numFeatures == len(spend.TERMS)
 
@@ -107,7 +107,8 @@ def test_a_market_without_history_still_gets_predictions(spark, source):
     for spec in (catalog.ADJUSTMENTS, catalog.LOW_BALANCE):
         write_input(source.root, spec, "")
     assert rows_of(models.no_recharge_scores(spark, source.root)) == [("A", 0.5)]
-    assert rows_of(models.recharge_amount_forecast(spark, source.root).where("predicted_amount >= 0"), "past_amount") == [(5,)]
+    forecast = models.recharge_amount_forecast(spark, source.root)
+    assert rows_of(forecast.where("predicted_amount BETWEEN 0 AND 100"), "past_amount") == [(5,)]
     assert rows_of(models.next_pack_type(spark, source.root).dropna(), "last_type") == [("OTHER",)]
     assert models.no_recharge_logistic_fit(spark, source.root).isEmpty()
 
@@ -129,16 +130,19 @@ def test_explainable_fit_finds_the_minimum_of_its_loss(spark, request, data_set)
 
 
 def test_backtest_deciles_and_stored_metrics(spark, sample, target):
-    tested = f"SELECT * FROM ({sql.statement('no_recharge_history')}) WHERE domingo IN ('2024-03-24', '2024-04-07', '2024-04-21')"
+    sundays = "'2024-03-24', '2024-04-07', '2024-04-21'"
+    tested = f"SELECT * FROM ({sql.statement('no_recharge_history')}) WHERE domingo IN ({sundays})"
     result = models.no_recharge_backtest(spark, sample, output_dir=target.root)
-    rows, stored = with_truth(result, sample, tested, ("domingo", "msisdn", "no_recharge")), target.for_scope(SINGLE_MARKET)
+    rows = with_truth(result, sample, tested, ("domingo", "msisdn", "no_recharge"))
+    stored = target.for_scope(SINGLE_MARKET)
     metrics = {row[0]: row[1:] for row in rows_of(stored.read(lapse.BACKTEST_METRICS), "domingo", "auc", "mse")}
     lift = {row[:2]: row[2] for row in rows_of(stored.read(lapse.BACKTEST_LIFT), "domingo", "decile", "lift")}
     assert len(metrics) == 3 and len(lift) == 30
     for sunday, week in rows.sort_values(["risk", "msisdn"], ascending=[False, True]).groupby("domingo"):
         assert_useful_risk(week.risk, week.no_recharge, week.recency_days)
         assert list(week.decile) == [1 + 10 * position // len(week) for position in range(len(week))]
-        assert metrics[sunday] == pytest.approx((auc(week.risk, week.no_recharge), np.mean((week.risk - week.no_recharge) ** 2)))
+        squared_error = np.mean((week.risk - week.no_recharge) ** 2)
+        assert metrics[sunday] == pytest.approx((auc(week.risk, week.no_recharge), squared_error))
         for decile, rate in week.groupby("decile").no_recharge.mean().items():
             assert lift[sunday, decile] == pytest.approx(rate / week.no_recharge.mean())
 
@@ -189,8 +193,8 @@ def test_weekday_clusters_are_settled_and_no_worse_than_grouping_by_busiest_day(
 
 @pytest.mark.parametrize("mondays, clusters", [([1, 0.9, 0.8, 0.7, 0.7], 4), ([1, 1, 0.9], 2), ([0.9] * 3, 1), ([], 0)])
 def test_as_many_clusters_are_used_as_the_profiles_allow(spark, mondays, clusters):
-    schema = ", ".join(f"{share} DOUBLE" for share in weekday_habits.SHARES)
-    profiles = frame(spark, schema, [(monday, 1 - monday, 0, 0, 0, 0, 0) for monday in mondays])
+    shares = frame(spark, "monday DOUBLE", [(monday,) for monday in mondays])
+    profiles = shares.selectExpr("array(monday, 1 - monday, 0, 0, 0, 0, 0) AS profile")
     result = rows_of(weekday_habits.cluster_profiles(profiles), "cluster", "distance")
     assert len({cluster for cluster, _ in result}) == clusters
     assert [distance for _, distance in result] == pytest.approx([0] * len(mondays))
@@ -204,7 +208,8 @@ def test_a_planted_oddity_ranks_first_and_a_steady_reseller_does_not(spark):
             recharges, packs = 1 + int(generator.poisson(volume)), int(generator.poisson(volume / 3))
             credit = 900 if (number, sunday) == ("7", CUTOFF) else 0
             rows.append((None, sunday, number, recharges, 5 * recharges, packs, 2 * packs, credit, 0, 1))
-    schema = f"lnofbsn_id INT, domingo DATE, msisdn STRING, {', '.join(f'{name} DOUBLE' for name in anomalies.MEASURES)}"
+    measures = ", ".join(f"{name} DOUBLE" for name in anomalies.MEASURES)
+    schema = f"lnofbsn_id INT, domingo DATE, msisdn STRING, {measures}"
     leaders = anomalies.most_unusual(anomalies.score_weeks(frame(spark, schema, rows)), places=1).collect()
     top = max(leaders, key=lambda row: row.score)
     assert (top.msisdn, top.domingo, top.cause) == ("7", CUTOFF, "credit_amount")

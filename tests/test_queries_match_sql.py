@@ -3,18 +3,17 @@
 import pytest
 
 from airtally.queries import sql
-from airtally.queries.registry import QUERIES
 from tests.support import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_on_sample_data(spark, data_root, name):
+def test_on_sample_data(run_ahead, request, data_root, name):
     data_dir = f"{data_root}/sf0.001"
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, sql.statement(name)))
+    assert_same_rows(run_ahead(request, data_dir), run_sql(data_dir, sql.statement(name)))
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_on_awkward_data(spark, awkward_dir, name):
+def test_on_awkward_data(run_ahead, request, awkward_dir, name):
     expected = run_sql(awkward_dir, sql.statement(name))
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+    assert_same_rows(run_ahead(request, awkward_dir), expected)

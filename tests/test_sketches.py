@@ -23,7 +23,7 @@ def test_rolling_rechargers_are_within_five_percent(spark, data_dir):
         SELECT w.lnofbsn_id, w.domingo, count(DISTINCT msisdn) FILTER (e.domingo = w.domingo) AS one,
             count(DISTINCT msisdn) FILTER (e.domingo > w.domingo - 28) AS four, count(DISTINCT msisdn) AS twelve
         FROM (SELECT DISTINCT lnofbsn_id, domingo FROM weekly) w
-        JOIN weekly e ON e.lnofbsn_id IS NOT DISTINCT FROM w.lnofbsn_id AND e.domingo BETWEEN w.domingo - 77 AND w.domingo
+        JOIN weekly e ON e.lnofbsn_id IS NOT DISTINCT FROM w.lnofbsn_id AND w.domingo - e.domingo BETWEEN 0 AND 77
         GROUP BY ALL
         """,
     )
@@ -33,8 +33,8 @@ def test_rolling_rechargers_are_within_five_percent(spark, data_dir):
 
 
 def test_ticket_quantiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
-    amounts = f"SELECT lnofbsn_id, domingo, list(amount::DOUBLE ORDER BY amount) FROM ({sql.statement('counted_topups')})"
-    exact = rows_of(run_sql(data_dir, f"{amounts} GROUP BY ALL"))
+    amounts = "SELECT lnofbsn_id, domingo, list(amount::DOUBLE ORDER BY amount)"
+    exact = rows_of(run_sql(data_dir, f"{amounts} FROM ({sql.statement('counted_topups')}) GROUP BY ALL"))
     for got, (*group, ordered) in zip(rows_of(reports.approx_ticket_quantiles(spark, data_dir)), exact, strict=True):
         assert got[:3] == (*group, len(ordered))
         assert list(got[3:]) == sorted(got[3:])

@@ -1,8 +1,9 @@
-"""The streams batch by batch: late events, arrival order, and a stop after a batch was written but not yet committed."""
+"""The streams batch by batch: late events, arrival order, and a stop between a batch's write and its commit."""
 
 from datetime import date, datetime
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,25 +13,27 @@ from airtally.periods import Period
 from airtally.queries import sql, streams
 from airtally.queries.registry import queries_of
 from airtally.sources import catalog
+from airtally.sources.inbox import stream_deliveries
 from airtally.streaming import aggregates, ingest, recharges, runner, triggers
-from tests.support import arrow_table, assert_rows, assert_same_rows, fail, rows_of, run_sql
+from tests.support import arrow_table, assert_rows, assert_same_rows, fail, frame, rows_of, run_sql
 
 
 class Landing:
     """A folder in which a test drops files, and the stream that reads it."""
 
-    def __init__(self, spark, folder, spec):
-        self.folder, self.spec, self.numbers = folder / spec.name, spec, count()
-        self.folder.mkdir()
-        self.stream = spark.readStream.schema(spec.schema).parquet(str(self.folder))
+    def __init__(self, warehouse, spec):
+        table = warehouse.table(spec)
+        self.folder, self.spec, self.numbers = Path(table.path), spec, count()
+        self.folder.mkdir(parents=True)
+        self.stream = table.stream()
 
     def drop(self, rows):
         pq.write_table(arrow_table(self.spec.schema, rows), self.folder / f"{next(self.numbers)}.parquet")
 
 
 @pytest.fixture
-def landing(spark, tmp_path):
-    return partial(Landing, spark, tmp_path)
+def landing(source):
+    return partial(Landing, source)
 
 
 @pytest.mark.parametrize("name", queries_of(streams))
@@ -113,15 +116,29 @@ def test_a_topup_answers_an_alert_whichever_arrives_first(landing, target):
     assert triggers.due_triggers(target, datetime(2024, 4, 2, 9, 59)).isEmpty()
 
 
-def test_a_running_ingest_takes_files_as_they_land_and_quarantines_bad_lines(landing, target):
-    lines = landing(catalog.FEED_LINES)
-    query = ingest.follow_feed_lines(lines.stream, target, every="100 milliseconds")
+def test_a_running_ingest_takes_csv_files_as_they_land_and_quarantines_bad_lines(spark, tmp_path, target):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    query = ingest.follow_feed_lines(stream_deliveries(spark, str(inbox)), target, every="100 milliseconds")
     try:
-        # The first line is corrupted on purpose for the test.
-        for line in ("1 2024-05-21 topup.csv 7,1,A,,N/A,", "2 2024-05-22 topup.csv 7,1,A,,5,"):
-            lines.drop(line)
+        # The first day's line is corrupted on purpose for the test.
+        for day, text in (("2024-05-21", "7,1,A,,N/A,\n"), ("2024-05-22", "7,1,A,,5,\n7,1,A,,4,\n7,1,A,,6,\n")):
+            (tmp_path / day).mkdir()
+            (tmp_path / day / "topup.csv").write_text(text)
+            (tmp_path / day).rename(inbox / f"load_date={day}")
             query.processAllAvailable()
     finally:
         query.stop()
+    ingest.follow_feed_lines(stream_deliveries(spark, str(inbox)), target).awaitTermination()
     assert_rows(ingest.ingested_events(target), "topup 7 1 A - 5 - - 2024-05-22")
     assert_rows(target.read(ingest.QUARANTINE), "topup.csv 2024-05-21 7,1,A,,N/A, amount 0")
+
+
+def test_a_stream_follows_the_table_that_the_daily_loads_write(spark, source, target):
+    topups = source.table(catalog.TOPUPS)
+    first = "1 1 A 2024-04-01 5 - 2024-04-02"
+    second = "1 1 A 2024-04-01 9 - 2024-04-03\n2 1 A 2024-04-01 2 - 2024-04-03"
+    for rows, day in ((first, 2), (second, 3), (first, 2)):
+        topups.replace_slice(frame(spark, topups.spec.schema, rows), date(2024, 4, day))
+        recharges.follow_staging(topups.stream(), target).awaitTermination()
+    assert_rows(target.keyed_table(recharges.LIVE_STAGING).read(), "1 A 2024-04-07 1 2024-04-01 2 7")

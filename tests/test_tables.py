@@ -83,4 +83,4 @@ def test_a_stopped_upsert_is_invisible_and_can_be_repeated(spark, target):
     assert_rows(table.read(), "1 10\n- 20")
     table.upsert(change)
     assert_rows(table.read(), "1 10\n- 21")
-    assert_rows(table.read(matching=change.select("market")), "- 21")
+    assert_rows(table.read(narrow=lambda rows: rows.where("market IS NULL")), "- 21")

@@ -15,14 +15,13 @@ SLOTS = [timedelta(seconds=1), timedelta(hours=1), timedelta(days=400)]
 def random_events(seed, count):
     """Events on a ten-minute grid around the start of 1970, some a microsecond off it, most on one number."""
     generator = random.Random(seed)
-    return [
-        (
-            event_id,
-            generator.choice(["busy", "busy", "busy", "quiet", f"only in {seed}", None]),
-            datetime(1969, 12, 31, 12) + timedelta(minutes=10 * generator.randrange(150), microseconds=generator.choice([0, 0, 1])),
-        )
-        for event_id in generator.sample(range(1000), count)
-    ]
+
+    def moment():
+        offset = timedelta(minutes=10 * generator.randrange(150), microseconds=generator.choice([0, 0, 1]))
+        return datetime(1969, 12, 31, 12) + offset
+
+    numbers = ["busy", "busy", "busy", "quiet", f"only in {seed}", None]
+    return [(event_id, generator.choice(numbers), moment()) for event_id in generator.sample(range(1000), count)]
 
 
 @pytest.mark.parametrize("slot", SLOTS)
@@ -34,7 +33,8 @@ def test_nearest_event(spark, direction, sign, slot):
         near = [((other[2] - moment) * sign, other[0] * sign) for other in candidates if other[1] == number]
         near = [candidate for candidate in near if timedelta(0) <= candidate[0] <= within]
         expected.append((event_id, min(near)[1] * sign if near else None))
-    matched = nearest_event(frame(spark, SCHEMA, rows), frame(spark, SCHEMA, candidates), ["msisdn"], direction, within, slot)
+    left, right = frame(spark, SCHEMA, rows), frame(spark, SCHEMA, candidates)
+    matched = nearest_event(left, right, ["msisdn"], direction, within, slot)
     assert rows_of(matched.selectExpr("event_id", "match.event_id AS match")) == expected
 
 

@@ -54,7 +54,8 @@ def calendar(spark):
 
 
 def test_recharge_features_by_market(spark, calendar):
-    features = recharge_features(frame(spark, catalog.RECHARGE_STAGE.schema, RECHARGES), calendar, [CUTOFF], BY_MARKET.keys)
+    stage = frame(spark, catalog.RECHARGE_STAGE.schema, RECHARGES)
+    features = recharge_features(stage, calendar, [CUTOFF], BY_MARKET.keys)
     assert_rows(
         catalog.RECHARGE_FEATURES.without("domingo").conform(features),
         """
@@ -72,8 +73,8 @@ def test_single_market_recharge_features_merge_a_numbers_markets(spark, calendar
     stage = frame(spark, catalog.RECHARGE_STAGE.schema, RECHARGES)
     features = recharge_features(stage, calendar, [CUTOFF], SINGLE_MARKET.keys).where("msisdn = 'A'")
     assert_rows(
-        catalog.RECHARGE_FEATURES.without("lnofbsn_id").conform(features),
-        "2024-04-14 A  4 36 1.3333333333 12  3 0 0 0 0 0 1  16 0 0 0 0 0 20  2024-04-14  1.75 16.5 10.25  3 55 15  2 8 5",
+        catalog.RECHARGE_FEATURES.without("lnofbsn_id").without("domingo").conform(features),
+        "A  4 36 1.3333333333 12  3 0 0 0 0 0 1  16 0 0 0 0 0 20  2024-04-14  1.75 16.5 10.25  3 55 15  2 8 5",
     )
 
 
