@@ -70,7 +70,7 @@ def explainable_fit(weekly_history: DataFrame) -> DataFrame:
     rows = materialize(weekly_history.groupBy(*EXPLAINABLE_TERMS, "no_recharge").agg(F.expr("count(*) AS weight")))
     terms, coefficients = [], []
     if rows.select("no_recharge").distinct().count() == 2:
-        estimator = LogisticRegression(regParam=PENALTY, standardization=False, weightCol="weight", tol=1e-12)
+        estimator = LogisticRegression(regParam=PENALTY, standardization=False, weightCol="weight", tol=2e-7)
         model = estimator.fit(with_features(rows, EXPLAINABLE_TERMS).selectExpr("*", "double(no_recharge) AS label"))
         terms, coefficients = ["intercept", *EXPLAINABLE_TERMS], [model.intercept, *map(float, model.coefficients)]
     by_term = F.map_from_arrays(F.lit(terms), F.lit(coefficients)).cast("map<string,double>")

@@ -68,7 +68,10 @@ def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFram
     No other row can share a value with `others`. Event ids grow roughly with time and the bounds reach the Parquet
     scan, so most of a long history is neither read nor shuffled. Ids in any other order only make it skip less.
     """
-    least, greatest = others.agg(F.min(column)).scalar(), others.agg(F.max(column)).scalar()
+    # Spark would merge a subquery for the minimum with one for the maximum into a struct, whose fields it cannot hand
+    # to the scan. These two stay apart and still share their pass over `others`.
+    bounds = others.selectExpr(f"posexplode(array(min({column}), max({column}))) AS (side, bound)")
+    least, greatest = (bounds.where(f"side = {side}").select("bound").scalar() for side in (0, 1))
     return rows.where(F.col(column).between(least, greatest))
 
 

@@ -3,9 +3,11 @@
 import re
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from airtally.operators.events import payments
+from airtally.operators.events import payments, within_range_of
 from airtally.operators.population import active_population
 from airtally.operators.recharge import recharge_features
 from airtally.periods import Period
@@ -69,6 +71,18 @@ def test_copies_of_an_event_are_combined_before_they_are_shuffled(sample, final_
     assert shuffles(plan) == 1 and "partial_min_by" in plan and "event_ts" not in plan
 
 
+def test_events_outside_the_id_range_are_not_read(spark, tmp_path):
+    pq.write_table(pa.table({"event_id": range(1000)}), tmp_path / "old.parquet")
+    pq.write_table(pa.table({"event_id": range(1000, 2000)}), tmp_path / "new.parquet")
+    # The old file's pages are destroyed on purpose; its footer, with the id statistics, stays readable.
+    with open(tmp_path / "old.parquet", "r+b") as old:
+        old.write(b"PAR1" + bytes(1000))
+    history = spark.read.parquet(str(tmp_path))
+    assert within_range_of(history, spark.range(1500, 1600).toDF("event_id"), "event_id").count() == 100
+    with pytest.raises(Exception, match="old.parquet"):
+        within_range_of(history, spark.range(999, 1600).toDF("event_id"), "event_id").count()
+
+
 def test_lines_are_scanned_and_split_once_whatever_is_asked_of_them(sample, final_plan):
     valid = parse_feed_lines(sample.read(catalog.FEED_LINES)).where("outcome = 'valid' AND amount > 0")
     plan = final_plan(valid.groupBy("feed").count())
