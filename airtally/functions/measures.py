@@ -34,7 +34,8 @@ def cents(amount: str) -> Column:
 def money_total(amount: str, where: str = "true") -> Column:
     """Aggregate: the amounts of the rows `where` a condition holds, summed to the cent; 0 without values.
 
-    Equal totals are equal doubles, so they can be compared, ranked and totalled again.
+    The result can be totalled again. Where the last cent decides a rank or a sign, or where credits and debits may
+    cancel, use `total` on the decimals instead: that stays exact even beside an absurdly large amount.
     """
     return F.expr(f"coalesce(sum(if({where}, {_in_cents(amount)}, NULL)), 0) / 100")
 

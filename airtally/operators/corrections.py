@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.dates import first_run_to_see, week_end
-from airtally.functions.measures import mask_measure, money_total
+from airtally.functions.measures import mask_measure, money_total, total
 from airtally.operators.events import payments
 from airtally.scopes import SUBSCRIBER
 
@@ -37,7 +37,7 @@ def repair_report(versions: DataFrame, measure: str) -> DataFrame:
         F.expr("count_if(kept) AS rows_kept"),
         F.expr("sum(copies) AS rows_removed"),
         F.sum(mask_measure("amended", "copies", 0)).alias("rows_amended"),
-        money_total(f"{measure} * copies", where="copies > 0").alias("removed_amount"),
+        total(mask_measure("copies > 0", f"{measure} * copies")).cast("double").alias("removed_amount"),
     )
 
 

@@ -9,7 +9,7 @@ from airtally.functions.activity import active_steps, activity_pattern, longest_
 from airtally.functions.dates import week_end
 from airtally.functions.keys import hash_first
 from airtally.functions.labels import clean_label
-from airtally.functions.measures import cents, money_total
+from airtally.functions.measures import cents, money_total, total
 from airtally.operators.events import HAS_DAY, HAS_NUMBER, first_loaded, payments
 from airtally.operators.joins import join_on, stack
 from airtally.periods import BANDS, LAPSE_DAYS, QUARTER_DAYS, Period
@@ -28,7 +28,7 @@ def adjustment_features(adjustments: DataFrame) -> DataFrame:
             money_total("amount", where="amount > 0").alias("credit_amount"),
             F.expr("count_if(amount < 0) AS debit_count"),
             money_total("amount", where="amount < 0").alias("debit_amount"),
-            money_total("amount").alias("net_amount"),
+            total("amount").alias("net_amount"),
             F.expr("count(DISTINCT nullif(reason, '')) AS reasons"),
             F.expr("max(day_key) AS last_day"),
         )
@@ -107,7 +107,7 @@ def subscriber_base_table(
         ]
     )
     totals = {f"{kind}_count": F.count(kind) for kind in ("recharge", "pack", "adjustment", "alert")}
-    totals |= {f"{kind}_amount": money_total(kind) for kind in ("recharge", "pack", "adjustment")}
+    totals |= {f"{kind}_amount": total(kind).cast("double") for kind in ("recharge", "pack", "adjustment")}
     activity = events.groupBy(*SUBSCRIBER).agg(
         F.expr("max(day_key) AS last_recharge"), *[column.alias(name) for name, column in totals.items()]
     )

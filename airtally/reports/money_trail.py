@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.keys import KEY_HASH, hash_first
-from airtally.functions.measures import cents, money_total, total
+from airtally.functions.measures import money_total, total
 from airtally.functions.times import seconds_between
 from airtally.operators.events import HAS_DAY, HAS_NUMBER, HAS_TIME, first_loaded, payments, timed_payments
 from airtally.operators.joins import stack
@@ -76,7 +76,7 @@ def balance_reconciliation(
     days = (
         stack([balances, *[rows.withColumnRenamed("amount", name) for name, rows in movements.items()]])
         .groupBy(*hash_first(*SUBSCRIBER), "day_key")
-        .agg(F.max("balance").alias("balance"), *[F.sum(cents(name)).alias(name) for name in movements])
+        .agg(F.max("balance").alias("balance"), *[F.sum(name).alias(name) for name in movements])
         .withColumns(
             {
                 "from_date": F.max(F.expr("if(balance IS NULL, NULL, day_key)")).over(earlier_days),
@@ -93,15 +93,15 @@ def balance_reconciliation(
             *[total(name).alias(name) for name in movements],
         )
         .where("closing IS NOT NULL")
-        .withColumn("usage", cents("opening - closing") + F.expr("recharged + adjusted - pack_spend"))
+        .selectExpr("*", "opening + recharged + adjusted - pack_spend - closing AS usage")
         .selectExpr(
             *SUBSCRIBER,
             "from_date",
             "to_date",
             "opening",
             "closing",
-            *[f"{name} / 100 AS {name}" for name in movements],
-            "usage / 100 AS implied_usage",
+            *[f"double({name}) AS {name}" for name in movements],
+            "double(usage) AS implied_usage",
             "usage < 0 AS unexplained",
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.dates import week_end
 from airtally.functions.keys import KEY_HASH, hash_first
-from airtally.functions.measures import money_total, ticket
+from airtally.functions.measures import money_total, ticket, total
 from airtally.operators.events import HAS_DAY, HAS_NUMBER, first_loaded, payments
 from airtally.operators.joins import join_on, join_summary, stack
 from airtally.operators.ranks import value_counts, with_rows_below
@@ -35,7 +35,7 @@ def value_scores(topups: DataFrame, cutoff: date) -> DataFrame:
         .agg(
             F.expr(f"datediff(DATE '{cutoff}', max(day_key)) AS recency_days"),
             F.expr("count(*) AS recharges"),
-            money_total("amount").alias("amount"),
+            total("amount").alias("amount"),
         )
     )
     values = subscribers.selectExpr(MARKET, *[f"{value} AS {name}" for name, value in _SCORED.items()]).unpivot(
@@ -56,7 +56,7 @@ def value_scores(topups: DataFrame, cutoff: date) -> DataFrame:
         for name, value in _SCORED.items()
     ]
     return join_summary(subscribers, thresholds, [MARKET]).selectExpr(
-        *SUBSCRIBER, "recency_days", "recharges", "amount", *scores
+        *SUBSCRIBER, "recency_days", "recharges", "double(amount) AS amount", *scores
     )
 
 
@@ -69,13 +69,13 @@ def top_rechargers(topups: DataFrame, places: int) -> DataFrame:
     numbers = (
         payments(topups, _DATED_MONEY)
         .groupBy(MARKET, week_end("day_key").alias("domingo"), NUMBER)
-        .agg(F.expr("count(*) AS recharges"), money_total("amount").alias("amount"))
+        .agg(F.expr("count(*) AS recharges"), total("amount").alias("amount"))
     )
     place = F.row_number().over(Window.partitionBy(*week).orderBy(F.desc("amount"), NUMBER))
     leaders = numbers.withColumn("place", place).where(f"place <= {places}")
     totals = numbers.groupBy(*week).agg(money_total("amount").alias("market_amount"))
     return join_on(leaders, totals, week).selectExpr(
-        *week, "place", NUMBER, "recharges", "amount", "amount / market_amount AS share"
+        *week, "place", NUMBER, "recharges", "double(amount) AS amount", "amount / market_amount AS share"
     )
 
 
@@ -94,7 +94,8 @@ def market_dashboard(topups: DataFrame, packs: DataFrame, adjustments: DataFrame
     )
     subscribers = events.groupBy(week_end("day_key").alias("domingo"), *SUBSCRIBER).agg(
         *[F.expr(f"count({kind}) AS {kind}s") for kind in ("recharge", "pack", "alert")],
-        *[money_total(kind).alias(f"{kind}_amount") for kind in ("recharge", "pack", "adjustment")],
+        *[money_total(kind).alias(f"{kind}_amount") for kind in ("recharge", "pack")],
+        total("adjustment").alias("adjustment_amount"),
     )
     # Only the first market in which a number recharged, or bought packs, counts it for the overall row.
     markets_so_far = Window.partitionBy(*hash_first("domingo", NUMBER)).orderBy(MARKET)
@@ -102,8 +103,8 @@ def market_dashboard(topups: DataFrame, packs: DataFrame, adjustments: DataFrame
         subscribers.withColumns({f"{name}_so_far": F.sum(name).over(markets_so_far) for name in ("recharges", "packs")})
         .groupBy("domingo", MARKET)
         .agg(
-            *[F.sum(name).alias(name) for name in ("recharges", "alerts")],
-            *[F.sum(name).alias(name) for name in ("recharge_amount", "pack_amount", "adjustment_amount")],
+            *[total(name).alias(name) for name in ("recharges", "alerts", "adjustment_amount")],
+            *[money_total(name).alias(name) for name in ("recharge_amount", "pack_amount")],
             F.expr("count_if(recharges > 0) AS rechargers"),
             F.expr("count_if(recharges > 0 AND recharges = recharges_so_far) AS new_rechargers"),
             F.expr("count_if(packs > 0) AS pack_buyers"),
@@ -120,7 +121,7 @@ def market_dashboard(topups: DataFrame, packs: DataFrame, adjustments: DataFrame
             F.expr("sum(if(all_markets, new_rechargers, rechargers)) AS rechargers"),
             F.expr("sum(if(all_markets, new_pack_buyers, pack_buyers)) AS pack_buyers"),
             money_total("pack_amount").alias("pack_amount"),
-            money_total("adjustment_amount").alias("adjustment_amount"),
+            total("adjustment_amount").cast("double").alias("adjustment_amount"),
             F.sum("alerts").alias("alerts"),
         )
     )
