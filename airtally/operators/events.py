@@ -91,5 +91,11 @@ def not_loaded_before(delivered: DataFrame, history: DataFrame) -> DataFrame:
         "CASE WHEN count(loaded_on) = 0 THEN min(delivered_on) "
         "WHEN min(loaded_on) = max(loaded_on) AND min(loaded_on) >= min(delivered_on) THEN min(loaded_on) END"
     )
-    entries = sightings.groupBy("event_id").agg(F.expr(f"{entry_date} AS load_date"))
+    # If the delivered ids are few enough to broadcast, Spark moves this semi join ahead of the aggregate and the
+    # history is not shuffled at all. Otherwise it is shuffled once, as bare ids with their copies combined.
+    entries = (
+        sightings.groupBy("event_id")
+        .agg(F.expr(f"{entry_date} AS load_date"))
+        .join(delivered.select("event_id").distinct(), "event_id", "left_semi")
+    )
     return delivered.join(entries, ["event_id", "load_date"], "left_semi")

@@ -15,21 +15,53 @@ from pyspark.sql import functions as F
 from airtally.functions.audit import AuditContext
 from airtally.operators.events import not_loaded_before
 from airtally.operators.joins import stack
-from airtally.operators.weeks import dates_frame
 from airtally.plans.audit import FILE_COLUMNS, LoadReport, line_counts, load_audit
 from airtally.runtime import side_by_side, step
 from airtally.sources import catalog
 from airtally.sources.delimited import IS_VALID, rejected_lines
 from airtally.sources.feeds import FEEDS, Feed, parse_feed_lines
-from airtally.sources.inbox import FeedFiles, find_backlog, find_delivery
+from airtally.sources.inbox import FeedFile, find_backlog, find_delivery, scan_feed_files
 from airtally.sources.warehouse import Warehouse
 
 
-def refresh_event_stage(target: Warehouse, found: Sequence[FeedFiles]) -> DataFrame:
+def run_daily_load(
+    folder: str, target: Warehouse, load_date: date, context: AuditContext, earlier: Warehouse | None = None
+) -> LoadReport:
+    """Load the three files in `folder` as the delivery of `load_date`. A missing file is reported and adds no rows."""
+    found = find_delivery(target.spark, folder, load_date)
+    load_files(found, target, context, earlier)
+    loaded = tuple(file.feed.file_name for file in found)
+    report = LoadReport(loaded, missing=tuple(feed.file_name for feed in FEEDS if feed.file_name not in loaded))
+    report.log_missing(folder)
+    return report
+
+
+def run_catch_up(inbox: str, target: Warehouse, context: AuditContext, earlier: Warehouse | None = None) -> list[date]:
+    """Load all deliveries waiting in `inbox` in one pass, as if day by day, and return their dates."""
+    found = find_backlog(target.spark, inbox)
+    load_files(found, target, context, earlier)
+    return sorted({file.load_date for file in found})
+
+
+def load_files(
+    found: Sequence[FeedFile], target: Warehouse, context: AuditContext, earlier: Warehouse | None = None
+) -> None:
+    """Stage the files found, load their feeds and quarantine their rejected lines, then audit them."""
+    with step("stage"):
+        staged = refresh_event_stage(target, found)
+    if not found:
+        return
+    with step("load"):
+        loads = [partial(load_feed, staged, target, feed, days, earlier) for feed, days in _load_dates(found).items()]
+        side_by_side(target.spark, *loads, partial(quarantine_feed_lines, staged, target, found))
+    with step("audit"):
+        load_audit(target, _count_lines(staged, target, found), context)
+
+
+def refresh_event_stage(target: Warehouse, found: Sequence[FeedFile]) -> DataFrame:
     """Clear the staged lines of all feeds, stage those of the files found, and return them."""
     stage = target.table(catalog.STAGED_EVENTS)
-    lines = [files.lines for files in found]
-    stage.overwrite(parse_feed_lines(stack(lines)) if lines else stage.spec.empty(target.spark))
+    stage.overwrite(parse_feed_lines(scan_feed_files(target.spark, found)))
     return stage.read()
 
 
@@ -53,62 +85,30 @@ def load_feed(
     table.replace_slices(new_events, load_dates, cluster=len(load_dates) > 1)
 
 
-def quarantine_feed_lines(staged: DataFrame, target: Warehouse, found: Sequence[FeedFiles]) -> None:
+def quarantine_feed_lines(staged: DataFrame, target: Warehouse, found: Sequence[FeedFile]) -> None:
     """Replace the rejected lines of the files found. Each file has its own slice, as the others may come separately."""
     rejected = rejected_lines(staged).selectExpr("*", "concat(load_date, '_', file_name) AS delivered_file")
-    slices = [f"{day}_{files.feed.file_name}" for files in found for day in files.load_dates]
+    slices = [f"{file.load_date}_{file.feed.file_name}" for file in found]
     target.table(catalog.EVENT_QUARANTINE).replace_slices(rejected, slices)
 
 
-def load_files(
-    found: Sequence[FeedFiles], target: Warehouse, context: AuditContext, earlier: Warehouse | None = None
-) -> None:
-    """Stage the files found, load their feeds and quarantine their rejected lines, then audit them."""
-    with step("stage"):
-        staged = refresh_event_stage(target, found)
-    if not found:
-        return
-    with step("load"):
-        loads = [partial(load_feed, staged, target, files.feed, files.load_dates, earlier) for files in found]
-        side_by_side(target.spark, *loads, partial(quarantine_feed_lines, staged, target, found))
-    with step("audit"):
-        load_audit(target, _count_lines(staged, target, found), context)
-
-
-def run_daily_load(
-    folder: str, target: Warehouse, load_date: date, context: AuditContext, earlier: Warehouse | None = None
-) -> LoadReport:
-    """Load the three files in `folder` as the delivery of `load_date`. A missing file is reported and adds no rows."""
-    found = find_delivery(target.spark, folder, load_date)
-    load_files(found, target, context, earlier)
-    loaded = tuple(files.feed.file_name for files in found)
-    report = LoadReport(loaded, missing=tuple(feed.file_name for feed in FEEDS if feed.file_name not in loaded))
-    report.log_missing(folder)
-    return report
-
-
-def run_catch_up(inbox: str, target: Warehouse, context: AuditContext, earlier: Warehouse | None = None) -> list[date]:
-    """Load all deliveries waiting in `inbox` in one pass, as if day by day, and return their dates."""
-    found = find_backlog(target.spark, inbox)
-    load_files(found, target, context, earlier)
-    return delivery_dates(found)
-
-
-def delivery_dates(found: Sequence[FeedFiles]) -> list[date]:
-    """The dates on which any of the files was delivered, in order."""
-    return sorted({day for files in found for day in files.load_dates})
-
-
 def loaded_events(target: Warehouse, load_dates: Sequence[date]) -> DataFrame:
     """What the three tables hold for `load_dates`, in the columns that all feeds share."""
     feeds = (feed.to_common(target.table(feed.table).read_slices(load_dates)) for feed in FEEDS)
     return catalog.FEED_EVENTS.conform(stack(feeds))
 
 
-def _count_lines(staged: DataFrame, target: Warehouse, found: Sequence[FeedFiles]) -> DataFrame:
-    loaded, listed = [], []
-    for files in found:
-        file_name = F.lit(files.feed.file_name)
-        loaded.append(target.table(files.feed.table).read_slices(files.load_dates).withColumn("file_name", file_name))
-        listed.append(dates_frame(target.spark, files.load_dates, "load_date").withColumn("file_name", file_name))
-    return line_counts(staged, FILE_COLUMNS, stack(loaded), stack(listed))
+def _load_dates(found: Sequence[FeedFile]) -> dict[Feed, list[date]]:
+    by_feed = {}
+    for file in found:
+        by_feed.setdefault(file.feed, []).append(file.load_date)
+    return by_feed
+
+
+def _count_lines(staged: DataFrame, target: Warehouse, found: Sequence[FeedFile]) -> DataFrame:
+    loaded = stack(
+        target.table(feed.table).read_slices(days).select(F.lit(feed.file_name).alias("file_name"), "load_date")
+        for feed, days in _load_dates(found).items()
+    )
+    listed = ", ".join(f"('{file.feed.file_name}', DATE '{file.load_date}')" for file in found)
+    return line_counts(staged, FILE_COLUMNS, loaded, files=target.spark.sql(f"VALUES {listed}").toDF(*FILE_COLUMNS))

@@ -73,7 +73,8 @@ def top_rechargers(topups: DataFrame, places: int) -> DataFrame:
     )
     place = F.row_number().over(Window.partitionBy(*week).orderBy(F.desc("amount"), NUMBER))
     leaders = numbers.withColumn("place", place).where(f"place <= {places}")
-    totals = numbers.groupBy(*week).agg(money_total("amount").alias("market_amount"))
+    # Using the same columns as the ranking lets both branches read one shuffle.
+    totals = numbers.groupBy(*week).agg(money_total("amount", where="recharges > 0").alias("market_amount"))
     return join_on(leaders, totals, week).selectExpr(
         *week, "place", NUMBER, "recharges", "double(amount) AS amount", "amount / market_amount AS share"
     )

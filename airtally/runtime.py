@@ -18,6 +18,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SESSION_SETTINGS = {
     # Sizes shuffles, and splits the oversized folders of clustered writes.
     "spark.sql.adaptive.enabled": "true",
+    # A task that writes to a single slice then needs no sort by slice.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -5,12 +5,12 @@ Either way many tasks read it at once, since a record never spans lines.
 """
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.dates import DAY_KEY_FORMAT
@@ -18,15 +18,15 @@ from airtally.sources import files
 from airtally.sources.feeds import FEEDS, SNAPSHOT_FILE_NAME, Feed
 
 _DELIVERY_FOLDER_NAME = r"load_date=([0-9]{4}-[0-9]{2}-[0-9]{2})"
+_FEED_FILE_NAME = f"({'|'.join(re.escape(feed.file_name) for feed in FEEDS)})"
 
 
-@dataclass(frozen=True)
-class FeedFiles:
-    """The files found for one feed: their load dates, and their lines as `file_name`, `load_date`, `line_text`."""
+class FeedFile(NamedTuple):
+    """One feed's file in one delivery."""
 
     feed: Feed
-    load_dates: list[date]
-    lines: DataFrame
+    load_date: date
+    path: str
 
 
 def find_snapshot_files(spark: SparkSession, inbox: str) -> dict[date, str]:
@@ -36,57 +36,40 @@ def find_snapshot_files(spark: SparkSession, inbox: str) -> dict[date, str]:
 
 def scan_dated_files(spark: SparkSession, paths: Mapping[date, str]) -> DataFrame:
     """The lines of files found by `find_snapshot_files`, as `snapshot_date` and `line_text`."""
-    if len(paths) == 1:
-        day = F.lit(*paths)
-    else:
-        day_key = F.regexp_extract("_metadata.file_path", rf"/{SNAPSHOT_FILE_NAME}(?:/[^/]+)?\z", 1)
-        day = F.to_date(day_key, DAY_KEY_FORMAT)
+    day = F.lit(min(paths)) if len(paths) == 1 else F.to_date(_from_path(SNAPSHOT_FILE_NAME), DAY_KEY_FORMAT)
     return spark.read.text(list(paths.values())).select(day.alias("snapshot_date"), F.col("value").alias("line_text"))
 
 
-def find_delivery(spark: SparkSession, folder: str, load_date: date, feeds: Iterable[Feed] = FEEDS) -> list[FeedFiles]:
+def delivery_folder(inbox: str, load_date: date) -> str:
+    """Where one day's feed files wait in an inbox that keeps several days."""
+    return f"{inbox}/load_date={load_date}"
+
+
+def find_delivery(spark: SparkSession, folder: str, load_date: date, feeds: Iterable[Feed] = FEEDS) -> list[FeedFile]:
     """The feed files that lie directly in `folder`, taken as the delivery of `load_date`."""
     names = files.children(spark, folder)
-    found = []
-    for feed in feeds:
-        if feed.file_name in names:
-            text = spark.read.text(f"{folder}/{feed.file_name}").withColumn("load_date", F.lit(load_date))
-            found.append(FeedFiles(feed, [load_date], _feed_lines(text, feed)))
-    return found
+    return [FeedFile(feed, load_date, f"{folder}/{feed.file_name}") for feed in feeds if feed.file_name in names]
 
 
-def find_backlog(spark: SparkSession, inbox: str) -> list[FeedFiles]:
-    """The feed files of all deliveries in `inbox`, each of which has a folder named by `delivery_folder`."""
+def find_backlog(spark: SparkSession, inbox: str) -> list[FeedFile]:
+    """The feed files in all the `delivery_folder`s of `inbox`, oldest first."""
     folders = _dated_children(spark, inbox, _DELIVERY_FOLDER_NAME)
-    names = {day: files.children(spark, folder) for day, folder in folders.items()}
-    found = []
-    for feed in FEEDS:
-        days = [day for day in folders if feed.file_name in names[day]]
-        if days:
-            text = spark.read.option("basePath", inbox).text([f"{folders[day]}/{feed.file_name}" for day in days])
-            found.append(FeedFiles(feed, days, _feed_lines(text, feed)))
-    return found
+    return [file for load_date, folder in folders.items() for file in find_delivery(spark, folder, load_date)]
+
+
+def scan_feed_files(spark: SparkSession, found: Sequence[FeedFile]) -> DataFrame:
+    """The lines of a delivery or a backlog, as `load_date`, `file_name` and `line_text`."""
+    lines = _as_feed_lines(spark.read.text([file.path for file in found])).drop("line_id")
+    load_dates = {file.load_date for file in found}
+    return lines.withColumn("load_date", F.lit(min(load_dates))) if len(load_dates) == 1 else lines
 
 
 def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    """Follow the feed files that land, complete, in the delivery folders of `inbox`, shaped like the line archive.
+    """Follow the feed files that land, complete, in the `delivery_folder`s of `inbox`, shaped like the line archive.
 
     `line_id` is the offset of the block of its file that a line was read from; within a block lines keep their order.
     """
-    file_name = F.regexp_extract("_metadata.file_path", f"/{_DELIVERY_FOLDER_NAME}/([^/]+)", 2)
-    load_date = F.regexp_extract("_metadata.file_path", f"/{_DELIVERY_FOLDER_NAME}/", 1).try_cast("date")
-    lines = spark.readStream.text(inbox, recursiveFileLookup=True).select(
-        F.col("_metadata.file_block_start").alias("line_id"),
-        load_date.alias("load_date"),
-        file_name.alias("file_name"),
-        F.col("value").alias("line_text"),
-    )
-    return lines.where("load_date IS NOT NULL")
-
-
-def delivery_folder(inbox: str, load_date: date) -> str:
-    """Where one day's feed files wait in an inbox that keeps several days."""
-    return f"{inbox}/load_date={load_date}"
+    return _as_feed_lines(spark.readStream.text(inbox, recursiveFileLookup=True)).where("load_date IS NOT NULL")
 
 
 def restore_snapshot_files(lines: DataFrame, inbox: str) -> None:
@@ -109,15 +92,25 @@ def _use_plain_file_names(spark: SparkSession, folder: str) -> None:
             files.rename(spark, f"{folder}/{name}", f"{folder}/{plain[1]}")
 
 
-def _feed_lines(text: DataFrame, feed: Feed) -> DataFrame:
-    return text.selectExpr(f"'{feed.file_name}' AS file_name", "CAST(load_date AS DATE)", "value AS line_text")
+def _as_feed_lines(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_block_start").alias("line_id"),
+        _from_path(_DELIVERY_FOLDER_NAME).try_cast("date").alias("load_date"),
+        _from_path(_FEED_FILE_NAME).alias("file_name"),
+        F.col("value").alias("line_text"),
+    )
+
 
+def _from_path(name: str) -> Column:
+    """The first group of the pattern `name`, where it matches a line's file or one of the two folders above it."""
+    return F.regexp_extract(F.substring_index("_metadata.file_path", "/", -3), rf"\A(?:[^/]*+/)*{name}(?:/|\z)", 1)
 
-def _dated_children(spark: SparkSession, folder: str, pattern: str) -> dict[date, str]:
-    """The paths in `folder` whose whole name matches `pattern` with a real date as its first group."""
+
+def _dated_children(spark: SparkSession, folder: str, name: str) -> dict[date, str]:
+    """The paths in `folder` whose whole name matches the pattern `name`, with a real date as its first group."""
     paths = {}
-    for name in files.children(spark, folder):
-        if match := re.fullmatch(pattern, name):
+    for child in files.children(spark, folder):
+        if match := re.fullmatch(name, child):
             with suppress(ValueError):
-                paths[date.fromisoformat(match[1])] = f"{folder}/{name}"
+                paths[date.fromisoformat(match[1])] = f"{folder}/{child}"
     return paths
