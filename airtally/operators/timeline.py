@@ -16,7 +16,8 @@ from airtally.functions.keys import KEY_HASH, hash_first
 from airtally.functions.times import interval, time_slot
 from airtally.operators.joins import stack
 
-SLOT = timedelta(hours=1)
+# Even a number that is busy every minute links a year of slots with a million narrow rows at most.
+SLOT = timedelta(minutes=1)
 
 
 def nearest_event(

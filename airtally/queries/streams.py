@@ -1,87 +1,129 @@
-"""The streaming jobs, replayed over stored history.
+"""The streaming jobs. Each returns the table that its stream keeps.
 
-Each query feeds its input to the stream in `batches` parts, restarting the stream for every part, and returns the
-table that the stream has kept. To follow live data, call the `follow_*` functions of `airtally.streaming` instead.
+With an `output_dir`, a stream follows the table folders in `data_dir` from where it last stopped. It ends when it has
+caught up, or goes on at the interval `every`, such as "10 minutes". Without an `output_dir` the run is a rehearsal:
+the stored history is replayed into a scratch folder in a few batches, with a restart before each.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from airtally.periods import Period
 from airtally.queries.defaults import CUTOFF, OBSERVED
-from airtally.queries.folders import output, read_all
+from airtally.queries.folders import output
 from airtally.sources.catalog import FEED_LINES, LOW_BALANCE, PACK_STAGE, RECHARGE_STAGE, SNAPSHOTS, TOPUPS
+from airtally.sources.spec import TableSpec
+from airtally.sources.warehouse import Warehouse
 from airtally.streaming import aggregates, ingest, recharges, triggers
-from airtally.streaming.runner import replay
+from airtally.streaming.runner import Arrival, replay
 
-BATCHES = 3
+_AS_DELIVERED = Arrival("load_date")
+# Streams that take rows in any order are rehearsed in the hardest one.
+_SNAPSHOTS_BACKWARDS = Arrival("snapshot_date", newest_first=True)
+_DAYS_BACKWARDS = Arrival("day_key", newest_first=True)
 
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str, *, batches: int = BATCHES) -> DataFrame:
+def stream_feed_ingest(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Ingest the lines of the three event feeds as they land, storing each event once."""
-    target = output(spark)
-    follow = partial(ingest.follow_feed_lines, target=target)
-    replay(follow, read_all(spark, data_dir, FEED_LINES), "load_date", batches)
+    target = _run(spark, data_dir, output_dir, every, ingest.follow_feed_lines, [FEED_LINES])
     return ingest.ingested_events(target)
 
 
-def stream_recharge_staging(spark: SparkSession, data_dir: str, *, batches: int = BATCHES) -> DataFrame:
+def stream_recharge_staging(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the daily recharge totals current from the stream of top-ups, late and repeated ones included."""
-    target = output(spark)
-    replay(partial(recharges.follow_staging, target=target), read_all(spark, data_dir, TOPUPS), "load_date", batches)
+    target = _run(spark, data_dir, output_dir, every, recharges.follow_staging, [TOPUPS])
     return target.keyed_table(recharges.LIVE_STAGING).read()
 
 
 def stream_lapse_alerts(
-    spark: SparkSession, data_dir: str, *, observed: Period = OBSERVED, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    observed: Period = OBSERVED,
+    as_of: date | None = None,
+    output_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Raise an alert whenever a number completes four weeks without a recharge, and note when it comes back."""
-    target = output(spark)
-    follow = partial(recharges.follow_lapses, target=target, observed=observed)
-    replay(follow, read_all(spark, data_dir, TOPUPS), "load_date", batches)
-    return recharges.lapse_alerts(target, observed.last)
+    """Raise an alert whenever a number completes four weeks without a recharge, and note when it comes back.
 
+    Top-ups dated outside `observed` are dropped for good, so a stream that is to go on needs a period that reaches
+    into the future. Returns the lapses completed by `as_of`, by default the period's last day.
+    """
+    target = _run(spark, data_dir, output_dir, every, partial(recharges.follow_lapses, observed=observed), [TOPUPS])
+    return recharges.lapse_alerts(target, as_of or observed.last)
 
-def stream_topup_bursts(spark: SparkSession, data_dir: str, *, batches: int = BATCHES) -> DataFrame:
+
+def stream_topup_bursts(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Spot bursts of top-ups on one number within minutes, which point to retries, resale or fraud."""
-    target = output(spark)
-    replay(partial(recharges.follow_bursts, target=target), read_all(spark, data_dir, TOPUPS), "load_date", batches)
+    target = _run(spark, data_dir, output_dir, every, recharges.follow_bursts, [TOPUPS])
     return target.keyed_table(recharges.BURSTS).read()
 
 
 def stream_unanswered_low_balance(
-    spark: SparkSession, data_dir: str, *, last_day: date = OBSERVED.last, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    last_day: date = OBSERVED.last,
+    output_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Raise a trigger for each low-balance alert whose 24 hours passed without a top-up by the end of `last_day`."""
-    target = output(spark)
-    follow = partial(triggers.follow_unanswered_alerts, target=target)
-    replay(follow, read_all(spark, data_dir, LOW_BALANCE, TOPUPS), "load_date", batches)
+    target = _run(spark, data_dir, output_dir, every, triggers.follow_unanswered_alerts, [LOW_BALANCE, TOPUPS])
     return triggers.due_triggers(target, datetime.combine(last_day + timedelta(1), time.min))
 
 
-def stream_active_population(spark: SparkSession, data_dir: str, *, batches: int = BATCHES) -> DataFrame:
+def stream_active_population(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Track each subscriber's current active status from snapshots, in whatever order they arrive."""
-    target = output(spark)
-    follow = partial(aggregates.follow_status, target=target)
-    replay(follow, read_all(spark, data_dir, SNAPSHOTS), "snapshot_date", batches)
+    target = _run(spark, data_dir, output_dir, every, aggregates.follow_status, [SNAPSHOTS], _SNAPSHOTS_BACKWARDS)
     return target.keyed_table(aggregates.LIVE_STATUS).read()
 
 
 def stream_recharge_features(
-    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = CUTOFF,
+    output_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the open week's 28 recharge features current while staged rows stream in."""
-    target = output(spark)
-    follow = partial(aggregates.follow_recharge_features, target=target, cutoff=cutoff)
-    replay(follow, read_all(spark, data_dir, RECHARGE_STAGE), "day_key", batches)
+    follow = partial(aggregates.follow_recharge_features, cutoff=cutoff)
+    target = _run(spark, data_dir, output_dir, every, follow, [RECHARGE_STAGE], _DAYS_BACKWARDS)
     return target.keyed_table(aggregates.live_recharge_features(cutoff)).read()
 
 
-def stream_pack_features(spark: SparkSession, data_dir: str, *, batches: int = BATCHES) -> DataFrame:
+def stream_pack_features(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the 13 pack features of every week current while staged rows stream in."""
-    target = output(spark)
-    follow = partial(aggregates.follow_pack_features, target=target)
-    replay(follow, read_all(spark, data_dir, PACK_STAGE), "day_key", batches)
+    target = _run(spark, data_dir, output_dir, every, aggregates.follow_pack_features, [PACK_STAGE], _DAYS_BACKWARDS)
     return target.keyed_table(aggregates.LIVE_PACK_FEATURES).read()
+
+
+def _run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    every: str | None,
+    follow: Callable[..., StreamingQuery],
+    inputs: Sequence[TableSpec],
+    rehearsal: Arrival = _AS_DELIVERED,
+) -> Warehouse:
+    tables, target = [Warehouse(spark, data_dir).table(spec) for spec in inputs], output(spark, output_dir)
+    if output_dir:
+        follow(*[table.stream() for table in tables], target=target, every=every).awaitTermination()
+    else:
+        replay(partial(follow, target=target), [table.read() for table in tables], rehearsal)
+    return target

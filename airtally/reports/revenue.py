@@ -38,23 +38,19 @@ def value_scores(topups: DataFrame, cutoff: date) -> DataFrame:
             total("amount").alias("amount"),
         )
     )
-    values = subscribers.selectExpr(MARKET, *[f"{value} AS {name}" for name, value in _SCORED.items()]).unpivot(
-        MARKET, list(_SCORED), "measure", "value"
+    measures = subscribers.selectExpr(MARKET, *[f"{value} AS {name}" for name, value in _SCORED.items()])
+    values = measures.unpivot(MARKET, list(_SCORED), "measure", "value")
+    scored_values = with_rows_below(value_counts(values, [MARKET, "measure"]), [MARKET, "measure"]).selectExpr(
+        "*", f"1 + {TOP_SCORE} * rows_below DIV group_rows AS score"
     )
-    ranked = with_rows_below(value_counts(values, [MARKET, "measure"]), [MARKET, "measure"])
-    steps = range(1, TOP_SCORE)
-    thresholds = ranked.groupBy(MARKET).agg(
-        *[
-            F.expr(f"min(value) FILTER (WHERE measure = '{name}' AND {TOP_SCORE} * rows_below >= {step} * group_rows)")
-            .alias(f"{name}_step_{step}")
-            for name in _SCORED
-            for step in steps
-        ]
-    )
-    scores = [
-        " + ".join(["1", *[f"if({value} >= {name}_step_{step}, 1, 0)" for step in steps]]) + f" AS {name}_score"
-        for name, value in _SCORED.items()
-    ]
+    starts, scores = [], []
+    for name, value in _SCORED.items():
+        reached = []
+        for score in range(2, TOP_SCORE + 1):
+            starts.append(F.expr(f"min(if(measure = '{name}' AND score >= {score}, value, NULL)) AS {name}_{score}"))
+            reached.append(f"if({value} >= {name}_{score}, 1, 0)")
+        scores.append(f"1 + {' + '.join(reached)} AS {name}_score")
+    thresholds = scored_values.groupBy(MARKET).agg(*starts)
     return join_summary(subscribers, thresholds, [MARKET]).selectExpr(
         *SUBSCRIBER, "recency_days", "recharges", "double(amount) AS amount", *scores
     )
@@ -107,9 +103,9 @@ def market_dashboard(topups: DataFrame, packs: DataFrame, adjustments: DataFrame
             *[total(name).alias(name) for name in ("recharges", "alerts", "adjustment_amount")],
             *[money_total(name).alias(name) for name in ("recharge_amount", "pack_amount")],
             F.expr("count_if(recharges > 0) AS rechargers"),
-            F.expr("count_if(recharges > 0 AND recharges = recharges_so_far) AS new_rechargers"),
+            F.expr("count_if(recharges > 0 AND recharges = recharges_so_far) AS first_rechargers"),
             F.expr("count_if(packs > 0) AS pack_buyers"),
-            F.expr("count_if(packs > 0 AND packs = packs_so_far) AS new_pack_buyers"),
+            F.expr("count_if(packs > 0 AND packs = packs_so_far) AS first_pack_buyers"),
         )
     )
     return (
@@ -119,8 +115,8 @@ def market_dashboard(topups: DataFrame, packs: DataFrame, adjustments: DataFrame
             F.sum("recharges").alias("recharges"),
             money_total("recharge_amount").alias("recharge_amount"),
             ticket(money_total("recharge_amount"), F.sum("recharges")).alias("ticket"),
-            F.expr("sum(if(all_markets, new_rechargers, rechargers)) AS rechargers"),
-            F.expr("sum(if(all_markets, new_pack_buyers, pack_buyers)) AS pack_buyers"),
+            F.expr("sum(if(all_markets, first_rechargers, rechargers)) AS rechargers"),
+            F.expr("sum(if(all_markets, first_pack_buyers, pack_buyers)) AS pack_buyers"),
             money_total("pack_amount").alias("pack_amount"),
             total("adjustment_amount").cast("double").alias("adjustment_amount"),
             F.sum("alerts").alias("alerts"),

@@ -47,7 +47,10 @@ class Table:
 
     def stream(self) -> DataFrame:
         """Follow the files that are appended to the table."""
-        return self.spark.readStream.schema(self.spec.schema).parquet(self.path)
+        folder, name = posixpath.split(self.path)
+        # Spark follows only folders and patterns, so a table that is a single file is spelled as a pattern.
+        path = f"{folder}/{{{name}}}" if files.is_file(self.spark, self.path) else self.path
+        return self.spark.readStream.schema(self.spec.schema).parquet(path)
 
     def overwrite(self, rows: DataFrame, *, cluster: bool = False) -> None:
         """Replace the whole table. See `replace_slices` for `cluster`."""

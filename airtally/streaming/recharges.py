@@ -1,6 +1,6 @@
 """Tables that follow the stream of top-ups: daily staging, lapses and bursts.
 
-Top-ups must arrive in the order of their `load_date`. A batch touches only the stored rows that its new events
+Top-ups must arrive in the order of their `load_date`. A batch rewrites only the stored rows that its new events
 change; earlier events are never aggregated again.
 """
 
@@ -41,7 +41,7 @@ BURST_SIZE = 3
 def follow_staging(topups: DataFrame, target: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the daily recharge totals of all days current, by adding new top-ups to the stored totals.
 
-    Only the totals of the batch's own billing days are read; those days, a row per date at most, are broadcast.
+    Only the totals of the batch's own billing days are shuffled; those days, a row per date at most, are broadcast.
     """
     table = target.keyed_table(LIVE_STAGING)
     key = table.spec.key

@@ -1,6 +1,7 @@
 """Starting a stream, and feeding one from a stored table."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -38,40 +39,43 @@ def start(
     )
 
 
-def replay(follow: Callable[..., StreamingQuery], tables: Sequence[DataFrame], day: str, batches: int) -> None:
-    """Run stored history through a stream, to build its tables before it goes live or to check it against a batch job.
+@dataclass(frozen=True)
+class Arrival:
+    """How stored rows are to arrive: in `batches` of about equal size, by the date column `day`."""
+
+    day: str
+    newest_first: bool = False
+    batches: int = 3
+
+    def conditions(self, rows: DataFrame) -> list[str]:
+        """One SQL condition per batch. Every row meets exactly one; undated rows go with the oldest."""
+        shares = [batch / self.batches for batch in range(1, self.batches + 1)]
+        *edges, _ = rows.agg(F.percentile_approx(self.day, shares, accuracy=100)).first()[0] or [None]
+        after = ["true", *[f"{self.day} > DATE '{edge}'" for edge in edges]]
+        until = [*[f"({self.day} <= DATE '{edge}' OR {self.day} IS NULL)" for edge in edges], "true"]
+        oldest_first = [f"{lower} AND {upper}" for lower, upper in zip(after, until)]
+        return oldest_first[::-1] if self.newest_first else oldest_first
+
+
+def replay(follow: Callable[..., StreamingQuery], tables: Sequence[DataFrame], arrival: Arrival) -> None:
+    """Run stored history through a stream, to rehearse it or to check it against a batch job.
 
     Args:
         follow: Starts the job, given one streaming frame per table. It is started anew for every batch.
-        tables: The history.
-        day: The date column by which rows arrive, oldest first.
-        batches: The number of batches of about equal size. A day is never split.
+        tables: The history. The first table decides where the batches are cut.
+        arrival: The order and number of the batches.
     """
     spark = tables[0].sparkSession
-    folders = [scratch_folder(spark) for _ in tables]
-    arrivals = _arrivals(tables[0], day, batches)
-    side_by_side(
-        spark,
-        *[
-            partial(rows.where(arrival).write.parquet, f"{folder}/waiting/{batch}")
-            for rows, folder in zip(tables, folders)
-            for batch, arrival in enumerate(arrivals)
-        ],
-    )
-    streams = []
-    for rows, folder in zip(tables, folders):
+    conditions = arrival.conditions(tables[0])
+    folders = {scratch_folder(spark): rows for rows in tables}
+    writes, streams = [], []
+    for folder, rows in folders.items():
+        for batch, condition in enumerate(conditions):
+            writes.append(partial(rows.where(condition).write.parquet, f"{folder}/waiting/{batch}"))
         files.make_folder(spark, f"{folder}/landed")
         streams.append(spark.readStream.schema(rows.schema).parquet(f"{folder}/landed", recursiveFileLookup=True))
-    for batch in range(len(arrivals)):
+    side_by_side(spark, *writes)
+    for batch in range(len(conditions)):
         for folder in folders:
             files.rename(spark, f"{folder}/waiting/{batch}", f"{folder}/landed/{batch}")
         follow(*streams).awaitTermination()
-
-
-def _arrivals(rows: DataFrame, day: str, batches: int) -> list[str]:
-    """SQL conditions that cut all dates into successive ranges of about equal size. Undated rows come first."""
-    shares = [batch / batches for batch in range(1, batches + 1)]
-    *edges, _ = rows.agg(F.percentile_approx(day, shares, accuracy=100)).first()[0] or [None]
-    after = ["true", *[f"{day} > DATE '{edge}'" for edge in edges]]
-    until = [*[f"({day} <= DATE '{edge}' OR {day} IS NULL)" for edge in edges], "true"]
-    return [f"{lower} AND {upper}" for lower, upper in zip(after, until)]

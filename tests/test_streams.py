@@ -56,8 +56,8 @@ def test_a_batch_that_is_repeated_after_a_stop_changes_nothing(spark, awkward_di
 
     for module in (aggregates, ingest, recharges, triggers):
         monkeypatch.setattr(module, "start", start_and_restart)
-    result = queries_of(streams)[name](spark, awkward_dir, batches=2)
-    assert written == [0, 1, 1]
+    result = queries_of(streams)[name](spark, awkward_dir)
+    assert written == [0, 1, 1, 2]
     assert_same_rows(result, run_sql(awkward_dir, sql.statement(name)))
 
 
@@ -140,5 +140,11 @@ def test_a_stream_follows_the_table_that_the_daily_loads_write(spark, source, ta
     second = "1 1 A 2024-04-01 9 - 2024-04-03\n2 1 A 2024-04-01 2 - 2024-04-03"
     for rows, day in ((first, 2), (second, 3), (first, 2)):
         topups.replace_slice(frame(spark, topups.spec.schema, rows), date(2024, 4, day))
-        recharges.follow_staging(topups.stream(), target).awaitTermination()
-    assert_rows(target.keyed_table(recharges.LIVE_STAGING).read(), "1 A 2024-04-07 1 2024-04-01 2 7")
+        staging = streams.stream_recharge_staging(spark, source.root, output_dir=target.root)
+    assert_rows(staging, "1 A 2024-04-07 1 2024-04-01 2 7")
+
+
+def test_a_stream_takes_a_table_that_is_one_file_and_does_not_count_it_again(spark, awkward_dir, target):
+    expected = run_sql(awkward_dir, sql.statement("stream_pack_features"))
+    for _ in range(2):
+        assert_same_rows(streams.stream_pack_features(spark, awkward_dir, output_dir=target.root), expected)
