@@ -1,6 +1,6 @@
 """The risk that an active number goes four weeks without a recharge.
 
-All models here are logistic regressions: their scores are calibrated probabilities, and each feature's part in a
+All models here are logistic regressions: their scores are probabilities, and each feature's part in a
 score can be stated exactly. Counts and amounts enter as logarithms, so that resellers do not set the slopes.
 """
 
@@ -30,7 +30,7 @@ from airtally.operators.joins import stack
 from airtally.periods import BANDS, QUARTER_DAYS, Period
 from airtally.runtime import materialize, side_by_side
 from airtally.scopes import NUMBER
-from airtally.sources import catalog
+from airtally.sources import catalog, files
 from airtally.sources.spec import TableSpec
 from airtally.sources.warehouse import Warehouse
 
@@ -108,10 +108,16 @@ def scoring_panel(source: Warehouse, cutoff: date) -> DataFrame:
 
 def score_week(panel: DataFrame, target: Warehouse, cutoff: date) -> None:
     """Train on a `scoring_panel`, save the model, and replace the cutoff's scores with those of the saved model."""
+    model = week_model(panel, target, cutoff, retrain=True)
+    target.table(SCORES).replace_slice(with_risk(panel.where(F.col("domingo") == cutoff), model, SCORING_TERMS), cutoff)
+
+
+def week_model(panel: DataFrame, target: Warehouse, cutoff: date, retrain: bool = False) -> LogisticRegressionModel:
+    """The model saved for `cutoff`. It is first trained on a `scoring_panel` if there is none, or on request."""
     path = model_path(target, MODEL_NAME, cutoff)
-    train(with_outcome_by(panel, cutoff), SCORING_TERMS).write().overwrite().save(path)
-    scores = with_risk(panel.where(F.col("domingo") == cutoff), LogisticRegressionModel.load(path), SCORING_TERMS)
-    target.table(SCORES).replace_slice(scores, cutoff)
+    if retrain or not files.exists(target.spark, path):
+        train(with_outcome_by(panel, cutoff), SCORING_TERMS).write().overwrite().save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def risk_reasons(week: DataFrame, model: LogisticRegressionModel, min_risk: float, reasons: int = 3) -> DataFrame:

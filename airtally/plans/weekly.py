@@ -137,23 +137,6 @@ def run_chain(source: Warehouse, target: Warehouse, cutoff: date) -> None:
         refresh_window(snapshots, recharges, target, window_start(cutoff))
 
 
-def refresh_training_table(source: Warehouse, target: Warehouse, weeks: Period) -> None:
-    """Replace the Sundays of `weeks` in the table of active subscribers with their 41 features and four-week outcome.
-
-    Those weeks and the four after them are run first, so that features and outcomes include late events.
-    """
-    cutoffs, with_outcomes = weeks.sundays(), Period(weeks.first, weeks.last + timedelta(LAPSE_DAYS)).sundays()
-    run_weeks(source, target, with_outcomes)
-    with step("training table"):
-        rows = horizons.labelled_features(
-            target.table(catalog.POPULATION).read_slices(cutoffs),
-            target.table(catalog.RECHARGE_FEATURES).read_slices(with_outcomes),
-            target.table(catalog.PACK_FEATURES).read_slices(cutoffs),
-            target.scope.keys,
-        )
-        target.table(catalog.TRAINING_TABLE).replace_slices(rows, cutoffs)
-
-
 def week_overview(target: Warehouse, cutoff: date) -> DataFrame:
     """A stored week as one wide row per subscriber in its population or in either feature table."""
     specs = (catalog.CALENDAR, catalog.POPULATION, catalog.RECHARGE_FEATURES, catalog.PACK_FEATURES)

@@ -20,5 +20,5 @@ SNAPSHOT_WEEKS = Period(date(2023, 11, 12), date(2024, 5, 19))
 # The Sundays with twelve observed weeks before them and four after.
 HISTORY_WEEKS = Period(date(2024, 1, 28), date(2024, 4, 21))
 # The four newest Sundays whose outcome is complete at the cutoff.
-TRAINING_WEEKS = Period(date(2024, 2, 25), WINDOW_START)
+LABELLED_WEEKS = Period(date(2024, 2, 25), WINDOW_START)
 BACKTEST_WEEKS = (date(2024, 3, 24), date(2024, 4, 7), date(2024, 4, 21))

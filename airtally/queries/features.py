@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators import feed_features, history, packs, recharge
+from airtally.operators.training_table import labelled_features
 from airtally.periods import Period
-from airtally.queries.defaults import CUTOFF, HISTORY_WEEKS
+from airtally.queries.defaults import CUTOFF, HISTORY_WEEKS, LABELLED_WEEKS
 from airtally.queries.folders import output, read, read_all
 from airtally.reports import feature_checks
 from airtally.scopes import BY_MARKET, SINGLE_MARKET, SUBSCRIBER
@@ -15,6 +16,16 @@ from airtally.sources.catalog import ADJUSTMENTS, LOW_BALANCE, PACK_PURCHASES, S
 from airtally.sources.spec import TableSpec
 
 
+def weekly_training_table(
+    spark: SparkSession, data_dir: str, *, weeks: Period = LABELLED_WEEKS, output_dir: str | None = None
+) -> DataFrame:
+    """Store the active subscribers of past weeks with all 41 weekly features and their four-week outcome."""
+    snapshots, topups, purchases = read_all(spark, data_dir, SNAPSHOTS, TOPUPS, PACK_PURCHASES)
+    table = output(spark, output_dir, BY_MARKET).table(catalog.TRAINING_TABLE)
+    table.replace_slices(labelled_features(snapshots, topups, purchases, weeks, BY_MARKET), weeks.sundays())
+    return table.read_slices(weeks.sundays())
+
+
 def subscriber_base_table(
     spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, output_dir: str | None = None
 ) -> DataFrame:

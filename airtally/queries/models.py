@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.models import anomalies, idle_drift, lapse, next_pack, spend, weekday_habits
-from airtally.models.training import with_outcome_by
 from airtally.operators.history import no_recharge_history
 from airtally.operators.weeks import filter_cutoff
 from airtally.periods import Period
@@ -33,11 +32,14 @@ def no_recharge_scores(
 
 
 def no_recharge_reasons(
-    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, min_risk: float = 0.5
+    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, min_risk: float = 0.5, output_dir: str | None = None
 ) -> DataFrame:
-    """Give each high-risk number the three features that raise its no-recharge score most."""
+    """Give each high-risk number the three features that raise its no-recharge score most.
+
+    If `no_recharge_scores` has saved a model for the cutoff in `output_dir`, it is that model which is explained.
+    """
     panel = materialize(lapse.scoring_panel(Warehouse(spark, data_dir), cutoff))
-    model = lapse.train(with_outcome_by(panel, cutoff), lapse.SCORING_TERMS)
+    model = lapse.week_model(panel, output(spark, output_dir, SINGLE_MARKET), cutoff)
     return lapse.risk_reasons(filter_cutoff(panel, "domingo", cutoff), model, min_risk)
 
 

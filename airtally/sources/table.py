@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.operators.joins import join_on
+from airtally.runtime import materialize
 from airtally.sources import files
 from airtally.sources.spec import TableSpec
 
@@ -61,8 +62,12 @@ class Table:
         self._writer(rows).mode("append").parquet(self.path)
 
     def append_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key the table does not hold yet."""
-        self.append(join_on(rows, self.read(), self.spec.key, "left_anti") if self.exists() else rows)
+        """Add the rows whose key the table does not hold yet. If there are none, its files stay as they are."""
+        if self.exists():
+            rows = materialize(join_on(rows, self.read(), self.spec.key, "left_anti"))
+            if rows.isEmpty():
+                return
+        self.append(rows)
 
     def replace_slice(self, rows: DataFrame, value: SliceValue) -> None:
         """Make `rows` the whole content of one slice."""

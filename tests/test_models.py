@@ -14,7 +14,7 @@ from airtally.periods import Period
 from airtally.queries import models, sql
 from airtally.scopes import SINGLE_MARKET
 from airtally.sources import catalog
-from tests.support import assert_same_rows, frame, rows_of, run_sql, write_input
+from tests.support import assert_same_rows, fail, frame, rows_of, run_sql, write_input
 
 CUTOFF = date(2024, 4, 14)
 
@@ -168,9 +168,11 @@ def test_reasons_are_the_largest_parts_of_the_score(spark):
     assert len(expected) > 100 and {row[:3]: row[3] for row in reasons} == pytest.approx(expected)
 
 
-def test_every_high_risk_number_gets_reasons(spark, sample):
-    scores = models.no_recharge_scores(spark, sample).where("risk >= 0.5")
-    assert_same_rows(models.no_recharge_reasons(spark, sample).where("place = 1").select("msisdn", "risk"), scores)
+def test_every_high_risk_number_gets_reasons_from_the_model_that_scored_it(spark, sample, target, monkeypatch):
+    scores = models.no_recharge_scores(spark, sample, output_dir=target.root)
+    monkeypatch.setattr(lapse, "train", fail)
+    reasons = models.no_recharge_reasons(spark, sample, output_dir=target.root)
+    assert_same_rows(reasons.where("place = 1").select("msisdn", "risk"), scores.where("risk >= 0.5"))
 
 
 @pytest.mark.parametrize("data_set", ["sample", "awkward_dir"])
