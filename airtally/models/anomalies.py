@@ -29,8 +29,8 @@ MEASURES = {
 }
 # In a subscriber's expected week, the mean of everybody weighs as much as this many of their own weeks.
 PRIOR_WEEKS = 1
-# Added to every variance, so that a measure which never moves cannot make the covariance singular.
-VARIANCE_FLOOR = 0.01
+# Added to every variance. Adjustments are rare and so vary little; without it every small one would stand out.
+VARIANCE_FLOOR = 0.25
 
 
 def weekly_activity(

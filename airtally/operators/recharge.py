@@ -21,6 +21,13 @@ from airtally.sources.catalog import WEEKDAY_SUFFIXES
 type Features = dict[str, str]
 
 _MEASURES = ("recharges", "cents", "ticket_cents")
+# The additive columns of a tally, and what one staged row puts into each.
+_TALLY = (
+    {measure: measure for measure in _MEASURES}
+    | {f"{measure}_rows": f"if({measure} IS NULL, 0, 1)" for measure in _MEASURES}
+    | {f"recharges_{day}": f"if(dia = {dia}, recharges, 0)" for dia, day in enumerate(WEEKDAY_SUFFIXES, start=1)}
+    | {f"cents_{day}": f"if(dia = {dia}, cents, 0)" for dia, day in enumerate(WEEKDAY_SUFFIXES, start=1)}
+)
 _CUTOFF_WEEK = "age = 0"
 
 
@@ -32,10 +39,6 @@ def _mean(measure: str, rows: str) -> str:
     return f"try_divide({_sum(measure, rows)}, {_sum(f'{measure}_rows', rows)})"
 
 
-def _weekdays() -> dict[str, str]:
-    return {suffix: f"{_CUTOFF_WEEK} AND dia = {dia}" for dia, suffix in enumerate(WEEKDAY_SUFFIXES, start=1)}
-
-
 def week_totals() -> Features:
     """Number and amount of recharges in the cutoff's own week."""
     return {"cantidad": _sum("recharges", _CUTOFF_WEEK), "monto": f"{_sum('cents', _CUTOFF_WEEK)} / 100"}
@@ -48,12 +51,12 @@ def week_means() -> Features:
 
 def weekday_counts() -> Features:
     """Recharges on each day of the cutoff's week. Rows of other days add 0, so an idle day shows 0 and not null."""
-    return {f"cantidad_{day}": _sum("recharges", rows, others="0") for day, rows in _weekdays().items()}
+    return {f"cantidad_{day}": _sum(f"recharges_{day}", _CUTOFF_WEEK, others="0") for day in WEEKDAY_SUFFIXES}
 
 
 def weekday_amounts() -> Features:
     """Amount recharged on each day of the cutoff's week, filled like `weekday_counts`."""
-    return {f"monto_{day}": f"{_sum('cents', rows, others='0')} / 100" for day, rows in _weekdays().items()}
+    return {f"monto_{day}": _sum(f"cents_{day}", _CUTOFF_WEEK, others="0") + " / 100" for day in WEEKDAY_SUFFIXES}
 
 
 def last_day() -> Features:
@@ -84,22 +87,16 @@ def all_features() -> Features:
 
 def tallies(stage: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One tally per staged row."""
-    measures = stage.withColumns({"cents": cents("monto"), "ticket_cents": ticket(cents("monto"), "cantidad")})
-    return measures.withColumnRenamed("cantidad", "recharges").selectExpr(
-        *keys,
-        "domingo",
-        "dia",
-        "day_key",
-        *_MEASURES,
-        *[f"if({measure} IS NULL, 0, 1) AS {measure}_rows" for measure in _MEASURES],
+    measures = stage.withColumns(
+        {"recharges": F.col("cantidad"), "cents": cents("monto"), "ticket_cents": ticket(cents("monto"), "cantidad")}
     )
+    return measures.selectExpr(*keys, "domingo", "day_key", *[f"{part} AS {name}" for name, part in _TALLY.items()])
 
 
-def daily_tallies(stage: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One tally per subscriber, week and weekday, however many rows were staged for it."""
-    sums = [F.expr(f"sum({name}) AS {name}") for measure in _MEASURES for name in (measure, f"{measure}_rows")]
-    weekday = F.expr("if(dia BETWEEN 1 AND 7, dia, NULL) AS dia")
-    return tallies(stage, keys).groupBy(*keys, "domingo", weekday).agg(F.expr("max(day_key) AS day_key"), *sums)
+def weekly_tallies(stage: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One tally per subscriber and week, however many rows were staged for it."""
+    sums = [F.expr(f"sum({name}) AS {name}") for name in _TALLY]
+    return tallies(stage, keys).groupBy(*keys, "domingo").agg(F.expr("max(day_key) AS day_key"), *sums)
 
 
 def summarize(aged: DataFrame, keys: Sequence[str], features: Features | None = None) -> DataFrame:
@@ -118,11 +115,11 @@ def recharge_features(
     """The features, by default all, of every subscriber for each of the cutoffs that the calendar lists.
 
     One cutoff takes a single shuffle of partial aggregates. With several, a row feeds up to twelve of them, so
-    subscribers are brought together first and the twelvefold data never crosses the network. Reducing to daily
-    tallies before that leaves even the largest reseller only a few rows per week.
+    subscribers are brought together first and the twelvefold data never crosses the network. Reducing to weekly
+    tallies before that leaves even the largest reseller only one row per week.
     """
     if len(cutoffs) > 1:
-        rows = daily_tallies(filter_lookback(stage, *cutoffs), keys).repartition(*keys)
+        rows = weekly_tallies(filter_lookback(stage, *cutoffs), keys).repartition(*keys)
     else:
         rows = tallies(stage, keys)
     return summarize(join_lookback(rows, calendar, cutoffs), keys, features)

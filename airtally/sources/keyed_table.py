@@ -73,8 +73,11 @@ class KeyedTable:
                 table instead, unless the same write has a new row for it.
             version: Number of the write, by default the next. The newest write may be repeated under its number.
         """
+        newest = max(self._live_folders(), default=-1)
         if version is None:
-            version = max(self._live_folders(), default=-1) + 1
+            version = newest + 1
+        if version < newest:
+            raise ValueError(f"cannot write version {version} of {self.path}, which is at version {newest}")
         self._write(changes, version, "changes")
         if len(self._live_folders()) > self.max_folders:
             self._write(self.read(), version, "full")

@@ -84,3 +84,10 @@ def test_a_stopped_upsert_is_invisible_and_can_be_repeated(spark, target):
     table.upsert(change)
     assert_rows(table.read(), "1 10\n- 21")
     assert_rows(table.read(narrow=lambda rows: rows.where("market IS NULL")), "- 21")
+
+
+def test_a_stream_that_lost_its_progress_cannot_rewrite_old_versions(spark, target):
+    table, rows = target.keyed_table(KEYED), frame(spark, KEYED.schema, "1 10")
+    table.upsert(rows, version=3)
+    with pytest.raises(ValueError, match="is at version 3"):
+        table.upsert(rows, version=0)
