@@ -80,8 +80,8 @@ def _staged_as_of(topups: DataFrame, days: Period, target: Warehouse) -> DataFra
 def restate_late_weeks(topups: DataFrame, target: Warehouse) -> DataFrame:
     """Bring the stored weekly recharge totals up to date with late top-ups, and return the corrections.
 
-    Weeks that the table lacks are first stored as they were published. Corrections carry whole totals and not
-    differences, so applying them twice changes nothing.
+    Totals that the table lacks, or took while their week was still open, are first stored as they were published.
+    Corrections carry whole totals and not differences, so applying them twice changes nothing.
     """
     table = target.keyed_table(catalog.WEEKLY_TOTALS)
     weeks = materialize(published_and_restated(topups))
@@ -90,6 +90,8 @@ def restate_late_weeks(topups: DataFrame, target: Warehouse) -> DataFrame:
     def totals(rows: DataFrame, state: str) -> DataFrame:
         return rows.withColumnsRenamed({f"{state}_count": "recharge_count", f"{state}_amount": "recharge_amount"})
 
-    table.insert_new(totals(weeks.where("published_count > 0"), "published"))
+    stored = table.read().selectExpr(*table.spec.key, "recharge_count AS stored_count")
+    unpublished = join_on(weeks, stored, table.spec.key, "left").where("published_count > coalesce(stored_count, 0)")
+    table.upsert(totals(unpublished, "published"))
     table.upsert(totals(corrections, "restated"))
     return corrections

@@ -49,17 +49,27 @@ def weekly_catch_up(spark: SparkSession, data_dir: str, *, output_dir: str | Non
 
 
 def weekly_chain_job(
-    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = WEEKLY_RUN_DATE,
+    cutoff: date | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Run the single-market week, then its twelve-week trend and four-week window, and return those two joined."""
-    return _run_chain(data_dir, output(spark, output_dir, SINGLE_MARKET), cutoff)
+    return _run_chain(data_dir, output(spark, output_dir, SINGLE_MARKET), cutoff or sunday_before(run_date))
 
 
 def weekly_chain_job_by_market(
-    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = WEEKLY_RUN_DATE,
+    cutoff: date | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Run the chain of `weekly_chain_job` per market and number."""
-    return _run_chain(data_dir, output(spark, output_dir, BY_MARKET), cutoff)
+    return _run_chain(data_dir, output(spark, output_dir, BY_MARKET), cutoff or sunday_before(run_date))
 
 
 def monthly_close_job(

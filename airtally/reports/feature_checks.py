@@ -14,6 +14,8 @@ from airtally.runtime import materialize
 from airtally.scopes import MARKET
 
 DRIFT_BINS = 10
+# Means that are equal on paper can differ by this much, depending on the order in which their rows were added.
+_ROUNDING_NOISE = 1e-13
 
 
 def numeric_features(table: DataFrame) -> list[str]:
@@ -114,7 +116,7 @@ def feature_correlations(table: DataFrame) -> DataFrame:
     damped = ", ".join(f"signum({name}) * log1p(abs({name}))" for name in names)
     positions = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations(range(len(names)), 2))
     column_pairs = f"inline(array({positions}))"
-    both_vary = "min(x) < max(x) AND min(y) < max(y)"
+    both_vary = f"least(max(x) - min(x), max(y) - min(y)) > {_ROUNDING_NOISE}"
     moments = (
         table.selectExpr(f"array({damped}) AS damped")
         .selectExpr("damped", column_pairs)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.keys import hash_first
-from airtally.operators.joins import join_on
 from airtally.sources import files
 from airtally.sources.spec import TableSpec
 
@@ -82,10 +81,6 @@ class KeyedTable:
         if len(self._live_folders()) > self.max_folders:
             self._write(self.read(), version, "full")
 
-    def insert_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key the table does not hold."""
-        self.upsert(join_on(rows, self.read(), self.spec.key, "left_anti"))
-
     @property
     def _stored(self) -> TableSpec:
         return replace(self.spec, schema=f"{self.spec.schema}, version BIGINT, {WITHDRAWN} BOOLEAN")

@@ -85,6 +85,8 @@ class Table:
             cluster: Shuffle by folder first, splitting large folders. Worth it when every task holds a few rows of
                 many slices and would otherwise write as many small files.
         """
+        if any("=" not in name and name[0] not in "._" for name in files.children(self.spark, self.path)):
+            raise ValueError(f"{self.path} is not stored in slices; adding one would hide its other rows from readers")
         values = list(values)
         old_files = set(self.read_slices(values).inputFiles()) if self.exists() else set()
         self._writer(rows, cluster).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)

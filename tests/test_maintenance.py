@@ -68,7 +68,7 @@ def test_a_staging_refresh_rewrites_only_its_own_days(spark, target):
     assert table.read_slices(["202402"]).inputFiles() == february
 
 
-def test_restating_twice_leaves_the_true_totals(spark, target):
+def test_restating_in_midweek_and_twice_afterwards_leaves_the_true_totals(spark, target):
     topups = frame(
         spark,
         catalog.TOPUPS.schema,
@@ -77,11 +77,13 @@ def test_restating_twice_leaves_the_true_totals(spark, target):
         1 1 A 2024-04-14 1 - 2024-04-20
         2 1 A 2024-04-08 2 - 2024-04-16
         3 - B 2024-04-08 4 - 2024-04-30
-        4 1 C 2024-04-08 8 - 2024-04-09
+        4 1 C 2024-04-08 3 - 2024-04-09
+        5 1 C 2024-04-12 5 - 2024-04-13
         """,
     )
+    assert maintenance.restate_late_weeks(topups.where("load_date <= '2024-04-10'"), target).isEmpty()
     for _ in range(2):
         corrections = maintenance.restate_late_weeks(topups, target)
         assert_rows(corrections, "1 2024-04-14 A 1 1 2 3 2024-04-16\n- 2024-04-14 B 0 0 1 4 2024-04-30")
         totals = target.keyed_table(catalog.WEEKLY_TOTALS).read()
-        assert_rows(totals, "1 2024-04-14 A 2 3\n- 2024-04-14 B 1 4\n1 2024-04-14 C 1 8")
+        assert_rows(totals, "1 2024-04-14 A 2 3\n- 2024-04-14 B 1 4\n1 2024-04-14 C 2 8")

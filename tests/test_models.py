@@ -12,6 +12,7 @@ from airtally.models import anomalies, lapse, next_pack, spend, weekday_habits
 from airtally.models.training import model_path
 from airtally.periods import Period
 from airtally.queries import models, sql
+from airtally.runtime import side_by_side
 from airtally.scopes import SINGLE_MARKET
 from airtally.sources import catalog
 from tests.support import assert_same_rows, fail, frame, rows_of, run_sql, write_input
@@ -97,7 +98,7 @@ def test_nothing_dated_after_the_cutoff_affects_a_prediction(spark, data_root, t
         day = "day_key" if spec in catalog.EVENT_TABLES else "snapshot_date"
         past = run_sql(full, f"SELECT * FROM {spec.name} WHERE ({day} > DATE '{CUTOFF}') IS NOT TRUE")
         pq.write_table(past, tmp_path / f"{spec.name}.parquet")
-    assert_same_rows(query(spark, str(tmp_path)), query(spark, full))
+    assert_same_rows(*side_by_side(spark, lambda: query(spark, str(tmp_path)), lambda: query(spark, full)))
 
 
 def test_a_market_without_history_still_gets_predictions(spark, source):

@@ -3,7 +3,7 @@
 from datetime import date
 
 from airtally.periods import Period
-from airtally.reports import money_trail, retention, revenue, subscriber_checks
+from airtally.reports import feature_checks, money_trail, retention, revenue, subscriber_checks
 from airtally.sources.catalog import ADJUSTMENTS, PACK_PURCHASES, SNAPSHOTS, TOPUPS
 from tests.support import assert_rows, frame
 
@@ -54,3 +54,9 @@ def test_a_cut_off_file_and_a_missing_market_are_flagged(spark):
         2024-04-14 - 0 1 0 missing
         """,
     )
+
+
+def test_a_feature_that_differs_only_by_rounding_has_no_correlation(spark):
+    rows = [(0.1 + 0.2, 1.0, None), (0.3, 2.0, 1.0), (0.3, 3.0, 5.0)]
+    correlations = feature_checks.feature_correlations(frame(spark, "a DOUBLE, b DOUBLE, c DOUBLE", rows))
+    assert_rows(correlations, "a b 3 -\na c 2 -\nb c 2 1")

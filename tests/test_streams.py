@@ -1,5 +1,6 @@
 """The streams batch by batch: late events, arrival order, and a stop between a batch's write and its commit."""
 
+import threading
 from datetime import date, datetime
 from functools import partial
 from itertools import count
@@ -12,11 +13,14 @@ from pyspark.errors import StreamingQueryException
 from airtally.periods import Period
 from airtally.queries import sql, streams
 from airtally.queries.registry import queries_of
+from airtally.runtime import side_by_side
 from airtally.sources import catalog
 from airtally.sources.inbox import stream_deliveries
 from airtally.streaming import aggregates, ingest, recharges, runner, triggers
 from tests.support import arrow_table, assert_rows, assert_same_rows, fail, frame, rows_of, run_sql
 
+STREAMS = queries_of(streams)
+
 
 class Landing:
     """A folder in which a test drops files, and the stream that reads it."""
@@ -36,11 +40,14 @@ def landing(source):
     return partial(Landing, source)
 
 
-@pytest.mark.parametrize("name", queries_of(streams))
-def test_a_batch_that_is_repeated_after_a_stop_changes_nothing(spark, awkward_dir, monkeypatch, name):
-    written = []
+@pytest.fixture(scope="module")
+def interrupted_runs(spark, awkward_dir):
+    """Each stream's result and written batches, when it is stopped just after writing its second batch."""
+    current = threading.local()
 
     def start_and_restart(rows, write_batch, *args):
+        written = current.written
+
         def write_then_stop(batch, batch_id):
             write_batch(batch, batch_id)
             written.append(batch_id)
@@ -54,9 +61,19 @@ def test_a_batch_that_is_repeated_after_a_stop_changes_nothing(spark, awkward_di
             query = runner.start(rows, write_then_stop, *args)
         return query
 
-    for module in (aggregates, ingest, recharges, triggers):
-        monkeypatch.setattr(module, "start", start_and_restart)
-    result = queries_of(streams)[name](spark, awkward_dir)
+    def run(name):
+        current.written = []
+        return name, (STREAMS[name](spark, awkward_dir), current.written)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (aggregates, ingest, recharges, triggers):
+            patch.setattr(module, "start", start_and_restart)
+        return dict(side_by_side(spark, *[partial(run, name) for name in STREAMS]))
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_batch_that_is_repeated_after_a_stop_changes_nothing(interrupted_runs, awkward_dir, name):
+    result, written = interrupted_runs[name]
     assert written == [0, 1, 1, 2]
     assert_same_rows(result, run_sql(awkward_dir, sql.statement(name)))
 

@@ -46,6 +46,14 @@ def test_a_failed_replacement_keeps_the_old_rows(spark, table):
     assert rows_of(table.read()) == before
 
 
+def test_a_table_that_is_not_stored_in_slices_is_left_alone(spark, target):
+    table, rows = target.table(SLICED), frame(spark, SLICED.schema, "2024-04-01 1 10")
+    rows.write.parquet(table.path)
+    with pytest.raises(ValueError, match="not stored in slices"):
+        table.replace_slice(rows, SECOND)
+    assert_rows(table.read(), "2024-04-01 1 10")
+
+
 def test_a_missing_table_is_no_empty_input(target):
     table = target.table(SLICED)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
