@@ -10,15 +10,16 @@ from contextlib import suppress
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.dates import DAY_KEY_FORMAT
+from airtally.operators.joins import stack
 from airtally.sources import files
+from airtally.sources.catalog import FEED_LINES
 from airtally.sources.feeds import FEEDS, SNAPSHOT_FILE_NAME, Feed
 
 _DELIVERY_FOLDER_NAME = r"load_date=([0-9]{4}-[0-9]{2}-[0-9]{2})"
-_FEED_FILE_NAME = f"({'|'.join(re.escape(feed.file_name) for feed in FEEDS)})"
 
 
 class FeedFile(NamedTuple):
@@ -36,7 +37,8 @@ def find_snapshot_files(spark: SparkSession, inbox: str) -> dict[date, str]:
 
 def scan_dated_files(spark: SparkSession, paths: Mapping[date, str]) -> DataFrame:
     """The lines of files found by `find_snapshot_files`, as `snapshot_date` and `line_text`."""
-    day = F.lit(min(paths)) if len(paths) == 1 else F.to_date(_from_path(SNAPSHOT_FILE_NAME), DAY_KEY_FORMAT)
+    day_key = F.regexp_extract("_metadata.file_path", rf"/{SNAPSHOT_FILE_NAME}(?:/[^/]+)?\z", 1)
+    day = F.lit(min(paths)) if len(paths) == 1 else F.to_date(day_key, DAY_KEY_FORMAT)
     return spark.read.text(list(paths.values())).select(day.alias("snapshot_date"), F.col("value").alias("line_text"))
 
 
@@ -58,10 +60,21 @@ def find_backlog(spark: SparkSession, inbox: str) -> list[FeedFile]:
 
 
 def scan_feed_files(spark: SparkSession, found: Sequence[FeedFile]) -> DataFrame:
-    """The lines of a delivery or a backlog, as `load_date`, `file_name` and `line_text`."""
-    lines = _as_feed_lines(spark.read.text([file.path for file in found])).drop("line_id")
-    load_dates = {file.load_date for file in found}
-    return lines.withColumn("load_date", F.lit(min(load_dates))) if len(load_dates) == 1 else lines
+    """The lines of a delivery or a backlog, as `load_date`, `file_name` and `line_text`.
+
+    Each feed has a scan of its own and takes its dates from the folder names, so no path is examined line by line.
+    """
+    lines = FEED_LINES.without("line_id")
+    scans = [lines.empty(spark)]
+    for feed in FEEDS:
+        if own := [file for file in found if file.feed == feed]:
+            if len(own) == 1:
+                text = spark.read.text(own[0].path).withColumn("load_date", F.lit(own[0].load_date))
+            else:
+                inbox = own[0].path.rsplit("/", 2)[0]
+                text = spark.read.option("basePath", inbox).text([file.path for file in own])
+            scans.append(lines.conform(text.withColumns({"file_name": F.lit(feed.file_name), "line_text": text.value})))
+    return stack(scans)
 
 
 def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
@@ -69,7 +82,14 @@ def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
 
     `line_id` is the offset of the block of its file that a line was read from; within a block lines keep their order.
     """
-    return _as_feed_lines(spark.readStream.text(inbox, recursiveFileLookup=True)).where("load_date IS NOT NULL")
+    dated_file = f"/{_DELIVERY_FOLDER_NAME}/([^/]+)"
+    lines = spark.readStream.text(inbox, recursiveFileLookup=True).select(
+        F.col("_metadata.file_block_start").alias("line_id"),
+        F.regexp_extract("_metadata.file_path", dated_file, 1).try_cast("date").alias("load_date"),
+        F.regexp_extract("_metadata.file_path", dated_file, 2).alias("file_name"),
+        F.col("value").alias("line_text"),
+    )
+    return lines.where("load_date IS NOT NULL")
 
 
 def restore_snapshot_files(lines: DataFrame, inbox: str) -> None:
@@ -92,20 +112,6 @@ def _use_plain_file_names(spark: SparkSession, folder: str) -> None:
             files.rename(spark, f"{folder}/{name}", f"{folder}/{plain[1]}")
 
 
-def _as_feed_lines(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_block_start").alias("line_id"),
-        _from_path(_DELIVERY_FOLDER_NAME).try_cast("date").alias("load_date"),
-        _from_path(_FEED_FILE_NAME).alias("file_name"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def _from_path(name: str) -> Column:
-    """The first group of the pattern `name`, where it matches a line's file or one of the two folders above it."""
-    return F.regexp_extract(F.substring_index("_metadata.file_path", "/", -3), rf"\A(?:[^/]*+/)*{name}(?:/|\z)", 1)
-
-
 def _dated_children(spark: SparkSession, folder: str, name: str) -> dict[date, str]:
     """The paths in `folder` whose whole name matches the pattern `name`, with a real date as its first group."""
     paths = {}
