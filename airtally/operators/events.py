@@ -80,10 +80,14 @@ def not_loaded_before(delivered: DataFrame, history: DataFrame) -> DataFrame:
 
     An event that `history` has under another load date stays out. One that it lacks enters with the first of the
     deliveries that bring it. Repeats inside that delivery are kept, as delivered.
+
+    Since repeats cannot be combined, they are spread: `delivered` names the `block` of its file that each row was read
+    from, and rows are matched block by block.
     """
+    places = delivered.select("event_id", "load_date", "block").distinct()
     sightings = stack(
         [
-            delivered.selectExpr("event_id", "load_date AS delivered_on"),
+            places.selectExpr("event_id", "load_date AS delivered_on"),
             within_range_of(history, delivered, "event_id").selectExpr("event_id", "load_date AS loaded_on"),
         ]
     )
@@ -96,6 +100,6 @@ def not_loaded_before(delivered: DataFrame, history: DataFrame) -> DataFrame:
     entries = (
         sightings.groupBy("event_id")
         .agg(F.expr(f"{entry_date} AS load_date"))
-        .join(delivered.select("event_id").distinct(), "event_id", "left_semi")
+        .join(places, "event_id", "left_semi")
     )
-    return delivered.join(entries, ["event_id", "load_date"], "left_semi")
+    return delivered.join(places.join(entries, ["event_id", "load_date"], "left_semi"), places.columns, "left_semi")

@@ -61,7 +61,7 @@ def load_files(
 def refresh_event_stage(target: Warehouse, found: Sequence[FeedFile]) -> DataFrame:
     """Clear the staged lines of all feeds, stage those of the files found, and return them."""
     stage = target.table(catalog.STAGED_EVENTS)
-    stage.overwrite(parse_feed_lines(scan_feed_files(target.spark, found)))
+    stage.overwrite(parse_feed_lines(scan_feed_files(target.spark, found)).withColumn("block", F.spark_partition_id()))
     return stage.read()
 
 

@@ -78,7 +78,7 @@ FEED_EVENTS = TableSpec(
     "feed_events", f"feed STRING, {_EVENT}, amount {MONEY}, event_ts TIMESTAMP_NTZ, reason STRING, load_date DATE"
 )
 STAGED_SNAPSHOTS = TableSpec("staged_snapshots", f"{SNAPSHOTS.schema}, {_VERDICT}", ("snapshot_date",))
-STAGED_EVENTS = TableSpec("staged_events", f"file_name STRING, {FEED_EVENTS.schema}, {_VERDICT}", ("feed",))
+STAGED_EVENTS = TableSpec("staged_events", f"file_name STRING, block INT, {FEED_EVENTS.schema}, {_VERDICT}", ("feed",))
 SNAPSHOT_QUARANTINE = TableSpec(
     "snapshot_quarantine", "file_name STRING, snapshot_date DATE, line_text STRING, cause STRING", ("snapshot_date",)
 )
