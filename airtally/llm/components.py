@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.session import checkpoint
+from airtally.llm.session import Store
 
 LINKS_PER_TASK = 250_000
 
@@ -25,19 +25,19 @@ def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     return nodes[leaves], nodes[roots[leaves]]
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame, store: Store, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For links between the long columns `a` and `b`: each `node` and its `component`, the least node that it reaches.
 
     The least node of a component has no row. Tasks contract even shares of about `links_per_task` links, so a node
     with very many links burdens none of them. Hooking and pointer jumping then unite what lies in different shares.
     """
-    edges = checkpoint(links.select(F.col("a").alias("node"), F.col("b").alias("component")))
+    edges = store(links.select(F.col("a").alias("node"), F.col("b").alias("component")))
     while True:
         tasks = edges.count() // links_per_task + 1
-        edges = checkpoint(edges.repartition(tasks).mapInArrow(_contract, "node long, component long"))
-        if _are_stars(edges):
+        edges = store(edges.repartition(tasks).mapInArrow(_contract, "node long, component long"))
+        if tasks == 1 or _are_stars(edges):
             return edges
-        edges = checkpoint(_hook_and_jump(edges))
+        edges = store(_hook_and_jump(edges, store))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,20 +52,20 @@ def _are_stars(edges: DataFrame) -> bool:
     return roles.groupBy("node").agg(F.expr("sum(parents) + max(is_parent) AS roles")).where("roles > 1").isEmpty()
 
 
-def _hook_and_jump(edges: DataFrame) -> DataFrame:
+def _hook_and_jump(edges: DataFrame, store: Store) -> DataFrame:
     """Hang each node's other parents under its least parent, and the node itself under that parent's least."""
-    least = edges.groupBy("node").agg(F.min("component").alias("parent"))
+    least = store(edges.groupBy("node").agg(F.min("component").alias("parent")))
     hooked = edges.join(least, "node").where("component != parent").selectExpr("component AS node", "parent AS component")
     jumped = least.join(least.toDF("parent", "grandparent"), "parent", "left")
     return hooked.unionByName(jumped.selectExpr("node", "coalesce(grandparent, parent) AS component"))
 
 
-def label_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
+def label_components(nodes: DataFrame, components: DataFrame, store: Store) -> DataFrame:
     """Add to `nodes`, which have `node` and `first_id`, the least `first_id` of their component as `component_id`."""
     placed = with_component(nodes, components)
     names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     # Stored first, so that the join has a shuffle on both sides and Spark can split a giant component.
-    return placed.join(checkpoint(names), "component").drop("component")
+    return placed.join(store(names), "component").drop("component")
 
 
 def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:

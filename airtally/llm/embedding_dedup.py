@@ -22,7 +22,7 @@ from airtally.llm.arrays import covered, list_array, owners_of, ranges, struct_a
 from airtally.llm.components import connected_components, label_components, spanning_stars
 from airtally.llm.corpus import with_results
 from airtally.llm.cover_tree import MARGIN, CoverTree, arrange, chord, close_runs
-from airtally.llm.session import checkpoint
+from airtally.llm.session import Store, checkpoint, scratch_tables
 from airtally.operators.joins import join_summary
 
 _MAX_CHILDREN = 16
@@ -40,16 +40,15 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.93, cell_size: int
     component. Vectors of different lengths never link. A repeated row links with its copies. A row without an id is
     linked like any other and never kept. An empty table gives an empty result.
     """
-    rows, points = _distinct_points(vectors)
-    tallies = checkpoint(
-        _tree_pairs(points, threshold, cell_size).mapInArrow(
-            partial(_tally_links, threshold=threshold), "node long, root long, n_close long"
-        )
-    )
-    components = connected_components(tallies.where("node != root").selectExpr("node AS a", "root AS b"))
-    # Every point is close to itself.
-    degrees = tallies.groupBy("node").agg((F.sum("n_close") - 1).alias("n_links"))
-    results = label_components(points.select("point", "node", "first_id"), components).join(degrees, "node")
+    with scratch_tables(vectors.sparkSession) as store:
+        rows, points = _distinct_points(vectors, store)
+        pairs = _tree_pairs(points, threshold, cell_size, store)
+        tallies = store(pairs.mapInArrow(partial(_tally_links, threshold=threshold), "node long, root long, n_close long"))
+        components = connected_components(tallies.where("node != root").selectExpr("node AS a", "root AS b"), store)
+        # Every point is close to itself.
+        degrees = tallies.groupBy("node").agg((F.sum("n_close") - 1).alias("n_links"))
+        names = label_components(points.select("point", "node", "first_id").join(degrees, "node"), components, store)
+        results = checkpoint(names)
     name = F.coalesce("component_id", "id")
     return with_results(
         rows.join(results, "point", "left"),
@@ -66,14 +65,13 @@ def similar_pairs(vectors: DataFrame, threshold: float = 0.93, cell_size: int =
 
     Equal vectors go by their least `vec_id`. A tight cluster has very many links, which `embedding_groups` only counts.
     """
-    _, points = _distinct_points(vectors)
-    pairs = _tree_pairs(points, threshold, cell_size).mapInArrow(
-        partial(_list_links, threshold=threshold), "a long, b long, cosine double"
-    )
-    ids = points.select("node", "first_id")
-    named = pairs.join(ids.toDF("a", "id_a"), "a").join(ids.toDF("b", "id_b"), "b")
-    ordered = F.array_sort(F.array("id_a", "id_b"))
-    return named.select(ordered[0].alias("left_id"), ordered[1].alias("right_id"), "cosine")
+    with scratch_tables(vectors.sparkSession) as store:
+        _, points = _distinct_points(vectors, store)
+        pairs = _tree_pairs(points, threshold, cell_size, store)
+        links = pairs.mapInArrow(partial(_list_links, threshold=threshold), "a long, b long, cosine double")
+        ids, ordered = points.select("node", "first_id"), F.array_sort(F.array("id_a", "id_b"))
+        named = links.join(ids.toDF("a", "id_a"), "a").join(ids.toDF("b", "id_b"), "b")
+        return checkpoint(named.select(ordered[0].alias("left_id"), ordered[1].alias("right_id"), "cosine"))
 
 
 def _dot(left: Column | str, right: Column | str) -> Column:
@@ -89,7 +87,7 @@ def _divide(vector: str, divisor: Column) -> Column:
     return F.zip_with(vector, F.array_repeat(divisor, F.size(vector)), lambda x, y: x / y)
 
 
-def _distinct_points(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _distinct_points(vectors: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """The rows with the digest of their `point`, null if unusable, and each point's `unit` vector, `node` and `copies`."""
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -110,10 +108,10 @@ def _distinct_points(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
         .withColumn("unit", _divide("unit", F.sqrt(_dot("unit", "unit"))))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    return rows.select("row", "id", "point"), checkpoint(points)
+    return rows.select("row", "id", "point"), store(points)
 
 
-def _split_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, int]:
+def _split_cells(points: DataFrame, cell_size: int, store: Store) -> tuple[DataFrame, int]:
     """Give each point a `cell` of at most `cell_size` points and the `path` of cells down to it; and that depth."""
     points, depth = points.select("node", "copies", "unit", "cell", F.array("cell").alias("path")), 0
     while not (sizes := points.groupBy("cell").count()).where(F.col("count") > cell_size).isEmpty():
@@ -129,7 +127,7 @@ def _split_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, int]:
         )
         # The noise parts points that differ only in length. Any assignment is right, as radii are measured afterwards.
         closeness = F.transform("pivots", lambda pivot, n: _dot("unit", pivot) + F.hash("node", "cell", n) * 1e-21)
-        points = checkpoint(
+        points = store(
             join_summary(points, pivots, ["cell"], max_broadcast_rows=0)
             .withColumn("closeness", closeness)
             .withColumn("cell", F.xxhash64("cell", F.array_position("closeness", F.array_max("closeness"))))
@@ -138,13 +136,13 @@ def _split_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, int]:
     return points, depth
 
 
-def _tree_pairs(points: DataFrame, threshold: float, cell_size: int) -> DataFrame:
+def _tree_pairs(points: DataFrame, threshold: float, cell_size: int, store: Store) -> DataFrame:
     """The `left` and `right` trees of all pairs of cells that may hold a link, once each, and if they are the `same`."""
     if not -1 < threshold <= 1 - MARGIN or cell_size < 1:
         raise ValueError("the threshold must lie between -1 and 1, and the cell size be positive")
-    points, depth = _split_cells(points, cell_size)
+    points, depth = _split_cells(points, cell_size, store)
     schema = f"cell long, path array<long>, centre array<double>, radius double, tree {_TREE}"
-    leaves = checkpoint(points.groupBy("cell").applyInArrow(_build_tree, schema))
+    leaves = store(points.groupBy("cell").applyInArrow(_build_tree, schema))
 
     # Upwards: a cell's ball is centred on one of its few children and covers the balls of all.
     balls, levels = leaves.drop("tree"), []

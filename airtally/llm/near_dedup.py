@@ -3,14 +3,15 @@
 Documents with the same shingle set are one node. In each bucket one node is the centre and is compared with the others,
 which for a group of copies settles the bucket with one comparison per member.
 
-A star alone would miss two members that are like each other and unlike the centre. So a bucket stays open while its
-members lie in different components: the used centres leave it and others take over. Before that, an exact bound sends
-away the members that share too few shingles with other components to link with any of them. This empties the large
-buckets that a common passage makes of unrelated documents.
+A star alone would miss two members that are like each other and unlike the centre. So a bucket whose members still lie
+in different components gets further stars, until each pair is either connected or known to differ. Before that, an exact
+bound sends away the members that share too few shingles with other components to link with any of them. This empties
+the large buckets that a common passage makes of unrelated documents.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -22,12 +23,10 @@ from pyspark.sql import functions as F
 from airtally.llm import arrays, minhash
 from airtally.llm.components import connected_components, label_components, with_component
 from airtally.llm.corpus import KEY, NO_ID, Corpus, with_results
-from airtally.llm.session import checkpoint
+from airtally.llm.session import Store, checkpoint, scratch_tables
 from airtally.llm.texts import Texts, text_function
 
-_CENTRE_GROWTH = 32
-# Up to this rank, Spark picks the first rows of a window before it shuffles.
-_MAX_CENTRES_AT_ONCE = 1000
+BLOCK_SHINGLES = 50_000
 
 
 @dataclass(frozen=True)
@@ -47,10 +46,15 @@ class Similarity:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_rows) < 1:
             raise ValueError("the threshold must be above 0 and at most 1, and the other settings positive")
 
-    def largest_partner(self, size: Column, shared: Column) -> Column:
-        """How large a set may be to link with one of `size` shingles through `shared` common ones."""
-        above, below = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
-        return F.call_function("div", shared.cast("long") * (above + below), F.lit(above)) - size
+    @cached_property
+    def overlap(self) -> Fraction:
+        """The share of two linked sets' summed sizes that their intersection has at least."""
+        threshold = Fraction(self.threshold).limit_denominator(10**6)
+        return threshold / (1 + threshold)
+
+    def links[T: (np.ndarray, Column)](self, size: T, other_size: T, shared: T) -> T:
+        """Whether `shared` common shingles link sets of these sizes, in exact arithmetic on 64-bit integers."""
+        return shared * self.overlap.denominator >= (size + other_size) * self.overlap.numerator
 
     def sketch(self, text: Column) -> Column:
         """A text's `n_shingles`, a 128-bit `digest` of its set (null if empty) and the keys of its `buckets`."""
@@ -102,92 +106,112 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _group(corpus: Corpus, similarity: Similarity) -> DataFrame:
-    """For each key: `n_shingles`, `component_id`, and whether it `is_first` in its component."""
-    sketches = checkpoint(
-        corpus.texts.select(*KEY, similarity.sketch(F.col("text")).alias("sketch")).select(*KEY, "sketch.*")
-    )
-    nodes = checkpoint(
-        sketches.where("digest IS NOT NULL")
-        .groupBy("digest")
-        .agg(F.min(F.struct(*KEY)).alias("first_id"), F.first("buckets").alias("buckets"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    members = _shared_buckets(nodes)
-    candidates = nodes.join(members.select("node").distinct(), "node").select("node", "first_id.*")
-    sets = checkpoint(corpus.texts.join(candidates, KEY).select("node", similarity.shingles(F.col("text")).alias("set")))
-    names = label_components(nodes.drop("buckets"), _link_buckets(members, sets, similarity))
-    first = F.coalesce("component_id", F.struct(*KEY))
-    return checkpoint(
-        sketches.join(names, "digest", "left").select(
-            *KEY, "n_shingles", first["id"].alias("component_id"), (first == F.struct(*KEY)).alias("is_first")
+    """For each key: `n_shingles`, `component_id`, and whether it `is_first` in its component.
+
+    Every summary is stored before it is joined back, which lets Spark split the join's hot keys.
+    """
+    text = F.col("text")
+    with scratch_tables(corpus.texts.sparkSession) as store:
+        sketches = store(corpus.texts.select(*KEY, similarity.sketch(text).alias("sketch")).select(*KEY, "sketch.*"))
+        nodes = store(
+            sketches.where("digest IS NOT NULL")
+            .groupBy("digest")
+            .agg(F.min(F.struct(*KEY)).alias("first_id"), F.first("buckets").alias("buckets"))
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        members = _shared_buckets(nodes, store)
+        candidates = corpus.texts.join(nodes.join(members, "node", "semi").select("node", "first_id.*"), KEY)
+        sets = candidates.select("node", similarity.shingles(text).alias("set"))
+        sets = store(sets.withColumn("size", F.size("set").cast("long")))
+
+        components = connected_components(_first_stars(members, sets, similarity), store)
+        contested = _contested(with_component(members.drop("centre"), components), sets, similarity, store)
+        components = connected_components(_further_stars(contested, sets, similarity, store).union(components), store)
+
+        names = label_components(nodes.drop("buckets"), components, store)
+        first = F.coalesce("component_id", F.struct(*KEY))
+        return checkpoint(
+            sketches.join(names, "digest", "left").select(
+                *KEY, "n_shingles", first["id"].alias("component_id"), (first == F.struct(*KEY)).alias("is_first")
+            )
         )
-    )
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The `bucket`, `node` and first `centre` of all buckets with more than one node."""
+def _shared_buckets(nodes: DataFrame, store: Store) -> DataFrame:
+    """The `bucket`, `node` and `centre` of all buckets with more than one node."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("size"))
-    return checkpoint(members.join(checkpoint(buckets.where("size > 1").drop("size")), "bucket"))
-
-
-def _link_buckets(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The components that comparing all nodes of each bucket with each other would give."""
-    members = members.where("node != centre")
-    components = connected_components(_confirm(members.selectExpr("centre AS a", "node AS b"), sets, similarity))
-    n_centres = 1
-    while not (members := _open_buckets(with_component(members.select("bucket", "node"), components))).isEmpty():
-        members = _open_buckets(_within_reach(members, sets, similarity))
-        if members.isEmpty():
-            break
-        n_centres = min(n_centres * _CENTRE_GROWTH, _MAX_CENTRES_AT_ONCE)
-        centres = checkpoint(_next_centres(members, n_centres))
-        rays = centres.alias("c").join(members.alias("m"), "bucket")
-        rays = rays.where("c.component != m.component AND m.size <= c.reach AND c.size <= m.reach")
-        links = _confirm(rays.selectExpr("c.node AS a", "m.node AS b"), sets, similarity)
-        components = connected_components(links.union(components))
-        members = members.join(centres, ["bucket", "node"], "anti")
-    return components
-
-
-def _confirm(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    return store(members.join(store(buckets.where("size > 1").drop("size")), "bucket"))
+
+
+def _first_stars(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of a centre `a` and a member `b` whose whole sets are similar enough."""
-    # The centre's set is fetched first: what then has to move again is spread by the members.
-    both = pairs.distinct().join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(F.size("set_b") <= similarity.largest_partner(F.size("set_a"), shared)).select("a", "b")
+    rays = members.where("node != centre").selectExpr("centre AS a", "node AS b").distinct()
+    both = rays.join(sets.toDF("a", "set_a", "size_a"), "a").join(sets.toDF("b", "set_b", "size_b"), "b")
+    shared = F.size(F.array_intersect("set_a", "set_b")).cast("long")
+    return both.where(similarity.links(F.col("size_a"), F.col("size_b"), shared)).select("a", "b")
 
 
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets that hold more than one component."""
-    members = checkpoint(members)
-    mixed = members.groupBy("bucket").agg(F.expr("min(component) < max(component) AS mixed")).where("mixed")
-    return checkpoint(members.join(checkpoint(mixed), "bucket", "semi"))
+def _in_several_components(rows: DataFrame, key: str, store: Store) -> DataFrame:
+    mixed = rows.groupBy(key).agg(F.expr("min(component) < max(component) AS mixed")).where("mixed")
+    return rows.join(store(mixed.select(key)), key, "semi")
 
 
-def _within_reach(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that may still link, with the `size` of their set and their `reach`, the largest possible partner.
+def _contested(members: DataFrame, sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """The members that may still link with another component in their bucket, with their `size`.
 
-    A link to another component can only rest on shingles that occur in more than one component.
+    Such a link can only rest on shingles that occur in more than one component. `exposed` counts a member's.
     """
-    contested = sets.join(members.select("node", "component").distinct(), "node")
-    shingles = contested.select("node", "component", F.size("set").alias("size"), F.explode("set").alias("shingle"))
-    common = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS common")).where("common")
-    reaches = (
-        shingles.join(checkpoint(common), "shingle", "semi")
-        .groupBy("node", "size")
-        .agg(similarity.largest_partner(F.col("size"), F.count("*")).alias("reach"))
+    members = store(_in_several_components(members, "bucket", store))
+    nodes = store(sets.join(members.select("node", "component").distinct(), "node"))
+    shingles = _in_several_components(nodes.withColumn("set", F.explode("set")), "set", store)
+    exposure = shingles.groupBy("node").agg(F.first("size").alias("size"), F.count("*").alias("exposed"))
+    size, exposed = F.col("size"), F.col("exposed")
+    members = store(members.join(exposure.where(similarity.links(size, exposed, exposed)), "node"))
+    smallest = store(members.groupBy("bucket").agg(F.min(size).alias("smallest")))
+    return members.join(smallest, "bucket").where(similarity.links(size, F.col("smallest"), exposed)).drop("smallest")
+
+
+def _further_stars(members: DataFrame, sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Links `a` to `b` between the components that have similar members in one bucket.
+
+    A bucket's largest component and its other members are each dealt into blocks of about `BLOCK_SHINGLES`. A task
+    takes two blocks, at least one of them of other members, so no bucket has to fit into one task.
+    """
+    shares = members.groupBy("bucket", "component").agg(F.sum("size").alias("weight"))
+    buckets = shares.groupBy("bucket").agg(
+        F.max(F.struct("weight", "component"))["component"].alias("largest"),
+        F.ceil(F.max("weight") / BLOCK_SHINGLES).alias("inner"),
+        F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_SHINGLES).alias("outer"),
+    )
+    tiles = (
+        members.join(store(buckets.where("outer > 0")), "bucket")
+        .withColumn("draw", F.xxhash64("node"))
+        .withColumn("block", F.expr("if(component = largest, outer + pmod(draw, inner), pmod(draw, outer))"))
+        .withColumn("other", F.expr("explode(sequence(0, outer - 1 + if(component = largest, 0, inner)))"))
+        .where("block != other")
+        .select("bucket", F.sort_array(F.array("block", "other")).alias("blocks"), "node", "component", "exposed")
     )
-    members = checkpoint(members.join(reaches.where(F.col("reach") + 1 > F.col("size") * similarity.threshold), "node"))
-    limits = members.groupBy("bucket").agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
-    possible = members.join(checkpoint(limits), "bucket").where("least_size <= reach AND size <= most_reach")
-    return possible.select(*members.columns)
-
-
-def _next_centres(members: DataFrame, n_centres: int) -> DataFrame:
-    """Up to `n_centres` members per bucket from outside its largest component, which needs no centre of its own."""
-    shares = members.groupBy("bucket", "component").count()
-    largest = shares.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
-    outsiders = members.join(checkpoint(largest), ["bucket", "component"], "anti")
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("size") - F.col("reach"), "node"))
-    return outsiders.withColumn("rank", rank).where(F.col("rank") <= n_centres).drop("rank")
+    grouped = tiles.join(sets, "node").groupBy("bucket", "blocks")
+    return grouped.applyInArrow(lambda tile: _link_tile(tile, similarity), "a long, b long")
+
+
+def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Make each member in turn the centre of a star over the later ones that it is not yet connected with."""
+    components, sizes, exposed = (tile[name].to_numpy().copy() for name in ("component", "size", "exposed"))
+    distinct, shingles = np.unique(tile["set"].combine_chunks().flatten().to_numpy(), return_inverse=True)
+    offsets, in_centre, before = arrays.offsets_of(sizes), np.zeros(len(distinct), bool), components.copy()
+    for centre in range(len(tile) - 1):
+        later = np.arange(centre + 1, len(tile))
+        possible = similarity.links(sizes[centre], sizes[later], np.minimum(exposed[centre], exposed[later]))
+        rays = later[possible & (components[later] != components[centre])]
+        if len(rays):
+            own = shingles[offsets[centre] : offsets[centre + 1]]
+            in_centre[own] = True
+            hits = in_centre[shingles[arrays.ranges(offsets[rays], sizes[rays])]]
+            in_centre[own] = False
+            shared = np.add.reduceat(hits, arrays.offsets_of(sizes[rays])[:-1], dtype=np.int64)
+            linked = components[rays[similarity.links(sizes[centre], sizes[rays], shared)]]
+            components[np.isin(components, linked)] = components[centre]
+    a, b = np.unique(np.column_stack([before, components])[before != components], axis=0).T
+    return pa.table({"a": a, "b": b})

@@ -1,11 +1,16 @@
 """What corpus jobs need from their Spark session."""
 
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.runtime import materialize
+from airtally.runtime import materialize, scratch_folder
+
+type Store = Callable[[DataFrame], DataFrame]
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -26,16 +31,38 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Keep `rows` in the shared folder and have Spark free the shuffles that made them.
+    """Keep `rows` in the shared folder for as long as they are in use."""
+    with _freeing_shuffles(rows.sparkSession):
+        return materialize(rows.select("*"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function that writes rows to the shared folder and reads them back, so that Spark plans with their true size.
 
-    A job of several phases then needs disk for its largest phase only.
+    The tables lie in a new folder that is removed after the block. What has to outlive them needs a `checkpoint`.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    folder, numbers = scratch_folder(spark), count()
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        with _freeing_shuffles(spark):
+            rows.select("*").write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffles of frames made and run in the block, so a job needs disk for one phase at a time."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        # A frame takes the setting when it is created.
-        cleaning = rows.select("*")
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
-    return materialize(cleaning)
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)

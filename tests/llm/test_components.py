@@ -3,6 +3,7 @@ import random
 import pytest
 
 from airtally.llm.components import connected_components
+from airtally.llm.session import scratch_tables
 from tests.llm.support import components
 
 
@@ -13,7 +14,8 @@ def test_a_path_a_hub_and_random_links(spark, links_per_task):
     links = [*zip(path, path[1:]), *[(199, leaf) for leaf in range(100, 199)], (250, 250), (0, 1), (0, 1)]
     links += [(draw.randrange(200, 400), draw.randrange(200, 400)) for _ in range(90)]
 
-    found = connected_components(spark.createDataFrame(links, "a long, b long"), links_per_task).collect()
+    with scratch_tables(spark) as store:
+        found = connected_components(spark.createDataFrame(links, "a long, b long"), store, links_per_task).collect()
 
     expected = [(node, min(group)) for node, group in enumerate(components(400, links)) if node != min(group)]
     assert sorted(map(tuple, found)) == expected

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from airtally.llm import minhash, queries
+from airtally.llm import minhash, near_dedup, queries
 from airtally.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from airtally.llm.texts import Texts
 from tests.llm.support import bag, components, documents, odd_rows, prose, words
@@ -54,7 +54,9 @@ def test_odd_tables(spark, rows):
     assert bag(near_duplicate_groups(documents(spark, rows)), *COLUMNS) == brute_force(rows)
 
 
-def test_no_link_inside_a_bucket_is_lost_when_its_centre_is_unlike_both(spark):
+@pytest.mark.parametrize("block_shingles", [100, near_dedup.BLOCK_SHINGLES])
+def test_no_link_inside_a_bucket_is_lost_when_its_centre_is_unlike_both(spark, monkeypatch, block_shingles):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block_shingles)
     draw = random.Random(3)
     rows = [(n, " ".join(f"w{word}" for word in draw.sample(range(20), 12))) for n in range(250)]
     docs, one_band = documents(spark, rows), Similarity(shingle_words=1, bands=1, band_rows=1)
