@@ -90,7 +90,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     corpus = Corpus.of(docs)
     name = F.nullif(F.col("component_id"), F.lit(NO_ID))
     kept = F.coalesce(F.col("id") == name, F.lit(False))
-    rows = corpus.rows.join(_group(corpus, similarity), KEY)
+    rows = corpus.join(_group(corpus, similarity))
     return with_results(rows, F.struct("n_shingles", name.alias("component_id"), kept.alias("kept")))
 
 
@@ -100,7 +100,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Rows without words belong to no group and stay, once for each id and text.
     """
     corpus = Corpus.of(docs)
-    rows = corpus.rows.join(_group(corpus, similarity).where("is_first").select(*KEY), KEY)
+    rows = corpus.join(_group(corpus, similarity).where("is_first").select(*KEY))
     copy = F.row_number().over(Window.partitionBy(*KEY).orderBy("id"))
     return rows.withColumn("copy", copy).where("copy = 1").select("row.*")
 

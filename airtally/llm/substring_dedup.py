@@ -51,7 +51,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     repeats = by_hash.reduce(windows, partial(_count_windows, to=by_document), PACKED)
     intervals = by_document.reduce(repeats, partial(_merge, window=window), f"id long, version long, removed {_INTERVALS}")
     cut = text_function(_cut_words, f"struct<text: string, n_words: long, n_removed: long, removed: {_INTERVALS}>")
-    rows = corpus.rows.join(checkpoint(intervals), KEY, "left")
+    rows = corpus.join(checkpoint(intervals), "left")
     return with_results(rows, cut(whole_text("row.text"), F.col("removed")))
 
 

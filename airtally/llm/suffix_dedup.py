@@ -41,7 +41,7 @@ def remove_earlier_substrings(docs: DataFrame, min_length: int = 50, crowd: int
         .groupBy(*KEY)
         .agg(F.collect_list(F.struct("start", "end")).alias("matches"))
     )
-    rows = corpus.rows.join(checkpoint(matches), KEY, "left")
+    rows = corpus.join(checkpoint(matches), "left")
     return with_results(rows, text_function(_cut_bytes, _RESULT)(whole_text("row.text"), F.col("matches")))
 
 
