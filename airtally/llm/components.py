@@ -55,7 +55,8 @@ def _are_stars(edges: DataFrame) -> bool:
 def _hook_and_jump(edges: DataFrame, store: Store) -> DataFrame:
     """Hang each node's other parents under its least parent, and the node itself under that parent's least."""
     least = store(edges.groupBy("node").agg(F.min("component").alias("parent")))
-    hooked = edges.join(least, "node").where("component != parent").selectExpr("component AS node", "parent AS component")
+    others = edges.join(least, "node").where("component != parent")
+    hooked = others.selectExpr("component AS node", "parent AS component")
     jumped = least.join(least.toDF("parent", "grandparent"), "parent", "left")
     return hooked.unionByName(jumped.selectExpr("node", "coalesce(grandparent, parent) AS component"))
 

@@ -102,4 +102,5 @@ def close_runs(left: CoverTree, right: CoverTree, threshold: float) -> Iterator[
         open_rows, open_columns = undecided.any(axis=1), undecided.any(axis=0)
         if not open_rows.any():
             return
-        rows, columns, undecided = rows.take(open_rows), columns.take(open_columns), undecided[open_rows][:, open_columns]
+        rows, columns = rows.take(open_rows), columns.take(open_columns)
+        undecided = undecided[open_rows][:, open_columns]

@@ -69,7 +69,9 @@ class ChainCrf:
         return _sigmoid(emissions + sum(chains.messages(emissions, self.coupling, direction) for direction in (1, -1)))
 
     @classmethod
-    def fit(cls, features: np.ndarray, lengths: np.ndarray, good: np.ndarray, importance: np.ndarray, penalty: float) -> Self:
+    def fit(
+        cls, features: np.ndarray, lengths: np.ndarray, good: np.ndarray, importance: np.ndarray, penalty: float
+    ) -> Self:
         """The model whose marginals make the labels `good` likeliest, each weighted by its `importance`."""
         parameters = _minimize(marginal_loss(features, lengths, good, importance, penalty), features.shape[1] + 1)
         return cls(parameters[:-1], float(parameters[-1]))

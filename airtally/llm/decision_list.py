@@ -123,4 +123,5 @@ def _plain_number(low: float, high: float) -> float:
     """A number with few digits near the middle of two others."""
     middle = (low + high) / 2
     candidates = (float(f"{middle:.{digits}g}") for digits in range(1, 17))
-    return next((number for number in candidates if abs(number - middle) < (high - low) / 4 and number < high), float(low))
+    near = (number for number in candidates if abs(number - middle) < (high - low) / 4 and number < high)
+    return next(near, float(low))

@@ -43,7 +43,8 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.93, cell_size: int
     with scratch_tables(vectors.sparkSession) as store:
         rows, points = _distinct_points(vectors, store)
         pairs = _tree_pairs(points, threshold, cell_size, store)
-        tallies = store(pairs.mapInArrow(partial(_tally_links, threshold=threshold), "node long, root long, n_close long"))
+        tally = partial(_tally_links, threshold=threshold)
+        tallies = store(pairs.mapInArrow(tally, "node long, root long, n_close long"))
         components = connected_components(tallies.where("node != root").selectExpr("node AS a", "root AS b"), store)
         # Every point is close to itself.
         degrees = tallies.groupBy("node").agg((F.sum("n_close") - 1).alias("n_links"))
@@ -88,7 +89,7 @@ def _divide(vector: str, divisor: Column) -> Column:
 
 
 def _distinct_points(vectors: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-    """The rows with the digest of their `point`, null if unusable, and each point's `unit` vector, `node` and `copies`."""
+    """The rows with the digest of their `point` if usable, and each point's `unit` vector, `node` and `copies`."""
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = F.col("label").isNotNull() & finite & F.exists(vector, lambda x: x != 0)
@@ -137,7 +138,7 @@ def _split_cells(points: DataFrame, cell_size: int, store: Store) -> tuple[DataF
 
 
 def _tree_pairs(points: DataFrame, threshold: float, cell_size: int, store: Store) -> DataFrame:
-    """The `left` and `right` trees of all pairs of cells that may hold a link, once each, and if they are the `same`."""
+    """The `left` and `right` trees of each pair of cells that may hold a link, and whether they are the `same`."""
     if not -1 < threshold <= 1 - MARGIN or cell_size < 1:
         raise ValueError("the threshold must lie between -1 and 1, and the cell size be positive")
     points, depth = _split_cells(points, cell_size, store)

@@ -94,7 +94,8 @@ class Exchange:
             return split
 
         def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from handle(Records({name: part[name] for name in self.columns}) for part in map(self._unpack, batches))
+            parts = map(self._unpack, batches)
+            yield from handle(Records({name: part[name] for name in self.columns}) for part in parts)
 
         for span in self._spans()[1:]:
             packed = packed.groupBy("address").applyInArrow(forward(span), PACKED)
@@ -113,7 +114,9 @@ class Exchange:
         order = np.argsort((digits % self.fan_out).astype(np.uint16), kind="stable")
         columns = [records[name] for name in (*self.columns, "bucket")]
         bases = np.array([column.min() for column in columns], np.int64)
-        widths = np.array([((int(column.max()) - int(base)).bit_length() + 7) // 8 for column, base in zip(columns, bases)])
+        spreads = [int(column.max()) - int(base) for column, base in zip(columns, bases)]
+        widths = np.array([(spread.bit_length() + 7) // 8 for spread in spreads])
+        # A record needs a byte to be counted, and after the last shuffle its bucket no longer matters.
         widths[0] = max(widths[0], 1)
         if span == 1:
             widths[-1] = 0

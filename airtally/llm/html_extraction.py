@@ -74,7 +74,7 @@ def _own_chars(line: Line) -> int:
 
 
 def _widen(lines: list[Line], content: list[int]) -> np.ndarray:
-    """Mark the lines of the element with the most content, of siblings of its class with some, and of a heading just before."""
+    """Mark the lines of the element, or the siblings of one class, with the most content, and a heading before."""
     holders: dict[object, set[Container]] = {}
     weights = Counter()
     for number in content:

@@ -7,26 +7,36 @@ from html.parser import HTMLParser
 
 # Elements that begin a new line.
 BLOCK_TAGS = frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form h1 h2 h3 h4 h5 h6 header hgroup html legend li main menu nav ol p pre section summary table tbody td tfoot th
-    thead tr ul""".split()
+    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
+    footer form h1 h2 h3 h4 h5 h6 header hgroup html legend li main menu nav ol p pre section summary table tbody td
+    tfoot th thead tr ul""".split()
 )
 # Blocks that lay out a page, as opposed to the paragraphs, lists and tables inside them.
 CONTAINER_TAGS = frozenset("article aside body div footer form header main nav section".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not running text.
-UNREAD_TAGS = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNREAD_TAGS = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # Elements, roles, and words in classes and ids, by which a page says that something is not its article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar
+    widget""".split()
 )
 ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
 # Elements that the start of a sibling closes.
-_CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
+_CLOSED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
 _FEED_CHARS = 1 << 16
 # Python refuses numbers of thousands of digits, and eight are already beyond the last character.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -156,9 +166,9 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            inner = self._open[-1]
+            at = self._open[-1]
             self.lines.append(
-                Line(text, self._tags, self._link_chars, inner.block, inner.is_furniture, inner.container, inner.article)
+                Line(text, self._tags, self._link_chars, at.block, at.is_furniture, at.container, at.article)
             )
             self._tags = 0
         self._parts, self._link_chars = [], 0

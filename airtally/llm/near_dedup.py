@@ -4,9 +4,9 @@ Documents with the same shingle set are one node. In each bucket one node is the
 which for a group of copies settles the bucket with one comparison per member.
 
 A star alone would miss two members that are like each other and unlike the centre. So a bucket whose members still lie
-in different components gets further stars, until each pair is either connected or known to differ. Before that, an exact
-bound sends away the members that share too few shingles with other components to link with any of them. This empties
-the large buckets that a common passage makes of unrelated documents.
+in different components gets further stars, until each pair is either connected or known to differ. Before that, an
+exact bound sends away the members that share too few shingles with other components to link with any of them. This
+empties the large buckets that a common passage makes of unrelated documents.
 """
 
 from dataclasses import dataclass

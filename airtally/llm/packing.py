@@ -1,8 +1,8 @@
 """Harmonic packing of tokenized documents into training sequences.
 
-A piece longer than 1 / (k + 1) of the capacity and at most 1 / k of it is of class k, and a sequence of that class takes
-exactly k pieces. A piece's sequence then follows from its rank in its class, so every worker fills its own sequences
-with two window functions and no search (Lee and Lee, "A simple on-line bin-packing algorithm", 1985).
+A piece longer than 1 / (k + 1) of the capacity and at most 1 / k of it is of class k, and a sequence of that class
+takes exactly k pieces. A piece's sequence then follows from its rank in its class, so every worker fills its own
+sequences with two window functions and no search (Lee and Lee, "A simple on-line bin-packing algorithm", 1985).
 
 Plain harmonic packing can leave half of a sequence empty. Here a document that fits its class badly is cut where it
 fills the next class exactly, and what a worker has left over in unfilled sequences is laid end to end.
@@ -23,13 +23,15 @@ from airtally.llm.tokenizer import TokenizerFile
 _ID_BYTES = 4
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048, slack: int = 16) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048, slack: int = 16
+) -> DataFrame:
     """Tokenize `text`, close each document with `end_id`, and place every id in one sequence of up to `capacity` ids.
 
     Returns a row per piece: `doc_id`, `start` (in its document), `length`, `ids` (little-endian unsigned 32-bit),
-    `doc_tokens`, `sequence_id` (unique, not consecutive) and `offset` (in its sequence, gapless from 0). No piece wastes
-    more than `slack` ids of its share of a sequence; with `slack=capacity` only overlong documents and leftovers are cut.
-    Each input partition is one worker, so the arrangement depends on the partitioning and no key can be hot.
+    `doc_tokens`, `sequence_id` (unique, not consecutive) and `offset` (in its sequence, gapless from 0). No piece
+    wastes more than `slack` ids of its share of a sequence; with `slack=capacity` only overlong documents and leftovers
+    are cut. Each input partition is one worker, so the arrangement depends on the partitioning and no key can be hot.
 
     A null or empty text is its end id alone. Null and repeated ids are passed on, a repeated row is packed each time,
     and other columns are ignored. An empty table gives an empty result.
@@ -56,7 +58,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
             )
             arrived += len(owners)
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), F.spark_partition_id().alias("worker"))
+    worker = F.spark_partition_id().alias("worker")
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), worker)
     schema = "doc_id long, worker int, arrival long, start long, length long, ids binary, doc_tokens long"
     return _fill_sequences(texts.mapInArrow(cut, schema), capacity)
 
@@ -80,6 +83,7 @@ def harmonic_cuts(doc_tokens: np.ndarray, capacity: int, slack: int) -> tuple[np
 def _fill_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     # All windows begin with the worker, so one shuffle serves them.
     in_class = Window.partitionBy("worker", "class").orderBy("arrival")
+    whole_class = in_class.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     in_worker = Window.partitionBy("worker").orderBy("class", "arrival").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (
         pieces.repartition("worker")
@@ -87,7 +91,7 @@ def _fill_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
         .withColumns(
             {
                 "rank": F.row_number().over(in_class) - 1,
-                "in_class": F.count("*").over(in_class.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+                "in_class": F.count("*").over(whole_class),
             }
         )
         .withColumn("leftover", F.expr("rank >= in_class - in_class % class"))
@@ -104,7 +108,7 @@ def _fill_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     )
     # Only a leftover can reach into a second sequence. Its sequences take the odd numbers, full ones the even.
     parts = (
-        ranked.withColumn("lap", F.expr(f"explode(sequence(place DIV {capacity}, (place + length - 1) DIV {capacity}))"))
+        ranked.selectExpr("*", f"explode(sequence(place DIV {capacity}, (place + length - 1) DIV {capacity})) AS lap")
         .withColumn("skipped", F.expr(f"greatest(lap * {capacity} - place, 0)"))
         .withColumn("taken", F.expr(f"least(length, (lap + 1) * {capacity} - place) - skipped"))
     )
@@ -131,5 +135,8 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
     missing = f"int(if(bit_count(n_tokens) = 1, 0, {capacity} - n_tokens))"
     joined = "aggregate(pieces.ids, X'', (whole, piece) -> concat(whole, piece))"
     return sequences.selectExpr(
-        "sequence_id", "n_tokens", "pieces.offset AS offsets", f"concat({joined}, unhex(repeat('{padding}', {missing}))) AS ids"
+        "sequence_id",
+        "n_tokens",
+        "pieces.offset AS offsets",
+        f"concat({joined}, unhex(repeat('{padding}', {missing}))) AS ids",
     )

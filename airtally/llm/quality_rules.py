@@ -15,12 +15,15 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_documents: int =
     Without usable labels, or with one kind only, the list is empty and rejects nothing.
     """
     columns = measures(text_statistics(F.col("text")))
-    sample = labelled_sample(docs, labels, F.struct(*[column.alias(name) for name, column in columns.items()]), max_documents)
+    described = F.struct(*[column.alias(name) for name, column in columns.items()])
+    sample = labelled_sample(docs, labels, described, max_documents)
     features = sample["features"].combine_chunks()
     return learn_decision_list({name: features.field(name).to_numpy() for name in columns}, ~sample["good"].to_numpy())
 
 
-def apply_quality_rules(docs: DataFrame, rules: DecisionList, min_words: int = 10, max_repeat_percent: int = 20) -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, rules: DecisionList, min_words: int = 10, max_repeat_percent: int = 20
+) -> DataFrame:
     """Every input row with the counts of `text_statistics`, `base_failed`, `rejected_by` and `kept`, without a shuffle.
 
     A document fails the base with fewer than `min_words` words or more than `max_repeat_percent` of them in repeated

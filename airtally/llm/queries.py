@@ -53,7 +53,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of neighbours with a cosine of 0.93 or more under its label, and its group."""
-    return embedding_groups(read_table(spark, data_dir, "embeddings")).select("vec_id", "n_links", "component_id", "kept")
+    groups = embedding_groups(read_table(spark, data_dir, "embeddings"))
+    return groups.select("vec_id", "n_links", "component_id", "kept")
 
 
 def huffman_token_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -49,7 +49,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     texts = corpus.texts.sortWithinPartitions(*KEY)
     windows = texts.mapInArrow(partial(_hash_windows, window=window, to=by_hash), PACKED)
     repeats = by_hash.reduce(windows, partial(_count_windows, to=by_document), PACKED)
-    intervals = by_document.reduce(repeats, partial(_merge, window=window), f"id long, version long, removed {_INTERVALS}")
+    schema = f"id long, version long, removed {_INTERVALS}"
+    intervals = by_document.reduce(repeats, partial(_merge, window=window), schema)
     cut = text_function(_cut_words, f"struct<text: string, n_words: long, n_removed: long, removed: {_INTERVALS}>")
     rows = corpus.join(checkpoint(intervals), "left")
     return with_results(rows, cut(whole_text("row.text"), F.col("removed")))
@@ -103,7 +104,8 @@ def _merge(parts: Iterator[Records], window: int) -> Iterator[pa.RecordBatch]:
     openers, ends = arrays.merge_intervals([repeats["id"], repeats["version"]], starts, starts + window)
     ids, versions = repeats["id"][openers], repeats["version"][openers]
     firsts = np.flatnonzero(arrays.run_heads(ids, versions))
-    intervals = arrays.list_array(arrays.struct_array(start=starts[openers], end=ends), np.diff(firsts, append=len(ids)))
+    fields = arrays.struct_array(start=starts[openers], end=ends)
+    intervals = arrays.list_array(fields, np.diff(firsts, append=len(ids)))
     yield pa.record_batch({"id": ids[firsts], "version": versions[firsts], "removed": intervals})
 
 

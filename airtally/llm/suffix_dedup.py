@@ -87,8 +87,9 @@ def _cut_bytes(texts: Texts, matches: pa.Array) -> pa.Array:
     openers, ends = arrays.merge_intervals([owners], starts, ends)
     owners, starts, n_bytes = owners[openers], starts[openers], np.diff(texts.offsets)
     kept = texts.data[~arrays.covered(len(texts.data), texts.offsets[owners] + starts, texts.offsets[owners] + ends)]
+    intervals = arrays.struct_array(start=starts, end=ends)
     return arrays.struct_array(
         kept_bytes=arrays.binary_array(kept, n_bytes - np.bincount(owners, ends - starts, len(texts)).astype(np.int64)),
         n_bytes=n_bytes,
-        removed=arrays.list_array(arrays.struct_array(start=starts, end=ends), np.bincount(owners, minlength=len(texts))),
+        removed=arrays.list_array(intervals, np.bincount(owners, minlength=len(texts))),
     )

@@ -45,7 +45,7 @@ def text_statistics(text: Column) -> Column:
 
 def measures(statistics: Column) -> dict[str, Column]:
     """The `RATIOS` of a struct of counts, 0 where there is nothing to divide by, and the number of words."""
-    ratios = {name: statistics[part] / F.greatest(statistics[whole], F.lit(1)) for name, (part, whole) in RATIOS.items()}
+    ratios = {name: statistics[part] / F.greatest(statistics[base], F.lit(1)) for name, (part, base) in RATIOS.items()}
     return ratios | {"n_words": statistics["n_words"].cast("double")}
 
 

@@ -76,7 +76,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every document of a token folder: `doc_id`, `start` (the ids before it), `n_tokens` and `ids`, with its end id."""
+    """Every document of a token folder: `doc_id`, `start` (the ids before it), `n_tokens` and all its `ids`."""
     code = _read_code(spark, path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +104,8 @@ def read_token_range(spark: SparkSession, path: str, start: int, end: int) -> Da
             first = segment["first_token"].as_py()
             low, high = max(start, first), min(end, segment["end_token"].as_py())
             if low < high:
-                yield pa.record_batch({"start": [low], "ids": [_decode(code, segment, low - first, high - first).tobytes()]})
+                ids = _decode(code, segment, low - first, high - first)
+                yield pa.record_batch({"start": [low], "ids": [ids.tobytes()]})
 
     segments = spark.read.schema(_CODED).parquet(f"{path}/segments")
     needed = segments.where((F.col("first_token") < end) & (F.col("end_token") > start))

@@ -28,11 +28,11 @@ def encode_documents(
 ) -> DataFrame:
     """The `doc_id` and `ids` of every row: what the library gives for the whole `text` without adding special tokens.
 
-    The tokenizer must be byte-level and must not normalize. Texts are halved until they have about `leaf_bytes` at most,
-    and one task joins `levels_per_shuffle` levels of the tree; neither setting changes the result.
+    The tokenizer must be byte-level and must not normalize. Texts are halved until they have about `leaf_bytes` at
+    most, and one task joins `levels_per_shuffle` levels of the tree; neither setting changes the result.
 
-    A null or empty text has no ids. Null and repeated ids are passed on, a repeated row is returned each time, and other
-    columns are ignored. An empty table gives an empty result.
+    A null or empty text has no ids. Null and repeated ids are passed on, a repeated row is returned each time, and
+    other columns are ignored. An empty table gives an empty result.
     """
     if leaf_bytes < 1 or levels_per_shuffle < 1:
         raise ValueError("leaf_bytes and levels_per_shuffle must be positive")
@@ -67,9 +67,10 @@ def encode_documents(
             nodes = (
                 nodes.groupBy("doc_id", "version", "copies", F.shiftright("node", levels_per_shuffle).alias("parent"))
                 .agg(F.sort_array(F.collect_list(F.struct("node", "ids")))["ids"].alias("family"))
-                .select("doc_id", "version", "copies", F.col("parent").alias("node"), join_subtrees("family").alias("ids"))
+                .withColumns({"node": F.col("parent"), "ids": join_subtrees("family")})
             )
-        encoded = encoded.union(nodes.withColumn("copy", F.expr("explode(sequence(1, copies))")).select("doc_id", "ids"))
+        roots = nodes.withColumn("copy", F.expr("explode(sequence(1, copies))"))
+        encoded = encoded.union(roots.select("doc_id", "ids"))
         shuffles, done_bytes = shuffles + 1, done_bytes << levels_per_shuffle
     return encoded
 

@@ -47,7 +47,8 @@ def odd_rows():
 
 def documents(spark, rows, partitions=3):
     """A table of (doc_id, text) with further columns whose names invite clashes."""
-    columns = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
+    ids, texts = [row[0] for row in rows], [row[1] for row in rows]
+    columns = {"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())}
     return with_clashing_columns(spark, columns).repartition(partitions)
 
 

@@ -17,7 +17,8 @@ COLUMNS = ("vec_id", "n_links", "component_id", "kept")
 
 def vectors(spark, rows):
     types = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()}
-    return with_clashing_columns(spark, {name: pa.array([row[n] for row in rows], types[name]) for n, name in enumerate(types)})
+    columns = {name: pa.array([row[n] for row in rows], types[name]) for n, name in enumerate(types)}
+    return with_clashing_columns(spark, columns)
 
 
 def all_links(rows):
@@ -26,7 +27,8 @@ def all_links(rows):
         for n, (_, vector, label) in enumerate(rows)
         if label is not None and vector and any(vector) and all(x is not None and math.isfinite(x) for x in vector)
     }
-    comparable = ((a, b) for a, b in combinations(units, 2) if rows[a][2] == rows[b][2] and len(units[a]) == len(units[b]))
+    kinds = {n: (rows[n][2], len(unit)) for n, unit in units.items()}
+    comparable = ((a, b) for a, b in combinations(units, 2) if kinds[a] == kinds[b])
     return [(a, b) for a, b in comparable if units[a] @ units[b] >= 0.93]
 
 
@@ -82,6 +84,7 @@ def test_groups_and_pairs_when_labels_span_many_cells(spark):
     assert bag(pairs, "left_id", "right_id") == Counter((rows[a][0], rows[b][0]) for a, b in all_links(rows))
 
 
+UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
 ODD = [
     (1, [1.0, 0.0], 0),
     (1, [1.0, 0.0], 0),
@@ -93,7 +96,7 @@ ODD = [
     (5, [1.0, 0.0], None),
     (6, [1.0, 0.0], None),
     (7, [1.0, 0.0, 0.0], 0),
-    *[(10 + n, vector, 0) for n, vector in enumerate([None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2)],
+    *[(10 + n, vector, 0) for n, vector in enumerate(UNUSABLE * 2)],
 ]
 
 

@@ -17,17 +17,22 @@ from tests.llm.support import bag, prose, with_clashing_columns
 
 A, B, C = (" ".join(prose(seed, 60).split()) for seed in "abc")
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
-GRID = "<div><table>" + "<tr><td><span><b>Mon</b></span></td><td><span><i>12°</i></span></td></tr>" * 200 + "</table></div>"
+GRID = f"<div><table>{'<tr><td><span><b>Mon</b></span></td><td><span><i>12°</i></span></td></tr>' * 200}</table></div>"
+BODY = f"<p>{A}</p><p>Short.</p><p>{B}</p>"
+FRAGMENTS = [*"<>/&#;\"= x", " class", "9" * 5000, *"<![ <!-- <? <p> </p> <div </div> <li> <td> <tr> <h1>".split()]
+FRAGMENTS += ["<article>", "<script>"]
 
 PAGES = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><header><h1>Title</h1></header><p>{A}
         <aside>{C}</aside><p>Short.<div class="ad-slot">{C}</div><p>{B}<section id="comments"><article><p>{C} {C} {C}
         </article></section></article></main><form><label>{C}</label></form><footer>{C}</footer>""",
-    "plain divisions": f"<div>{MENU}</div><div><h1>Title</h1><p>{A}</p><p>Short.</p><p>{B}</p></div><div><p>{C}<p>Bye</div>",
-    "heading outside the body": f"<div>{MENU}<h1>Title</h1><div><div><p>{A}<p>Short.<p>{B}</div></div><div>Imprint</div></div>",
-    "divisions as paragraphs": f"{MENU}<div><h2>Title</h2><div>{A}</div><div>Short.</div><div>{B}</div></div><div>Imprint</div>",
-    "line breaks": f"<body class='has-sidebar'>{MENU}<div>Title<br>{A}<br/>Short.<br>{B}</div><div hidden>{C}</div></body>",
-    "split body": f"<div class=t><h1>Title</h1><p>{A}</div><div class=promo>{C}</div><div class=t><p>Short.<p>{B}</div><div>End</div>",
+    "plain divisions": f"<div>{MENU}</div><div><h1>Title</h1>{BODY}</div><div><p>{C}<p>Bye</div>",
+    "heading outside the body": f"<div>{MENU}<h1>Title</h1><div><div>{BODY}</div></div><div>Imprint</div></div>",
+    "divisions as paragraphs": f"""{MENU}<div><h2>Title</h2><div>{A}</div><div>Short.</div><div>{B}</div></div>
+        <div>Imprint</div>""",
+    "line breaks": f"<body class='has-sidebar'>{MENU}<div>Title<br>{A}<br/>Short.<br>{B}</div><div hidden>{C}</div>",
+    "split body": f"""<div class=t><h1>Title</h1><p>{A}</div><div class=promo>{C}</div>
+        <div class=t><p>Short.<p>{B}</div><div>End</div>""",
     "more text in thin markup": f"{GRID}<div><h1>Title</h1><p>{A}</p><p>Short.</p><p>{B}</p></div>",
 }
 
@@ -38,7 +43,8 @@ def test_only_the_article_is_selected(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = """<title>No</title><style>p {}</style><article><p> un<b>brok</b>en &amp;\n\t<a href=x>linked</a> &#233;&lt;p&gt;
+    page = """<title>No</title><style>p {}</style><article>
+        <p> un<b>brok</b>en &amp;\n\t<a href=x>linked</a> &#233;&lt;p&gt;
         <!-- no --><script>var no = "</p>"</script>text<p>next"""
     assert main_text(page) == "unbroken & linked é<p> text next"
 
@@ -51,7 +57,7 @@ def test_smoothing_and_clustering():
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"<>/&#;\"= x", "<![", "<!--", "<?", "<p>", "</p>", "<div", "</div>", "<li>", "<td>", "<tr>", "<h1>", "<article>", "<script>", " class", "9" * 5000])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_fails(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
@@ -70,8 +76,9 @@ ODD = {
 
 @pytest.mark.parametrize("pages", [[*ODD, "just text"], []], ids=["odd", "empty"])
 def test_odd_tables(spark, pages):
-    columns = {"page_id": pa.nulls(len(pages), pa.int64()), "html": pa.array(pages, pa.string()), "text": pa.nulls(len(pages), pa.int64())}
-    assert bag(extract_main_text(with_clashing_columns(spark, columns)), "html", "text") == Counter((page, ODD[page]) for page in pages)
+    nulls = pa.nulls(len(pages), pa.int64())
+    table = with_clashing_columns(spark, {"page_id": nulls, "html": pa.array(pages, pa.string()), "text": nulls})
+    assert bag(extract_main_text(table), "html", "text") == Counter((page, ODD[page]) for page in pages)
 
 
 def test_query_returns_the_articles_of_the_sample(spark, sample_dir):

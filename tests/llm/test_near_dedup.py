@@ -44,9 +44,11 @@ def test_signatures_agree_as_often_as_sets_overlap(size):
 
 
 def test_the_threshold_is_inclusive_and_links_chain(spark):
-    rows = [(3, numbered(0, 104)), (2, numbered(0, 79)), (1, numbered(0, 61)), (4, numbered(500, 604)), (5, numbered(500, 578))]
+    spans = {3: (0, 104), 2: (0, 79), 1: (0, 61), 4: (500, 604), 5: (500, 578)}
+    rows = [(doc_id, numbered(*span)) for doc_id, span in spans.items()]
     groups = bag(near_duplicate_groups(documents(spark, rows)), *COLUMNS)
-    assert sorted(groups) == [(1, 57, 1, True), (2, 75, 1, False), (3, 100, 1, False), (4, 100, 4, True), (5, 74, 5, True)]
+    chained, apart = [(1, 57, 1, True), (2, 75, 1, False), (3, 100, 1, False)], [(4, 100, 4, True), (5, 74, 5, True)]
+    assert sorted(groups) == chained + apart
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), [], [(1, None)]], ids=["odd", "empty", "no text"])
@@ -69,14 +71,15 @@ def test_no_link_inside_a_bucket_is_lost_when_its_centre_is_unlike_both(spark, m
 
 def test_a_large_family_of_edited_copies_and_a_common_passage(spark):
     draw, original, passage = random.Random(4), words(prose("original", 120)), prose("passage", 80)
-    edited = [" ".join(f"new{draw.random()}" if draw.random() < 0.025 else word for word in original) for _ in range(200)]
+    edited = [" ".join(f"x{draw.random()}" if draw.random() < 0.025 else word for word in original) for _ in range(200)]
     rows = list(enumerate(edited + [f"{passage} {prose(n, 10 + n % 30)}" for n in range(200)]))
     assert bag(near_duplicate_groups(documents(spark, rows)), *COLUMNS) == brute_force(rows)
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
     a, b, c = (prose(seed, 60) for seed in "abc")
-    docs = documents(spark, [(1, a), (1, a), (1, a + " more"), (2, a), (None, a), (None, b), (None, b.title()), (2, c), (3, None)])
+    rows = [(1, a), (1, a), (1, a + " more"), (2, a), (None, a), (None, b), (None, b + " more"), (2, c), (3, None)]
+    docs = documents(spark, rows)
     kept = drop_near_duplicates(docs, Similarity(shingle_words=1))
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id") == Counter([(1,), (None,), (2,), (3,)])

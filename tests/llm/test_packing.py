@@ -51,10 +51,12 @@ def test_every_id_of_odd_tables_lies_in_exactly_one_piece(spark, rows, capacity)
 
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
-    rows = [(n, offset, len(ids), np.array(ids, "<u4").tobytes()) for n, offset, ids in [(0, 2, [7]), (0, 0, [5, 6]), (1, 0, [8] * 4)]]
+    placed = [(0, 2, [7]), (0, 0, [5, 6]), (1, 0, [8] * 4)]
+    rows = [(n, offset, len(ids), np.array(ids, "<u4").tobytes()) for n, offset, ids in placed]
     pieces = spark.createDataFrame(rows, "sequence_id long, offset long, length long, ids binary")
     built = assemble_sequences(pieces, pad_id=300, capacity=6).orderBy("sequence_id").collect()
-    assert [(row.offsets, np.frombuffer(row.ids, "<u4").tolist()) for row in built] == [([0, 2], [5, 6, 7, 300, 300, 300]), ([0], [8] * 4)]
+    assert [row.offsets for row in built] == [[0, 2], [0]]
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in built] == [[5, 6, 7, 300, 300, 300], [8] * 4]
 
 
 def test_query_on_the_sample_needs_little_padding(spark, sample_dir, sample):
@@ -63,6 +65,6 @@ def test_query_on_the_sample_needs_little_padding(spark, sample_dir, sample):
         by_document[piece.doc_id].append(piece)
     for doc_id, text in sample:
         ids, own = np.array([*library_ids(BYTE_TOKENIZER, text), 1], "<u4"), by_document[doc_id]
-        assert [*(piece.start for piece in own), len(ids)] == list(accumulate((piece.length for piece in own), initial=0))
+        assert [*(piece.start for piece in own), len(ids)] == [0, *accumulate(piece.length for piece in own)]
         assert all(piece.ids_crc32 == zlib.crc32(ids[piece.start :][: piece.length]) for piece in own)
     assert sum(piece.length for piece in pieces) > 0.98 * 2048 * len(sequences_of(pieces, 2048))

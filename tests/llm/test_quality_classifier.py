@@ -22,7 +22,8 @@ def test_marginals_equal_the_sum_over_all_labellings():
     expected = []
     for emissions in np.split(features @ model.weights, lengths.cumsum()[:-1]):
         labellings = np.array(list(product([0, 1], repeat=len(emissions))))
-        weights = np.exp(labellings @ emissions + model.coupling * (labellings[:, 1:] == labellings[:, :-1]).sum(axis=1))
+        alike = (labellings[:, 1:] == labellings[:, :-1]).sum(axis=1)
+        weights = np.exp(labellings @ emissions + model.coupling * alike)
         expected += list(weights @ labellings / weights.sum())
     assert model.marginals(features, lengths) == pytest.approx(expected)
 
@@ -52,11 +53,12 @@ def test_lines_are_labelled_separately_and_weighted_by_length(spark, sample_dir)
     scored = score_quality(documents(spark, [(1, "\n".join(clean + junk))]), model).first()
 
     assert min(scored.line_scores[:3]) > 0.7 and max(scored.line_scores[-3:]) < 0.3
-    assert scored.score == pytest.approx(np.average(scored.line_scores, weights=[len("".join(words(line))) for line in clean + junk]))
+    lengths = [len("".join(words(line))) for line in clean + junk]
+    assert scored.score == pytest.approx(np.average(scored.line_scores, weights=lengths))
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
-@pytest.mark.parametrize("labels", [[], [(1, 0), (7, 1), (7, 1), (9, 0), (10, 1), (None, 0), (6, None)]], ids=["no labels", "odd labels"])
+@pytest.mark.parametrize("labels", [[], [(1, 0), (7, 1), (7, 1), (9, 0), (10, 1), (None, 0), (6, None)]])
 def test_odd_tables(spark, rows, labels):
     docs = documents(spark, rows)
     model = fit_quality_classifier(docs, spark.createDataFrame(labels, "doc_id long, quality int"))

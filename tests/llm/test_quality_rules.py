@@ -29,7 +29,8 @@ def test_planted_rules_are_recovered_despite_wrong_labels():
     measures = {name: draw.random(4000) for name in "xyzw"}
     truth = (measures["x"] > 0.9) | ((measures["y"] <= 0.3) & (measures["z"] > 0.6))
     rules = learn_decision_list(measures, truth ^ (draw.random(4000) < 0.04)).rules
-    assert sorted("".join(sorted({condition.measure for condition in rule.conditions})) for rule in rules) == ["x", "yz"]
+    used = [sorted({condition.measure for condition in rule.conditions}) for rule in rules]
+    assert sorted(used) == [["x"], ["y", "z"]]
     assert (np.any([rule.holds(measures) for rule in rules], axis=0) == truth).mean() > 0.99
 
 
@@ -43,8 +44,9 @@ def test_labels_that_no_measure_explains_give_no_rule(bad_share):
 def test_the_first_matching_rule_names_the_reason(spark):
     loud = Rule((Condition("upper_case_share", True, 0.5), Condition("n_words", False, 100.0)))
     rules = DecisionList((loud, Rule((Condition("symbols_per_word", True, 0.2),))))
-    texts = [prose(1, 50), prose(2, 50).upper() + " #" * 4 + "#" * 20, prose(3, 50) + "#" * 20, prose(4, 200).upper(), "too short"]
-    assert sorted(bag(apply_quality_rules(documents(spark, list(enumerate(texts))), rules), "doc_id", "kept", "rejected_by")) == [
+    texts = [prose(1, 50), prose(2, 50).upper() + "#" * 20, prose(3, 50) + "#" * 20, prose(4, 200).upper(), "too short"]
+    judged = apply_quality_rules(documents(spark, list(enumerate(texts))), rules)
+    assert sorted(bag(judged, "doc_id", "kept", "rejected_by")) == [
         (0, True, None),
         (1, False, "upper_case_share > 0.5 AND n_words <= 100.0"),
         (2, False, "symbols_per_word > 0.2"),
@@ -53,10 +55,11 @@ def test_the_first_matching_rule_names_the_reason(spark):
     ]
 
 
-@pytest.mark.parametrize("rows", [[*odd_rows(), (11, "a <b>\n\n \n \na <b>\na <b> \na <b>\r\na <b>")], []], ids=["odd", "empty"])
+@pytest.mark.parametrize("rows", [[*odd_rows(), (11, "a <b>\n\n \n \na <b>\na <b> \na <b>\r\na <b>")], []])
 def test_odd_tables(spark, rows):
     docs = documents(spark, rows)
-    labels = spark.createDataFrame([(1, 0), (7, 1), (7, 1), (8, 0), (8, 1), (None, 0), (6, None)], "doc_id long, quality int")
+    votes = [(1, 0), (7, 1), (7, 1), (8, 0), (8, 1), (None, 0), (6, None)]
+    labels = spark.createDataFrame(votes, "doc_id long, quality int")
     judged = apply_quality_rules(docs, learn_quality_rules(docs, labels))
     expected = [brute_force(*row) for row in rows]
     assert bag(judged, *BASE, "kept") == Counter((*row, not row[-1]) for row in expected)
@@ -78,5 +81,6 @@ def test_learned_rules_beat_the_fixed_ones_on_unseen_labels(spark, data_root):
     docs, labels = (read_table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
     judged = apply_quality_rules(docs, learn_quality_rules(docs, labels.where("doc_id % 2 = 0")))
     unseen = judged.join(labels.where("doc_id % 2 = 1"), "doc_id")
-    learned, fixed = unseen.selectExpr("avg(int(int(kept) = quality))", "avg(int(int(NOT base_failed) = quality))").first()
+    accuracies = [f"avg(int(int({verdict}) = quality))" for verdict in ("kept", "NOT base_failed")]
+    learned, fixed = unseen.selectExpr(*accuracies).first()
     assert learned > max(0.95, fixed + 0.04)

@@ -46,12 +46,14 @@ def test_odd_tables(spark, rows):
 @pytest.mark.parametrize("window", [1, 7])
 def test_texts_of_few_distinct_words(spark, window):
     draw = random.Random(window)
-    assert_as_brute_force(spark, [(n, " ".join(draw.choices("abcA", k=draw.randrange(60)))) for n in range(200)], window)
+    rows = [(n, " ".join(draw.choices("abcA", k=draw.randrange(60)))) for n in range(200)]
+    assert_as_brute_force(spark, rows, window)
 
 
 def test_a_passage_in_a_third_of_all_documents(spark):
     passage = prose("common", 40)
-    assert_as_brute_force(spark, [(n, f"{prose(n, 20)} {passage * (n % 3 == 0)} {prose(-n - 0.5, 20)}") for n in range(900)], 35)
+    rows = [(n, f"{prose(n, 20)} {passage * (n % 3 == 0)} {prose(-n - 0.5, 20)}") for n in range(900)]
+    assert_as_brute_force(spark, rows, 35)
 
 
 def test_query_on_the_sample(spark, sample_dir, sample):

@@ -21,7 +21,8 @@ from tests.llm.support import bag, documents, odd_rows, prose, sha256
 def brute_force(rows, length):
     """(doc_id, bytes, removed bytes, removed runs, kept bytes) of every row."""
     texts = [(math.inf if doc_id is None else doc_id, (text or "").encode()) for doc_id, text in rows]
-    first = {data[at : at + length]: rank for rank, data in sorted(texts, reverse=True) for at in range(len(data) - length + 1)}
+    last_first = sorted(texts, reverse=True)
+    first = {data[at : at + length]: rank for rank, data in last_first for at in range(len(data) - length + 1)}
     for (doc_id, _), (rank, data) in zip(rows, texts):
         removed = bytearray(len(data))
         for at in range(len(data) - length + 1):
@@ -52,7 +53,8 @@ def test_prefix_lengths_are_exact_up_to_the_limit(parts, limit):
 def test_the_first_document_keeps_a_passage_and_matches_stay_inside_documents(spark):
     rows = [(1, "abcd-abcd"), (2, "xxabcdyy"), (3, "pq"), (4, "rs"), (5, "pqrs abc")]
     cut = remove_earlier_substrings(documents(spark, rows), 4)
-    assert sorted(bag(cut, "doc_id", "kept_bytes")) == [(1, b"abcd-abcd"), (2, b"xxyy"), (3, b"pq"), (4, b"rs"), (5, b"pqrs abc")]
+    kept = [row.kept_bytes for row in cut.orderBy("doc_id").collect()]
+    assert kept == [b"abcd-abcd", b"xxyy", b"pq", b"rs", b"pqrs abc"]
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), [], [(1, None)]], ids=["odd", "empty", "no text"])

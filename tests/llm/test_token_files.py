@@ -53,7 +53,7 @@ def test_each_block_decodes_on_its_own(n_symbols, limit):
 def test_odd_tables_read_back_in_order(spark, tmp_path, rows):
     write_token_files(documents(spark, rows), str(tmp_path), WORD_TOKENIZER, end_id=1)
     stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
-    assert Counter((row.doc_id, row.ids) for row in stored) == Counter((doc_id, id_bytes(text)) for doc_id, text in rows)
+    assert Counter((row.doc_id, row.ids) for row in stored) == Counter((n, id_bytes(text)) for n, text in rows)
     assert [row.doc_id for row in stored] == sorted((row[0] for row in rows), key=lambda n: (n is None, n))
     assert [row.start for row in stored] == list(accumulate((row.n_tokens for row in stored), initial=0))[:-1]
 

@@ -16,7 +16,8 @@ from airtally.llm.tree_bpe import decode_ids, encode_documents, join_halves
 from tests.llm.support import bag, documents, library_ids, library_tokenizer, odd_rows, sha256
 
 # Pieces of text at which tokenizers split or merge in unusual ways.
-TRICKY = [*" \n\t\x00\x85  　^'s1!éΣİ日😀́", "  ", "\n\n", "'ll", " the", " ^", "<|endoftext|>", "a" * 40, "-" * 70, "90" * 20]
+TRICKY = [*" \n\t\x00\x85\xa0 　́^'s1!éΣİ日😀", "  ", "\n\n", "'ll", " the", " ^", "<|endoftext|>"]
+TRICKY += ["a" * 40, "-" * 70, "90" * 20]
 tricky_texts = st.lists(st.sampled_from(TRICKY), max_size=120).map("".join)
 
 
@@ -56,7 +57,8 @@ def test_odd_tables(spark, rows):
 
 
 def test_trees_that_need_several_shuffles(spark):
-    assert_encodes_as_the_library(spark, odd_rows()[:-1] + [(11, "a" * 1001), (12, "😀" * 9)], leaf_bytes=3, levels_per_shuffle=3)
+    rows = odd_rows()[:-1] + [(11, "a" * 1001), (12, "😀" * 9)]
+    assert_encodes_as_the_library(spark, rows, leaf_bytes=3, levels_per_shuffle=3)
 
 
 def test_decoding_any_ids_agrees_with_the_library(spark):
@@ -64,7 +66,7 @@ def test_decoding_any_ids_agrees_with_the_library(spark):
     lists = [[], [50256, 60000, 13], *[draw.choices(range(400), k=20) for _ in range(200)]]
     frame = spark.createDataFrame([*enumerate(lists), (-1, None), (-2, [None, -5, 13])], "n long, ids array<int>")
     decoded = dict(bag(frame, "n", decode_ids(frame["ids"], TokenizerFile(spark, BYTE_TOKENIZER))).keys())
-    expected = {n: library_tokenizer(BYTE_TOKENIZER).decode(ids, skip_special_tokens=False) for n, ids in enumerate(lists)}
+    expected = dict(enumerate(library_tokenizer(BYTE_TOKENIZER).decode_batch(lists, skip_special_tokens=False)))
     assert decoded == expected | {-1: "", -2: "."}
 
 
