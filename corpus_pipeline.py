@@ -68,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the documents of `sf_dir`. Each result is written under the new `output_dir` and read again."""
+    """Apply all stages to the documents of `sf_dir`, writing each result under the new `output_dir`."""
     folder = output_dir or scratch_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
