@@ -1,10 +1,13 @@
 """Numpy idioms for many short sequences laid end to end in one array."""
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 
 # LOW_BYTES[n] keeps the first n bytes of a little-endian 64-bit value.
 LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_HASHES_AT_ONCE = 1 << 15
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -22,13 +25,23 @@ def mix(values: np.ndarray) -> np.ndarray:
 def rolling_hashes(symbols: np.ndarray, width: int, base: int = 0xD1342543DE82EF95) -> np.ndarray:
     """The Rabin-Karp hash of every `width` consecutive symbols: their polynomial in the odd `base`, modulo 2**64.
 
-    Weighting the symbols by inverse powers turns the rolling update into one prefix sum.
+    Weighting the symbols by inverse powers turns the rolling update into a prefix sum, which is taken in stretches
+    that fit into the processor's cache.
     """
-    count = max(len(symbols) - width + 1, 0)
-    prefixes = np.zeros(len(symbols) + 1, np.uint64)
-    np.cumsum(symbols * np.cumprod(np.full(len(symbols), pow(base, -1, 1 << 64), np.uint64)), out=prefixes[1:])
-    powers = np.cumprod(np.full(len(symbols), base, np.uint64))
-    return (prefixes[width:] - prefixes[:count]) * powers[width - 1 :]
+    inverse_powers, powers = _powers(base, width)
+    hashes, prefixes = np.empty(max(len(symbols) - width + 1, 0), np.uint64), np.zeros(len(powers) + 1, np.uint64)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        stretch = symbols[start : start + len(powers)]
+        size, count = len(stretch), len(stretch) - width + 1
+        np.cumsum(stretch * inverse_powers[:size], out=prefixes[1 : size + 1])
+        hashes[start : start + count] = (prefixes[width : size + 1] - prefixes[:count]) * powers[width - 1 : size]
+    return hashes
+
+
+@lru_cache
+def _powers(base: int, width: int) -> list[np.ndarray]:
+    factors = (pow(base, -1, 1 << 64), base)
+    return [np.cumprod(np.full(_HASHES_AT_ONCE + width - 1, factor, np.uint64)) for factor in factors]
 
 
 def octets(data: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from airtally.llm.arrays import LOW_BYTES, binary_array, octets, ranges, run_heads
+from airtally.llm.arrays import LOW_BYTES, binary_array, octets, offsets_of, ranges, run_heads
 from airtally.llm.texts import Texts
 
 PACKED = "address long, bases binary, widths binary, records binary"
@@ -33,6 +33,8 @@ class Records(dict[str, np.ndarray]):
     def concat(cls, parts: Iterable[Self]) -> Self:
         """The records of one or more parts."""
         parts = list(parts)
+        if len(parts) == 1:
+            return parts[0]
         return cls({name: np.concatenate([part[name] for part in parts]) for name in parts[0]})
 
     @property
@@ -120,11 +122,12 @@ class Exchange:
         widths[0] = max(widths[0], 1)
         if span == 1:
             widths[-1] = 0
-        fields = [
-            (column[order] - base).view(np.uint8).reshape(-1, 8)[:, :width]
-            for column, base, width in zip(columns, bases, widths)
-            if width
-        ]
+        # Each column is written eight bytes wide, and the next one overwrites its leading zeros.
+        table = np.empty((records.size, widths.sum() + 8), np.uint8)
+        for column, base, width, at in zip(columns, bases, widths, offsets_of(widths)):
+            if width:
+                np.subtract(column, base, out=table[:, at : at + 8].view("<i8")[:, 0])
+        packed = table[:, : widths.sum()].view(f"V{widths.sum()}")[:, 0].take(order)
         firsts = np.flatnonzero(run_heads(digits[order]))
         layouts = np.full(len(firsts), len(columns))
         return pa.record_batch(
@@ -132,7 +135,7 @@ class Exchange:
                 "address": digits[order[firsts]] * span + lane % span,
                 "bases": binary_array(np.tile(bases, len(firsts)), layouts),
                 "widths": binary_array(np.tile(widths.astype(np.uint8), len(firsts)), layouts),
-                "records": binary_array(np.hstack(fields), np.diff(firsts, append=len(order)) * widths.sum()),
+                "records": binary_array(packed.view(np.uint8), np.diff(firsts, append=len(order)) * widths.sum()),
             }
         )
 

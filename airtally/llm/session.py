@@ -14,12 +14,19 @@ type Store = Callable[[DataFrame], DataFrame]
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Without these, every large temporary array is mapped afresh, and page faults cost as much as the arithmetic.
+_WORKER_ALLOCATOR = {
+    "MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(64 << 20),
+    "NUMPY_MADVISE_HUGEPAGE": "0",
+}
 
 
 def prepare(spark: SparkSession) -> None:
-    """Keep Arrow batches small however long the texts are, and let Python workers import an uninstalled checkout."""
+    """Keep Arrow batches small, and have Python workers reuse their memory and find an uninstalled checkout."""
     spark.conf.set(_BATCH_BYTES_SETTING, "4m")
     environment = spark.sparkContext.environment
+    environment.update(_WORKER_ALLOCATOR | environment)
     folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
 

@@ -92,7 +92,7 @@ def _hash_windows(batches: Iterator[pa.RecordBatch], window: int, to: Exchange)
 def _count_windows(parts: Iterator[Records], to: Exchange) -> Iterator[pa.RecordBatch]:
     seen = []
     for chunk in in_chunks(parts):
-        windows = Records.concat([*seen, chunk]) if seen else chunk
+        windows = Records.concat([*seen, chunk])
         seen = [windows.take(_mark_repeats(windows))]
         repeats = windows.take(windows["place"] & 1 == 1)
         yield from to.pack(repeats, _document_keys(repeats))

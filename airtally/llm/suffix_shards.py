@@ -14,6 +14,7 @@ Hashes only decide what is indexed together. Whether bytes match is left to the
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ _PIECE = (*KEY, "offset")
 _PIECE_BYTES = 1 << 18
 _SHARD_STRIDE = 2048
 _BLOCK_ANCHORS = 400_000
+# An odd factor that carries a gram's last byte into the high bits of its hash.
+_SPREAD = 0x9E3779B97F4A7C15
 _POSITION_MASK = np.uint64((1 << 24) - 1)
 # Values of `shard` other than a shard's positive number.
 _OPEN, _CROWDED = -1, 0
@@ -112,34 +115,39 @@ class _Pass:
 
     def _anchors(self, block: pa.RecordBatch) -> Records:
         texts = Texts.of(block["text"])
-        hashes = arrays.mix(arrays.rolling_hashes(texts.data, self.gram))
+        hashes = arrays.rolling_hashes(texts.data, self.gram)
+        hashes *= _SPREAD
         # With positions in the low bits, the least value in a window names its leftmost least gram.
-        least = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64)
+        least = hashes & ~_POSITION_MASK
+        least |= np.arange(len(hashes), dtype=np.uint64)
         spanned, grams = 1, self.length - self.gram + 1
         while spanned < grams:
             step = min(spanned, grams - spanned)
             least, spanned = np.minimum(least[:-step], least[step:]), spanned + step
-        windows = arrays.ranges(texts.offsets[:-1], np.diff(texts.offsets) - self.length + 1)
-        firsts = np.flatnonzero(arrays.run_heads(least[windows]))
-        starts = windows[firsts]
-        pieces = np.searchsorted(texts.offsets, starts, side="right") - 1
+        # A run of windows ends with its anchor, or with the last window that lies wholly in its piece.
+        limits = texts.offsets[1:] - self.length + 1
+        breaks = np.append(arrays.run_heads(least), True)
+        breaks[texts.offsets[:-1]] = breaks[limits] = True
+        bounds = np.flatnonzero(breaks)
+        first_runs = np.searchsorted(bounds, texts.offsets[:-1])
+        n_runs = np.searchsorted(bounds, limits) - first_runs
+        runs = arrays.ranges(first_runs, n_runs)
+        starts = bounds[runs]
         return Records.of(
-            **{name: block[name].to_numpy()[pieces] for name in _PIECE},
-            start=starts - texts.offsets[pieces],
-            count=np.diff(firsts, append=len(windows)),
+            **{name: np.repeat(block[name].to_numpy(), n_runs) for name in _PIECE},
+            start=starts - np.repeat(texts.offsets[:-1], n_runs),
+            count=bounds[runs + 1] - starts,
             shard=_OPEN,
             hash=hashes[least[starts] & _POSITION_MASK] | 1,
         )
 
     def _assign_bucket(self, parts: Iterator[Records]) -> Iterator[pa.RecordBatch]:
         carried = []
-        for chunk in in_chunks(parts):
+        for chunk, following in pairwise(chain(in_chunks(parts), [None])):
             passing = chunk["hash"] == _PASSING
-            settled, waiting = self._assign(Records.concat([*carried, chunk.take(~passing)]), last=False)
+            settled, waiting = self._assign(Records.concat([*carried, chunk.take(~passing)]), last=following is None)
             carried, settled = [waiting], Records.concat([chunk.take(passing), settled])
             yield from self.by_piece.pack(settled, _piece_keys(settled))
-        settled, _ = self._assign(*carried, last=True)
-        yield from self.by_piece.pack(settled, _piece_keys(settled))
 
     def _assign(self, anchors: Records, last: bool) -> tuple[Records, Records]:
         """Split anchors into those whose shard is certain and those that later anchors must still meet."""
