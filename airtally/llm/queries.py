@@ -18,8 +18,7 @@ from airtally.llm.session import read_table
 from airtally.llm.substring_dedup import remove_repeated_windows
 from airtally.llm.suffix_dedup import remove_earlier_substrings
 from airtally.llm.token_files import read_token_files, write_token_files
-from airtally.llm.tokenizer import TokenizerFile
-from airtally.llm.tree_bpe import decode_ids, encode_documents
+from airtally.llm.tree_bpe import decode_documents, encode_documents
 from airtally.runtime import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -110,9 +109,9 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and return its number of tokens and digests of the ids and the decoded text."""
     encoded = encode_documents(read_table(spark, data_dir, "documents"), BYTE_TOKENIZER)
-    return encoded.select(
+    return decode_documents(encoded, BYTE_TOKENIZER).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), TokenizerFile(spark, BYTE_TOKENIZER)), 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )

@@ -11,11 +11,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.arrays import binary_array, list_array, list_lengths, offsets_of, owners_of, ranges
-from airtally.llm.corpus import whole_text
+from airtally.llm.arrays import binary_array, list_array, list_lengths, offsets_of, owners_of, ranges, struct_array
+from airtally.llm.corpus import whole_text, with_results
 from airtally.llm.texts import Texts, in_blocks, text_function
 from airtally.llm.tokenizer import Encoder, TokenizerFile
 
@@ -70,25 +70,28 @@ def encode_documents(
                 .withColumns({"node": F.col("parent"), "ids": join_subtrees("family")})
             )
         roots = nodes.withColumn("copy", F.expr("explode(sequence(1, copies))"))
-        encoded = encoded.union(roots.select("doc_id", "ids"))
+        encoded = encoded.union(roots.select("doc_id", join_subtrees("family")))
         shuffles, done_bytes = shuffles + 1, done_bytes << levels_per_shuffle
     return encoded
 
 
-def decode_ids(ids: Column, tokenizer: TokenizerFile) -> Column:
-    """The text of an array of ids, special tokens included.
+def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Every input row with the `text` of its `ids`, special tokens included. An input column `text` is replaced.
 
     As in the library, unknown ids are skipped and bytes that are not UTF-8 become replacement characters. Null ids are
     skipped too, and a null array is the empty text.
     """
+    tokenizer = TokenizerFile(encoded.sparkSession, tokenizer_path)
 
-    @F.arrow_udf("string")
+    # Handing the ids on leaves them a single reader, so Spark can decode in the Python worker that encoded them.
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
     def decode(lists: pa.Array) -> pa.Array:
         spelled = _spell(tokenizer.load(), lists.flatten().fill_null(-1).to_numpy())
-        texts = binary_array(spelled.data, np.diff(spelled.offsets[offsets_of(list_lengths(lists))]))
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+        texts = binary_array(spelled.data, np.diff(spelled.offsets[offsets_of(list_lengths(lists))])).to_pylist()
+        return struct_array(ids=lists, text=pa.array([text.decode(errors="replace") for text in texts], pa.string()))
 
-    return decode(ids)
+    others = [encoded[f"`{name}`"] for name in encoded.columns if name != "ids"]
+    return with_results(encoded.select(F.struct(*others).alias("row"), "ids"), decode("ids"))
 
 
 def join_halves(encoder: Encoder, left: np.ndarray, right: np.ndarray) -> np.ndarray:

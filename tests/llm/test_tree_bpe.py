@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 from airtally.llm import queries
 from airtally.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from airtally.llm.texts import Texts
-from airtally.llm.tokenizer import Encoder, TokenizerFile
-from airtally.llm.tree_bpe import decode_ids, encode_documents, join_halves
+from airtally.llm.tokenizer import Encoder
+from airtally.llm.tree_bpe import decode_documents, encode_documents, join_halves
 from tests.llm.support import bag, documents, library_ids, library_tokenizer, odd_rows, sha256
 
 # Pieces of text at which tokenizers split or merge in unusual ways.
@@ -63,9 +63,9 @@ def test_trees_that_need_several_shuffles(spark):
 
 def test_decoding_any_ids_agrees_with_the_library(spark):
     draw = random.Random(1)
-    lists = [[], [50256, 60000, 13], *[draw.choices(range(400), k=20) for _ in range(200)]]
+    lists = [[], [50256, 60000, 13], *[draw.choices(range(400), k=20) for _ in range(2000)]]
     frame = spark.createDataFrame([*enumerate(lists), (-1, None), (-2, [None, -5, 13])], "n long, ids array<int>")
-    decoded = dict(bag(frame, "n", decode_ids(frame["ids"], TokenizerFile(spark, BYTE_TOKENIZER))).keys())
+    decoded = dict(bag(decode_documents(frame, BYTE_TOKENIZER), "n", "text").keys())
     expected = dict(enumerate(library_tokenizer(BYTE_TOKENIZER).decode_batch(lists, skip_special_tokens=False)))
     assert decoded == expected | {-1: "", -2: "."}
 
