@@ -14,6 +14,7 @@ from airtally.functions.keys import hash_first
 from airtally.functions.measures import cents
 from airtally.operators.events import HAS_NUMBER, first_loaded, payments
 from airtally.operators.joins import stack
+from airtally.operators.ranks import with_row_number
 from airtally.periods import Period
 from airtally.runtime import materialize
 from airtally.scopes import MARKET, NUMBER, SUBSCRIBER
@@ -31,6 +32,8 @@ MEASURES = {
 PRIOR_WEEKS = 1
 # Added to every variance. Adjustments are rare and so vary little; without it every small one would stand out.
 VARIANCE_FLOOR = 0.25
+# Seven normally distributed measures get this far from their mean less than once in a thousand weeks.
+UNUSUAL_SCORE = 5.0
 
 
 def weekly_activity(
@@ -78,11 +81,11 @@ def score_weeks(activity: DataFrame) -> DataFrame:
     )
 
 
-def most_unusual(scored: DataFrame, places: int) -> DataFrame:
-    """The `places` highest-scoring subscribers of each week, with their `place`."""
-    place = F.row_number().over(Window.partitionBy("domingo").orderBy(F.desc("score"), *SUBSCRIBER))
-    ranked = scored.withColumn("place", place).where(f"place <= {places}")
-    return ranked.select("domingo", "place", *SUBSCRIBER, "score", "cause", *MEASURES)
+def rank_weeks(scored: DataFrame, min_score: float = UNUSUAL_SCORE) -> DataFrame:
+    """Every scored subscriber with their `place` in the week, flagged as `unusual` from `min_score` on."""
+    ranked = with_row_number(scored, ["domingo"], [F.desc("score"), *SUBSCRIBER]).withColumnRenamed("position", "place")
+    unusual = (F.col("score") >= min_score).alias("unusual")
+    return ranked.select("domingo", "place", *SUBSCRIBER, "score", unusual, "cause", *MEASURES)
 
 
 def _precision_matrix(departures: DataFrame) -> list[list[float]]:

@@ -89,9 +89,9 @@ def with_risk(rows: DataFrame, model: LogisticRegressionModel, terms: Terms) ->
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
 
 
-def scoring_panel(source: Warehouse, cutoff: date) -> DataFrame:
-    """The training weeks and the cutoff's own week, built from nothing that is dated after the cutoff."""
-    weeks = panel_weeks(cutoff)
+def scoring_panel(source: Warehouse, since: date, cutoff: date) -> DataFrame:
+    """All weeks of the history that begins on `since`, built from nothing that is dated after the cutoff."""
+    weeks = panel_weeks(since, cutoff)
     days = Period(history.days_needed(weeks).first, cutoff)
     tables = {spec: source.read(spec) for spec in catalog.EVENT_TABLES}
     events = {

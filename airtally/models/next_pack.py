@@ -1,25 +1,23 @@
 """Which type of pack a recent buyer will buy next."""
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.dates import week_end
 from airtally.functions.keys import KEY_HASH, hash_first
 from airtally.functions.labels import PACK_FAMILIES, pack_family
-from airtally.models.training import examples, model_path, with_features, with_outcome_by
+from airtally.models.training import examples, model_path, panel_weeks, with_features, with_outcome_by
 from airtally.operators.events import payments
-from airtally.periods import LAPSE_DAYS, QUARTER_DAYS, Period
+from airtally.periods import LAPSE_DAYS, LOOKBACK_DAYS, QUARTER_DAYS, Period, require_sunday
 from airtally.runtime import materialize
 from airtally.scopes import NUMBER
 from airtally.sources.warehouse import Warehouse
 
 MODEL_NAME = "next_pack_type"
 
-# How many days before the cutoff the training examples are taken.
-_TRAINING_AGES = (28, 42, 56)
 _FAMILIES = range(len(PACK_FAMILIES))
 
 # Each type's share of a buyer's packs, shrunk for those who bought few, and whether it was the last one bought.
@@ -28,20 +26,21 @@ TERMS = {f"share_{family}": f"bought_{family} / (bought + 1)" for family in _FAM
 }
 
 
-def buyer_profiles(purchases: DataFrame, sundays: Sequence[date]) -> DataFrame:
-    """Per Sunday and number with a pack in the twelve weeks up to it: what was bought, last, and next.
+def buyer_profiles(purchases: DataFrame, weeks: Period) -> DataFrame:
+    """Per Sunday of `weeks` and number with a pack in the twelve weeks up to it: what was bought, last, and next.
 
     Types are given by their position in `PACK_FAMILIES`. `next_family` is that of the first pack in the following
     28 days, or null. Purchases after the last of the Sundays are not read.
     """
-    days = Period(Period.ending(min(sundays), QUARTER_DAYS).first, max(sundays))
+    days = Period(Period.ending(weeks.first, QUARTER_DAYS).first, require_sunday(weeks.last))
     past = "age >= 0"
     return (
         payments(purchases, ["event_id", NUMBER, "day_key", "pack_type"], days)
         .withColumn("family", F.array_position(F.lit(list(PACK_FAMILIES)), pack_family("pack_type")) - 1)
-        .withColumn("domingo", F.explode(F.lit(list(sundays))))
-        .selectExpr("*", "datediff(domingo, day_key) AS age", "struct(day_key, event_id, family) AS purchase")
-        .where(f"age BETWEEN {-LAPSE_DAYS} AND {QUARTER_DAYS - 1}")
+        .selectExpr("*", f"explode(sequence({-LAPSE_DAYS}, {LOOKBACK_DAYS}, 7)) AS age")
+        .withColumn("domingo", F.date_add(week_end("day_key"), "age"))
+        .where(weeks.covers("domingo"))
+        .selectExpr("*", "struct(day_key, event_id, family) AS purchase")
         .groupBy(*hash_first("domingo", NUMBER))
         .agg(
             F.expr(f"count_if({past}) AS bought"),
@@ -54,9 +53,12 @@ def buyer_profiles(purchases: DataFrame, sundays: Sequence[date]) -> DataFrame:
     )
 
 
-def predict_next_pack(purchases: DataFrame, target: Warehouse, cutoff: date) -> DataFrame:
-    """Train and save a multinomial model, and return each recent buyer's `last_type` and `predicted_type`."""
-    profiles = materialize(buyer_profiles(purchases, [cutoff - timedelta(age) for age in (0, *_TRAINING_AGES)]))
+def predict_next_pack(purchases: DataFrame, target: Warehouse, since: date, cutoff: date) -> DataFrame:
+    """Train and save a multinomial model, and return each recent buyer's `last_type` and `predicted_type`.
+
+    The model learns from every complete week of the history that begins on `since`.
+    """
+    profiles = materialize(buyer_profiles(purchases, panel_weeks(since, cutoff)))
     answered = with_outcome_by(profiles, cutoff).where("next_family IS NOT NULL")
     estimator = LogisticRegression(family="multinomial", regParam=0.01, weightCol="weight", tol=1e-4)
     model = estimator.fit(examples(answered, TERMS, "next_family", prior_labels=_FAMILIES))

@@ -28,13 +28,16 @@ TERMS = HISTORY_TERMS | {
 _MAX_LOG_AMOUNT = 37
 
 
-def forecast_amounts(snapshots: DataFrame, topups: DataFrame, target: Warehouse, cutoff: date) -> DataFrame:
+def forecast_amounts(
+    snapshots: DataFrame, topups: DataFrame, target: Warehouse, since: date, cutoff: date
+) -> DataFrame:
     """Train and save a model, and return each active number's `past_amount` and `predicted_amount` for 28 days.
 
     The model is a least-squares fit of ln(1 + amount), solved in one pass. On that scale it predicts a typical
-    amount, which a few very large recharges do not pull up. Nothing dated after the cutoff is used.
+    amount, which a few very large recharges do not pull up. It learns from every complete week of the history that
+    begins on `since`, and from nothing dated after the cutoff.
     """
-    weeks = panel_weeks(cutoff)
+    weeks = panel_weeks(since, cutoff)
     recharges = payments(topups, history.EVENT_COLUMNS, Period(history.days_needed(weeks).first, cutoff))
     columns = history.recharge_behaviour() | {"next_amount": history.event_amount(history.RECHARGE, history.FUTURE)}
     panel = materialize(with_missed_recharges(history.weekly_panel(snapshots, {"recharge": recharges}, weeks, columns)))

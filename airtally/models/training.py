@@ -7,12 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.periods import LAPSE_DAYS, Period
+from airtally.periods import LAPSE_DAYS, QUARTER_DAYS, Period, sunday_before
 from airtally.sources.warehouse import Warehouse
 
 type Terms = Mapping[str, str]
 
-TRAINING_WEEKS = 8
 PRIOR_WEIGHT = 0.5
 
 
@@ -21,9 +20,13 @@ def logarithms(columns: Iterable[str]) -> dict[str, str]:
     return {column: f"log1p({column})" for column in columns}
 
 
-def panel_weeks(cutoff: date) -> Period:
-    """From the first of the `TRAINING_WEEKS` newest Sundays whose outcome is complete at `cutoff`, to `cutoff`."""
-    return Period(cutoff - timedelta(days=LAPSE_DAYS, weeks=TRAINING_WEEKS - 1), cutoff)
+def panel_weeks(since: date, cutoff: date) -> Period:
+    """From the first Sunday with twelve whole weeks of a history that begins on `since`, to `cutoff`.
+
+    A history too short for that still gets one week to learn from: the newest whose outcome is complete.
+    """
+    first_complete = sunday_before(since + timedelta(QUARTER_DAYS + 6))
+    return Period(min(first_complete, cutoff - timedelta(LAPSE_DAYS)), cutoff)
 
 
 def with_outcome_by(panel: DataFrame, day: date) -> DataFrame:

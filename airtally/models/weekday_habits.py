@@ -48,12 +48,15 @@ def weekday_profiles(stage: DataFrame, cutoff: date) -> DataFrame:
 def cluster_profiles(profiles: DataFrame) -> DataFrame:
     """Add each `profile`'s `cluster` and its squared `distance` from that cluster's mean.
 
-    Every pass over the profiles yields both the next means and how many profiles had reason to move.
+    Every pass over the profiles yields both the next means and how many profiles had reason to move. A search
+    that has not settled after `MAX_PASSES` raises RuntimeError.
     """
     busiest_day = "int(array_position(profile, array_max(profile)))"
     assigned = profiles.selectExpr("*", f"element_at(array{_FIRST_GUESS}, {busiest_day}) AS cluster")
     centres, _ = _summarize(assigned.withColumn("gain", F.lit(0)))
-    for _ in range(MAX_PASSES if centres else 0):
+    if not centres:
+        return _with_distance(assigned, centres)
+    for _ in range(MAX_PASSES):
         measured = _with_distance(assigned, centres)
         candidates = centres | _seed_for_empty_cluster(measured, centres)
         moved = measured.withColumn("nearest", _nearest(candidates)).selectExpr(
@@ -61,9 +64,9 @@ def cluster_profiles(profiles: DataFrame) -> DataFrame:
         )
         next_centres, unsettled = _summarize(moved)
         if unsettled <= SETTLED_SHARE and candidates == centres:
-            break
+            return measured
         assigned, centres = profiles.withColumn("cluster", _nearest(candidates)["cluster"]), next_centres
-    return _with_distance(assigned, centres)
+    raise RuntimeError(f"the clusters have not settled after {MAX_PASSES} passes")
 
 
 def find_habits(stage: DataFrame, target: Warehouse, cutoff: date) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Models and forecasts."""
+"""Models and forecasts. `since` is the first day of the loaded history; models learn from all its complete weeks."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -23,22 +23,33 @@ def no_recharge_logistic_fit(spark: SparkSession, data_dir: str, *, weeks: Perio
 
 
 def no_recharge_scores(
-    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date = OBSERVED.first,
+    cutoff: date = CUTOFF,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Train on earlier weeks, save the model, and store each active number's risk of four weeks without a recharge."""
     target = output(spark, output_dir, SINGLE_MARKET)
-    lapse.score_week(materialize(lapse.scoring_panel(Warehouse(spark, data_dir), cutoff)), target, cutoff)
+    lapse.score_week(materialize(lapse.scoring_panel(Warehouse(spark, data_dir), since, cutoff)), target, cutoff)
     return target.table(lapse.SCORES).read_slices([cutoff]).drop("domingo")
 
 
 def no_recharge_reasons(
-    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, min_risk: float = 0.5, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date = OBSERVED.first,
+    cutoff: date = CUTOFF,
+    min_risk: float = 0.5,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Give each high-risk number the three features that raise its no-recharge score most.
 
     If `no_recharge_scores` has saved a model for the cutoff in `output_dir`, it is that model which is explained.
     """
-    panel = materialize(lapse.scoring_panel(Warehouse(spark, data_dir), cutoff))
+    panel = materialize(lapse.scoring_panel(Warehouse(spark, data_dir), since, cutoff))
     model = lapse.week_model(panel, output(spark, output_dir, SINGLE_MARKET), cutoff)
     return lapse.risk_reasons(filter_cutoff(panel, "domingo", cutoff), model, min_risk)
 
@@ -57,19 +68,29 @@ def no_recharge_backtest(
 
 
 def recharge_amount_forecast(
-    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date = OBSERVED.first,
+    cutoff: date = CUTOFF,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Predict how much each active number will typically recharge in the next four weeks."""
     snapshots, topups = read_all(spark, data_dir, SNAPSHOTS, TOPUPS)
-    return spend.forecast_amounts(snapshots, topups, output(spark, output_dir, SINGLE_MARKET), cutoff)
+    return spend.forecast_amounts(snapshots, topups, output(spark, output_dir, SINGLE_MARKET), since, cutoff)
 
 
 def next_pack_type(
-    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date = OBSERVED.first,
+    cutoff: date = CUTOFF,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Predict which type of pack each recent buyer will buy next."""
     purchases = read(spark, data_dir, PACK_PURCHASES)
-    return next_pack.predict_next_pack(purchases, output(spark, output_dir, SINGLE_MARKET), cutoff)
+    return next_pack.predict_next_pack(purchases, output(spark, output_dir, SINGLE_MARKET), since, cutoff)
 
 
 def recharge_pattern_clusters(
@@ -88,8 +109,8 @@ def recharge_state_forecast(
 
 
 def unusual_subscriber_weeks(
-    spark: SparkSession, data_dir: str, *, observed: Period = OBSERVED, places: int = 20
+    spark: SparkSession, data_dir: str, *, observed: Period = OBSERVED, min_score: float = anomalies.UNUSUAL_SCORE
 ) -> DataFrame:
-    """Learn normal weekly behaviour from all four feeds, and rank each week's most unusual subscribers."""
+    """Learn normal weekly behaviour from all four feeds, rank every subscriber week, and flag the unusual ones."""
     tables = read_all(spark, data_dir, TOPUPS, PACK_PURCHASES, ADJUSTMENTS, LOW_BALANCE)
-    return anomalies.most_unusual(anomalies.score_weeks(anomalies.weekly_activity(*tables, observed)), places)
+    return anomalies.rank_weeks(anomalies.score_weeks(anomalies.weekly_activity(*tables, observed)), min_score)

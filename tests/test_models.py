@@ -1,5 +1,6 @@
 """The models against held-out weeks, and their arithmetic against plain numpy."""
 
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
 
 from airtally.models import anomalies, lapse, next_pack, spend, weekday_habits
-from airtally.models.training import model_path
+from airtally.models.training import model_path, panel_weeks
 from airtally.periods import Period
 from airtally.queries import models, sql
 from airtally.runtime import side_by_side
@@ -213,7 +214,7 @@ def test_a_planted_oddity_ranks_first_and_a_steady_reseller_does_not(spark):
             rows.append((None, sunday, number, recharges, 5 * recharges, packs, 2 * packs, credit, 0, 1))
     measures = ", ".join(f"{name} DOUBLE" for name in anomalies.MEASURES)
     schema = f"lnofbsn_id INT, domingo DATE, msisdn STRING, {measures}"
-    leaders = anomalies.most_unusual(anomalies.score_weeks(frame(spark, schema, rows)), places=1).collect()
+    leaders = anomalies.rank_weeks(anomalies.score_weeks(frame(spark, schema, rows))).where("place = 1").collect()
     top = max(leaders, key=lambda row: row.score)
     assert (top.msisdn, top.domingo, top.cause) == ("7", CUTOFF, "credit_amount")
     assert len(leaders) == 20 and "reseller" not in {row.msisdn for row in leaders}
@@ -222,7 +223,35 @@ def test_a_planted_oddity_ranks_first_and_a_steady_reseller_does_not(spark):
 def test_unusual_weeks_show_the_subscribers_true_activity(spark, awkward_dir):
     totals = f"SELECT lnofbsn_id, msisdn, domingo, count(*) FROM ({sql.statement('observed_topups')}) GROUP BY ALL"
     recharges = {row[:3]: row[3] for row in rows_of(run_sql(awkward_dir, totals))}
-    ranked = models.unusual_subscriber_weeks(spark, awkward_dir, places=3).orderBy("domingo", "place").collect()
-    assert [row.place for row in ranked] == [1, 2, 3] * 28
+    ranked = models.unusual_subscriber_weeks(spark, awkward_dir).orderBy("domingo", "place").collect()
+    sizes = Counter(row.domingo for row in ranked)
+    assert len(sizes) == 28 and [row.place for row in ranked] == [n + 1 for size in sizes.values() for n in range(size)]
+    assert recharges.keys() <= {(row.lnofbsn_id, row.msisdn, row.domingo) for row in ranked}
     assert all(above.score >= below.score for above, below in zip(ranked, ranked[1:]) if below.place > 1)
     assert all(row.recharge_count == recharges.get((row.lnofbsn_id, row.msisdn, row.domingo), 0) for row in ranked)
+
+
+def test_all_of_many_oddities_in_one_week_are_flagged(spark):
+    rows = [
+        (1, sunday, str(number), 3 + number % 2, 15, 1, 2, 900 * (number < 30 and sunday == CUTOFF), 0, 1)
+        for sunday in Period.ending(CUTOFF, 140).sundays()
+        for number in range(200)
+    ]
+    schema = f"lnofbsn_id INT, domingo DATE, msisdn STRING, {' DOUBLE, '.join(anomalies.MEASURES)} DOUBLE"
+    ranked = anomalies.rank_weeks(anomalies.score_weeks(frame(spark, schema, rows))).collect()
+    assert len(ranked) == len(rows)
+    assert {(row.domingo, row.msisdn) for row in ranked if row.unusual} == {(CUTOFF, str(n)) for n in range(30)}
+
+
+def test_models_learn_from_every_complete_week_however_long_the_history():
+    assert panel_weeks(date(2023, 11, 6), CUTOFF) == Period(date(2024, 1, 28), CUTOFF)
+    assert panel_weeks(date(2023, 11, 7), CUTOFF) == Period(date(2024, 2, 4), CUTOFF)
+    assert panel_weeks(date(2021, 1, 4), CUTOFF) == Period(date(2021, 3, 28), CUTOFF)
+    assert panel_weeks(date(2024, 3, 1), CUTOFF) == Period(date(2024, 3, 17), CUTOFF)
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(weekday_habits, "MAX_PASSES", 2)
+    monkeypatch.setattr(weekday_habits, "SETTLED_SHARE", -1)
+    with pytest.raises(RuntimeError, match="not settled after 2 passes"):
+        models.recharge_pattern_clusters(spark, awkward_dir)
