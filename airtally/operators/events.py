@@ -6,11 +6,12 @@ row that was loaded first is the event; if that row is unusable, no later copy t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.operators.joins import stack
 from airtally.periods import Period
+from airtally.scopes import MARKET, NUMBER
 
 HAS_NUMBER = "msisdn IS NOT NULL"
 HAS_DAY = "day_key IS NOT NULL"
@@ -18,17 +19,21 @@ HAS_TIME = "event_ts IS NOT NULL"
 IS_PAYMENT = f"{HAS_NUMBER} AND {HAS_DAY} AND amount > 0"
 IS_TIMED_PAYMENT = f"{HAS_NUMBER} AND {HAS_TIME} AND amount > 0"
 
-# Up to this length a period is so small a part of a history that finding its id range first pays off.
-SHORT_PERIOD_DAYS = 120
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def first_loaded(
-    events: DataFrame, columns: Sequence[str], *conditions: str, days: Period | None = None, order: str = "load_date"
+    events: DataFrame,
+    columns: Sequence[str],
+    *conditions: str,
+    days: Period | None = None,
+    order: str = "load_date",
+    greatest: Sequence[str] = (),
 ) -> DataFrame:
     """The `columns` of each event's earliest-loaded row, if that row meets all SQL `conditions`.
 
     Filtering first would let a later copy stand in for an unusable row. Rows that fail therefore still take part in
-    the one shuffle, but as a bare id and load date. Copies are combined before they move, however many there are.
+    the one shuffle. Each task sends only its first row of an event, however many copies it has.
 
     Args:
         events: A loaded event table.
@@ -36,25 +41,23 @@ def first_loaded(
         conditions: What makes an event usable.
         days: Keep only events whose `day_key` lies in this period.
         order: SQL expression by which the rows of an event were loaded.
+        greatest: Of rows that were loaded together, take the greatest by these columns, nulls lowest.
     """
     if days is not None:
         conditions = (*conditions, days.covers("day_key"))
-        if len(days) <= SHORT_PERIOD_DAYS:
-            events = within_range_of(events, events.where(days.covers("day_key")), "event_id")
+        events = within_range_of(events, events.where(days.covers("day_key")), "event_id")
     usable = " AND ".join(f"({condition})" for condition in conditions) or "true"
-    content = ", ".join(name for name in columns if name != "event_id")
-    return (
-        events.selectExpr("event_id", f"{order} AS loaded", f"if({usable}, struct({content}), NULL) AS content")
-        .groupBy("event_id")
-        .agg(F.expr("min_by(content, loaded) AS content"))
-        .where("content IS NOT NULL")
-        .selectExpr(*[name if name == "event_id" else f"content.{name}" for name in columns])
-    )
+    place = F.row_number().over(Window.partitionBy("event_id").orderBy(F.expr(order), *map(F.desc, greatest)))
+    return events.withColumn("place", place).where(f"place = 1 AND {usable}").selectExpr(*columns)
 
 
 def payments(events: DataFrame, columns: Sequence[str], days: Period | None = None) -> DataFrame:
-    """The top-ups or pack purchases that count: those with a number, a billing day and a positive amount."""
-    return first_loaded(events, columns, IS_PAYMENT, days=days)
+    """The top-ups or pack purchases that count: those with a number, a billing day and a positive amount.
+
+    A file may hold differing lines of one event. The greatest then counts, so that every run picks the same.
+    """
+    greatest = ["amount", "day_key", NUMBER, *[name for name in columns if name == MARKET]]
+    return first_loaded(events, columns, IS_PAYMENT, days=days, greatest=greatest)
 
 
 def timed_payments(events: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -75,6 +78,21 @@ def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFram
     return rows.where(F.col(column).between(least, greatest))
 
 
+def near_ids_of(history: DataFrame, delivered: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """The rows of `history` whose `event_id` may occur in `delivered`, found without shuffling `history`.
+
+    One late event stretches a delivery's id range over weeks, so within that range only the delivered ids are kept.
+    If they are too many to broadcast, the range is cut into as many stretches as can be, and those with an id are kept.
+    """
+    rows, least, greatest = delivered.selectExpr("count(*)", "min(event_id)", "max(event_id)").first()
+    if least is None:
+        return history.limit(0)
+    coarseness = 0 if rows <= max_broadcast_ids else ((greatest - least) // max_broadcast_ids).bit_length()
+    stretch = F.shiftright("event_id", coarseness)
+    touched = F.broadcast(delivered.select(stretch.alias("stretch")).distinct())
+    return history.where(F.col("event_id").between(least, greatest)).join(touched, stretch == F.col("stretch"), "semi")
+
+
 def not_loaded_before(delivered: DataFrame, history: DataFrame) -> DataFrame:
     """The delivered rows that are new: each event enters with one delivery only, so a stale file adds nothing.
 
@@ -88,18 +106,12 @@ def not_loaded_before(delivered: DataFrame, history: DataFrame) -> DataFrame:
     sightings = stack(
         [
             places.selectExpr("event_id", "load_date AS delivered_on"),
-            within_range_of(history, delivered, "event_id").selectExpr("event_id", "load_date AS loaded_on"),
+            near_ids_of(history, delivered).selectExpr("event_id", "load_date AS loaded_on"),
         ]
     )
     entry_date = (
         "CASE WHEN count(loaded_on) = 0 THEN min(delivered_on) "
         "WHEN min(loaded_on) = max(loaded_on) AND min(loaded_on) >= min(delivered_on) THEN min(loaded_on) END"
     )
-    # If the delivered ids are few enough to broadcast, Spark moves this semi join ahead of the aggregate and the
-    # history is not shuffled at all. Otherwise it is shuffled once, as bare ids with their copies combined.
-    entries = (
-        sightings.groupBy("event_id")
-        .agg(F.expr(f"{entry_date} AS load_date"))
-        .join(places, "event_id", "left_semi")
-    )
+    entries = sightings.groupBy("event_id").agg(F.expr(f"{entry_date} AS load_date"))
     return delivered.join(places.join(entries, ["event_id", "load_date"], "left_semi"), places.columns, "left_semi")

@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from airtally.operators.events import first_loaded, within_range_of
+from airtally.operators.events import first_loaded, near_ids_of
 from airtally.sources.spec import TableSpec
 from airtally.sources.table import Table
 from airtally.sources.warehouse import Warehouse
@@ -23,7 +23,7 @@ class EventLedger:
 
     Spark's streaming `dropDuplicates` would keep an arbitrary row when one batch holds several deliveries, and with
     no watermark it would hold every id in executor state for ever. Here the ids lie in Parquet, and a batch reads
-    only those in its own id range.
+    only those in its own id range and shuffles only those near its own ids.
     """
 
     table: Table
@@ -37,7 +37,7 @@ class EventLedger:
     def admit(self, batch: DataFrame, batch_id: int, order: str = "load_date") -> DataFrame:
         """Store and return the batch's events that no earlier batch had, each by its first row in `order`."""
         events = first_loaded(batch, self.table.spec.without("batch_id").columns, order=order)
-        seen = within_range_of(self.through(batch_id - 1), batch, "event_id")
+        seen = near_ids_of(self.through(batch_id - 1), batch)
         self.table.replace_slice(events.join(seen, "event_id", "left_anti"), batch_id)
         return self.table.read_slices([batch_id])
 

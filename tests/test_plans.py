@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from airtally.operators.events import payments, within_range_of
+from airtally.operators.events import near_ids_of, not_loaded_before, payments, within_range_of
 from airtally.operators.population import active_population
 from airtally.operators.recharge import recharge_features
 from airtally.periods import Period
@@ -68,7 +68,7 @@ def test_many_weeks_of_population_share_one_scan_of_four_columns(sample, final_p
 
 def test_copies_of_an_event_are_combined_before_they_are_shuffled(sample, final_plan):
     plan = final_plan(payments(sample.read(catalog.TOPUPS), ["msisdn"]))
-    assert shuffles(plan) == 1 and "partial_min_by" in plan and "event_ts" not in plan
+    assert shuffles(plan) == 1 and re.search("WindowGroupLimit .*, 1, Partial", plan) and "event_ts" not in plan
 
 
 def test_events_outside_the_id_range_are_not_read(spark, tmp_path):
@@ -83,6 +83,24 @@ def test_events_outside_the_id_range_are_not_read(spark, tmp_path):
         within_range_of(history, spark.range(999, 1600).toDF("event_id"), "event_id").count()
 
 
+@pytest.mark.parametrize(("max_broadcast_ids", "most_rows"), [(10_000, 1001), (500, 1600)])
+def test_one_late_event_does_not_pull_in_the_history_between(spark, max_broadcast_ids, most_rows):
+    history = spark.range(100_000).toDF("event_id")
+    delivered = history.where("event_id = 7 OR event_id >= 99000")
+    near = near_ids_of(history, delivered, max_broadcast_ids)
+    assert delivered.subtract(near).isEmpty() and near.count() <= most_rows
+
+
+def test_history_is_narrowed_before_any_shuffle_even_without_automatic_broadcasts(spark, data_root, final_plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    history = Warehouse(session, f"{data_root}/sf0.001").read(catalog.TOPUPS)
+    ids = session.range(0, 10**12, 10**11)
+    delivered = ids.selectExpr("id AS event_id", "DATE '2024-06-01' AS load_date", "0 AS block")
+    above_the_scan, scan, _ = final_plan(not_loaded_before(delivered, history)).partition("FileScan")
+    assert scan and re.search("BroadcastHashJoin .*LeftSemi", above_the_scan.rpartition("Exchange")[2])
+
+
 def test_lines_are_scanned_and_split_once_whatever_is_asked_of_them(sample, final_plan):
     valid = parse_feed_lines(sample.read(catalog.FEED_LINES)).where("outcome = 'valid' AND amount > 0")
     plan = final_plan(valid.groupBy("feed").count())
@@ -93,11 +111,13 @@ def test_lines_are_scanned_and_split_once_whatever_is_asked_of_them(sample, fina
 def test_reports_stay_in_the_jvm_read_each_table_once_and_never_meet_in_one_task(spark, sample, final_plan, name):
     plan = final_plan(queries_of(reports)[name](spark, sample.root))
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin", plan)
-    if "Subquery" not in plan:
-        tables = re.findall(r"Location: [^\]]*/(\w+)\.parquet\]", plan)
-        assert tables or "ExistingRDD" in plan
-        assert len(tables) == len(set(tables))
-        assert "SinglePartition" not in plan
+    # Only the search for a period's id range may read a table again, and end in one task with a row from each other.
+    scans = re.findall(r"Location: [^\]]*/(\w+)\.parquet\].*ReadSchema: struct<(.*)>", plan)
+    tables = [table for table, columns in scans if columns != "event_id:bigint,day_key:date"]
+    assert tables or "ExistingRDD" in plan
+    assert len(tables) == len(set(tables))
+    id_range = r"keys=\[\], functions=\[partial_min\(event_id\S*, partial_max\(event_id"
+    assert all(re.search(id_range, below) for below in re.findall("SinglePartition.*\n(.*)", plan))
 
 
 @pytest.mark.parametrize("report", [reports.recharge_trend_shift, reports.recharge_value_scores])
