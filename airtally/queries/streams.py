@@ -16,6 +16,7 @@ from airtally.periods import Period
 from airtally.queries.defaults import CUTOFF, OBSERVED
 from airtally.queries.folders import output
 from airtally.sources.catalog import FEED_LINES, LOW_BALANCE, PACK_STAGE, RECHARGE_STAGE, SNAPSHOTS, TOPUPS
+from airtally.sources.inbox import stream_deliveries
 from airtally.sources.spec import TableSpec
 from airtally.sources.warehouse import Warehouse
 from airtally.streaming import aggregates, ingest, recharges, triggers
@@ -28,10 +29,22 @@ _DAYS_BACKWARDS = Arrival("day_key", newest_first=True)
 
 
 def stream_feed_ingest(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inbox: str | None = None,
+    output_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Ingest the lines of the three event feeds as they land, storing each event once."""
-    target = _run(spark, data_dir, output_dir, every, ingest.follow_feed_lines, [FEED_LINES])
+    """Ingest the lines of the three event feeds as they land, storing each event once.
+
+    With an `inbox` the stream follows the CSV files in its folders `load_date=YYYY-MM-DD`, and not the line archive.
+    """
+    if inbox:
+        target = output(spark, output_dir)
+        ingest.follow_feed_lines(stream_deliveries(spark, inbox), target, every).awaitTermination()
+    else:
+        target = _run(spark, data_dir, output_dir, every, ingest.follow_feed_lines, [FEED_LINES])
     return ingest.ingested_events(target)
 
 
@@ -98,8 +111,9 @@ def stream_recharge_features(
     output_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the open week's 28 recharge features current while staged rows stream in."""
-    follow = partial(aggregates.follow_recharge_features, cutoff=cutoff)
+    """Keep the open week's 28 recharge features current while staged rows stream in. A rewritten file stops it."""
+    source = Warehouse(spark, data_dir).table(RECHARGE_STAGE)
+    follow = partial(aggregates.follow_recharge_features, cutoff=cutoff, source=source if output_dir else None)
     target = _run(spark, data_dir, output_dir, every, follow, [RECHARGE_STAGE], _DAYS_BACKWARDS)
     return target.keyed_table(aggregates.live_recharge_features(cutoff)).read()
 
@@ -107,8 +121,10 @@ def stream_recharge_features(
 def stream_pack_features(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the 13 pack features of every week current while staged rows stream in."""
-    target = _run(spark, data_dir, output_dir, every, aggregates.follow_pack_features, [PACK_STAGE], _DAYS_BACKWARDS)
+    """Keep the 13 pack features of every week current while staged rows stream in. A rewritten file stops it."""
+    source = Warehouse(spark, data_dir).table(PACK_STAGE)
+    follow = partial(aggregates.follow_pack_features, source=source if output_dir else None)
+    target = _run(spark, data_dir, output_dir, every, follow, [PACK_STAGE], _DAYS_BACKWARDS)
     return target.keyed_table(aggregates.LIVE_PACK_FEATURES).read()
 
 

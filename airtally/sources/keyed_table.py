@@ -1,7 +1,7 @@
 """Upserts on plain Parquet: a write stores only the changed rows, and a read picks each key's newest row."""
 
-import re
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,15 @@ from airtally.sources.spec import TableSpec
 
 WITHDRAWN = "withdrawn"
 
-_FOLDER_NAME = re.compile(r"(?P<version>\d+)-(?P<kind>changes|full)")
+
+def week_part(moment: str) -> str:
+    """SQL expression: the number of the week of a date or time, for tables that are kept in a part per week."""
+    return f"(unix_date(CAST({moment} AS DATE)) + 3) DIV 7"
+
+
+def parts_of(rows: DataFrame, *expressions: str) -> set[int]:
+    """The parts that some SQL expressions give for `rows`: one number per week or hash bucket at most."""
+    return {part for (part,) in rows.selectExpr(f"explode(array({', '.join(expressions)}))").distinct().collect()}
 
 
 def replacing(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -23,11 +31,11 @@ def replacing(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one current row per `spec.key`, stored as a folder of changes per numbered write.
+    """A table with one current row per `spec.key`. Each `spec.part` has a folder for every write that changed it.
 
-    A folder counts once Spark has marked it complete, so readers never see half a write. When a read would need more
-    than `max_folders` of them, the whole table is written once more. Folders older than that copy are no longer
-    read and can be left to the storage's retention rules.
+    A write counts once it is marked as complete, so readers never see half of it. When a part has more than
+    `max_folders` folders, that part alone is written once more in full. Its older folders are no longer read and can
+    be left to the storage's retention rules. Parts that a batch does not touch are neither read nor written.
     """
 
     spark: SparkSession
@@ -37,75 +45,89 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether a write has completed."""
-        return bool(self._live_folders())
-
-    def read(self, *, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        return bool(self._completed_writes())
+
+    def read(
+        self,
+        *,
+        before: int | None = None,
+        parts: Collection[int] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """The current rows.
 
         Args:
             before: Leave out this version and later ones. A repeated write needs the table as it first found it.
+            parts: Read only these parts.
             narrow: A filter or semi join to apply before the newest rows are picked, so that only the rows of
                 interest are shuffled. If it keeps a row it must keep the newer ones of its key, as tests on keys do.
         """
-        folders = self._live_folders(before)
-        if not folders:
-            return self.spec.empty(self.spark)
-        rows = self._scan(*folders.values())
+        live = self._live_folders(before, parts).values()
+        rows = self._scan([folder for folders in live for folder in folders])
         if narrow is not None:
             rows = narrow(rows)
-        if len(folders) > 1:
+        if any(len(folders) > 1 for folders in live):
             newness = f"2 * version + if({WITHDRAWN}, 0, 1)"
             values = [name for name in (*self.spec.columns, WITHDRAWN) if name not in self.spec.key]
             newest = [F.expr(f"max_by({name}, {newness}) AS {name}") for name in values]
             rows = rows.groupBy(*hash_first(*self.spec.key)).agg(*newest)
         return rows.where(f"NOT {WITHDRAWN}").selectExpr(*self.spec.columns)
 
-    def changes(self, version: int) -> DataFrame:
-        """What one write was given, with its `withdrawn` column, for tables that are derived from this one."""
-        return self._scan(self._folder(version, "changes")).drop("version")
-
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows by key.
 
         Args:
             changes: At most one new row per key. Rows with a true `withdrawn` column take their key out of the
-                table instead, unless the same write has a new row for it.
+                table instead, unless the same write has a new row for it. A row can only move to another part in a
+                write that also withdraws it from the old one.
             version: Number of the write, by default the next. The newest write may be repeated under its number.
         """
-        newest = max(self._live_folders(), default=-1)
+        newest = max((number for number, _ in self._completed_writes()), default=-1)
         if version is None:
             version = newest + 1
         if version < newest:
             raise ValueError(f"cannot write version {version} of {self.path}, which is at version {newest}")
         self._write(changes, version, "changes")
-        if len(self._live_folders()) > self.max_folders:
-            self._write(self.read(), version, "full")
+        if crowded := [part for part, folders in self._live_folders().items() if len(folders) > self.max_folders]:
+            self._write(self.read(parts=crowded), version, "full")
 
     @property
     def _stored(self) -> TableSpec:
         return replace(self.spec, schema=f"{self.spec.schema}, version BIGINT, {WITHDRAWN} BOOLEAN")
 
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{version:012d}-{kind}"
-
-    def _scan(self, *folders: str) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self._stored.empty(self.spark)
         return self.spark.read.schema(self._stored.schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        # No two attempts share a name, so whatever a stopped one left behind is never read.
+        attempt = len(files.children(self.spark, f"{self.path}/_completed"))
+        name = f"{version:012d}-{kind}-{attempt:012d}-{uuid.uuid4().hex[:8]}"
         if WITHDRAWN not in rows.columns:
             rows = rows.withColumn(WITHDRAWN, F.lit(False))
-        writer = self._stored.conform(rows.withColumn("version", F.lit(version))).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._folder(version, kind))
-
-    def _live_folders(self, before: int | None = None) -> dict[int, str]:
-        """The complete folders by version, from the newest back to the last full copy."""
-        folders = {}
-        for name in reversed(files.children(self.spark, self.path)):
-            parts = _FOLDER_NAME.fullmatch(name)
-            if not parts or (before is not None and int(parts["version"]) >= before):
-                continue
-            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                folders[int(parts["version"])] = f"{self.path}/{name}"
-                if parts["kind"] == "full":
-                    break
-        return folders
+        rows = self._stored.conform(rows.withColumn("version", F.lit(version)))
+        rows = rows.selectExpr("*", f"{self.spec.part or 0} AS part", f"'{name}' AS write")
+        if self.spec.part:
+            rows = rows.hint("rebalance", "part")
+        rows.write.partitionBy("part", "write").mode("append").parquet(self.path)
+        files.make_folder(self.spark, f"{self.path}/_completed/{name}")
+
+    def _completed_writes(self) -> dict[tuple[int, str], str]:
+        """The name of the last completed attempt at each version and kind of write."""
+        names = files.children(self.spark, f"{self.path}/_completed")
+        return {(int(name.split("-")[0]), name.split("-")[1]): name for name in names}
+
+    def _live_folders(self, before: int | None = None, parts: Collection[int] | None = None) -> dict[int, list[str]]:
+        """Each part's complete folders, from the newest back to its last full copy."""
+        writes = self._completed_writes().items()
+        kinds = {f"write={name}": kind for (version, kind), name in writes if before is None or version < before}
+        stored = [int(name[5:]) for name in files.children(self.spark, self.path) if name.startswith("part=")]
+        live = {part: [] for part in stored if parts is None or part in parts}
+        for part, folders in live.items():
+            for name in reversed(files.children(self.spark, f"{self.path}/part={part}")):
+                if name in kinds:
+                    folders.append(f"{self.path}/part={part}/{name}")
+                    if kinds[name] == "full":
+                        break
+        return live

@@ -23,12 +23,14 @@ class TableSpec:
         schema: Columns as DDL, in the order in which readers get them.
         partition_by: Folder levels. All rows with one value of the first form a slice, the unit of replacement.
         key: Columns that identify a row, for tables that take upserts or must not get a row twice.
+        part: For tables that take upserts, an integer SQL expression that deals rows into separately kept parts.
     """
 
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    part: str | None = None
 
     @property
     def types(self) -> dict[str, str]:

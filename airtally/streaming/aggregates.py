@@ -1,6 +1,9 @@
 """Tables that are running aggregates of a stream, kept in Spark's state store and upserted where they change.
 
 Rows may arrive in any order. State has a fixed size per output row, and rows are combined before they are shuffled.
+
+A running total cannot take rows back. Given the `source` table that their stream follows, the two feature streams stop
+with an error once a file of it has been replaced, before any total counts the rewritten rows a second time.
 """
 
 from dataclasses import replace
@@ -18,6 +21,7 @@ from airtally.operators.weeks import filter_lookback
 from airtally.scopes import SUBSCRIBER
 from airtally.sources import catalog
 from airtally.sources.spec import TableSpec
+from airtally.sources.table import Table
 from airtally.sources.warehouse import Warehouse
 from airtally.streaming.runner import start
 
@@ -45,14 +49,14 @@ def follow_status(snapshots: DataFrame, target: Warehouse, every: str | None = N
 
 
 def follow_recharge_features(
-    stage: DataFrame, target: Warehouse, cutoff: date, every: str | None = None
+    stage: DataFrame, target: Warehouse, cutoff: date, every: str | None = None, source: Table | None = None
 ) -> StreamingQuery:
     """Keep the 28 recharge features of the week ending on `cutoff` current. Each week is a stream of its own."""
     keys = target.scope.keys
     aged = recharge.tallies(filter_lookback(stage, cutoff), keys).selectExpr(
         "*", f"DATE '{cutoff}' AS fin", f"datediff(DATE '{cutoff}', domingo) AS age"
     )
-    return _upsert_changes(recharge.summarize(aged, keys), target, live_recharge_features(cutoff), every)
+    return _upsert_changes(recharge.summarize(aged, keys), target, live_recharge_features(cutoff), every, source)
 
 
 def live_recharge_features(cutoff: date) -> TableSpec:
@@ -60,7 +64,9 @@ def live_recharge_features(cutoff: date) -> TableSpec:
     return replace(LIVE_RECHARGE_FEATURES, name=f"{LIVE_RECHARGE_FEATURES.name}_{cutoff:%Y%m%d}")
 
 
-def follow_pack_features(stage: DataFrame, target: Warehouse, every: str | None = None) -> StreamingQuery:
+def follow_pack_features(
+    stage: DataFrame, target: Warehouse, every: str | None = None, source: Table | None = None
+) -> StreamingQuery:
     """Keep the 13 pack features of every week current.
 
     The batch job aggregates twice, by type and then by subscriber, which a stream that emits updates cannot do. But
@@ -78,8 +84,26 @@ def follow_pack_features(stage: DataFrame, target: Warehouse, every: str | None
         "pack_avg_monto": "try_divide(sum(cents), count_if(marker = 'cents')) / 100",
     }
     features = packs.summarize(stack([rows, markers]), keys, packs.all_features() | means)
-    return _upsert_changes(features, target, LIVE_PACK_FEATURES, every)
+    return _upsert_changes(features, target, LIVE_PACK_FEATURES, every, source)
+
+
+def _upsert_changes(
+    aggregate: DataFrame, target: Warehouse, spec: TableSpec, every: str | None, source: Table | None = None
+) -> StreamingQuery:
+    seen = target.table(TableSpec(f"{spec.name}_input_files", "path STRING, modified BIGINT", key=("path",)))
+
+    def write_batch(changes: DataFrame, batch_id: int) -> None:
+        if source is not None:
+            _require_only_new_files(source, seen)
+        target.keyed_table(spec).upsert(changes, batch_id)
+
+    return start(aggregate, write_batch, target, spec.name, every)
 
 
-def _upsert_changes(aggregate: DataFrame, target: Warehouse, spec: TableSpec, every: str | None) -> StreamingQuery:
-    return start(aggregate, target.keyed_table(spec).upsert, target, spec.name, every)
+def _require_only_new_files(source: Table, seen: Table) -> None:
+    """Raise ValueError if a file that `seen` lists has changed or left `source`, and add the new files to the list."""
+    listing = source.spark.read.format("binaryFile").load(source.path, recursiveFileLookup=True)
+    present = listing.selectExpr("path", "unix_millis(modificationTime) AS modified")
+    if gone := seen.read_or_empty().subtract(present).first():
+        raise ValueError(f"{gone.path} was replaced after it had been counted; start the stream in a new output folder")
+    seen.append_new(present)

@@ -1,11 +1,12 @@
 """Tables that follow the stream of top-ups: daily staging, lapses and bursts.
 
-Top-ups must arrive in the order of their `load_date`. A batch rewrites only the stored rows that its new events
-change; earlier events are never aggregated again.
+Top-ups must arrive in the order of their `load_date`. A batch reads only the parts of a table that its new events
+touch and rewrites only the rows that they change; earlier events are never aggregated again.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,24 +19,34 @@ from airtally.operators.joins import stack
 from airtally.operators.staging import tag_weeks
 from airtally.operators.timeline import merge_sessions
 from airtally.periods import LAPSE_DAYS, Period
+from airtally.runtime import materialize, side_by_side
 from airtally.scopes import NUMBER, SUBSCRIBER
 from airtally.sources import catalog
-from airtally.sources.keyed_table import WITHDRAWN, replacing
+from airtally.sources.keyed_table import WITHDRAWN, parts_of, replacing, week_part
 from airtally.sources.spec import TableSpec
 from airtally.sources.warehouse import Warehouse
 from airtally.streaming.ledger import EventLedger
 from airtally.streaming.runner import start
 
-LIVE_STAGING = TableSpec("live_recharge_staging", catalog.RECHARGE_STAGING.schema, key=(*SUBSCRIBER, "day_key"))
+BURST_GAP = timedelta(minutes=10)
+BURST_SIZE = 3
+
+LIVE_STAGING = TableSpec(
+    "live_recharge_staging", catalog.RECHARGE_STAGING.schema, key=(*SUBSCRIBER, "day_key"), part=week_part("day_key")
+)
 LAPSES = TableSpec(
-    "lapse_alerts", "msisdn STRING, last_recharge DATE, lapsed_on DATE, back_on DATE", key=(NUMBER, "last_recharge")
+    "lapse_alerts",
+    "msisdn STRING, last_recharge DATE, lapsed_on DATE, back_on DATE",
+    key=(NUMBER, "last_recharge"),
+    part=f"pmod(xxhash64({NUMBER}), 32)",
 )
+# A session lies in the part of its week. The few that a top-up of another week could reach have a part of their own.
+_BETWEEN_WEEKS = -1_000_000
+_WEEKS_REACHED = [week_part(f"{end} {interval(BURST_GAP)}") for end in ("first_ts -", "last_ts +")]
+_SESSION_PART = f"if({' = '.join(_WEEKS_REACHED)}, {week_part('first_ts')}, {_BETWEEN_WEEKS})"
 _SESSION = "msisdn STRING, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, recharges BIGINT"
-SESSIONS = TableSpec("topup_sessions", f"{_SESSION}, cents DOUBLE", key=(NUMBER, "first_ts"))
-BURSTS = TableSpec("topup_bursts", f"{_SESSION}, amount DOUBLE", key=SESSIONS.key)
-
-BURST_GAP = timedelta(minutes=10)
-BURST_SIZE = 3
+SESSIONS = TableSpec("topup_sessions", f"{_SESSION}, cents DOUBLE", key=(NUMBER, "first_ts"), part=_SESSION_PART)
+BURSTS = TableSpec("topup_bursts", f"{_SESSION}, amount DOUBLE", key=SESSIONS.key, part=week_part("first_ts"))
 
 
 def follow_staging(topups: DataFrame, target: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -48,8 +59,8 @@ def follow_staging(topups: DataFrame, target: Warehouse, every: str | None = Non
 
     def apply(events: DataFrame, batch_id: int) -> None:
         recharges = events.where(IS_PAYMENT).selectExpr(*key, "1L AS cantidad", "amount AS monto", "true AS changed")
-        days = recharges.select("day_key").distinct()
-        stored = table.read(before=batch_id, narrow=lambda rows: rows.join(F.broadcast(days), "day_key", "left_semi"))
+        days, weeks = F.broadcast(recharges.select("day_key").distinct()), parts_of(recharges, table.spec.part)
+        stored = table.read(before=batch_id, parts=weeks, narrow=lambda rows: rows.join(days, "day_key", "left_semi"))
         totals = (
             stack([recharges, stored])
             .groupBy(*key)
@@ -81,7 +92,9 @@ def follow_lapses(topups: DataFrame, target: Warehouse, observed: Period, every:
 
     def apply(events: DataFrame, batch_id: int) -> None:
         days = events.where(f"{IS_PAYMENT} AND {observed.covers('day_key')}").select(NUMBER, "day_key")
-        table.upsert(_split_stretches(table.read(before=batch_id), days), batch_id)
+        numbers, buckets = days.select(NUMBER).distinct(), parts_of(days, LAPSES.part)
+        stored = table.read(before=batch_id, parts=buckets, narrow=lambda rows: rows.join(numbers, NUMBER, "left_semi"))
+        table.upsert(_split_stretches(stored, days), batch_id)
 
     return _follow_new_events(topups, [NUMBER, "day_key", "amount"], apply, target, LAPSES.name, every)
 
@@ -125,12 +138,16 @@ def follow_bursts(topups: DataFrame, target: Warehouse, every: str | None = None
         )
         # A session only ever grows, so if an old version of it is within reach, all newer ones are.
         within_reach = F.expr(f"{NUMBER} = number AND last_ts >= since AND first_ts <= until")
-        touched = sessions.read(before=batch_id, narrow=lambda rows: rows.join(reach, within_reach, "left_semi"))
+        touched = sessions.read(
+            before=batch_id,
+            parts={_BETWEEN_WEEKS, *parts_of(new, week_part("event_ts"))},
+            narrow=lambda rows: rows.join(reach, within_reach, "left_semi"),
+        )
         singles = new.selectExpr(NUMBER, "event_ts AS first_ts", "event_ts AS last_ts", "1L AS recharges", "cents")
         merged = merge_sessions(stack([singles, touched]), [NUMBER], BURST_GAP, ["recharges", "cents"])
-        sessions.upsert(replacing(touched, merged), batch_id)
-        changed = sessions.changes(batch_id).where(f"recharges >= {BURST_SIZE}")
-        bursts.upsert(changed.selectExpr("*", "cents / 100 AS amount"), batch_id)
+        changes = materialize(replacing(touched, merged))
+        large = changes.where(f"recharges >= {BURST_SIZE}").selectExpr("*", "cents / 100 AS amount")
+        side_by_side(target.spark, partial(sessions.upsert, changes, batch_id), partial(bursts.upsert, large, batch_id))
 
     return _follow_new_events(topups, [NUMBER, "event_ts", "amount"], apply, target, BURSTS.name, every)
 

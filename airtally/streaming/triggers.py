@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.operators.events import HAS_NUMBER, HAS_TIME, IS_TIMED_PAYMENT
-from airtally.operators.joins import stack
+from airtally.operators.joins import SALTS, stack
 from airtally.runtime import side_by_side
 from airtally.scopes import NUMBER
 from airtally.sources.catalog import MONEY
 from airtally.sources.feeds import LOW_BALANCE_FEED, TOPUP_FEED
-from airtally.sources.keyed_table import replacing
+from airtally.sources.keyed_table import parts_of, replacing, week_part
 from airtally.sources.spec import TableSpec
 from airtally.sources.warehouse import Warehouse
 from airtally.streaming.ledger import EventLedger
@@ -23,6 +23,7 @@ TRIGGERS = TableSpec(
     "unanswered_alerts",
     f"alert_id BIGINT, msisdn STRING, alert_ts TIMESTAMP_NTZ, balance {MONEY}, deadline TIMESTAMP_NTZ",
     key=("alert_id",),
+    part=week_part("alert_ts"),
 )
 
 
@@ -53,7 +54,12 @@ def follow_unanswered_alerts(
         earliest_alert = candidates.agg(F.min("alert_ts")).scalar()
         recent_topups = ledgers[TOPUP_FEED].through(batch_id).where(F.col("event_ts") >= earliest_alert)
         raised = _join_answers(candidates, recent_topups, "left_anti")
-        answered = _join_answers(table.read(before=batch_id), new_topups, "left_semi")
+        reached = week_part("event_ts"), week_part("event_ts - INTERVAL 24 HOURS")
+        answered = table.read(
+            before=batch_id,
+            parts=parts_of(new_topups.where(IS_TIMED_PAYMENT), *reached),
+            narrow=lambda stored: _join_answers(stored, new_topups, "left_semi"),
+        )
         table.upsert(replacing(answered, raised), batch_id)
 
     both = stack([LOW_BALANCE_FEED.to_common(alerts), TOPUP_FEED.to_common(topups)])
@@ -65,6 +71,7 @@ def _join_answers(triggers: DataFrame, topups: DataFrame, how: str) -> DataFrame
 
     Those 24 hours are the rest of the alert's calendar day and the start of the next. So only the last top-up of that
     day and the first of the next can decide, and an alert meets at most two rows however busy its number is.
+    A busy number's alerts of one day are spread over salts, and those two rows are repeated for just the salts in use.
     """
     deciding = (
         topups.where(IS_TIMED_PAYMENT)
@@ -72,8 +79,10 @@ def _join_answers(triggers: DataFrame, topups: DataFrame, how: str) -> DataFrame
         .agg(F.expr("max(event_ts) AS last_ts"), F.expr("min(event_ts) AS first_ts"))
         .selectExpr("number", "stack(2, day, last_ts, day - 1, first_ts) AS (alert_day, topup_ts)")
     )
-    answers = f"{NUMBER} = number AND CAST(alert_ts AS DATE) = alert_day AND topup_ts BETWEEN alert_ts AND deadline"
-    return triggers.join(deciding, F.expr(answers), how)
+    place = {"number": NUMBER, "alert_day": "CAST(alert_ts AS DATE)", "salt": f"pmod(xxhash64(alert_id), {SALTS})"}
+    places = triggers.selectExpr(*[f"{value} AS {name}" for name, value in place.items()]).distinct()
+    answers = [*[f"{value} = {name}" for name, value in place.items()], "topup_ts BETWEEN alert_ts AND deadline"]
+    return triggers.join(deciding.join(places, ["number", "alert_day"]), F.expr(" AND ".join(answers)), how)
 
 
 def due_triggers(target: Warehouse, as_of: datetime) -> DataFrame:

@@ -146,8 +146,8 @@ def test_a_running_ingest_takes_csv_files_as_they_land_and_quarantines_bad_lines
             query.processAllAvailable()
     finally:
         query.stop()
-    ingest.follow_feed_lines(stream_deliveries(spark, str(inbox)), target).awaitTermination()
-    assert_rows(ingest.ingested_events(target), "topup 7 1 A - 5 - - 2024-05-22")
+    resumed = streams.stream_feed_ingest(spark, str(tmp_path), inbox=str(inbox), output_dir=target.root)
+    assert_rows(resumed, "topup 7 1 A - 5 - - 2024-05-22")
     assert_rows(target.read(ingest.QUARANTINE), "topup.csv 2024-05-21 7,1,A,,N/A, amount 0")
 
 
@@ -165,3 +165,52 @@ def test_a_stream_takes_a_table_that_is_one_file_and_does_not_count_it_again(spa
     expected = run_sql(awkward_dir, sql.statement("stream_pack_features"))
     for _ in range(2):
         assert_same_rows(streams.stream_pack_features(spark, awkward_dir, output_dir=target.root), expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "spec", "row"),
+    [
+        ("stream_recharge_features", catalog.RECHARGE_STAGE, "1 A 2024-04-14 2 2024-04-09 1 5"),
+        ("stream_pack_features", catalog.PACK_STAGE, "1 A 2024-04-14 2024-04-09 DATA 1 5"),
+    ],
+)
+def test_a_rewritten_week_stops_a_feature_stream_before_it_counts_twice(spark, source, target, name, spec, row):
+    week, run = date(2024, 4, 14), partial(STREAMS[name], spark, source.root, output_dir=target.root)
+    kept = aggregates.LIVE_PACK_FEATURES if spec is catalog.PACK_STAGE else aggregates.live_recharge_features(week)
+    source.table(spec).replace_slice(frame(spark, spec.schema, row), week)
+    before = rows_of(run())
+    source.table(spec).replace_slice(frame(spark, spec.schema, row), week)
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="was replaced after it had been counted"):
+            run()
+    assert len(before) == 1 and rows_of(target.keyed_table(kept).read()) == before
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_recharge_staging", "stream_lapse_alerts", "stream_topup_bursts", "stream_unanswered_low_balance"]
+)
+def test_a_small_batch_neither_reads_nor_rewrites_untouched_parts(spark, landing, source, target, name):
+    topups, alerts = landing(catalog.TOPUPS), landing(catalog.LOW_BALANCE)
+
+    def run_batch(event_id, number, day):
+        topups.drop(f"{event_id} 1 {number} {day} 5 {day}T10:00 {day}")
+        alerts.drop(f"{event_id} 1 {number} {day} 0 {day}T11:00 {day}")
+        STREAMS[name](spark, source.root, output_dir=target.root)
+        return set(Path(target.root).glob("*.versions/part=*/*/*.parquet"))
+
+    old_files = run_batch(1, "A", "2024-01-10")
+    # Destroyed on purpose, so that reading one of them would fail the next batch.
+    for file in old_files:
+        file.write_bytes(b"not Parquet")
+    new_files = run_batch(2, "B", "2024-04-10") - old_files
+    assert old_files and new_files
+    assert {file.parents[1] for file in old_files}.isdisjoint(file.parents[1] for file in new_files)
+
+
+def test_a_burst_that_runs_into_the_next_week_stays_one_burst(landing, target):
+    topups = landing(catalog.TOPUPS)
+    batches = (["04-07T23:30", "04-07T23:38", "04-07T23:46"], ["04-08T00:04", "04-08T00:12"], ["04-07T23:55"])
+    for day, times in enumerate(batches, start=10):
+        topups.drop("\n".join(f"{day}{n} 1 A - 5 2024-{time} 2024-04-{day}" for n, time in enumerate(times)))
+        recharges.follow_bursts(topups.stream, target).awaitTermination()
+    assert_rows(target.keyed_table(recharges.BURSTS).read(), "A 2024-04-07T23:30 2024-04-08T00:12 6 30")

@@ -69,8 +69,9 @@ def test_append_new_adds_each_key_once(spark, target):
     assert_rows(table.read(), "1 10\n- 20\n2 30")
 
 
-def test_keyed_table_behaves_like_a_dictionary_through_compactions(spark, target):
-    table = replace(target.keyed_table(KEYED), max_folders=3)
+@pytest.mark.parametrize(("part", "parts"), [(None, 1), ("zeroifnull(market) % 3", 3)])
+def test_keyed_table_behaves_like_a_dictionary_through_compactions(spark, target, part, parts):
+    table = replace(target.keyed_table(replace(KEYED, part=part)), max_folders=3)
     generator, expected, keys = random.Random(3), {}, [None, *range(6)]
     for version in range(8):
         old, new = ([(key, version) for key in generator.sample(keys, count)] for count in (2, 3))
@@ -79,7 +80,17 @@ def test_keyed_table_behaves_like_a_dictionary_through_compactions(spark, target
         table.upsert(replacing(frame(spark, KEYED.schema, old), frame(spark, KEYED.schema, new)))
         assert sorted(rows_of(table.read()), key=str) == sorted(expected.items(), key=str)
         assert dict(rows_of(table.read(before=version))) == before
-    assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) <= 3
+    assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) <= 3 * parts
+
+
+def test_compaction_leaves_the_other_parts_alone(spark, target):
+    table = replace(target.keyed_table(replace(KEYED, part="market")), max_folders=2)
+    table.upsert(frame(spark, KEYED.schema, "1 10\n2 20"))
+    quiet_files = table.read(parts=[1]).inputFiles()
+    for n in range(21, 24):
+        table.upsert(frame(spark, KEYED.schema, f"2 {n}"))
+    assert table.read(parts=[1]).inputFiles() == quiet_files
+    assert_rows(table.read(parts=[2, 3]), "2 23")
 
 
 def test_a_stopped_upsert_is_invisible_and_can_be_repeated(spark, target):
