@@ -56,7 +56,14 @@ def first_run_to_see(load_date: Column | str) -> Column:
     return week_end(days_before(load_date, 1))
 
 
+def file_name_of(snapshot_day: Column | str) -> Column:
+    """The name of a day's subscriber file."""
+    return F.concat(F.lit("prepaid_"), format_day_key(snapshot_day), F.lit(".csv"))
+
+
 def load_day_keys(run_date: Column | str, lag_days: Column | int | None = None) -> Column:
-    """For a daily run, a struct with the key of the snapshot to load and of the one to drop from staging."""
+    """For a daily run, a struct with the key and file name of the snapshot to load and of the one to drop."""
     day = days_before(run_date, F.coalesce(F.lit(lag_days), F.lit(SNAPSHOT_LAG_DAYS)))
-    return F.struct(format_day_key(day).alias("load_key"), format_day_key(days_before(day, 1)).alias("drop_key"))
+    days = {"load": day, "drop": days_before(day, 1)}
+    keys = [format_day_key(day).alias(f"{action}_key") for action, day in days.items()]
+    return F.struct(*keys, *[file_name_of(day).alias(f"{action}_file") for action, day in days.items()])

@@ -1,19 +1,18 @@
 """The control tables through which jobs tell each other what has been started and what is finished.
 
-Parquet has no transaction across tables. A job therefore writes its token last, and readers trust only the weeks
-and months that have one.
+Parquet has no transaction across tables. A job therefore withdraws a week's token first and writes it last, and readers
+trust only the weeks and months that have one.
 """
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.dates import format_day_key
-from airtally.operators.weeks import dates_frame, filter_token, week_calendar
-from airtally.runtime import side_by_side
+from airtally.operators.weeks import WEEKLY_TOKEN, dates_frame, filter_token, week_calendar
+from airtally.runtime import materialize
 from airtally.sources.catalog import CALENDAR, TOKENS
 from airtally.sources.spec import TableSpec
 from airtally.sources.warehouse import Warehouse
@@ -23,9 +22,17 @@ MAX_CALENDAR_WEEKS = 10_000
 
 
 def adopt_control_tables(source: Warehouse, target: Warehouse, specs: Sequence[TableSpec] = (TOKENS, CALENDAR)) -> None:
-    """Give `target` its own copy of the control rows in `source`. Rows that it already has stay as they are."""
-    found = [spec for spec in specs if source.table(spec).exists()]
-    side_by_side(target.spark, *[partial(target.table(spec).append_new, source.read(spec)) for spec in found])
+    """Give `target` its own copy of the control rows in `source`. Rows that it already has stay as they are.
+
+    Once a week is in its calendar, only its own runs can give that week a token. So a withdrawn token stays withdrawn.
+    """
+    for spec in (TOKENS, CALENDAR):
+        if spec in specs and source.table(spec).exists():
+            rows = source.read(spec)
+            if spec is TOKENS and target.table(CALENDAR).exists():
+                own = target.read(CALENDAR).select(F.lit(WEEKLY_TOKEN), format_day_key("fin")).toDF(*TOKENS.key)
+                rows = rows.join(own, list(TOKENS.key), "left_anti")
+            target.table(spec).append_new(rows)
 
 
 def refresh_calendar(target: Warehouse, cutoffs: Sequence[date]) -> DataFrame:
@@ -50,6 +57,14 @@ def append_token(target: Warehouse, token: str, days: Sequence[date]) -> None:
     target.table(TOKENS).append_new(runs.withColumn("token", F.lit(token)))
 
 
+def withdraw_token(target: Warehouse, token: str, days: Sequence[date]) -> None:
+    """Take the runs for `days` off the record, because their tables are about to change."""
+    table = target.table(TOKENS)
+    recorded, withdrawn = table.read_slices([token]), F.col("process_key").isin([f"{day:%Y%m%d}" for day in days])
+    if not recorded.where(withdrawn).isEmpty():
+        table.replace_slice(materialize(recorded.where(~withdrawn | F.col("process_key").isNull())), token)
+
+
 def has_token(target: Warehouse, token: str, day: date) -> bool:
     """Whether the run for `day` is on record as finished."""
     tokens = filter_token(target.table(TOKENS).read_or_empty(), token)

@@ -27,9 +27,9 @@ from airtally.sources.warehouse import Warehouse
 def run_daily_load(
     folder: str, target: Warehouse, load_date: date, context: AuditContext, earlier: Warehouse | None = None
 ) -> LoadReport:
-    """Load the three files in `folder` as the delivery of `load_date`. A missing file is reported and adds no rows."""
+    """Load the three files in `folder` as the delivery of `load_date`. A missing file is audited as empty."""
     found = find_delivery(target.spark, folder, load_date)
-    load_files(found, target, context, earlier)
+    load_files(found, [load_date], target, context, earlier)
     loaded = tuple(file.feed.file_name for file in found)
     report = LoadReport(loaded, missing=tuple(feed.file_name for feed in FEEDS if feed.file_name not in loaded))
     report.log_missing(folder)
@@ -39,23 +39,31 @@ def run_daily_load(
 def run_catch_up(inbox: str, target: Warehouse, context: AuditContext, earlier: Warehouse | None = None) -> list[date]:
     """Load all deliveries waiting in `inbox` in one pass, as if day by day, and return their dates."""
     found = find_backlog(target.spark, inbox)
-    load_files(found, target, context, earlier)
-    return sorted({file.load_date for file in found})
+    load_dates = sorted({file.load_date for file in found})
+    load_files(found, load_dates, target, context, earlier)
+    return load_dates
 
 
 def load_files(
-    found: Sequence[FeedFile], target: Warehouse, context: AuditContext, earlier: Warehouse | None = None
+    found: Sequence[FeedFile],
+    load_dates: Sequence[date],
+    target: Warehouse,
+    context: AuditContext,
+    earlier: Warehouse | None = None,
 ) -> None:
-    """Stage the files found, load their feeds and quarantine their rejected lines, then audit them."""
+    """Stage the files found, load their feeds and quarantine their rejected lines, then audit every feed and date.
+
+    A feed without a file keeps what it has under that date, and its audit record counts nothing.
+    """
     with step("stage"):
         staged = refresh_event_stage(target, found)
-    if not found:
-        return
-    with step("load"):
-        loads = [partial(load_feed, staged, target, feed, days, earlier) for feed, days in _load_dates(found).items()]
-        side_by_side(target.spark, *loads, partial(quarantine_feed_lines, staged, target, found))
-    with step("audit"):
-        load_audit(target, _count_lines(staged, target, found), context)
+    if found:
+        with step("load"):
+            loads = [partial(load_feed, staged, target, *delivered, earlier) for delivered in by_feed(found).items()]
+            side_by_side(target.spark, *loads, partial(quarantine_feed_lines, staged, target, found))
+    if load_dates:
+        with step("audit"):
+            load_audit(target, _count_lines(staged, target, found, load_dates), context)
 
 
 def refresh_event_stage(target: Warehouse, found: Sequence[FeedFile]) -> DataFrame:
@@ -98,17 +106,22 @@ def loaded_events(target: Warehouse, load_dates: Sequence[date]) -> DataFrame:
     return catalog.FEED_EVENTS.conform(stack(feeds))
 
 
-def _load_dates(found: Sequence[FeedFile]) -> dict[Feed, list[date]]:
-    by_feed = {}
+def by_feed(found: Sequence[FeedFile]) -> dict[Feed, list[date]]:
+    """The load dates on which each feed has a file."""
+    load_dates = {}
     for file in found:
-        by_feed.setdefault(file.feed, []).append(file.load_date)
-    return by_feed
+        load_dates.setdefault(file.feed, []).append(file.load_date)
+    return load_dates
 
 
-def _count_lines(staged: DataFrame, target: Warehouse, found: Sequence[FeedFile]) -> DataFrame:
+def _count_lines(
+    staged: DataFrame, target: Warehouse, found: Sequence[FeedFile], load_dates: Sequence[date]
+) -> DataFrame:
     loaded = stack(
-        target.table(feed.table).read_slices(days).select(F.lit(feed.file_name).alias("file_name"), "load_date")
-        for feed, days in _load_dates(found).items()
+        target.table(feed.table)
+        .read_slices(by_feed(found).get(feed, []))
+        .select(F.lit(feed.file_name).alias("file_name"), "load_date")
+        for feed in FEEDS
     )
-    listed = ", ".join(f"('{file.feed.file_name}', DATE '{file.load_date}')" for file in found)
-    return line_counts(staged, FILE_COLUMNS, loaded, files=target.spark.sql(f"VALUES {listed}").toDF(*FILE_COLUMNS))
+    expected = ", ".join(f"('{feed.file_name}', DATE '{day}')" for feed in FEEDS for day in load_dates)
+    return line_counts(staged, FILE_COLUMNS, loaded, files=target.spark.sql(f"VALUES {expected}").toDF(*FILE_COLUMNS))

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.audit import AuditContext
-from airtally.functions.dates import SNAPSHOT_LAG_DAYS
+from airtally.functions.dates import SNAPSHOT_LAG_DAYS, file_name_of
 from airtally.operators.weeks import dates_frame
 from airtally.plans.audit import LoadReport, line_counts, load_audit
 from airtally.runtime import side_by_side, step
 from airtally.scopes import SINGLE_MARKET
 from airtally.sources import catalog
 from airtally.sources.delimited import IS_VALID, rejected_lines
-from airtally.sources.feeds import file_name_of, parse_snapshot_lines, snapshot_file_name
+from airtally.sources.feeds import parse_snapshot_lines, snapshot_file_name
 from airtally.sources.inbox import find_snapshot_files, scan_dated_files
 from airtally.sources.warehouse import Warehouse
 

@@ -61,7 +61,8 @@ def run_weeks(source: Warehouse, target: Warehouse, cutoffs: Sequence[date]) ->
     """Build the weeks that end on `cutoffs` from the loaded data in `source`.
 
     Several weeks share their scans, and each comes out as it would alone. Population, recharges and packs do not
-    depend on each other and are built at the same time. A week gets its token only when all three are stored.
+    depend on each other and are built at the same time. A week loses its token before the first write and gets it
+    only when all three are stored.
 
     Raises:
         ValueError: A cutoff is no Sunday. Nothing has been written.
@@ -73,6 +74,7 @@ def run_weeks(source: Warehouse, target: Warehouse, cutoffs: Sequence[date]) ->
 
 def _run_pass(source: Warehouse, target: Warehouse, cutoffs: Sequence[date]) -> None:
     with step("calendar"):
+        control.withdraw_token(target, WEEKLY_TOKEN, cutoffs)
         calendar = control.refresh_calendar(target, cutoffs)
 
     @step("population")

@@ -9,6 +9,7 @@ CUTOFF = date(2024, 4, 14)
 WEEKLY_RUN_DATE = date(2024, 4, 15)
 WINDOW_START = date(2024, 3, 17)
 MONTHLY_RUN_DATE = date(2024, 5, 3)
+MONTH_TURN_DATE = date(2024, 6, 3)
 SNAPSHOT_RUN_DATE = date(2024, 5, 24)
 SNAPSHOT_DAY = date(2024, 5, 22)
 DELIVERY_DATE = date(2024, 5, 21)
@@ -19,6 +20,6 @@ OBSERVED = Period(date(2023, 11, 6), date(2024, 5, 19))
 SNAPSHOT_WEEKS = Period(date(2023, 11, 12), date(2024, 5, 19))
 # The Sundays with twelve observed weeks before them and four after.
 HISTORY_WEEKS = Period(date(2024, 1, 28), date(2024, 4, 21))
-# The four newest Sundays whose outcome is complete at the cutoff.
-LABELLED_WEEKS = Period(date(2024, 2, 25), WINDOW_START)
 BACKTEST_WEEKS = (date(2024, 3, 24), date(2024, 4, 7), date(2024, 4, 21))
+# The weeks that the archived files cover.
+DELIVERED_WEEKS = (date(2024, 5, 26), date(2024, 6, 2))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.operators import feed_features, history, packs, recharge
 from airtally.operators.training_table import labelled_features
 from airtally.periods import Period
-from airtally.queries.defaults import CUTOFF, HISTORY_WEEKS, LABELLED_WEEKS
+from airtally.queries.defaults import CUTOFF, HISTORY_WEEKS
 from airtally.queries.folders import output, read, read_all
 from airtally.reports import feature_checks
 from airtally.scopes import BY_MARKET, SINGLE_MARKET, SUBSCRIBER
@@ -17,7 +17,7 @@ from airtally.sources.spec import TableSpec
 
 
 def weekly_training_table(
-    spark: SparkSession, data_dir: str, *, weeks: Period = LABELLED_WEEKS, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, weeks: Period = HISTORY_WEEKS, output_dir: str | None = None
 ) -> DataFrame:
     """Store the active subscribers of past weeks with all 41 weekly features and their four-week outcome."""
     snapshots, topups, purchases = read_all(spark, data_dir, SNAPSHOTS, TOPUPS, PACK_PURCHASES)
@@ -85,6 +85,13 @@ def feature_drift(spark: SparkSession, data_dir: str, *, weeks: Period = HISTORY
     return feature_checks.feature_drift(weekly, history.HISTORY_FEATURES, weeks.first)
 
 
+def feature_predictive_power(spark: SparkSession, data_dir: str, *, weeks: Period = HISTORY_WEEKS) -> DataFrame:
+    """Measure how well each numeric feature of `weekly_training_table` alone foretells four idle weeks."""
+    rows = labelled_features(*read_all(spark, data_dir, SNAPSHOTS, TOPUPS, PACK_PURCHASES), weeks, BY_MARKET)
+    features = feature_checks.numeric_features(rows.drop("next_count", "next_amount"))
+    return feature_checks.predictive_power(rows, features)
+
+
 def _recharge_features(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
     stage, calendar = read_all(spark, data_dir, catalog.RECHARGE_STAGE, catalog.CALENDAR)
     return recharge.recharge_features(stage, calendar, [cutoff], SUBSCRIBER)

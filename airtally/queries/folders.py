@@ -3,11 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtally.operators.weeks import filter_cutoff
 from airtally.runtime import scratch_folder
 from airtally.scopes import Scope
 from airtally.sources.catalog import EVENT_TABLES, FEED_LINES, SNAPSHOT_LINES
+from airtally.sources.feeds import snapshot_file_name
 from airtally.sources.inbox import delivery_folder, restore_deliveries, restore_snapshot_files
 from airtally.sources.spec import TableSpec
 from airtally.sources.warehouse import Warehouse
@@ -34,15 +36,21 @@ def output(spark: SparkSession, output_dir: str | None = None, scope: Scope | No
     return warehouse.for_scope(scope) if scope else warehouse
 
 
-def archived_snapshots(spark: SparkSession, data_dir: str) -> str:
-    """Restore the archived subscriber files, and return the folder that holds them."""
-    inbox = scratch_folder(spark)
-    restore_snapshot_files(read(spark, data_dir, SNAPSHOT_LINES), inbox)
+def archived_snapshots(spark: SparkSession, data_dir: str, *days: date) -> str:
+    """Restore the archived subscriber files of `days`, by default all files, and return the folder that holds them."""
+    inbox, lines = scratch_folder(spark), read(spark, data_dir, SNAPSHOT_LINES)
+    wanted = F.col("file_name").isin([snapshot_file_name(day) for day in days])
+    restore_snapshot_files(lines.where(wanted) if days else lines, inbox)
     return inbox
 
 
-def archived_deliveries(spark: SparkSession, data_dir: str, load_date: date | None = None) -> str:
-    """Restore all archived event deliveries or that of one day, and return the folder that holds them."""
+def archived_deliveries(spark: SparkSession, data_dir: str, *load_dates: date) -> str:
+    """Restore the archived event deliveries of `load_dates`, by default all, and return the inbox that holds them."""
     inbox, lines = scratch_folder(spark), read(spark, data_dir, FEED_LINES)
-    restore_deliveries(filter_cutoff(lines, "load_date", load_date) if load_date else lines, inbox)
-    return delivery_folder(inbox, load_date) if load_date else inbox
+    restore_deliveries(filter_cutoff(lines, "load_date", *load_dates) if load_dates else lines, inbox)
+    return inbox
+
+
+def archived_delivery(spark: SparkSession, data_dir: str, load_date: date) -> str:
+    """Restore one day's archived event files, and return the folder that holds them."""
+    return delivery_folder(archived_deliveries(spark, data_dir, load_date), load_date)

@@ -1,8 +1,8 @@
 """The daily loads, the checks on deliveries, and the jobs that maintain loaded tables.
 
 A load reads the CSV files in its `inbox`. Without one it loads the files archived in `data_dir` as `snapshot_lines`
-or `feed_lines`, which it first restores to a scratch folder. A daily load warns about a missing file and goes on;
-with `require_files` it fails once it has loaded the others.
+or `feed_lines`, and first restores those that it needs to a scratch folder. A daily load warns about a missing file
+and goes on; with `require_files` it fails once it has loaded the others.
 """
 
 from datetime import date, timedelta
@@ -16,7 +16,15 @@ from airtally.operators.joins import stack
 from airtally.operators.subscribers import status_history
 from airtally.plans import audit, event_loads, maintenance, snapshot_loads
 from airtally.queries.defaults import ARCHIVE_AUDIT, CUTOFF, DELIVERY_DATE, SNAPSHOT_RUN_DATE
-from airtally.queries.folders import archived_deliveries, archived_snapshots, output, read, read_all, read_event_tables
+from airtally.queries.folders import (
+    archived_deliveries,
+    archived_delivery,
+    archived_snapshots,
+    output,
+    read,
+    read_all,
+    read_event_tables,
+)
 from airtally.reports import deliveries, subscriber_checks
 from airtally.scopes import BY_MARKET
 from airtally.sources import catalog
@@ -37,12 +45,12 @@ def daily_snapshot_job(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Stage, load and audit the subscriber file dated `lag_days` before `run_date`, and return the loaded day."""
-    target = output(spark, output_dir)
-    inbox = inbox or archived_snapshots(spark, data_dir)
+    target, day = output(spark, output_dir), run_date - timedelta(lag_days)
+    inbox = inbox or archived_snapshots(spark, data_dir, day)
     report = snapshot_loads.run_daily_load(inbox, target, run_date, context or AuditContext(), lag_days)
     if require_files:
         report.require_all()
-    return target.table(catalog.SNAPSHOTS).read_slices([run_date - timedelta(lag_days)])
+    return target.table(catalog.SNAPSHOTS).read_slices([day])
 
 
 def snapshot_backfill(
@@ -71,7 +79,7 @@ def daily_events_job(
 ) -> DataFrame:
     """Stage, load and audit one day's three event files, skipping events loaded before, and return what was loaded."""
     source, target = Warehouse(spark, data_dir), output(spark, output_dir)
-    folder = inbox or archived_deliveries(spark, data_dir, load_date)
+    folder = inbox or archived_delivery(spark, data_dir, load_date)
     report = event_loads.run_daily_load(folder, target, load_date, context or AuditContext(), earlier=source)
     if require_files:
         report.require_all()
@@ -135,6 +143,12 @@ def snapshot_coverage_check(spark: SparkSession, data_dir: str, *, max_drop_perc
     return subscriber_checks.snapshot_coverage(read(spark, data_dir, catalog.SNAPSHOTS), max_drop_percent)
 
 
+def daily_snapshot_coverage(spark: SparkSession, data_dir: str, *, max_drop_percent: int = 10) -> DataFrame:
+    """Check a subscriber file that is due every day like `snapshot_coverage_check`, days without any file included."""
+    snapshots = read(spark, data_dir, catalog.DAILY_SNAPSHOTS)
+    return subscriber_checks.snapshot_coverage(snapshots, max_drop_percent, due_daily=True)
+
+
 def number_spelling_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List padded and prefixed spellings of numbers, which split one line's activity over several subscribers."""
     return subscriber_checks.number_spellings(read_all(spark, data_dir, *catalog.EVENT_TABLES, catalog.SNAPSHOTS))

@@ -1,23 +1,3 @@
--- Each market's subscribers on each snapshot day and on the snapshot day before.
-WITH listed AS (
-    SELECT snapshot_date, lnofbsn_id, msisdn, count(DISTINCT is_active) = 2 AS disputed
-    FROM prepaid_snapshots
-    WHERE msisdn IS NOT NULL
-    GROUP BY ALL
-),
-cells AS (
-    SELECT snapshot_date, unnest((SELECT list(DISTINCT lnofbsn_id) FROM listed)) AS lnofbsn_id
-    FROM (SELECT DISTINCT snapshot_date FROM listed)
-),
-counts AS (
-    SELECT c.snapshot_date, c.lnofbsn_id, count(msisdn) AS subscribers, count(*) FILTER (l.disputed) AS disputed,
-        lag(count(msisdn), 1, 0) OVER (PARTITION BY c.lnofbsn_id ORDER BY c.snapshot_date) AS subscribers_before
-    FROM cells c
-    LEFT JOIN listed l ON l.snapshot_date = c.snapshot_date AND l.lnofbsn_id IS NOT DISTINCT FROM c.lnofbsn_id
-    GROUP BY c.snapshot_date, c.lnofbsn_id
-)
-SELECT *,
-    CASE WHEN subscribers = 0 THEN 'missing' WHEN subscribers < 0.9 * subscribers_before THEN 'short' ELSE 'ok' END
-        AS status
-FROM counts
-WHERE subscribers + subscribers_before > 0
+-- The coverage of the loaded snapshots on the days that have any.
+WITH snapshots AS (SELECT * FROM prepaid_snapshots), days AS (SELECT DISTINCT snapshot_date FROM snapshots)
+SELECT * FROM ${market_coverage}

@@ -1,5 +1,5 @@
--- The subscribers active on the Sundays from 2024-02-25 to 2024-03-17, with their features and next four weeks.
-WITH weeks AS (SELECT unnest(generate_series(DATE '2024-02-25', DATE '2024-03-17', INTERVAL 7 DAY))::DATE AS fin),
+-- The subscribers active on the Sundays from 2024-01-28 to 2024-04-21, with their features and next four weeks.
+WITH weeks AS (SELECT unnest(generate_series(DATE '2024-01-28', DATE '2024-04-21', INTERVAL 7 DAY))::DATE AS fin),
 recharges AS ${counted_topups},
 stage AS ${daily_recharges},
 packs AS (SELECT *, 1 AS pack_cantidad, amount AS pack_monto FROM ${counted_packs}),

@@ -13,7 +13,7 @@ from airtally.operators import packs, recharge, staging, weeks
 from airtally.periods import BANDS, QUARTER_DAYS, Period
 from airtally.plans import event_loads, snapshot_loads
 from airtally.queries.defaults import ARCHIVE_AUDIT, CUTOFF, DELIVERY_DATE, SNAPSHOT_DAY
-from airtally.queries.folders import archived_deliveries, archived_snapshots, output, read, read_all
+from airtally.queries.folders import archived_deliveries, archived_delivery, archived_snapshots, output, read, read_all
 from airtally.scopes import SINGLE_MARKET, SUBSCRIBER
 from airtally.sources import catalog, feeds, inbox
 from airtally.sources.catalog import CALENDAR, PACK_PURCHASES, PACK_STAGE, RECHARGE_STAGE, TOPUPS
@@ -29,8 +29,9 @@ def scan_dated_files(spark: SparkSession, data_dir: str, *, day: date = SNAPSHOT
 
 
 def rotate_snapshot_stage(spark: SparkSession, data_dir: str, *, day: date = SNAPSHOT_DAY) -> DataFrame:
-    """The valid lines left in staging after all earlier files were staged and then the file of `day` rotated in."""
-    target, paths = output(spark), inbox.find_snapshot_files(spark, archived_snapshots(spark, data_dir))
+    """The valid lines left in staging after the two days before were staged and then the file of `day` rotated in."""
+    restored = archived_snapshots(spark, data_dir, *Period.ending(day, 3).days())
+    target, paths = output(spark), inbox.find_snapshot_files(spark, restored)
     snapshot_loads.stage_snapshot_files(target, {earlier: path for earlier, path in paths.items() if earlier < day})
     if day in paths:
         snapshot_loads.rotate_snapshot_stage(target, paths[day], day)
@@ -55,8 +56,9 @@ def load_market_snapshot(spark: SparkSession, data_dir: str, *, day: date = SNAP
 
 def refresh_event_stage(spark: SparkSession, data_dir: str, *, load_date: date = DELIVERY_DATE) -> DataFrame:
     """The valid lines in staging after the delivery of `load_date` has replaced that of the day before."""
-    target, deliveries = output(spark), archived_deliveries(spark, data_dir)
-    for day in (load_date - timedelta(1), load_date):
+    days = (load_date - timedelta(1), load_date)
+    target, deliveries = output(spark), archived_deliveries(spark, data_dir, *days)
+    for day in days:
         event_loads.refresh_event_stage(target, inbox.find_delivery(spark, inbox.delivery_folder(deliveries, day), day))
     return catalog.FEED_EVENTS.conform(target.read(catalog.STAGED_EVENTS).where(IS_VALID))
 
@@ -83,7 +85,7 @@ def parse_day_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_day_keys(spark: SparkSession, data_dir: str, *, lag_days: int | None = None) -> DataFrame:
-    """For each day on which top-ups were loaded, the snapshot that its run loads and the one that it drops."""
+    """For each day on which top-ups were loaded, the keys and files of the snapshots that its run loads and drops."""
     run_dates = Warehouse(spark, data_dir).read(TOPUPS, "load_date").distinct()
     return run_dates.withColumn("keys", dates.load_day_keys("load_date", lag_days)).select("load_date", "keys.*")
 
@@ -293,13 +295,12 @@ def pack_last_day(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF)
 
 
 def _snapshot_file(spark: SparkSession, data_dir: str, day: date) -> dict[date, str]:
-    paths = inbox.find_snapshot_files(spark, archived_snapshots(spark, data_dir))
-    return {day: paths[day]} if day in paths else {}
+    return inbox.find_snapshot_files(spark, archived_snapshots(spark, data_dir, day))
 
 
 def _load_feed(spark: SparkSession, data_dir: str, feed: feeds.Feed, load_date: date) -> DataFrame:
     target = output(spark)
-    found = inbox.find_delivery(spark, archived_deliveries(spark, data_dir, load_date), load_date, [feed])
+    found = inbox.find_delivery(spark, archived_delivery(spark, data_dir, load_date), load_date, [feed])
     staged = event_loads.refresh_event_stage(target, found)
     event_loads.load_feed(staged, target, feed, [load_date], Warehouse(spark, data_dir))
     return target.read(feed.table)

@@ -1,15 +1,27 @@
 """The weekly and monthly jobs, and their parts that are also run on their own."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.functions.audit import AuditContext
+from airtally.operators.joins import stack
 from airtally.operators.staging import recharge_stage
 from airtally.operators.weeks import order_by_week
 from airtally.periods import LAPSE_DAYS, Period, require_sunday, sunday_before
 from airtally.plans import control, monthly, weekly
-from airtally.queries.defaults import CUTOFF, MONTHLY_RUN_DATE, WEEKLY_RUN_DATE, WINDOW_START
-from airtally.queries.folders import output, read, read_all
+from airtally.plans.backlog import load_and_run_weeks
+from airtally.queries.defaults import (
+    CUTOFF,
+    DELIVERED_WEEKS,
+    MONTH_TURN_DATE,
+    MONTHLY_RUN_DATE,
+    WEEKLY_RUN_DATE,
+    WINDOW_START,
+)
+from airtally.queries.folders import archived_deliveries, archived_snapshots, output, read, read_all
+from airtally.runtime import step
 from airtally.scopes import BY_MARKET, SINGLE_MARKET
 from airtally.sources import catalog
 from airtally.sources.warehouse import Warehouse
@@ -42,9 +54,14 @@ def weekly_job_by_market(
     return _run_week(data_dir, output(spark, output_dir, BY_MARKET), cutoff or sunday_before(run_date))
 
 
-def weekly_catch_up(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Finish every per-market week that was started but has no token, and return the control totals of those weeks."""
-    target = output(spark, output_dir, BY_MARKET)
+def weekly_catch_up(
+    spark: SparkSession, data_dir: str, *, single_market: bool = False, output_dir: str | None = None
+) -> DataFrame:
+    """Finish every week that was started but has no token, and return the control totals of those weeks.
+
+    These are the per-market weeks, or with `single_market` those of that scope.
+    """
+    target = output(spark, output_dir, SINGLE_MARKET if single_market else BY_MARKET)
     return weekly.control_totals(target, weekly.catch_up(_with_control_tables(data_dir, target), target))
 
 
@@ -72,15 +89,60 @@ def weekly_chain_job_by_market(
     return _run_chain(data_dir, output(spark, output_dir, BY_MARKET), cutoff or sunday_before(run_date))
 
 
+def files_to_features_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoffs: Sequence[date] = DELIVERED_WEEKS,
+    snapshot_inbox: str | None = None,
+    event_inbox: str | None = None,
+    context: AuditContext | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load all waiting subscriber files and event deliveries, then run the per-market weeks on old and new rows.
+
+    Without an inbox the archived files are loaded. Returns the rows of `weekly_job_by_market` for each of the cutoffs.
+    """
+    target, weeks = output(spark, output_dir), sorted(set(map(require_sunday, cutoffs)))
+    snapshots = snapshot_inbox or archived_snapshots(spark, data_dir)
+    events = event_inbox or archived_deliveries(spark, data_dir)
+    load_and_run_weeks(Warehouse(spark, data_dir), target, snapshots, events, weeks, context or AuditContext())
+    return stack(weekly.week_overview(target.for_scope(BY_MARKET), cutoff) for cutoff in weeks)
+
+
 def monthly_close_job(
-    spark: SparkSession, data_dir: str, *, run_date: date = MONTHLY_RUN_DATE, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = MONTHLY_RUN_DATE,
+    single_market: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Close the month before `run_date`: recharge and pack totals per subscriber, then the monthly token."""
-    source, target = Warehouse(spark, data_dir), output(spark, output_dir, BY_MARKET)
+    """Close the month before `run_date`: recharge and pack totals per subscriber, then the monthly token.
+
+    This closes the per-market tables, or with `single_market` those of that scope.
+    """
+    source = Warehouse(spark, data_dir)
+    target = output(spark, output_dir, SINGLE_MARKET if single_market else BY_MARKET)
     control.adopt_control_tables(source, target, [catalog.TOKENS])
     return target.table(catalog.MONTHLY_TOTALS).read_slices([monthly.close_month(source, target, run_date)])
 
 
+def month_turn_job(
+    spark: SparkSession, data_dir: str, *, run_date: date = MONTH_TURN_DATE, output_dir: str | None = None
+) -> DataFrame:
+    """Close the single-market month before `run_date`, and note its token in the calendar row of the last full week.
+
+    Returns the month's totals per number, each with that row's `fin` and `last_monthly`.
+    """
+    target = output(spark, output_dir, SINGLE_MARKET)
+    month = monthly.close_month(_with_control_tables(data_dir, target), target, run_date)
+    with step("calendar"):
+        week = control.refresh_calendar(target, [sunday_before(run_date)])
+    totals = target.table(catalog.MONTHLY_TOTALS).read_slices([month])
+    return totals.withColumns({name: week.select(name).scalar() for name in ("fin", "last_monthly")})
+
+
 def week_calendar_refresh(
     spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, output_dir: str | None = None
 ) -> DataFrame:

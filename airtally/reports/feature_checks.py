@@ -1,4 +1,4 @@
-"""Checks on feature tables before modellers get them: distributions, drift and redundancy. All figures are exact."""
+"""Checks on feature tables before modellers get them: distributions, drift, redundancy and worth. All exact."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -140,3 +140,37 @@ def feature_correlations(table: DataFrame) -> DataFrame:
             "correlation",
         )
     )
+
+
+def predictive_power(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """How well each feature alone tells the rows with `no_recharge` from the others.
+
+    `auc` is the share of all pairs of a lapsed and another row in which the lapsed one has the lower value, ties
+    counting half, and null without such pairs. Null means no activity and ranks lowest. Values are compared to six
+    decimals, so that the order in which a mean was summed decides nothing. The pairs are counted from the rank sum of
+    the lapsed rows, which needs only the counts per value.
+    """
+    values = _long_form(rows, features, "no_recharge").groupBy("feature", "value", "no_recharge").count()
+    counts = materialize(
+        values.groupBy("feature", F.round("value", 6).alias("value")).agg(
+            F.expr("sum(count) AS rows"), F.expr("sum(if(no_recharge, count, 0)) AS lapsed")
+        )
+    )
+    every_feature = rows.sparkSession.range(1).select(F.explode(F.lit(list(features))).alias("feature"))
+    ranked = with_rows_below(counts.where("value IS NOT NULL"), ["feature"])
+    sums = {
+        "total_rows": "rows",
+        "lapsed_rows": "lapsed",
+        "null_rows": "if(value IS NULL, rows, 0)",
+        "null_lapsed_rows": "if(value IS NULL, lapsed, 0)",
+        "ranks": "lapsed * (zeroifnull(rows_below) + (rows + 1) / 2)",
+    }
+    # So far nulls and values were ranked apart; every value ranks above all nulls.
+    mean_rank = "try_divide(ranks + double(lapsed_rows - null_lapsed_rows) * null_rows, lapsed_rows)"
+    auc = f"1 - try_divide({mean_rank} - (lapsed_rows + 1) / 2, total_rows - lapsed_rows)"
+    return (
+        stack([ranked, counts.where("value IS NULL"), every_feature])
+        .groupBy("feature")
+        .agg(*[F.expr(f"zeroifnull(sum({value})) AS {name}") for name, value in sums.items()])
+        .selectExpr("* EXCEPT (ranks)", f"{auc} AS auc")
+    )

@@ -13,36 +13,57 @@ from airtally.runtime import materialize
 from airtally.scopes import MARKET, NUMBER, SUBSCRIBER
 
 
-def snapshot_coverage(snapshots: DataFrame, max_drop_percent: int) -> DataFrame:
-    """Each market's subscribers on each snapshot day, against the snapshot day before.
+def snapshot_coverage(snapshots: DataFrame, max_drop_percent: int, due_daily: bool = False) -> DataFrame:
+    """Each market's subscribers on every snapshot day from its first on, against its last healthy day.
 
     A file that was cut off loads without an error, and the weekly population then quietly falls back on older days.
-    `status` is `missing` on the first day that lacks a market, `short` if the market lost more than `max_drop_percent`
-    of its subscribers, else `ok`. `disputed` counts subscribers who are listed as both active and inactive.
+    `status` is `missing` without subscribers, `short` with more than `max_drop_percent` fewer than on the market's
+    last `ok` day (`subscribers_before`), else `ok`. So every day of an outage is flagged, however long it lasts.
+    `disputed` counts subscribers who are listed as both active and inactive. If the file is `due_daily`, calendar
+    days on which no market has a row count as snapshot days too.
     """
     counts = materialize(
-        snapshots.where(HAS_NUMBER)
-        .groupBy("snapshot_date", *SUBSCRIBER)
-        .agg(F.expr("any(is_active) AND any(NOT is_active) AS disputed"))
+        snapshots.groupBy("snapshot_date", *SUBSCRIBER)
+        .agg(F.expr(f"{HAS_NUMBER} AND any(is_active) AND any(NOT is_active) AS disputed"))
         .groupBy("snapshot_date", MARKET)
-        .agg(F.expr("count(*) AS subscribers"), F.expr("count_if(disputed) AS disputed"))
+        .agg(F.expr(f"count({NUMBER}) AS subscribers"), F.expr("count_if(disputed) AS disputed"))
     )
-    successions = counts.agg(F.expr("sort_array(collect_set(snapshot_date)) AS days")).selectExpr(
-        "inline(transform(days, (day, at) -> struct(day AS snapshot_date, get(days, at + 1) AS next_day)))"
-    )
-    carried = counts.join(successions.where("next_day IS NOT NULL"), "snapshot_date").selectExpr(
-        "next_day AS snapshot_date", MARKET, "subscribers AS subscribers_before"
+    days = "sequence(min(snapshot_date), max(snapshot_date))" if due_daily else "collect_set(snapshot_date)"
+    due = (
+        counts.groupBy(MARKET)
+        .agg(F.min("snapshot_date").alias("first_day"))
+        .withColumn("days", counts.selectExpr(days).scalar())
+        .selectExpr(MARKET, "explode(filter(days, day -> day >= first_day)) AS snapshot_date")
     )
+    # Whether a day is healthy depends on which earlier days were, so each market's days are folded in order.
     status = f"""CASE
-        WHEN subscribers = 0 THEN 'missing'
-        WHEN 100 * (subscribers_before - subscribers) > {max_drop_percent} * subscribers_before THEN 'short'
+        WHEN day.subscribers = 0 THEN 'missing'
+        WHEN 100 * (so_far.healthy - day.subscribers) > {max_drop_percent} * so_far.healthy THEN 'short'
         ELSE 'ok'
     END"""
+    verdicts = f"""aggregate(
+        days,
+        struct(0L AS healthy, CAST(array() AS ARRAY<STRUCT<before: BIGINT, status: STRING>>) AS verdicts),
+        (so_far, day) -> struct(
+            if({status} = 'ok', day.subscribers, so_far.healthy) AS healthy,
+            array_append(so_far.verdicts, struct(so_far.healthy AS before, {status} AS status)) AS verdicts
+        )
+    ).verdicts"""
     return (
-        stack([counts, carried])
+        stack([counts, due])
         .groupBy("snapshot_date", MARKET)
-        .agg(*[total(name).alias(name) for name in ("subscribers", "subscribers_before", "disputed")])
-        .selectExpr("*", f"{status} AS status")
+        .agg(total("subscribers").alias("subscribers"), total("disputed").alias("disputed"))
+        .groupBy(MARKET)
+        .agg(F.expr("sort_array(collect_list(struct(snapshot_date, subscribers, disputed))) AS days"))
+        .selectExpr(MARKET, f"inline(arrays_zip(days, {verdicts})) AS (day, verdict)")
+        .selectExpr(
+            "day.snapshot_date",
+            MARKET,
+            "day.subscribers",
+            "verdict.before AS subscribers_before",
+            "day.disputed",
+            "verdict.status",
+        )
     )
 
 

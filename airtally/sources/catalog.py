@@ -46,6 +46,8 @@ SNAPSHOTS = TableSpec(
     f"{_SUBSCRIBER}, segment STRING, balance {MONEY}, is_active BOOLEAN, snapshot_date DATE",
     ("snapshot_date", MARKET),
 )
+# The subscriber file of another billing system, loaded every day without any check.
+DAILY_SNAPSHOTS = TableSpec("daily_snapshots", SNAPSHOTS.schema, SNAPSHOTS.partition_by)
 
 # Archives of delivered files, one row per line.
 
@@ -65,7 +67,7 @@ PACK_STAGE = TableSpec(
 
 # Control tables: a row per finished run and per started week.
 
-TOKENS = TableSpec("run_tokens", "token STRING, process_key STRING", key=("token", "process_key"))
+TOKENS = TableSpec("run_tokens", "token STRING, process_key STRING", ("token",), key=("token", "process_key"))
 CALENDAR = TableSpec(
     "run_calendar", "week_start DATE, fin DATE, last_monthly DATE, status STRING", ("fin",), key=("fin",)
 )
@@ -89,7 +91,8 @@ LOAD_AUDIT = TableSpec(
     "load_audit",
     "file_name STRING, load_date DATE, run_id STRING, skipped_lines BIGINT, data_lines BIGINT, "
     "malformed_lines BIGINT, rejected_lines BIGINT, loaded_rows BIGINT, run_stamp STRING, message STRING",
-    key=("file_name", "load_date", "run_id"),
+    # A run that is tried again after a missing file has come records that file once more.
+    key=("file_name", "load_date", "run_id", "data_lines"),
 )
 
 # Written by the weekly and monthly jobs.

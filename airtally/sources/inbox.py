@@ -1,7 +1,8 @@
 """Finding and reading delivered files.
 
 A delivered file may be one CSV file or, as parallel exporters write them, a folder of parts under the file's name.
-Either way many tasks read it at once, since a record never spans lines.
+Either way many tasks read it at once, since a record never spans lines. Only a line feed ends a line; a carriage return
+is dropped just before one and is data anywhere else.
 """
 
 import re
@@ -10,7 +11,7 @@ from contextlib import suppress
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.dates import DAY_KEY_FORMAT
@@ -39,7 +40,7 @@ def scan_dated_files(spark: SparkSession, paths: Mapping[date, str]) -> DataFram
     """The lines of files found by `find_snapshot_files`, as `snapshot_date` and `line_text`."""
     day_key = F.regexp_extract("_metadata.file_path", rf"/{SNAPSHOT_FILE_NAME}(?:/[^/]+)?\z", 1)
     day = F.lit(min(paths)) if len(paths) == 1 else F.to_date(day_key, DAY_KEY_FORMAT)
-    return spark.read.text(list(paths.values())).select(day.alias("snapshot_date"), F.col("value").alias("line_text"))
+    return spark.read.text(list(paths.values()), lineSep="\n").select(day.alias("snapshot_date"), _line_text())
 
 
 def delivery_folder(inbox: str, load_date: date) -> str:
@@ -68,12 +69,13 @@ def scan_feed_files(spark: SparkSession, found: Sequence[FeedFile]) -> DataFrame
     scans = [lines.empty(spark)]
     for feed in FEEDS:
         if own := [file for file in found if file.feed == feed]:
+            reader = spark.read.option("lineSep", "\n")
             if len(own) == 1:
-                text = spark.read.text(own[0].path).withColumn("load_date", F.lit(own[0].load_date))
+                text = reader.text(own[0].path).withColumn("load_date", F.lit(own[0].load_date))
             else:
-                inbox = own[0].path.rsplit("/", 2)[0]
-                text = spark.read.option("basePath", inbox).text([file.path for file in own])
-            scans.append(lines.conform(text.withColumns({"file_name": F.lit(feed.file_name), "line_text": text.value})))
+                text = reader.option("basePath", own[0].path.rsplit("/", 2)[0]).text([file.path for file in own])
+            named = text.select("load_date", F.lit(feed.file_name).alias("file_name"), _line_text())
+            scans.append(lines.conform(named))
     return stack(scans)
 
 
@@ -83,11 +85,11 @@ def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
     `line_id` is the offset of the block of its file that a line was read from; within a block lines keep their order.
     """
     dated_file = f"/{_DELIVERY_FOLDER_NAME}/([^/]+)"
-    lines = spark.readStream.text(inbox, recursiveFileLookup=True).select(
+    lines = spark.readStream.text(inbox, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_block_start").alias("line_id"),
         F.regexp_extract("_metadata.file_path", dated_file, 1).try_cast("date").alias("load_date"),
         F.regexp_extract("_metadata.file_path", dated_file, 2).alias("file_name"),
-        F.col("value").alias("line_text"),
+        _line_text(),
     )
     return lines.where("load_date IS NOT NULL")
 
@@ -105,6 +107,10 @@ def restore_deliveries(lines: DataFrame, inbox: str) -> None:
         _use_plain_file_names(lines.sparkSession, folder)
 
 
+def _line_text() -> Column:
+    return F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text")
+
+
 def _use_plain_file_names(spark: SparkSession, folder: str) -> None:
     """Rename the `file_name=x` folders just written to `x`, where that is an ordinary file name."""
     for name in files.children(spark, folder):

@@ -127,3 +127,4 @@ def write_awkward_data(folder, seed=7):
     tokens = [("ABTMEN", key) for key in ("20240331", "20240331", "20241301", "2025011", " 20250101", "n/a", None)]
     tokens += [("abtmen", "20250101"), ("ABTSEM", "20240407"), ("ABTSEM ", "20240303"), ("ABTSEM", "20240414 ")]
     write_input(folder, catalog.TOKENS, tokens)
+    write_input(folder, catalog.DAILY_SNAPSHOTS, make.snapshots(700))

@@ -6,9 +6,11 @@ import pytest
 
 from airtally.functions.audit import AuditContext
 from airtally.plans import event_loads, snapshot_loads, weekly
+from airtally.queries import folders
+from airtally.queries.weekly import files_to_features_job
 from airtally.runtime import StepFailed
 from airtally.scopes import BY_MARKET, SINGLE_MARKET
-from airtally.sources import catalog
+from airtally.sources import catalog, files
 from airtally.sources.feeds import ADJUSTMENT_FEED, SNAPSHOT_LAYOUT
 from tests.support import assert_rows, fail, rows_of, write_input
 
@@ -83,12 +85,39 @@ def test_a_snapshot_is_audited_only_after_both_loads(inbox, target, monkeypatch)
     assert [table.count() for table in tables] == [1, 1, 1]
 
 
-def test_a_file_without_any_line_is_audited_too(inbox, target):
+def test_a_file_without_any_line_and_a_feed_without_a_file_are_audited_too(inbox, target):
     deliver(inbox / "prepaid_20240522.csv")
     deliver(inbox / "topup.csv")
     snapshot_loads.run_daily_load(str(inbox), target, MAY_24, RUN)
     event_loads.run_daily_load(str(inbox), target, MAY_24, RUN)
-    assert_rows(target.read(catalog.LOAD_AUDIT, *AUDIT_COUNTS), "prepaid_20240522.csv 0 0 0 0 0\ntopup.csv 0 0 0 0 0")
+    names = ("prepaid_20240522.csv", "topup.csv", "adjustment.csv", "low_balance.csv")
+    assert_rows(target.read(catalog.LOAD_AUDIT, *AUDIT_COUNTS), "\n".join(f"{name} 0 0 0 0 0" for name in names))
+
+
+def test_an_empty_delivery_is_audited_and_so_is_a_file_that_a_second_try_finds(inbox, target):
+    event_loads.run_daily_load(str(inbox), target, MAY_21, RUN)
+    deliver(inbox / "topup.csv", event(1))
+    event_loads.run_daily_load(str(inbox), target, MAY_21, RUN)
+    records = target.read(catalog.LOAD_AUDIT, "file_name", "loaded_rows")
+    assert_rows(records, "topup.csv 0\nadjustment.csv 0\nlow_balance.csv 0\ntopup.csv 1")
+
+
+def test_a_carriage_return_inside_a_field_is_data(inbox, target):
+    deliver(inbox / "prepaid_20240522.csv", "1,7,MA\rSS,1,true", line_end="\r\n")
+    deliver(inbox / "adjustment.csv", event(1) + ',"two\rlines"')
+    snapshot_loads.run_daily_load(str(inbox), target, MAY_24, RUN)
+    event_loads.run_daily_load(str(inbox), target, MAY_24, RUN)
+    assert rows_of(target.read(catalog.SNAPSHOTS, "segment", "is_active")) == [("MA\rSS", True)]
+    assert rows_of(target.read(catalog.ADJUSTMENTS, "reason")) == [("two\rlines",)]
+
+
+def test_only_the_files_of_the_days_asked_for_are_restored(spark, awkward_dir):
+    def restored(folder):
+        return [name for name in files.children(spark, folder) if name[0] not in "._"]
+
+    assert restored(folders.archived_snapshots(spark, awkward_dir, MAY_22)) == ["prepaid_20240522.csv"]
+    deliveries = folders.archived_deliveries(spark, awkward_dir, MAY_21, MAY_23)
+    assert restored(deliveries) == ["load_date=2024-05-21", "load_date=2024-05-23"]
 
 
 def test_a_rerun_gives_the_same_events_and_a_stale_file_adds_none(inbox, target):
@@ -150,3 +179,25 @@ def test_the_weekly_job_runs_on_what_the_daily_loads_wrote(inbox, target):
     weekly.run_weeks(target, markets, [cutoff])
     overview = weekly.week_overview(markets, cutoff).select("lnofbsn_id", "msisdn", "in_population", "monto_lu")
     assert_rows(overview, "1 555 true 7.5\n- 556 true -")
+
+
+def test_files_become_features_on_top_of_the_stored_rows_and_only_after_both_loads(
+    spark, inbox, source, target, monkeypatch
+):
+    for spec in catalog.EVENT_TABLES:
+        write_input(source.root, spec, "")
+    write_input(source.root, catalog.TOPUPS, "1 1 555 2024-05-20 1 - 2024-05-20\n9 1 555 2024-05-20 900 - 2024-05-21")
+    write_input(source.root, catalog.SNAPSHOTS, "1 old - - true 2024-05-19\n1 replaced - - true 2024-05-22")
+    deliver(inbox / "prepaid_20240522.csv", "1,555,MASS,1,true")
+    deliver(inbox / "load_date=2024-05-21" / "topup.csv", event(1, "70"), event(2, "20"), event(2, "30"), event(2, ""))
+    places = {"snapshot_inbox": str(inbox), "event_inbox": str(inbox), "output_dir": target.root}
+    markets = target.for_scope(BY_MARKET)
+
+    with monkeypatch.context() as patch, pytest.raises(StepFailed, match="events"):
+        patch.setattr(event_loads, "load_feed", fail)
+        files_to_features_job(spark, source.root, cutoffs=[date(2024, 5, 26)], **places)
+    assert not markets.table(catalog.CALENDAR).exists()
+    for _ in range(2):
+        week = files_to_features_job(spark, source.root, cutoffs=[date(2024, 5, 26)], **places)
+        assert_rows(week.select("msisdn", "in_population", "cantidad", "monto"), "555 true 2 31\nold true - -")
+    assert_rows(markets.read(catalog.TOKENS), "ABTSEM 20240526")

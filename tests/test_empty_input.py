@@ -7,11 +7,12 @@ from airtally.sources import catalog
 from tests.support import write_input
 
 INPUTS = (*catalog.EVENT_TABLES, catalog.SNAPSHOTS, catalog.SNAPSHOT_LINES, catalog.FEED_LINES)
-INPUTS += (catalog.RECHARGE_STAGE, catalog.PACK_STAGE, catalog.TOKENS, catalog.CALENDAR)
+INPUTS += (catalog.RECHARGE_STAGE, catalog.PACK_STAGE, catalog.DAILY_SNAPSHOTS, catalog.TOKENS, catalog.CALENDAR)
 ROWS_WITHOUT_DATA = {
     "week_calendar_refresh": 1,
     "staging_quality_check": 13,
     "feature_profile": 39,
+    "feature_predictive_power": 39,
     "feature_correlations": 351,
 }
 

@@ -43,7 +43,14 @@ def test_month_keys(spark):
 def test_load_day_keys_default_to_a_lag_of_two_days(spark):
     runs = frame(spark, "day DATE, lag INT", "2024-03-02 -\n2024-03-02 0\n2024-01-03 5")
     keys = runs.select(dates.load_day_keys("day", F.col("lag")).alias("keys")).select("keys.*")
-    assert_rows(keys, "20240229 20240228\n20240302 20240301\n20231229 20231228")
+    assert_rows(
+        keys,
+        """
+        20240229 20240228 prepaid_20240229.csv prepaid_20240228.csv
+        20240302 20240301 prepaid_20240302.csv prepaid_20240301.csv
+        20231229 20231228 prepaid_20231229.csv prepaid_20231228.csv
+        """,
+    )
 
 
 def test_periods():

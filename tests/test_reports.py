@@ -1,11 +1,15 @@
 """Cases that are worked out by hand. The reports' general results are compared with SQL elsewhere."""
 
+import math
 from datetime import date
 
+from airtally.models.idle_drift import forecast_states
+from airtally.operators.training_table import labelled_features
 from airtally.periods import Period
-from airtally.reports import feature_checks, money_trail, retention, revenue, subscriber_checks
-from airtally.sources.catalog import ADJUSTMENTS, PACK_PURCHASES, SNAPSHOTS, TOPUPS
-from tests.support import assert_rows, frame
+from airtally.reports import deliveries, feature_checks, money_trail, retention, revenue, subscriber_checks
+from airtally.scopes import BY_MARKET
+from airtally.sources.catalog import ADJUSTMENTS, FEED_LINES, LOW_BALANCE, PACK_PURCHASES, SNAPSHOTS, TOPUPS
+from tests.support import assert_rows, frame, rows_of
 
 HUGE = "9999999999999999.99"
 
@@ -60,3 +64,127 @@ def test_a_feature_that_differs_only_by_rounding_has_no_correlation(spark):
     rows = [(0.1 + 0.2, 1.0, None), (0.3, 2.0, 1.0), (0.3, 3.0, 5.0)]
     correlations = feature_checks.feature_correlations(frame(spark, "a DOUBLE, b DOUBLE, c DOUBLE", rows))
     assert_rows(correlations, "a b 3 -\na c 2 -\nb c 2 1")
+
+
+def events(spark, *rows, spec=TOPUPS):
+    """Numbered events, each written as its columns from the market to the amount, with nulls after those."""
+    nulls = "- -" if spec is ADJUSTMENTS else "-"
+    return frame(spark, spec.schema, "\n".join(f"{n} {row} {nulls} 2024-05-20" for n, row in enumerate(rows)))
+
+
+def test_every_day_of_a_long_outage_and_of_a_long_cut_off_is_flagged(spark):
+    sizes = {1: [100, 10, 10, 10, 95, 0, 90], 2: [5, 0, 0, 0, 5, 0, 5], 3: [0, 0, 0, 0, 7, 0, 0]}
+    rows = [
+        (market, str(number), None, None, True, date(2024, 4, day))
+        for market, by_day in sizes.items()
+        for day, size in enumerate(by_day, start=1)
+        for number in range(size)
+    ]
+    coverage = subscriber_checks.snapshot_coverage(frame(spark, SNAPSHOTS.schema, rows), 10, due_daily=True)
+    verdicts = rows_of(coverage, "lnofbsn_id", "snapshot_date", "status", "subscribers_before")
+    days = [[f"{status}/{before}" for own, _, status, before in verdicts if own == market] for market in sizes]
+    assert list(map(" ".join, days)) == [
+        "ok/0 short/100 short/100 short/100 ok/100 missing/95 ok/95",
+        "ok/0 missing/5 missing/5 missing/5 ok/5 missing/5 ok/5",
+        "ok/0 missing/7 missing/7",
+    ]
+
+
+def test_a_subscriber_joins_leaves_and_returns_and_a_silent_one_stays(spark):
+    rows = ["A - - true 2024-03-01", "A - - false 2024-04-10", "A - - true 2024-04-28", "B - - true 2024-04-14"]
+    snapshots = frame(spark, SNAPSHOTS.schema, "\n".join(f"1 {row}" for row in rows))
+    flow = retention.population_flow(snapshots, Period(date(2024, 4, 7), date(2024, 4, 28)))
+    assert_rows(flow, "1 2024-04-07 1 1 0 0\n1 2024-04-14 1 1 0 1\n1 2024-04-21 1 0 0 0\n1 2024-04-28 2 0 1 0")
+
+
+def test_a_cohort_is_followed_through_its_idle_weeks(spark):
+    rows = ["1 A 2024-04-01 5", "1 B 2024-04-07 2", "1 A 2024-04-15 3", "1 A 2024-04-16 1", "1 C 2024-04-08 9"]
+    topups = events(spark, *rows)
+    assert_rows(
+        retention.cohort_retention(topups, Period(date(2024, 4, 1), date(2024, 4, 21))),
+        """
+        1 2024-04-07 0 2 2 7 1
+        1 2024-04-07 1 2 0 0 0
+        1 2024-04-07 2 2 1 4 0.5
+        1 2024-04-14 0 1 1 9 1
+        1 2024-04-14 1 1 0 0 0
+        """,
+    )
+
+
+def test_rechargers_drift_by_the_observed_chances(spark):
+    # Of two subscribers one recharged again a week later. No move out of one idle week has been seen yet.
+    topups = events(spark, "1 A 2024-04-01 5", "1 B 2024-04-02 5", "1 A 2024-04-09 5")
+    forecast = forecast_states(topups, Period(date(2024, 4, 1), date(2024, 4, 14)), weeks_ahead=2)
+    assert forecast.count() == 15
+    assert_rows(forecast.where("subscribers > 0"), "1 0 0 1\n1 0 1 1\n1 1 0 0.5\n1 1 1 1.5\n1 2 0 0.25\n1 2 1 1.75")
+
+
+def test_drift_is_zero_for_the_same_values_and_large_when_all_move_to_the_top_decile(spark):
+    values = {7: range(10), 14: range(10), 21: [99] * 10}
+    rows = [(date(2024, 4, day), value) for day, week in values.items() for value in week]
+    usual, top, emptied = 1.5 / 15, 10.5 / 15, 0.5 / 15
+    psi = (top - usual) * math.log(top / usual) + 9 * (emptied - usual) * math.log(emptied / usual)
+    drift = feature_checks.feature_drift(frame(spark, "domingo DATE, x INT", rows), ["x"], date(2024, 4, 7))
+    assert_rows(drift, f"x 2024-04-14 10 0\nx 2024-04-21 10 {psi}")
+
+
+def test_a_recharge_takes_the_segment_of_its_own_day(spark):
+    snapshots = frame(spark, SNAPSHOTS.schema, "1 A MASS - true 2024-04-02\n1 A GOLD - true 2024-04-05")
+    topups = events(spark, "1 A 2024-04-01 1", "1 A 2024-04-02 2", "1 A 2024-04-04 4", "1 A 2024-04-05 8")
+    assert_rows(
+        revenue.segment_revenue(topups, snapshots),
+        "1 2024-04-07 false - 1 1 1\n1 2024-04-07 true MASS 2 6 1\n1 2024-04-07 true GOLD 1 8 1",
+    )
+
+
+def test_a_number_in_two_markets_counts_once_in_the_overall_figures(spark):
+    dashboard = revenue.market_dashboard(
+        events(spark, "1 A 2024-04-01 4", "1 A 2024-04-02 2", "2 A 2024-04-03 9", "2 B 2024-04-03 -1"),
+        events(spark, "2 B 2024-04-07 DATA 3", spec=PACK_PURCHASES),
+        events(spark, "1 A 2024-04-04 5", "1 C 2024-04-04 -7", spec=ADJUSTMENTS),
+        events(spark, "2 A 2024-04-05 0", spec=LOW_BALANCE),
+    )
+    assert_rows(
+        dashboard,
+        "2024-04-07 false 1 2 6 3 1 0 0 -2 0\n2024-04-07 false 2 1 9 9 1 1 3 0 1\n2024-04-07 true - 3 15 5 1 1 3 -2 1",
+    )
+
+
+def test_a_file_is_stale_if_the_last_one_that_came_has_all_its_lines(spark):
+    files = {1: "ab", 3: "baa", 4: "ac", 5: "b"}
+    lines = [(0, date(2024, 5, day), "topup.csv", line) for day, text in files.items() for line in text]
+    report = deliveries.stale_deliveries(frame(spark, FEED_LINES.schema, lines))
+    assert_rows(
+        report.where("file_name = 'topup.csv'").drop("file_name"),
+        """
+        2024-05-01 2 0 fresh
+        2024-05-02 0 0 missing
+        2024-05-03 3 3 stale
+        2024-05-04 2 1 fresh
+        2024-05-05 1 0 fresh
+        """,
+    )
+
+
+def test_training_rows_have_the_weeks_features_and_the_28_days_after_it(spark):
+    snapshots = frame(spark, SNAPSHOTS.schema, "1 A - - true 2024-04-07\n1 B - - true 2024-04-14")
+    topups = events(spark, "1 A 2024-04-07 5", "1 A 2024-05-06 7", "1 not-listed 2024-04-07 1")
+    packs = events(spark, "1 B 2024-04-08 data 2", spec=PACK_PURCHASES)
+    rows = labelled_features(snapshots, topups, packs, Period(date(2024, 4, 7), date(2024, 4, 14)), BY_MARKET)
+    assert_rows(
+        rows.select("domingo", "msisdn", "monto", "ultima", "pack_monto_data", "next_amount", "no_recharge"),
+        "2024-04-07 A 5 2024-04-07 - 0 true\n2024-04-14 A - 2024-04-07 - 7 false\n2024-04-14 B - - 2 0 true",
+    )
+
+
+def test_rarer_spellings_point_to_the_most_frequent_one(spark):
+    tables = [frame(spark, "msisdn STRING", list(zip(numbers))) for numbers in (["07", "+7", "8", "x7"], ["07", "7 "])]
+    assert rows_of(subscriber_checks.number_spellings(tables)) == [("+7", 1, "07", 2), ("7 ", 1, "07", 2)]
+
+
+def test_predictive_power_ranks_nulls_lowest_and_counts_ties_half(spark):
+    rows = "- 1 - true\n0.3 1 - true\n- 1 - false\n0.30000000001 1 - false\n5 1 - false"
+    table = frame(spark, "x DOUBLE, constant INT, unused INT, no_recharge BOOLEAN", rows)
+    power = feature_checks.predictive_power(table, ["x", "constant", "unused"])
+    assert_rows(power, f"x 5 2 2 1 {(2.5 + 1.5) / 6}\nconstant 5 2 0 0 0.5\nunused 5 2 5 2 0.5")

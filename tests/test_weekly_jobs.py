@@ -77,6 +77,29 @@ def test_a_failed_week_has_no_token_and_catch_up_finishes_only_that_week(loaded,
     assert weekly.catch_up(loaded, markets) == []
 
 
+def test_a_failed_rerun_leaves_no_token_even_if_the_source_lists_one(spark, loaded, target, monkeypatch):
+    write_input(loaded.root, catalog.TOKENS, "ABTSEM 20240414\nABTSEM 20240414\nABTSEM 20240407\nABTSEM -\nX 20240414")
+    stored, others = target.for_scope(SINGLE_MARKET), "ABTSEM 20240407\nABTSEM -\nX 20240414"
+    with monkeypatch.context() as patch, pytest.raises(StepFailed, match="pack features"):
+        patch.setattr(weekly, "refresh_pack_features", fail)
+        queries.weekly_job(spark, loaded.root, cutoff=CUTOFF, output_dir=target.root)
+    assert_rows(stored.read(catalog.TOKENS), others)
+
+    finished = queries.weekly_catch_up(spark, loaded.root, single_market=True, output_dir=target.root)
+    assert_rows(finished, "2024-04-14 2 1 1  1 7  1 3  1")
+    assert_rows(stored.read(catalog.TOKENS), f"{others}\nABTSEM 20240414")
+
+
+def test_turning_the_month_reaches_later_single_market_weeks_only(spark, loaded, target, markets):
+    write_input(loaded.root, catalog.TOKENS, "ABTMEN 20240430")
+    for _ in range(2):
+        queries.month_turn_job(spark, loaded.root, run_date=date(2024, 6, 3), output_dir=target.root)
+    calendar = queries.week_calendar_refresh(spark, loaded.root, cutoff=date(2024, 6, 9), output_dir=target.root)
+    assert_rows(calendar, "2024-05-27 2024-06-02 2024-05-31 VA\n2024-06-03 2024-06-09 2024-05-31 VA")
+    assert_rows(target.for_scope(SINGLE_MARKET).read(catalog.TOKENS), "ABTMEN 20240430\nABTMEN 20240531")
+    assert not markets.table(catalog.TOKENS).exists()
+
+
 def test_the_chain_stops_at_the_failing_step_and_a_restart_completes_it(loaded, markets, monkeypatch):
     for step_name, function in (("week", "refresh_population"), ("trend", "refresh_trend")):
         with monkeypatch.context() as patch, pytest.raises(StepFailed) as failure:
