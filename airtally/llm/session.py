@@ -14,10 +14,12 @@ type Store = Callable[[DataFrame], DataFrame]
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Without these, every large temporary array is mapped afresh, and page faults cost as much as the arithmetic.
+# Numpy and Arrow share one heap that keeps a little in reserve. Otherwise each would hold memory of its own, and every
+# large temporary array would be mapped afresh, at a cost in page faults as high as that of the arithmetic.
 _WORKER_ALLOCATOR = {
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
     "MALLOC_MMAP_THRESHOLD_": str(32 << 20),
-    "MALLOC_TRIM_THRESHOLD_": str(64 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(48 << 20),
     "NUMPY_MADVISE_HUGEPAGE": "0",
 }
 

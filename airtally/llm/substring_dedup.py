@@ -26,7 +26,7 @@ from airtally.llm.texts import Texts, in_blocks, text_function
 _INTERVALS = "array<struct<start: long, end: long>>"
 _BUCKET_BASE = 0xAF251AF3B0F025B5
 _BYTES_PER_WORD = 5
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 
 
 def remove_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
