@@ -19,12 +19,12 @@ def whole_text(column: str = "text") -> Column:
 class Corpus:
     """Rows with `doc_id` and `text`, keyed by `id` and `version`.
 
-    `id` is the `doc_id`, or the largest long for a null. `version` tells different texts under one id apart. `texts`
+    `id` is the `doc_id`, or the largest long for a null. `version` tells different texts under one id apart. `rows`
+    has every input row, whole in the struct `row`, so that no input column can clash with a working column. `texts`
     has each key once, with its `text` and the number of `copies` of it.
     """
 
-    docs: DataFrame
-    key: list[Column]
+    rows: DataFrame
     texts: DataFrame
     n_bytes: int
 
@@ -35,22 +35,17 @@ class Corpus:
             F.count("*"), F.count_distinct("doc_id"), F.sum(F.octet_length(F.col("text").cast("string")))
         ).first()
         unique = n_rows == n_ids
-        key = [
+        rows = docs.select(
             F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
             (F.lit(0).cast("long") if unique else F.xxhash64(whole_text())).alias("version"),
-        ]
-        texts = docs.select(*key, whole_text().alias("text"), F.lit(1).alias("copies"))
-        if not unique:
-            texts = texts.groupBy(*KEY).agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-        return cls(docs, key, texts, n_bytes or 0)
-
-    def join(self, results: DataFrame, how: str = "inner") -> DataFrame:
-        """The input rows with the `results` of their key. Each is whole in the struct `row`, so no name can clash."""
-        # The struct is built after the join, so that columns which nobody asks for are not shuffled.
-        aliases = {f"input_{number}": name for number, name in enumerate(self.docs.columns)}
-        rows = self.docs.select("*", *self.key).toDF(*aliases, *KEY).join(results, KEY, how)
-        row = F.struct(*[F.col(alias).alias(name) for alias, name in aliases.items()])
-        return rows.select(row.alias("row"), *results.columns)
+            whole_text().alias("text"),
+            F.struct("*").alias("row"),
+        )
+        if unique:
+            texts = rows.select(*KEY, "text", F.lit(1).alias("copies"))
+        else:
+            texts = rows.groupBy(*KEY).agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+        return cls(rows.drop("text"), texts, n_bytes or 0)
 
 
 def with_results(rows: DataFrame, results: Column) -> DataFrame:
