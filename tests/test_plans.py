@@ -34,7 +34,8 @@ def final_plan(spark, capsys):
     def run(rows):
         rows.collect()
         rows.explain()
-        return capsys.readouterr().out.rpartition("+- == Initial Plan ==")[0]
+        # A subquery has an initial plan of its own, which is indented.
+        return capsys.readouterr().out.partition("\n+- == Initial Plan ==")[0]
 
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     yield run
@@ -117,7 +118,7 @@ def test_reports_stay_in_the_jvm_read_each_table_once_and_never_meet_in_one_task
     assert tables or "ExistingRDD" in plan
     assert len(tables) == len(set(tables))
     id_range = r"keys=\[\], functions=\[partial_min\(event_id\S*, partial_max\(event_id"
-    assert all(re.search(id_range, below) for below in re.findall("SinglePartition.*\n(.*)", plan))
+    assert all(re.search(id_range, below) for below in re.findall("- Exchange SinglePartition.*\n(.*)", plan))
 
 
 @pytest.mark.parametrize("report", [reports.recharge_trend_shift, reports.recharge_value_scores])
