@@ -17,6 +17,8 @@ from airtally.llm.corpus import whole_text
 from airtally.llm.html_lines import HEADING_TAGS, Container, Line, read_lines
 
 _MAX_LINK_SHARE = 0.8
+# How many times text counts that stands under the main heading, since comments can be longer than their article.
+_TITLED_WEIGHT = 4
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -39,13 +41,14 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The main text of one page."""
     lines = read_lines(html)
-    sizes = np.array([_own_chars(line) for line in lines], float)
+    frame = _article_frame(lines)
+    sizes = np.array([_own_chars(line, frame) for line in lines], float)
     if not sizes.any():
         return ""
     # Logarithms keep one very long paragraph from making all others look thin.
     density = smooth(np.log1p(sizes / [max(line.tags, 1) for line in lines]), sigma)
     content = (sizes > 0) & (density >= min(cluster_threshold(density), density[sizes > 0].max()))
-    selected = _widen(lines, np.flatnonzero(content).tolist())
+    selected = _widen(lines, sizes * content)
     return " ".join(lines[number].text for number in np.flatnonzero(selected & (sizes > 0)).tolist())
 
 
@@ -64,34 +67,73 @@ def cluster_threshold(values: np.ndarray) -> float:
     return ordered[explained.argmax() + 1]
 
 
-def _own_chars(line: Line) -> int:
+def _article_frame(lines: list[Line]) -> Container | None:
+    """The seeming furniture, such as a form around the page, that holds the main heading and outweighs the rest."""
+    titles = [line for line in lines if line.block == "h1"]
+    if not titles or not all(title.is_furniture for title in titles):
+        return None
+    weights = Counter()
+    for line in lines:
+        if line.frame or not line.is_furniture:
+            weights[line.frame] += len(line.text) - line.link_chars
+    return max([None, *(title.frame for title in titles)], key=lambda frame: weights[frame])
+
+
+def _own_chars(line: Line, frame: Container | None) -> int:
     """The characters that may be article text: none of the page's furniture or of a line that is only a link."""
-    if line.is_furniture:
+    if line.is_furniture and not (frame and line.frame is frame):
         return 0
     if line.link_chars > _MAX_LINK_SHARE * len(line.text):
         return int(line.block == "h1" or (line.block == "p" and line.article is not None))
     return len(line.text) - line.link_chars
 
 
-def _widen(lines: list[Line], content: list[int]) -> np.ndarray:
-    """Mark the lines of the element, or the siblings of one class, with the most content, and a heading before."""
-    holders: dict[object, set[Container]] = {}
+def _widen(lines: list[Line], content_chars: np.ndarray) -> np.ndarray:
+    """Mark the lines of the element, or the like siblings, with the most content, and what introduces and ends it."""
+    families: dict[object, set[Container]] = {}
     weights = Counter()
-    for number in content:
+    for number in np.flatnonzero(content_chars).tolist():
         line = lines[number]
         holder = line.article or _outermost_wrapper(line.container)
-        family = (holder.parent, holder.classes) if holder.classes and not line.article else holder
-        holders.setdefault(family, set()).add(holder)
-        weights[family] += _own_chars(line)
-    best = holders[max(weights, key=weights.get)]
-    first, end = min(holder.first_line for holder in best), max(holder.end_line for holder in best)
-    if first and lines[first].block not in HEADING_TAGS and lines[first - 1].block in HEADING_TAGS:
-        first -= 1
+        is_part = holder.classes or holder.tag == "section" or _is_titled(holder.parent, holder, lines)
+        family = (holder.parent, holder.tag, holder.classes) if is_part and not line.article else holder
+        families.setdefault(family, set()).add(holder)
+        weights[family] += content_chars[number]
+    regions = {family: _region(holders, lines) for family, holders in families.items()}
+    for family, (first, _) in regions.items():
+        if _is_title(lines[first]):
+            weights[family] *= _TITLED_WEIGHT
     selected = np.zeros(len(lines), bool)
-    selected[first:end] = True
+    selected[slice(*regions[max(weights, key=weights.get)])] = True
     return selected
 
 
+def _region(siblings: set[Container], lines: list[Line]) -> tuple[int, int]:
+    """The lines that `siblings` span, with the heading before them and the paragraphs that share its element."""
+    eldest = min(siblings, key=lambda holder: holder.first_line)
+    first, end, parent = eldest.first_line, max(holder.end_line for holder in siblings), eldest.parent
+    if lines[first].article is not eldest and _is_titled(parent, eldest, lines):
+        while end < parent.end_line and lines[end].container is parent:
+            end += 1
+        return parent.first_line, end
+    if first and lines[first].block not in HEADING_TAGS and lines[first - 1].block in HEADING_TAGS:
+        first -= 1
+    return first, end
+
+
+def _is_title(line: Line) -> bool:
+    """Whether a line is a main heading other than a site's linked name."""
+    return line.block == "h1" and not line.link_chars and (bool(line.frame) or not line.is_furniture)
+
+
+def _is_titled(parent: Container | None, child: Container, lines: list[Line]) -> bool:
+    """Whether `parent` is a part of the page that opens with a main heading of its own, under which `child` stands."""
+    if parent is None or parent.tag in ("", "body") or _is_title(lines[child.first_line]):
+        return False
+    opening = lines[parent.first_line]
+    return _is_title(opening) and opening.container is parent
+
+
 def _outermost_wrapper(container: Container) -> Container:
     """Climb from a container of one line, which stands for a paragraph, and through wrappers that add no line."""
     while (parent := container.parent) and parent.tag not in ("", "body"):

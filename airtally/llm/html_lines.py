@@ -12,7 +12,7 @@ BLOCK_TAGS = frozenset(
     tfoot th thead tr ul""".split()
 )
 # Blocks that lay out a page, as opposed to the paragraphs, lists and tables inside them.
-CONTAINER_TAGS = frozenset("article aside body div footer form header main nav section".split())
+CONTAINER_TAGS = frozenset("article aside body div footer form header main nav section td".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not running text.
@@ -55,7 +55,10 @@ class Container:
 
 @dataclass(slots=True)
 class Line:
-    """The text of one block, or of its part between line breaks, and the number of tags since the line before."""
+    """The text of one block, or of its part between line breaks, and the number of tags since the line before.
+
+    Furniture has a `frame` if all that marks it so is also put around whole articles: the innermost such element.
+    """
 
     text: str
     tags: int
@@ -64,6 +67,7 @@ class Line:
     is_furniture: bool
     container: Container
     article: Container | None
+    frame: Container | None
 
 
 @dataclass(slots=True)
@@ -77,6 +81,7 @@ class _Element:
     is_furniture: bool = False
     container: Container = field(default_factory=lambda: Container("", "", None, 0))
     article: Container | None = None
+    frame: Container | None = None
 
 
 def read_lines(html: str) -> list[Line]:
@@ -132,17 +137,20 @@ class _LineReader(HTMLParser):
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         parent = self._open[-1]
         furniture = tag in FURNITURE_TAGS and not (tag == "header" and parent.article)
-        hidden, is_article = tag in UNREAD_TAGS, tag == "article"
+        hidden, is_article, may_wrap = tag in UNREAD_TAGS, tag == "article", tag in ("article", "form")
         if attributes:
             names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")).lower()
             furniture |= tag not in ("html", "body", "main") and _names_furniture(names)
+            may_wrap |= tag in ("div", "section") and "sidebar" in names
             style = (attributes.get("style") or "").replace(" ", "").lower()
             hidden |= "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style
             is_article |= attributes.get("role") == "article"
         container = parent.container
         if tag in CONTAINER_TAGS:
             container = Container(tag, attributes.get("class") or "", container, len(self.lines))
-        is_block = tag in BLOCK_TAGS
+        is_block, frame = tag in BLOCK_TAGS, parent.frame
+        if furniture and is_block:
+            frame = container if may_wrap and (parent.frame or not parent.is_furniture) else None
         return _Element(
             tag,
             block=tag if is_block else parent.block,
@@ -151,6 +159,7 @@ class _LineReader(HTMLParser):
             is_furniture=parent.is_furniture or (furniture and is_block),
             container=container,
             article=container if is_article else parent.article,
+            frame=frame,
         )
 
     def _close(self, tag: str) -> None:
@@ -168,7 +177,7 @@ class _LineReader(HTMLParser):
         if self._parts and (text := " ".join("".join(self._parts).split())):
             at = self._open[-1]
             self.lines.append(
-                Line(text, self._tags, self._link_chars, at.block, at.is_furniture, at.container, at.article)
+                Line(text, self._tags, self._link_chars, at.block, at.is_furniture, at.container, at.article, at.frame)
             )
             self._tags = 0
         self._parts, self._link_chars = [], 0
