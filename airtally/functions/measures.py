@@ -1,8 +1,12 @@
 """Expressions on counts and money."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BILLION = 10**9
+
 
 def mask_measure(condition: str, value: str, default: int | None = None) -> Column:
     """The SQL expression `value` where `condition` holds, else `default`: one aggregate can then fill many columns.
@@ -31,6 +35,24 @@ def cents(amount: str) -> Column:
     return F.expr(_in_cents(amount))
 
 
+def split_money(amount: str) -> dict[str, Column]:
+    """The SQL expression `amount` as whole `billions` and the `cents` beyond them, two doubles to be summed apart.
+
+    A huge amount then cannot push the cents of a small one out of a total, and cancels exactly against its reversal.
+    Only amounts of a billion or more take the slow decimal arithmetic.
+    """
+    is_small = f"abs(double({amount})) < {_BILLION}"
+    return {
+        "billions": F.expr(f"if({is_small}, 0D, double(({amount}) DIV {_BILLION}))"),
+        "cents": F.expr(f"if({is_small}, {_in_cents(amount)}, {_in_cents(f'({amount}) % {_BILLION}')})"),
+    }
+
+
+def joined_cents(aggregate: Callable[[str], str]) -> str:
+    """SQL for a sum of money in cents, given the SQL for that `aggregate` of a column of `split_money`."""
+    return f"({aggregate('billions')} * {100 * _BILLION} + {aggregate('cents')})"
+
+
 def money_total(amount: str, where: str = "true") -> Column:
     """Aggregate: the amounts of the rows `where` a condition holds, summed to the cent; 0 without values.
 

@@ -11,19 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.labels import PACK_TYPES
-from airtally.functions.measures import cents
+from airtally.functions.measures import joined_cents, split_money
 from airtally.operators.recharge import Features
 from airtally.operators.weeks import join_week
 
 
+def total_cents(types: str = "true") -> str:
+    """The SQL aggregate for the cents spent on the `types` that a condition picks."""
+    return joined_cents(lambda part: f"sum(if({types}, {part}, NULL))")
+
+
 def week_totals() -> Features:
     """Number and amount of packs of all types, null and unlisted ones included."""
-    return {"pack_cantidad": "sum(packs)", "pack_monto": "sum(cents) / 100"}
+    return {"pack_cantidad": "sum(packs)", "pack_monto": f"{total_cents()} / 100"}
 
 
 def week_means() -> Features:
     """Mean number and amount per pack type bought, not per purchase."""
-    return {"pack_avg_cantidad": "avg(packs)", "pack_avg_monto": "avg(cents) / 100"}
+    return {"pack_avg_cantidad": "avg(packs)", "pack_avg_monto": f"try_divide({total_cents()}, count(cents)) / 100"}
 
 
 def type_pivot(types: Sequence[str] = PACK_TYPES) -> Features:
@@ -31,7 +36,7 @@ def type_pivot(types: Sequence[str] = PACK_TYPES) -> Features:
     features = {}
     for pack_type in types:
         features[f"pack_cantidad_{pack_type.lower()}"] = f"sum(if(pack_type = '{pack_type}', packs, NULL))"
-        features[f"pack_monto_{pack_type.lower()}"] = f"sum(if(pack_type = '{pack_type}', cents, NULL)) / 100"
+        features[f"pack_monto_{pack_type.lower()}"] = total_cents(f"pack_type = '{pack_type}'") + " / 100"
     return features
 
 
@@ -46,10 +51,10 @@ def all_features() -> Features:
 
 
 def pack_type_rollup(stage: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`packs`, `cents` and the last `day_key` per subscriber, week and pack type."""
+    """`packs`, the amount as `billions` and `cents`, and the last `day_key` per subscriber, week and pack type."""
     return stage.groupBy(*keys, "domingo", "pack_type").agg(
         F.expr("sum(pack_cantidad) AS packs"),
-        F.sum(cents("pack_monto")).alias("cents"),
+        *[F.sum(part).alias(name) for name, part in split_money("pack_monto").items()],
         F.expr("max(day_key) AS day_key"),
     )
 

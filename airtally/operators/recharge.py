@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.measures import cents, ticket
+from airtally.functions.measures import cents, joined_cents, split_money, ticket
 from airtally.operators.weeks import filter_lookback, join_lookback
 from airtally.periods import BANDS, Band
 from airtally.sources.catalog import WEEKDAY_SUFFIXES
@@ -23,10 +23,13 @@ type Features = dict[str, str]
 _MEASURES = ("recharges", "cents", "ticket_cents")
 # The additive columns of a tally, and what one staged row puts into each.
 _TALLY = (
-    {measure: measure for measure in _MEASURES}
+    {measure: measure for measure in (*_MEASURES, "billions")}
     | {f"{measure}_rows": f"if({measure} IS NULL, 0, 1)" for measure in _MEASURES}
-    | {f"recharges_{day}": f"if(dia = {dia}, recharges, 0)" for dia, day in enumerate(WEEKDAY_SUFFIXES, start=1)}
-    | {f"cents_{day}": f"if(dia = {dia}, cents, 0)" for dia, day in enumerate(WEEKDAY_SUFFIXES, start=1)}
+    | {
+        f"{measure}_{day}": f"if(dia = {dia}, {measure}, 0)"
+        for measure in ("recharges", "cents", "billions")
+        for dia, day in enumerate(WEEKDAY_SUFFIXES, start=1)
+    }
 )
 _CUTOFF_WEEK = "age = 0"
 
@@ -39,14 +42,22 @@ def _mean(measure: str, rows: str) -> str:
     return f"try_divide({_sum(measure, rows)}, {_sum(f'{measure}_rows', rows)})"
 
 
+def _amount(rows: str, suffix: str = "", others: str = "NULL") -> str:
+    return joined_cents(lambda part: _sum(part + suffix, rows, others)) + " / 100"
+
+
+def _mean_amount(rows: str) -> str:
+    return f"try_divide({joined_cents(lambda part: _sum(part, rows))}, {_sum('cents_rows', rows)}) / 100"
+
+
 def week_totals() -> Features:
     """Number and amount of recharges in the cutoff's own week."""
-    return {"cantidad": _sum("recharges", _CUTOFF_WEEK), "monto": f"{_sum('cents', _CUTOFF_WEEK)} / 100"}
+    return {"cantidad": _sum("recharges", _CUTOFF_WEEK), "monto": _amount(_CUTOFF_WEEK)}
 
 
 def week_means() -> Features:
     """Mean number and amount per staged row of the cutoff's own week."""
-    return {"avg_cantidad": _mean("recharges", _CUTOFF_WEEK), "avg_monto": f"{_mean('cents', _CUTOFF_WEEK)} / 100"}
+    return {"avg_cantidad": _mean("recharges", _CUTOFF_WEEK), "avg_monto": _mean_amount(_CUTOFF_WEEK)}
 
 
 def weekday_counts() -> Features:
@@ -56,7 +67,7 @@ def weekday_counts() -> Features:
 
 def weekday_amounts() -> Features:
     """Amount recharged on each day of the cutoff's week, filled like `weekday_counts`."""
-    return {f"monto_{day}": _sum(f"cents_{day}", _CUTOFF_WEEK, others="0") + " / 100" for day in WEEKDAY_SUFFIXES}
+    return {f"monto_{day}": _amount(_CUTOFF_WEEK, f"_{day}", others="0") for day in WEEKDAY_SUFFIXES}
 
 
 def last_day() -> Features:
@@ -71,7 +82,7 @@ def band_counts(bands: Sequence[Band] = BANDS) -> Features:
 
 def band_amounts(bands: Sequence[Band] = BANDS) -> Features:
     """Mean amount per staged row of each band."""
-    return {f"prep_rech_avgamt_{band.name}": f"{_mean('cents', band.covers('age'))} / 100" for band in bands}
+    return {f"prep_rech_avgamt_{band.name}": _mean_amount(band.covers("age")) for band in bands}
 
 
 def band_tickets(bands: Sequence[Band] = BANDS) -> Features:
@@ -88,7 +99,7 @@ def all_features() -> Features:
 def tallies(stage: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One tally per staged row."""
     measures = stage.withColumns(
-        {"recharges": F.col("cantidad"), "cents": cents("monto"), "ticket_cents": ticket(cents("monto"), "cantidad")}
+        {"recharges": F.col("cantidad"), **split_money("monto"), "ticket_cents": ticket(cents("monto"), "cantidad")}
     )
     return measures.selectExpr(*keys, "domingo", "day_key", *[f"{part} AS {name}" for name, part in _TALLY.items()])
 

@@ -271,7 +271,8 @@ def recharge_band_tickets(spark: SparkSession, data_dir: str, *, cutoff: date =
 
 def pack_type_rollup(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
     """The week's packs, their amount in cents and their last day, per pack type."""
-    return packs.pack_type_rollup(join_week(spark, data_dir, cutoff=cutoff), SUBSCRIBER)
+    rollup = packs.pack_type_rollup(join_week(spark, data_dir, cutoff=cutoff), SUBSCRIBER)
+    return rollup.withColumn("cents", F.expr(measures.joined_cents(lambda part: part))).drop("billions")
 
 
 def pack_week_totals(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:

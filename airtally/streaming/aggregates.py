@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.functions.measures import cents
+from airtally.functions.measures import split_money
 from airtally.operators import packs, recharge
 from airtally.operators.events import HAS_NUMBER
 from airtally.operators.joins import stack
@@ -74,14 +74,13 @@ def follow_pack_features(
     the first time that a type shows a count or an amount, and one aggregate counts the markers along with the rest.
     """
     keys = target.scope.keys
-    rows = stage.where("domingo IS NOT NULL").select(
-        *keys, "domingo", "pack_type", "day_key", F.expr("pack_cantidad AS packs"), cents("pack_monto").alias("cents")
-    )
+    dated = stage.where("domingo IS NOT NULL").withColumns(split_money("pack_monto"))
+    rows = dated.selectExpr(*keys, "domingo", "pack_type", "day_key", "pack_cantidad AS packs", "billions", "cents")
     filled = "array_compact(array(if(packs IS NULL, NULL, 'packs'), if(cents IS NULL, NULL, 'cents')))"
     markers = rows.selectExpr(*keys, "domingo", "pack_type", f"explode({filled}) AS marker").dropDuplicates()
     means = {
         "pack_avg_cantidad": "try_divide(sum(packs), count_if(marker = 'packs'))",
-        "pack_avg_monto": "try_divide(sum(cents), count_if(marker = 'cents')) / 100",
+        "pack_avg_monto": f"try_divide({packs.total_cents()}, count_if(marker = 'cents')) / 100",
     }
     features = packs.summarize(stack([rows, markers]), keys, packs.all_features() | means)
     return _upsert_changes(features, target, LIVE_PACK_FEATURES, every, source)

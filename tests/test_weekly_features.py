@@ -97,6 +97,32 @@ def test_pack_means_are_taken_over_types(spark, calendar):
     )
 
 
+@pytest.mark.parametrize("cutoffs", [[CUTOFF], [date(2024, 4, 7), CUTOFF]])
+def test_a_huge_recharge_and_its_reversal_leave_the_cents_of_others(spark, calendar, cutoffs):
+    rows = """
+        1 A 2024-04-14 1 2024-04-08 1 9999999999999999.99
+        1 A 2024-04-14 1 2024-04-08 1 0.50
+        1 A 2024-04-14 1 2024-04-08 1 -9999999999999999.74
+        1 B 2024-04-14 2 2024-04-09 1 3000000000.25
+        1 B 2024-04-14 1 2024-04-08 1 -0.75
+    """
+    features = recharge_features(frame(spark, catalog.RECHARGE_STAGE.schema, rows), calendar, cutoffs, BY_MARKET.keys)
+    assert rows_of(features, "msisdn", "monto", "avg_monto", f"monto_{catalog.WEEKDAY_SUFFIXES[0]}") == [
+        ("A", 0.75, 0.25, 0.75),
+        ("B", 2999999999.5, 1499999999.75, -0.75),
+    ]
+
+
+def test_huge_pack_amounts_cancel_across_types(spark, calendar):
+    rows = """
+        1 A 2024-04-14 2024-04-08 DATA  1 9999999999999999.99
+        1 A 2024-04-14 2024-04-08 DATA  1 0.50
+        1 A 2024-04-14 2024-04-09 VOICE 1 -9999999999999999.99
+    """
+    features = pack_features(frame(spark, catalog.PACK_STAGE.schema, rows), calendar, [CUTOFF], BY_MARKET.keys)
+    assert rows_of(features, "pack_monto", "pack_avg_monto") == [(0.5, 0.25)]
+
+
 FEATURE_TABLES = [(recharge_features, catalog.RECHARGE_STAGE), (pack_features, catalog.PACK_STAGE)]
 
 
