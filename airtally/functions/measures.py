@@ -41,10 +41,10 @@ def split_money(amount: str) -> dict[str, Column]:
     A huge amount then cannot push the cents of a small one out of a total, and cancels exactly against its reversal.
     Only amounts of a billion or more take the slow decimal arithmetic.
     """
-    is_small = f"abs(double({amount})) < {_BILLION}"
+    is_small, rest = f"abs(double({amount})) < {_BILLION}", f"({amount}) % {_BILLION}"
     return {
-        "billions": F.expr(f"if({is_small}, 0D, double(({amount}) DIV {_BILLION}))"),
-        "cents": F.expr(f"if({is_small}, {_in_cents(amount)}, {_in_cents(f'({amount}) % {_BILLION}')})"),
+        "billions": F.expr(f"if({is_small}, 0D, rint(double(({amount}) - {rest}) / {_BILLION}))"),
+        "cents": F.expr(f"if({is_small}, {_in_cents(amount)}, {_in_cents(rest)})"),
     }
 
 

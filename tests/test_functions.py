@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airtally.functions import activity, dates
 from airtally.functions.audit import AuditContext, audit_json, audit_timestamp
 from airtally.functions.labels import clean_label, pack_family
-from airtally.functions.measures import cents, mask_measure, ticket
+from airtally.functions.measures import cents, mask_measure, split_money, ticket
 from airtally.functions.times import seconds_between, time_slot
 from airtally.periods import Period, require_sunday, sunday_before
 from tests.support import assert_rows, frame, rows_of
@@ -74,6 +74,13 @@ def test_masks_and_tickets(spark):
     assert_rows(result, "2.5 5 5\n- - 0\n- - 0\n- - -")
 
 
+@pytest.mark.parametrize("kind", ["DECIMAL(18,2)", "DOUBLE"])
+def test_money_splits_into_billions_and_cents(spark, kind):
+    amounts = spark.sql(f"SELECT CAST(col1 AS {kind}) AS amount FROM VALUES (0.29), (-3000000000.25), (NULL)")
+    parts = amounts.withColumns(split_money("amount")).select("billions", "cents")
+    assert {tuple(row) for row in parts.collect()} == {(0, 29), (-3, -25), (None, None)}
+
+
 def test_cents_add_up_exactly(spark):
     amounts = frame(spark, "amount DECIMAL(18,2)", "0.10\n0.20\n1.15\n9999999999999.99\n-9999999999999.98")
     assert amounts.agg(F.sum(cents("amount"))).first()[0] == 146
