@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from airtally.operators.joins import stack
 from airtally.periods import Period
 from airtally.scopes import MARKET, NUMBER
+from airtally.sizing import fit_tasks
 
 HAS_NUMBER = "msisdn IS NOT NULL"
 HAS_DAY = "day_key IS NOT NULL"
@@ -33,7 +34,8 @@ def first_loaded(
     """The `columns` of each event's earliest-loaded row, if that row meets all SQL `conditions`.
 
     Filtering first would let a later copy stand in for an unusable row. Rows that fail therefore still take part in
-    the one shuffle. Each task sends only its first row of an event, however many copies it has.
+    the one shuffle. Each task sends only its first row of an event, however many copies it has. Both sides of the
+    shuffle sort their rows, so the number of tasks is fitted to the size of the table.
 
     Args:
         events: A loaded event table.
@@ -43,6 +45,7 @@ def first_loaded(
         order: SQL expression by which the rows of an event were loaded.
         greatest: Of rows that were loaded together, take the greatest by these columns, nulls lowest.
     """
+    events = fit_tasks(events)
     if days is not None:
         conditions = (*conditions, days.covers("day_key"))
         events = within_range_of(events, events.where(days.covers("day_key")), "event_id")
