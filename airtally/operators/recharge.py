@@ -33,6 +33,9 @@ _TALLY = (
 )
 _CUTOFF_WEEK = "age = 0"
 
+# Staged rows compress well and tallies are wide: a shuffle of them takes up to this many times the stored bytes.
+TALLY_GROWTH = 12
+
 
 def _sum(measure: str, rows: str, others: str = "NULL") -> str:
     return f"sum(if({rows}, {measure}, {others}))"

@@ -19,6 +19,7 @@ from airtally.operators.weeks import WEEKLY_TOKEN, filter_cutoff, filter_token,
 from airtally.periods import LAPSE_DAYS, QUARTER_DAYS, Period, require_sunday
 from airtally.plans import control
 from airtally.runtime import side_by_side, step
+from airtally.sizing import fit_tasks
 from airtally.sources import catalog
 from airtally.sources.warehouse import Warehouse
 
@@ -47,6 +48,7 @@ def refresh_recharge_features(
     stage: DataFrame, calendar: DataFrame, target: Warehouse, cutoffs: Sequence[date]
 ) -> None:
     """Replace the cutoffs' weeks in the recharge feature table."""
+    stage = fit_tasks(stage, recharge.TALLY_GROWTH) if len(cutoffs) > 1 else stage
     features = recharge.recharge_features(stage, calendar, cutoffs, target.scope.keys)
     target.table(catalog.RECHARGE_FEATURES).replace_slices(features, cutoffs)
 
