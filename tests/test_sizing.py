@@ -66,6 +66,7 @@ def test_settings_that_already_give_smaller_tasks_are_kept(session, tmp_path, mo
     [
         ("top_rechargers", "topups", 8),
         ("recharge_features_backfill", "recharge_stage", 1),
+        ("late_week_restatement", "topups", 8),
     ],
 )
 def test_a_job_spreads_a_large_table_over_many_tasks(session, awkward_dir, monkeypatch, name, table, parts):
