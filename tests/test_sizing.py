@@ -9,7 +9,9 @@ import pytest
 
 from airtally import sizing
 from airtally.operators.events import first_loaded
+from airtally.operators.history import recharge_outcome, weekly_panel
 from airtally.queries import sql
+from airtally.queries.defaults import HISTORY_WEEKS
 from airtally.queries.registry import QUERIES
 from tests.support import assert_same_rows, run_sql
 
@@ -67,6 +69,7 @@ def test_settings_that_already_give_smaller_tasks_are_kept(session, tmp_path, mo
         ("top_rechargers", "topups", 8),
         ("recharge_features_backfill", "recharge_stage", 1),
         ("late_week_restatement", "topups", 8),
+        ("no_recharge_backtest", "topups", 6),
     ],
 )
 def test_a_job_spreads_a_large_table_over_many_tasks(session, awkward_dir, monkeypatch, name, table, parts):
@@ -82,3 +85,11 @@ def test_a_job_spreads_a_large_table_over_many_tasks(session, awkward_dir, monke
     assert max(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info) >= 8
     if name in sql.names():
         assert_same_rows(result, run_sql(awkward_dir, sql.statement(name)))
+
+
+def test_a_panel_of_many_numbers_with_few_events_is_spread_too(session, awkward_dir, monkeypatch):
+    path = Path(awkward_dir, "prepaid_snapshots.parquet")
+    monkeypatch.setattr(sizing, "SHUFFLE_BYTES", path.stat().st_size // 16)
+    events = session.sql("SELECT 'A' AS msisdn, DATE '2024-04-01' AS day_key, day_key AS load_date, 5 AS amount")
+    panel = weekly_panel(session.read.parquet(str(path)), {"recharge": events}, HISTORY_WEEKS, recharge_outcome())
+    assert most_rows_in_a_task(panel) < panel.count() / 2
