@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.dates import week_end
-from airtally.functions.keys import KEY_HASH, hash_first
+from airtally.functions.keys import hash_first
 from airtally.functions.labels import PACK_FAMILIES, pack_family
 from airtally.models.training import examples, model_path, panel_weeks, with_features, with_outcome_by
 from airtally.operators.events import payments
@@ -31,25 +31,36 @@ def buyer_profiles(purchases: DataFrame, weeks: Period) -> DataFrame:
 
     Types are given by their position in `PACK_FAMILIES`. `next_family` is that of the first pack in the following
     28 days, or null. Purchases after the last of the Sundays are not read.
+
+    Purchases are sorted just once, to reduce them to a tally per number and week. Each number's tallies are brought
+    together and only then repeated for the up to 16 Sundays that see them, so no repeat is sorted or shuffled.
     """
     days = Period(Period.ending(weeks.first, QUARTER_DAYS).first, require_sunday(weeks.last))
-    past = "age >= 0"
-    return (
+    tallies = (
         payments(purchases, ["event_id", NUMBER, "day_key", "pack_type"], days)
         .withColumn("family", F.array_position(F.lit(list(PACK_FAMILIES)), pack_family("pack_type")) - 1)
+        .withColumns({"week": week_end("day_key"), "purchase": F.struct("day_key", "event_id", "family")})
+        .groupBy(*hash_first("week", NUMBER))
+        .agg(
+            F.expr("count(*) AS bought"),
+            *[F.expr(f"count_if(family = {family}) AS bought_{family}") for family in _FAMILIES],
+            F.expr("min(purchase).family AS opening_family"),
+            F.expr("max(purchase).family AS closing_family"),
+        )
+    )
+    past, counts = "age >= 0", ["bought", *[f"bought_{family}" for family in _FAMILIES]]
+    return (
+        tallies.repartition(NUMBER)
         .selectExpr("*", f"explode(sequence({-LAPSE_DAYS}, {LOOKBACK_DAYS}, 7)) AS age")
-        .withColumn("domingo", F.date_add(week_end("day_key"), "age"))
+        .withColumn("domingo", F.date_add("week", "age"))
         .where(weeks.covers("domingo"))
-        .selectExpr("*", "struct(day_key, event_id, family) AS purchase")
-        .groupBy(*hash_first("domingo", NUMBER))
+        .groupBy("domingo", NUMBER)
         .agg(
-            F.expr(f"count_if({past}) AS bought"),
-            *[F.expr(f"count_if({past} AND family = {family}) AS bought_{family}") for family in _FAMILIES],
-            F.expr(f"max(if({past}, purchase, NULL)).family AS last_family"),
-            F.expr(f"min(if({past}, NULL, purchase)).family AS next_family"),
+            *[F.expr(f"sum(if({past}, {count}, 0)) AS {count}") for count in counts],
+            F.expr(f"max_by(closing_family, if({past}, week, NULL)) AS last_family"),
+            F.expr(f"min_by(opening_family, if({past}, NULL, week)) AS next_family"),
         )
         .where("bought > 0")
-        .drop(KEY_HASH)
     )
 
 
