@@ -71,6 +71,7 @@ def test_settings_that_already_give_smaller_tasks_are_kept(session, tmp_path, mo
         ("late_week_restatement", "topups", 8),
         ("no_recharge_backtest", "topups", 6),
         ("next_pack_type", "pack_purchases", 8),
+        ("recharge_cohort_retention", "topups", 8),
     ],
 )
 def test_a_job_spreads_a_large_table_over_many_tasks(session, awkward_dir, monkeypatch, name, table, parts):
