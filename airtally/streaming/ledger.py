@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from airtally.operators.events import first_loaded, near_ids_of
+from airtally.sizing import fit_tasks
 from airtally.sources.spec import TableSpec
 from airtally.sources.table import Table
 from airtally.sources.warehouse import Warehouse
@@ -38,7 +39,7 @@ class EventLedger:
         """Store and return the batch's events that no earlier batch had, each by its first row in `order`."""
         events = first_loaded(batch, self.table.spec.without("batch_id").columns, order=order)
         seen = near_ids_of(self.through(batch_id - 1), batch)
-        self.table.replace_slice(events.join(seen, "event_id", "left_anti"), batch_id)
+        self.table.replace_slice(fit_tasks(events.join(seen, "event_id", "left_anti")), batch_id)
         return self.table.read_slices([batch_id])
 
     def through(self, batch_id: int) -> DataFrame:

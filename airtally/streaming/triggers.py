@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.operators.events import HAS_NUMBER, HAS_TIME, IS_TIMED_PAYMENT
+from airtally.operators.events import HAS_NUMBER, HAS_TIME, IS_TIMED_PAYMENT, MAX_BROADCAST_IDS
 from airtally.operators.joins import SALTS, stack
 from airtally.runtime import side_by_side
 from airtally.scopes import NUMBER
+from airtally.sizing import fit_tasks
 from airtally.sources.catalog import MONEY
 from airtally.sources.feeds import LOW_BALANCE_FEED, TOPUP_FEED
-from airtally.sources.keyed_table import parts_of, replacing, week_part
+from airtally.sources.keyed_table import WITHDRAWN, parts_of, replacing, week_part
 from airtally.sources.spec import TableSpec
 from airtally.sources.warehouse import Warehouse
 from airtally.streaming.ledger import EventLedger
@@ -51,38 +52,63 @@ def follow_unanswered_alerts(
             "balance",
             "event_ts + INTERVAL 24 HOURS AS deadline",
         )
-        earliest_alert = candidates.agg(F.min("alert_ts")).scalar()
-        recent_topups = ledgers[TOPUP_FEED].through(batch_id).where(F.col("event_ts") >= earliest_alert)
-        raised = _join_answers(candidates, recent_topups, "left_anti")
+        new_topups = new_topups.where(IS_TIMED_PAYMENT)
+        old_topups = _near_alerts(ledgers[TOPUP_FEED].through(batch_id - 1).where(IS_TIMED_PAYMENT), candidates)
         reached = week_part("event_ts"), week_part("event_ts - INTERVAL 24 HOURS")
-        answered = table.read(
-            before=batch_id,
-            parts=parts_of(new_topups.where(IS_TIMED_PAYMENT), *reached),
-            narrow=lambda stored: _join_answers(stored, new_topups, "left_semi"),
-        )
-        table.upsert(replacing(answered, raised), batch_id)
+        stored = table.read(before=batch_id, parts=parts_of(new_topups, *reached))
+        # A stored trigger is withdrawn if it has an answer, and a new one is raised if it has none.
+        changes = _with_answered(replacing(stored, candidates), stack([old_topups, new_topups]))
+        table.upsert(changes.where(f"answered = {WITHDRAWN}"), batch_id)
 
     both = stack([LOW_BALANCE_FEED.to_common(alerts), TOPUP_FEED.to_common(topups)])
     return start(both, write_batch, target, TRIGGERS.name, every)
 
 
-def _join_answers(triggers: DataFrame, topups: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join of triggers with the top-ups between their alert and their deadline.
+def _near_alerts(topups: DataFrame, alerts: DataFrame, words: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """The `topups` that may answer one of the `alerts`, found without shuffling them.
+
+    One late alert reaches weeks back, so a bound on the time alone would keep nearly all. Each number and day that an
+    alert waits on sets a bit in a broadcast of at most `words` longs. Days that share a bit only let more rows pass.
+    """
+    bit = f"pmod(xxhash64({NUMBER}, CAST(event_ts AS DATE)), {64 * words})"
+    awaited = (
+        alerts.where(F.col("alert_ts") <= topups.agg(F.max("event_ts")).scalar())
+        .selectExpr(NUMBER, "explode(array(alert_ts, deadline)) AS event_ts")
+        .groupBy(F.expr(f"{bit} DIV 64 AS word"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int({bit} % 64))) AS bits"))
+    )
+    is_awaited = F.expr(f"{bit} DIV 64 = word AND getbit(bits, int({bit} % 64)) = 1")
+    recent = topups.where(F.col("event_ts") >= alerts.agg(F.min("alert_ts")).scalar())
+    return recent.join(F.broadcast(awaited), is_awaited, "left_semi")
+
+
+def _with_answered(triggers: DataFrame, topups: DataFrame) -> DataFrame:
+    """Add `answered`: whether one of `topups` lies between a trigger's alert and its deadline.
 
     Those 24 hours are the rest of the alert's calendar day and the start of the next. So only the last top-up of that
-    day and the first of the next can decide, and an alert meets at most two rows however busy its number is.
-    A busy number's alerts of one day are spread over salts, and those two rows are repeated for just the salts in use.
+    day and the first of the next can decide, and an alert meets one row with both however busy its number is.
+    A busy number's alerts of one day are spread over salts, and that row is repeated for just the salts in use.
+    The top-ups, by far the larger side, are shuffled once and joined where that leaves them.
     """
-    deciding = (
-        topups.where(IS_TIMED_PAYMENT)
-        .groupBy(F.col(NUMBER).alias("number"), F.expr("CAST(event_ts AS DATE) AS day"))
-        .agg(F.expr("max(event_ts) AS last_ts"), F.expr("min(event_ts) AS first_ts"))
-        .selectExpr("number", "stack(2, day, last_ts, day - 1, first_ts) AS (alert_day, topup_ts)")
+    days = topups.groupBy(F.col(NUMBER).alias("number"), F.expr("CAST(event_ts AS DATE) AS day")).agg(
+        F.expr("max(event_ts) AS last_ts"), F.expr("min(event_ts) AS first_ts")
     )
     place = {"number": NUMBER, "alert_day": "CAST(alert_ts AS DATE)", "salt": f"pmod(xxhash64(alert_id), {SALTS})"}
-    places = triggers.selectExpr(*[f"{value} AS {name}" for name, value in place.items()]).distinct()
-    answers = [*[f"{value} = {name}" for name, value in place.items()], "topup_ts BETWEEN alert_ts AND deadline"]
-    return triggers.join(deciding.join(places, ["number", "alert_day"]), F.expr(" AND ".join(answers)), how)
+    deciding = (
+        triggers.selectExpr(*[f"{value} AS {name}" for name, value in place.items()])
+        .distinct()
+        .selectExpr("*", "explode(array(alert_day, alert_day + 1)) AS day")
+        .join(days, ["number", "day"])
+        .groupBy(*place)
+        .agg(
+            F.expr("max(if(day = alert_day, last_ts, NULL)) AS last_that_day"),
+            F.expr("min(if(day > alert_day, first_ts, NULL)) AS first_next_day"),
+        )
+    )
+    same_place = F.expr(" AND ".join(f"{value} = {name}" for name, value in place.items()))
+    return fit_tasks(triggers.join(deciding, same_place, "left"), growth=1).selectExpr(
+        *triggers.columns, "(last_that_day >= alert_ts OR first_next_day <= deadline) IS TRUE AS answered"
+    )
 
 
 def due_triggers(target: Warehouse, as_of: datetime) -> DataFrame:
