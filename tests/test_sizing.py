@@ -72,6 +72,7 @@ def test_settings_that_already_give_smaller_tasks_are_kept(session, tmp_path, mo
         ("no_recharge_backtest", "topups", 6),
         ("next_pack_type", "pack_purchases", 8),
         ("recharge_cohort_retention", "topups", 8),
+        ("feature_drift", "topups", 6),
     ],
 )
 def test_a_job_spreads_a_large_table_over_many_tasks(session, awkward_dir, monkeypatch, name, table, parts):
