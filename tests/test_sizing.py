@@ -74,6 +74,7 @@ def test_settings_that_already_give_smaller_tasks_are_kept(session, tmp_path, mo
         ("recharge_cohort_retention", "topups", 8),
         ("feature_drift", "topups", 6),
         ("no_recharge_history", "topups", 6),
+        ("no_recharge_logistic_fit", "topups", 6),
     ],
 )
 def test_a_job_spreads_a_large_table_over_many_tasks(session, awkward_dir, monkeypatch, name, table, parts):
