@@ -67,6 +67,7 @@ def weekly_panel(
 
     Events are first reduced to weekly tallies, which leaves even a reseller few rows. Each number's tallies are
     brought together and only then repeated for the up to 16 Sundays that see them, so the repeats are not shuffled.
+    An active number likewise moves as one row, however many Sundays it is active on.
     A task holds all weeks of its numbers, so the number of tasks follows the snapshots and all events together.
 
     Args:
@@ -88,12 +89,13 @@ def weekly_panel(
         )
         .where("least_age <= greatest_age")
     )
-    members = active_population(snapshots, weeks.sundays(), SINGLE_MARKET).selectExpr(
-        NUMBER, "dna_mo_key AS week", "0 AS least_age", "0 AS greatest_age", "true AS member"
+    members = active_population(snapshots, weeks.sundays(), SINGLE_MARKET, nested=True).selectExpr(
+        NUMBER, "cutoffs", "0 AS least_age", "0 AS greatest_age", "true AS member"
     )
     return (
         fit_tasks(stack([tallies, members]))
         .repartition(NUMBER)
+        .withColumn("week", F.explode(F.coalesce("cutoffs", F.array("week"))))
         .selectExpr("*", "explode(sequence(least_age, greatest_age, 7)) AS age")
         .selectExpr("*", "date_add(week, age) AS domingo")
         .groupBy("domingo", NUMBER)

@@ -15,27 +15,28 @@ from airtally.scopes import Scope
 STATUS_CODE = "unix_date(snapshot_date) * 2 + if(is_active, 1, 0)"
 
 
-def active_population(snapshots: DataFrame, cutoffs: Sequence[date], scope: Scope) -> DataFrame:
+def active_population(snapshots: DataFrame, cutoffs: Sequence[date], scope: Scope, nested: bool = False) -> DataFrame:
     """One row per cutoff (`dna_mo_key`) and subscriber who is active in their own latest snapshot up to it.
 
     If rows of that day contradict each other, one active row is enough. All cutoffs share one scan and one shuffle
-    of a row per subscriber.
+    of a row per subscriber. With `nested`, that stays one row, which lists the `cutoffs` at which they are active.
     """
     visible = [_visible_at(cutoff, scope) for cutoff in cutoffs]
     statuses = ", ".join(
         f"struct(DATE '{cutoff}' AS dna_mo_key, max(if({condition}, status, NULL)) AS status)"
         for cutoff, condition in zip(cutoffs, visible)
     )
-    return (
+    subscribers = (
         snapshots.where(HAS_NUMBER)
         .where(" OR ".join(visible))
         .selectExpr(*scope.keys, "snapshot_date", f"{STATUS_CODE} AS status")
         .groupBy(*scope.keys)
         .agg(F.expr(f"array({statuses}) AS statuses"))
-        .selectExpr(*scope.keys, "inline(statuses)")
-        .where("status & 1 = 1")
-        .drop("status")
     )
+    if nested:
+        active = "filter(statuses, cutoff -> cutoff.status & 1 = 1).dna_mo_key AS cutoffs"
+        return subscribers.selectExpr(*scope.keys, active).where("size(cutoffs) > 0")
+    return subscribers.selectExpr(*scope.keys, "inline(statuses)").where("status & 1 = 1").drop("status")
 
 
 def _visible_at(cutoff: date, scope: Scope) -> str:
