@@ -13,7 +13,7 @@ from airtally.operators.joins import stack
 from airtally.operators.population import active_population
 from airtally.periods import BANDS, LAPSE_DAYS, LOOKBACK_DAYS, QUARTER_DAYS, Period, require_sunday
 from airtally.scopes import NUMBER, SINGLE_MARKET
-from airtally.sizing import fit_tasks
+from airtally.sizing import fit_tasks, spread
 
 # The columns that `weekly_panel` needs of each kind of event.
 EVENT_COLUMNS = (NUMBER, "day_key", "load_date", "amount")
@@ -67,8 +67,8 @@ def weekly_panel(
 
     Events are first reduced to weekly tallies, which leaves even a reseller few rows. Each number's tallies are
     brought together and only then repeated for the up to 16 Sundays that see them, so the repeats are not shuffled.
-    An active number likewise moves as one row, however many Sundays it is active on.
-    A task holds all weeks of its numbers, so the number of tasks follows the snapshots and all events together.
+    An active number likewise moves as one row, however many Sundays it is active on. A task holds all weeks of its
+    numbers, so the number of tasks follows the snapshots and all events together.
 
     Args:
         snapshots: The loaded snapshots.
@@ -93,8 +93,7 @@ def weekly_panel(
         NUMBER, "cutoffs", "0 AS least_age", "0 AS greatest_age", "true AS member"
     )
     return (
-        fit_tasks(stack([tallies, members]))
-        .repartition(NUMBER)
+        spread(fit_tasks(stack([tallies, members])), NUMBER)
         .withColumn("week", F.explode(F.coalesce("cutoffs", F.array("week"))))
         .selectExpr("*", "explode(sequence(least_age, greatest_age, 7)) AS age")
         .selectExpr("*", "date_add(week, age) AS domingo")

@@ -40,6 +40,18 @@ def fit_tasks(rows: DataFrame, growth: int = 2) -> DataFrame:
     return rows
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle `rows` by `keys` for a step that multiplies them, into one task for every `SHUFFLE_BYTES` of their files.
+
+    A few shuffled bytes may stand for millions of that step's rows, so adaptive execution must not merge its tasks. It
+    is only left to size an input that would not keep every core busy.
+    """
+    partitions = math.ceil(_stored_bytes(rows) / SHUFFLE_BYTES)
+    if partitions <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(partitions, *keys)
+
+
 def _stored_bytes(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     sources = map(leaves.apply, range(leaves.size()))

@@ -3,7 +3,9 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from airtally import sizing
 from airtally.operators.history import recharge_outcome, weekly_panel
 from airtally.operators.population import active_population
 from airtally.periods import Period
@@ -46,6 +48,16 @@ def test_an_active_number_is_shuffled_once_for_all_its_weeks(spark):
     assert max(shuffled_rows(panel._jdf.queryExecution().executedPlan())) == NUMBERS + 1
 
 
+def test_quiet_numbers_are_not_merged_into_few_tasks_because_they_shuffle_few_bytes(spark, tmp_path, monkeypatch):
+    session, folder, tasks = spark.newSession(), tmp_path / "snapshots", 4 * spark.sparkContext.defaultParallelism
+    active_numbers(session, 100 * tasks).withColumn("balance", F.rand(1)).write.parquet(str(folder))
+    monkeypatch.setattr(sizing, "SHUFFLE_BYTES", sum(file.stat().st_size for file in folder.glob("*.parquet")) // tasks)
+    panel = panel_of(session.read.parquet(str(folder)))
+    sizes = [rows for _, rows in panel.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert sum(sizes) == 13 * 100 * tasks
+    assert max(sizes) <= 13 * 200
+
+
 @pytest.mark.parametrize("scope", [SINGLE_MARKET, BY_MARKET])
 def test_a_nested_population_has_one_row_per_member_with_the_same_cutoffs(spark, awkward_dir, scope):
     snapshots = Warehouse(spark, awkward_dir).read(catalog.SNAPSHOTS)
