@@ -1,12 +1,14 @@
 """A task of the weekly panel holds no more rows because there are many weeks, or because the rows compress well."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from airtally import sizing
-from airtally.operators.history import recharge_outcome, weekly_panel
+from airtally.models import lapse
+from airtally.operators.history import no_recharge_history, recharge_outcome, weekly_panel
 from airtally.operators.population import active_population
 from airtally.periods import Period
 from airtally.scopes import BY_MARKET, SINGLE_MARKET
@@ -16,6 +18,7 @@ from tests.support import assert_same_rows
 
 WEEKS = Period(date(2024, 1, 28), date(2024, 4, 21))
 NUMBERS = 2000
+TOPUP = "SELECT 1 AS event_id, '0' AS msisdn, DATE '2024-04-01' AS day_key, day_key AS load_date, 5 AS amount"
 
 
 def active_numbers(session, count):
@@ -26,8 +29,7 @@ def active_numbers(session, count):
 
 
 def panel_of(snapshots):
-    event = "SELECT '0' AS msisdn, DATE '2024-04-01' AS day_key, day_key AS load_date, 5 AS amount"
-    return weekly_panel(snapshots, {"recharge": snapshots.sparkSession.sql(event)}, WEEKS, recharge_outcome())
+    return weekly_panel(snapshots, {"recharge": snapshots.sparkSession.sql(TOPUP)}, WEEKS, recharge_outcome())
 
 
 def shuffled_rows(node):
@@ -58,6 +60,14 @@ def test_quiet_numbers_are_not_merged_into_few_tasks_because_they_shuffle_few_by
     assert max(sizes) <= 13 * 200
 
 
+def test_the_explainable_fit_never_shuffles_a_row_per_number_and_week(spark, monkeypatch):
+    monkeypatch.setattr(lapse, "materialize", Mock(wraps=lapse.materialize))
+    fit = lapse.explainable_fit(no_recharge_history(active_numbers(spark, NUMBERS), spark.sql(TOPUP), WEEKS))
+    (weighted,) = lapse.materialize.call_args.args
+    assert max(shuffled_rows(weighted._jdf.queryExecution().executedPlan())) == NUMBERS + 1
+    assert fit.count() == 5 and weighted.agg(F.sum("weight")).first()[0] == 13 * NUMBERS
+
+
 @pytest.mark.parametrize("scope", [SINGLE_MARKET, BY_MARKET])
 def test_a_nested_population_has_one_row_per_member_with_the_same_cutoffs(spark, awkward_dir, scope):
     snapshots = Warehouse(spark, awkward_dir).read(catalog.SNAPSHOTS)
